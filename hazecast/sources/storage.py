@@ -1,0 +1,104 @@
+"""Folders on the cluster's shared file system: small metadata files and scratch space."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. It handles names and markers, never table rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path)
+
+    def holds(self, name: str) -> bool:
+        return (self / name).exists()
+
+    def create(self) -> "Folder":
+        self._files.mkdirs(self._hadoop_path)
+        return self
+
+    def names(self) -> list[str]:
+        """The entries of the folder in order; none if it doesn't exist."""
+        statuses = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def children(self) -> list["Folder"]:
+        return [self / name for name in self.names()]
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the entry a new name, which must be free."""
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self / f".{name}-{uuid.uuid4().hex}"
+        stream = self._files.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.rename_to(self / name)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def session_child(self, purpose: str) -> "Folder":
+        """Make a new subfolder that lasts until the application ends."""
+        child = self._new_child(purpose)
+        self._files.deleteOnExit(child._hadoop_path)
+        return child
+
+    @contextmanager
+    def working_child(self, purpose: str) -> Iterator["Folder"]:
+        """Make a new subfolder and remove it once the block succeeds. A failure leaves it for recovery."""
+        child = self._new_child(purpose)
+        yield child
+        self._files.delete(child._hadoop_path, True)
+
+    def _new_child(self, purpose: str) -> "Folder":
+        return (self / f"{purpose}-{uuid.uuid4().hex}").create()
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="hazecast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, removed when the application ends."""
+    return shared_folder(spark).session_child(f"hazecast-{purpose}").path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into shared scratch space, where they outlive any executor, and read them back."""
+    spark = rows.sparkSession
+    path = f"{scratch_path(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,70 @@
+"""Where a streaming job keeps what it carries from batch to batch, and what it has delivered.
+
+Spark's watermark is one time for the whole stream, so it can't express a mark per location, and
+`applyInPandasWithState` hands a location's whole batch to one Python task. State kept as a table is instead
+joined to the batch, so a stream runs the same pre-aggregating, JVM-only operators as the batch jobs.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from hazecast.frames import conform, empty_frame
+from hazecast.sources.storage import Folder
+
+_BATCH_ID = "_BATCH_ID"
+
+
+class CarriedState:
+    """A table that each batch replaces. Batches write two slots in turn, so a replay finds its input intact."""
+
+    def __init__(self, folder: Folder, schema: StructType):
+        self.spark = folder.spark
+        self.schema = schema
+        self._slots = (folder / "even", folder / "odd")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The state that the preceding batch left; no rows for the first."""
+        if batch_id == 0:
+            return empty_frame(self.spark, self.schema)
+        slot = self._slots[(batch_id - 1) % 2]
+        if self._written_by(slot) != batch_id - 1:
+            raise RuntimeError(f"{slot.path} doesn't hold the state of batch {batch_id - 1}, as the checkpoint expects")
+        return self.spark.read.schema(self.schema).parquet(slot.path)
+
+    def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the state after a batch, and return it as stored."""
+        slot = self._slots[batch_id % 2]
+        conform(rows, self.schema).write.mode("overwrite").parquet(slot.path)
+        slot.write_text(_BATCH_ID, str(batch_id))
+        return self.before(batch_id + 1)
+
+    def latest(self) -> DataFrame:
+        return self.before(max(map(self._written_by, self._slots)) + 1)
+
+    @staticmethod
+    def _written_by(slot: Folder) -> int:
+        return int(slot.read_text(_BATCH_ID)) if slot.holds(_BATCH_ID) else -1
+
+
+class BatchLog:
+    """Append-only output with a folder per batch, which appears whole and only once."""
+
+    def __init__(self, folder: Folder, schema: StructType):
+        self.spark = folder.spark
+        self.schema = schema
+        self._delivered = folder / "data"
+        self._drafts = folder / "drafts"
+
+    def deliver(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Deliver a batch unless that happened before, and return its rows as delivered."""
+        target = self._delivered.create() / f"batch_id={batch_id}"
+        if not target.exists():
+            with self._drafts.working_child("batch") as work:
+                conform(rows, self.schema).write.parquet((work / "rows").path)
+                (work / "rows").rename_to(target)
+        return self.spark.read.schema(self.schema).parquet(target.path)
+
+    def read(self) -> DataFrame:
+        if not self._delivered.exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._delivered.path).select(*self.schema.names)
