@@ -18,13 +18,18 @@ def category(index: Column | str) -> Column:
 
 
 def label(index: Column | str) -> Column:
-    return F.element_at(F.lit(list(LABELS)), category(index))
+    return _for_category(LABELS, index)
 
 
 def symbol(index: Column | str) -> Column:
-    return F.element_at(F.lit(list(SYMBOLS)), category(index))
+    return _for_category(SYMBOLS, index)
 
 
 def display_columns(index: Column | str) -> dict[str, Column]:
     """Everything the dashboard shows beside an index."""
     return {"category": category(index), "label": label(index), "emoji": symbol(index)}
+
+
+def _for_category(texts: tuple[str, ...], index: Column | str) -> Column:
+    # In ANSI mode, plain `element_at` on a literal array is taken to be never null, even for a null category.
+    return F.try_element_at(F.lit(list(texts)), category(index))
