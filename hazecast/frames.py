@@ -1,7 +1,6 @@
 """Small DataFrame helpers that belong to no one job."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -32,16 +31,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lineage is kept, so lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads, known without running a job. Unknown sizes count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -42,5 +42,4 @@ def parse_timestamp(text: Column) -> Column:
     clock = F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
     offset = F.regexp_extract(text, _TIMESTAMP, 2)
     ahead_of_utc = F.when(offset != "", offset).otherwise("00:00").try_cast("interval hour to minute")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, clock - ahead_of_utc))
+    return F.concat((clock - ahead_of_utc).cast("string"), F.lit("Z")).try_cast("timestamp")

@@ -6,13 +6,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from hazecast.frames import cached
 from hazecast.jobs.workspace import Workspace
 from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.sources.responses import flatten, screen_responses
-from hazecast.sources.storage import materialize
+from hazecast.sources.storage import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,10 @@ def ingest_hourly(
     else:
         new_rows = incremental.new_features_from_overlap(fetched)
 
-    with cached(new_rows):
-        n_added = new_rows.count()
+    with staged(new_rows, "new-rows") as batch:
+        n_added = batch.count()
         if n_added:
-            table.upsert(new_rows)
+            table.upsert(batch)
     log.info("Added %d rows up to %s", n_added, as_of)
     return n_added
 

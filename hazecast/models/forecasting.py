@@ -61,12 +61,12 @@ def forecast_recursively(
     return path.select(*LOCATION, step.alias("step"), add_hours("timestamp", step).alias("timestamp"), "predicted_aqi")
 
 
-def backtest_recursion(features: DataFrame, model: Model, steps: int = FORECAST_STEPS) -> DataFrame:
-    """The error at each step of the recursive forecasts that set out from every clean, complete midnight."""
-    clean = drop_invalid(features)
+def backtest_recursion(features: DataFrame, observed: DataFrame, model: Model, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Forecast from every clean, complete midnight, and measure each step's error against what was `observed`."""
     is_midnight = F.col("timestamp") == utc_midnight(utc_date("timestamp"))
-    forecasts = forecast_recursively(clean.where(is_midnight & ~lacks_inputs(model.inputs)), model, steps)
-    errors = forecasts.join(clean, KEY).groupBy("step").agg(*error_metrics(F.col("predicted_aqi") - F.col("aqi")))
+    origins = drop_invalid(features).where(is_midnight & ~lacks_inputs(model.inputs))
+    pairs = forecast_recursively(origins, model, steps).join(observed, KEY)
+    errors = pairs.groupBy("step").agg(*error_metrics(F.col("predicted_aqi") - F.col("aqi")))
     all_steps = features.sparkSession.range(1, steps + 1, numPartitions=1).selectExpr("int(id) AS step")
     return all_steps.join(errors, "step", "left").fillna({"n_pairs": 0})
 

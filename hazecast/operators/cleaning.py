@@ -53,9 +53,18 @@ def current_observations(readings: DataFrame) -> DataFrame:
     return nan_to_null(keep_last(readings, "ingest_seq").select(*OBSERVATION.names))
 
 
+def judged_observations(readings: DataFrame) -> DataFrame:
+    """Current observations with `is_clean`.
+
+    Arrivals are judged before they are reduced, so a reader that needs no pollutants doesn't shuffle them.
+    """
+    judged = keep_last(readings.withColumn("is_clean", is_clean()), "ingest_seq")
+    return nan_to_null(judged.select(*OBSERVATION.names, "is_clean"))
+
+
 def clean_observations(readings: DataFrame) -> DataFrame:
     """Current observations that pass the sanity rules. An invalid last arrival removes its key altogether."""
-    return drop_invalid(current_observations(readings))
+    return judged_observations(readings).where("is_clean").drop("is_clean")
 
 
 def count_arrivals(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import add_hours, as_utc, calendar_columns, instant
-from hazecast.operators.cleaning import keep_last
 from hazecast.operators.features import (
     HISTORY_ROWS,
     continue_features,
@@ -24,8 +23,8 @@ OVERLAP_HOURS = 24
 
 def newest_items(items: DataFrame) -> DataFrame:
     """One observation per key, from the response that landed last and within it the item listed last."""
-    arrivals = items.withColumn("arrival", F.struct("payload_id", "position"))
-    return keep_last(arrivals, "arrival").select(*OBSERVATION.names, "payload_id")
+    newest = F.max(F.struct("payload_id", "position", *MEASUREMENTS)).alias("newest")
+    return items.groupBy(*KEY).agg(newest).select(*KEY, "newest.*").select(*OBSERVATION.names, "payload_id")
 
 
 def between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:

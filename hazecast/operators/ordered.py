@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazecast.frames import input_bytes
 
 BLOCK_ROWS_SETTING = "spark.hazecast.window.blockRows"
-DEFAULT_BLOCK_ROWS = 2_000_000
+DEFAULT_BLOCK_ROWS = 500_000
 STORED_BYTES_PER_ROW = 32
 PROBES_PER_BLOCK = 100
 MAX_BLOCKS = 20_000

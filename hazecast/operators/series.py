@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import hours_between
-from hazecast.operators.cleaning import is_clean
 from hazecast.operators.ordered import with_neighbours, with_position
 from hazecast.schema import LOCATION
 
@@ -22,8 +21,8 @@ def last_rows(series: DataFrame, n: int = 1) -> DataFrame:
     return series.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
-def gaps(observations: DataFrame) -> DataFrame:
-    """Neighbouring clean rows more than an hour apart, with the number of invalid rows between them."""
+def gaps(judged: DataFrame) -> DataFrame:
+    """Neighbouring `is_clean` rows more than an hour apart, with the number of invalid rows between them."""
 
     def since_previous(window: WindowSpec) -> dict:
         return {
@@ -31,7 +30,6 @@ def gaps(observations: DataFrame) -> DataFrame:
             "n_invalid": F.col("position") - F.lag("position").over(window) - 1,
         }
 
-    judged = observations.select(*LOCATION, "timestamp", is_clean().alias("is_clean"))
     clean = with_position(judged, LOCATION, "timestamp").where("is_clean")
     return (
         with_neighbours(clean, LOCATION, "timestamp", since_previous, back=1)

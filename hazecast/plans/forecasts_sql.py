@@ -9,7 +9,8 @@ _VALUE_OF_FEATURE = f"""inputs[list_position([{sql.each("'@'", MODEL_INPUTS)}],
 _MISSING = f"list_filter(feature_cols, lambda feature: {_VALUE_OF_FEATURE} IS NULL)"
 
 ISSUED_HOURS = """
-    SELECT DISTINCT * REPLACE (if(isnan(predicted_aqi), NULL, predicted_aqi) AS predicted_aqi) FROM issued_forecasts"""
+    SELECT DISTINCT * REPLACE (if(isfinite(predicted_aqi), predicted_aqi, NULL) AS predicted_aqi)
+    FROM issued_forecasts"""
 
 
 def _with_inputs(features: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import profile
-from hazecast.operators.cleaning import count_arrivals, removals_by_rule
+from hazecast.operators.cleaning import count_arrivals, judged_observations, removals_by_rule
 from hazecast.operators.series import first_rows, gaps
 from hazecast.plans.dataset import Dataset
 from hazecast.schema import FEATURES, KEY, MEASUREMENTS, POLLUTANTS
@@ -26,7 +26,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each clean series. They stretch row-counted lags, and show what a backfill must fetch."""
-    return gaps(Dataset(spark, data_dir).observations())
+    return gaps(judged_observations(Dataset(spark, data_dir).table("readings")))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

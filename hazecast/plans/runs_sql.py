@@ -2,7 +2,7 @@
 
 from hazecast.plans import sql_parts as sql
 
-_USABLE = "SELECT DISTINCT * FROM fold_predictions WHERE NOT isnan(actual) AND NOT isnan(predicted)"
+_USABLE = "SELECT DISTINCT * FROM fold_predictions WHERE isfinite(actual) AND isfinite(predicted)"
 _LAST_FOLDS = f"SELECT * FROM ({_USABLE}) QUALIFY fold = max(fold) OVER (PARTITION BY run_id, model_key)"
 
 FOLD_METRICS = f"""
@@ -59,7 +59,7 @@ REGISTER_MODELS = f"""
 CHAMPION_PROMOTE = f"""
     SELECT run_id, name, {_NEXT_VERSION}, model_key, rmse, mae, r2,
         coalesce(lag(rmse) OVER (ORDER BY run_id), (
-            SELECT if(isnan(r.rmse), NULL, r.rmse) FROM model_registry r
+            SELECT if(isfinite(r.rmse), r.rmse, NULL) FROM model_registry r
             WHERE r.name = n.name ORDER BY r.version DESC LIMIT 1)) AS previous_rmse
     FROM (SELECT *, 'aqi_champion_24h' AS name FROM ({_CHAMPIONS})) n"""
 

@@ -30,7 +30,8 @@ def each(template: str, names: tuple[str, ...], separator: str = ", ") -> str:
     return separator.join(template.replace("@", name) for name in names)
 
 
-ARRIVALS = f"""SELECT DISTINCT * REPLACE ({each('if(isnan("@"), NULL, "@") AS "@"', POLLUTANTS)}) FROM readings"""
+# Parquet statistics leave NaN out, and DuckDB can conclude from them that `isnan` is never true.
+ARRIVALS = f"""SELECT DISTINCT * REPLACE ({each('if(isfinite("@"), "@", NULL) AS "@"', POLLUTANTS)}) FROM readings"""
 LAST_ARRIVALS = f"""
     SELECT {OBSERVED}, ingest_seq, count(*) OVER (PARTITION BY location_id, timestamp) AS n_arrivals
     FROM ({ARRIVALS}) QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY location_id, timestamp)"""

@@ -10,6 +10,7 @@ writes next finishes a batch left there. A table has one writer at a time.
 
 import json
 import logging
+import uuid
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -129,26 +130,22 @@ class KeyedTable:
 
     def _apply(self, work: Folder) -> None:
         """Merge a saved batch into the table. Safe to repeat after a stop at any point."""
-        key = list(self.spec.key)
         rewritten = work / "rewritten"
         if rewritten.holds(_WRITTEN):
             self._replace_dates(self._read(rewritten))
 
         batch = self._read(work / "batch")
         stored = self._stored(self.dates_of(batch))
-        changes = self._changes(batch, stored)
+        changes = self._save(self._changes(batch, stored), work / f"changes-{uuid.uuid4().hex}")
         replaces = dict(changes.groupBy(PARTITION).agg(F.max("replaces")).collect())
-        to_rewrite = [day for day in replaces if replaces[day]]
-        to_extend = [day for day in replaces if not replaces[day]]
-
-        if to_extend:
-            self._append(changes.where(F.col(PARTITION).isin(to_extend)).drop("replaces"))
-        if to_rewrite:
-            winners = changes.where(F.col(PARTITION).isin(to_rewrite)).drop("replaces")
-            kept = stored.where(F.col(PARTITION).isin(to_rewrite)).join(winners, key, "left_anti")
+        is_rewritten = F.col(PARTITION).isin([day for day in replaces if replaces[day]])
+        if not all(replaces.values()):
+            self._append(changes.where(~is_rewritten).drop("replaces"))
+        if any(replaces.values()):
+            winners = changes.where(is_rewritten).drop("replaces")
+            kept = stored.where(is_rewritten).join(winners, list(self.spec.key), "left_anti")
             # Saved first: between dropping a partition and renaming its successor, this is the only copy.
-            self._save(kept.unionByName(winners), rewritten)
-            self._replace_dates(self._read(rewritten))
+            self._replace_dates(self._save(kept.unionByName(winners), rewritten))
         work.write_text(_APPLIED, "")
 
     def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -181,9 +178,10 @@ class KeyedTable:
     def _read(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self._dated_schema).parquet(folder.path)
 
-    def _save(self, rows: DataFrame, folder: Folder) -> None:
+    def _save(self, rows: DataFrame, folder: Folder) -> DataFrame:
         rows.write.mode("overwrite").parquet(folder.path)
         folder.write_text(_WRITTEN, "")
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _append(self, rows: DataFrame) -> None:
         self._by_date(rows).mode("append").parquet(self._data.path)

@@ -85,12 +85,18 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="hazecast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
+        path = context.getCheckpointDir()
     return Folder(spark, path)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its long iterations with checkpoints in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder.path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, removed when the application ends."""
     return shared_folder(spark).session_child(f"hazecast-{purpose}").path
@@ -98,7 +104,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running application doesn't pile up scratch files."""
+    with shared_folder(rows.sparkSession).working_child(f"hazecast-{purpose}") as work:
+        yield _written(rows, work.path)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

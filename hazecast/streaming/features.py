@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
-from hazecast.frames import cached
 from hazecast.functions.categories import label
 from hazecast.models.forecasting import with_direct_forecast
 from hazecast.operators.features import continue_features, recent_history
 from hazecast.operators.incremental import stored_marks
 from hazecast.schema import FEATURES, row_type
 from hazecast.sources.registry import Registry, load_model
+from hazecast.sources.storage import staged
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import on_time
 from hazecast.streaming.stores import BatchLog, CarriedState
@@ -42,7 +42,7 @@ class FeatureStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         history = self.history.before(batch_id)
-        with cached(on_time(batch, stored_marks(history))) as accepted:
+        with staged(on_time(batch, stored_marks(history)), "on-time") as accepted:
             self.output.deliver(batch_id, self.output_rows(continue_features(history, accepted)))
             self.history.save(batch_id, recent_history(history.unionByName(accepted.select(*HISTORY.names))))
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from hazecast.frames import cached
 from hazecast.operators.cleaning import has_valid_index
 from hazecast.operators.incremental import past_mark
 from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.storage import staged
 from hazecast.streaming.dashboard import INDEX_ARRIVAL
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, on_time
@@ -54,7 +54,7 @@ class ForecastErrors(StreamJob):
         marks = self.marks.save(batch_id, advance(old_marks, readings))
 
         unpaired = self.waiting.before(batch_id).unionByName(forecasts).distinct()
-        with cached(unpaired.join(marks, LOCATION, "left")) as marked:
+        with staged(unpaired.join(marks, LOCATION, "left"), "unpaired") as marked:
             due = marked.where(F.col("timestamp") <= F.col("mark"))
             pairs = due.join(self.observed.read(self.observed.dates_of(due)), KEY)
             self.errors.upsert(pairs.withColumn("error", F.col("predicted_aqi") - F.col("aqi")))

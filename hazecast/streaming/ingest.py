@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hazecast.frames import cached
 from hazecast.operators.cleaning import nan_to_null
 from hazecast.operators.features import features_per_response
 from hazecast.operators.incremental import past_mark
 from hazecast.schema import FEATURES, LOCATION, OBSERVATION, row_type
 from hazecast.sources import responses
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.storage import staged
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, with_mark
 from hazecast.streaming.stores import CarriedState
@@ -59,7 +59,7 @@ class ResponseIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marks = self.marks.before(batch_id)
         landed = batch.dropDuplicates(["payload_id"])
-        with cached(responses.without_accepted_bodies(responses.parse_responses(landed))) as parsed:
+        with staged(responses.without_accepted_bodies(responses.parse_responses(landed)), "responses") as parsed:
             responses.quarantine_rejected(parsed, self.quarantine.path)
             reach = responses.audit(parsed).select("payload_id", *LOCATION, F.col("last_timestamp").alias("timestamp"))
             met = with_mark(reach, "payload_id", marks).select("payload_id", "mark")

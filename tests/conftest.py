@@ -3,7 +3,9 @@ import os
 import pytest
 
 from hazecast.jobs.workspace import Workspace
+from hazecast.operators.ordered import BLOCK_ROWS_SETTING
 from hazecast.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,21 @@ def medium_data():
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def tiny_blocks(spark):
+    """Make every series of more than 20 rows count as too long for one task."""
+    spark.conf.set(BLOCK_ROWS_SETTING, "20")
+    yield
+    spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture(params=["awkward_data", "small_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
