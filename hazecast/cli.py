@@ -17,9 +17,26 @@ from hazecast.jobs.workspace import Workspace
 from hazecast.operators.examples import DEFAULT_HORIZON, build_training_set
 from hazecast.plans.catalog import named_queries
 from hazecast.session import build_session
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_table, stream_table
 from hazecast.sources.keyed_table import FEATURE_TABLE
 from hazecast.sources.responses import read_landed
+from hazecast.streaming.dashboard import DailyMeans, LatestObservations
+from hazecast.streaming.features import FeatureStream, ForecastStream
+from hazecast.streaming.forecast_errors import ForecastErrors
+from hazecast.streaming.ingest import ObservationUpsert, ResponseIngest
+from hazecast.streaming.marks import LateDataAudit
+
+# Each streaming job and the tables that it reads.
+STREAMS = {
+    "ingest": (ResponseIngest, ["payloads"]),
+    "upsert": (ObservationUpsert, ["readings"]),
+    "features": (FeatureStream, ["readings"]),
+    "forecasts": (ForecastStream, ["readings"]),
+    "late-data": (LateDataAudit, ["readings"]),
+    "latest": (LatestObservations, ["readings"]),
+    "daily-means": (DailyMeans, ["readings"]),
+    "forecast-errors": (ForecastErrors, ["readings", "issued_forecasts"]),
+}
 
 
 class _Invocation:
@@ -72,6 +89,15 @@ class _Invocation:
         """Read recent responses strictly and export a profile of them."""
         check_source(self._workspace(), self._responses(), self._options.as_of, self._options.days)
 
+    def stream(self) -> None:
+        """Run a streaming job on input tables that are folders of arriving files."""
+        options, workspace = self._options, self._workspace()
+        kind, tables = STREAMS[options.job]
+        models = [workspace.registry()] if kind is ForecastStream else []
+        job = kind(self._spark, f"{workspace.folder}/streams/{options.job}", *models)
+        streams = [stream_table(self._spark, options.data, name) for name in tables]
+        job.start(*streams, every=options.every).awaitTermination()
+
     def query(self) -> None:
         """Run a named query, and show its first rows or write all of them."""
         rows = named_queries()[self._options.name](self._spark, self._options.data)
@@ -102,6 +128,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "rows ahead to predict"},
         "--context": {"choices": ["overlap", "stored"], "default": "overlap", "help": "where lags look back"},
         "--output": {"help": "new folder for the result as Parquet"},
+        "--every": {"help": "keep running, with a batch at this interval, such as '1 hour'; default: catch up and end"},
+        "job": {"choices": list(STREAMS)},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     }
     parser = argparse.ArgumentParser(prog="hazecast", description="Air-quality features, training and forecasts.")
@@ -125,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_Invocation.cycle, *from_source, "--as-of")
     add(_Invocation.dashboard, *in_workspace, "--data")
     add(_Invocation.check_source, *from_source, "--as-of", "--days")
+    add(_Invocation.stream, "job", *in_workspace, "--data", "--every")
     add(_Invocation.query, "name", "--data", "--output")
     return parser
 

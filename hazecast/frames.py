@@ -24,7 +24,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given type. The optimizer drops it from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_frame(spark, [], schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

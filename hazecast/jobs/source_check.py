@@ -11,7 +11,7 @@ from hazecast.jobs.workspace import Workspace
 from hazecast.operators.features import filled_change
 from hazecast.operators.incremental import newest_items, trailing_days
 from hazecast.operators.ordered import with_neighbours
-from hazecast.operators.profile import count_filled, describe
+from hazecast.operators.profile import count_filled, describe_series
 from hazecast.operators.series import first_rows
 from hazecast.schema import KEY, LOCATION
 from hazecast.sources.responses import REQUIRED_POLLUTANTS, audit, flatten, screen_responses
@@ -39,7 +39,9 @@ def checked_rows(items: DataFrame) -> DataFrame:
     return changed.select(*CHECKED_COLUMNS)
 
 
-def check_source(workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS) -> SourceReport:
+def check_source(
+    workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS
+) -> SourceReport:
     """Export a report on the `days` days up to `as_of`. Rejected responses are quarantined with their reason."""
     parsed = screen_responses(responses, workspace.quarantine("strict_responses"), strict=True)
     rows = materialize(checked_rows(trailing_days(flatten(parsed), as_of, days)), "checked")
@@ -49,5 +51,5 @@ def check_source(workspace: Workspace, responses: DataFrame, as_of: datetime, da
         responses=exports.write_parquet("responses", audit(parsed)),
         preview=exports.write_parquet("preview", first_rows(rows)),
         columns=exports.write_parquet("columns", count_filled(rows)),
-        profile=exports.write_parquet("profile", describe(rows, numeric, LOCATION)),
+        profile=exports.write_parquet("profile", describe_series(rows, numeric)),
     )

@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 from hazecast.sources.exports import Exports
 from hazecast.sources.keyed_table import FEATURE_TABLE, KeyedTable
-from hazecast.sources.registry import Registry
+from hazecast.sources.registry import LocalModels, Registry
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder with `tables`, `registry`, `quarantine` and `exports`, and the feature table that is in use."""
+    """A folder of tables, models, quarantined input and exports, and the feature table that is in use."""
 
     spark: SparkSession
     folder: str
@@ -30,6 +30,9 @@ class Workspace:
     def registry(self) -> Registry:
         return Registry(self.spark, f"{self.folder}/registry")
 
+    def local_champions(self) -> LocalModels:
+        return LocalModels(self.spark, f"{self.folder}/local_champions")
+
     def quarantine(self, kind: str) -> str:
         return f"{self.folder}/quarantine/{kind}"
 

@@ -3,20 +3,23 @@
 A location that lacks an input gets a flagged null prediction instead of failing the job.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.metrics import error_metrics, fit_metrics
 from hazecast.functions.utc import add_hours, utc_date, utc_midnight
 from hazecast.models.model import Model
-from hazecast.models.scoring import FEEDBACK_INPUTS, prediction, trajectory
+from hazecast.models.scoring import FEEDBACK_INPUTS, own_trajectory, prediction, trajectory
 from hazecast.operators.cleaning import drop_invalid
 from hazecast.operators.examples import label_horizons, lacks_inputs, missing_inputs, target_name
 from hazecast.operators.series import last_rows
 from hazecast.schema import KEY, LOCATION
 
+log = logging.getLogger(__name__)
+
 FORECAST_STEPS = 72
 
 
@@ -56,12 +59,19 @@ def forecast_recursively(
 
     Only a model trained with horizon 1 really predicts the next hour. Others give an outlook, not a timetable.
     """
-    path = starts.select(*KEY, F.posexplode(trajectory(model, steps, feedback)).alias("index", "predicted_aqi"))
-    step = F.col("index") + 1
-    return path.select(*LOCATION, step.alias("step"), add_hours("timestamp", step).alias("timestamp"), "predicted_aqi")
+    if model.horizon != 1:
+        log.warning("A model that predicts %d rows ahead is being rolled forward hour by hour", model.horizon)
+    return _hourly_steps(starts, trajectory(model, steps, feedback))
+
 
+def forecast_with_own_models(starts: DataFrame, local_models: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+    """`forecast_recursively` with each location's own model. A location without one gives no rows."""
+    return _hourly_steps(local_models.join(starts, LOCATION), own_trajectory(steps), "model_key")
 
-def backtest_recursion(features: DataFrame, observed: DataFrame, model: Model, steps: int = FORECAST_STEPS) -> DataFrame:
+
+def backtest_recursion(
+    features: DataFrame, observed: DataFrame, model: Model, steps: int = FORECAST_STEPS
+) -> DataFrame:
     """Forecast from every clean, complete midnight, and measure each step's error against what was `observed`."""
     is_midnight = F.col("timestamp") == utc_midnight(utc_date("timestamp"))
     origins = drop_invalid(features).where(is_midnight & ~lacks_inputs(model.inputs))
@@ -91,3 +101,10 @@ def backtest_versions(features: DataFrame, models: Sequence[Model]) -> DataFrame
         .groupBy("version")
         .agg(F.count("*").alias("n_rows"), *fit_metrics())
     )
+
+
+def _hourly_steps(starts: DataFrame, predictions: Column, *kept: str) -> DataFrame:
+    step = F.col("index") + 1
+    return starts.select(*KEY, *kept, F.posexplode(predictions).alias("index", "predicted_aqi")).select(
+        *LOCATION, *kept, step.alias("step"), add_hours("timestamp", step).alias("timestamp"), "predicted_aqi"
+    )

@@ -1,5 +1,6 @@
 """A fitted regressor in the one form that every job stores, loads and scores, however it was trained."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -42,6 +43,22 @@ class Model:
             total += weight * (x[:, self.inputs.index(feature)] - mean) / scale
         return total + self.trees.leaf_sums(x) if self.trees else total
 
+    def roll_forward(self, x: np.ndarray, steps: int, feedback: Sequence[str]) -> np.ndarray:
+        """`steps` predictions per row, each replacing the `feedback` inputs for the next. NaN if an input is."""
+        x = x.copy()
+        fed_back = [place for place, name in enumerate(self.inputs) if name in feedback]
+        path, latest = np.empty((len(x), steps)), np.full(len(x), np.nan)
+        moving = np.flatnonzero(~np.isnan(x).any(axis=1))
+        for step in range(steps):
+            predicted = self.predict(x[moving])
+            x[np.ix_(moving, fed_back)] = predicted[:, None]
+            # A prediction that repeats itself will do so for good, as those of trees soon do.
+            changed = predicted != latest[moving]
+            latest[moving] = predicted
+            moving = moving[changed]
+            path[:, step] = latest
+        return path
+
     def averaging(self, trees: Trees) -> "Model":
         """This model as the mean of `trees`.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazecast.models.model import Model
 from hazecast.operators.examples import lacks_inputs
+from hazecast.schema import MODEL_INPUTS, MODEL_PARAMETERS
 
 # A recursive forecast replaces these inputs with its previous prediction. All others stay as they were.
 FEEDBACK_INPUTS = ("aqi_lag_1h", "aqi_roll_24h")
@@ -34,32 +35,35 @@ def prediction(model: Model) -> Column:
 
 def trajectory(model: Model, steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
     """An array of `steps` predictions, each fed back unrounded into the next; all null if an input is missing."""
-    fed_back = [place for place, name in enumerate(model.inputs) if name in feedback]
 
     @F.arrow_udf("array<double>")
     def roll_forward(rows: pa.Array) -> pa.Array:
         x, incomplete = _matrix(rows, model)
-        path = np.empty((len(x), steps))
-        latest = np.full(len(x), np.nan)
-        moving = np.flatnonzero(~incomplete)
-        for step in range(steps):
-            predicted = model.predict(x[moving])
-            x[np.ix_(moving, fed_back)] = predicted[:, None]
-            # A prediction that repeats itself will do so for good, as those of trees soon do.
-            changed = predicted != latest[moving]
-            latest[moving] = predicted
-            moving = moving[changed]
-            path[:, step] = latest
-        values = pa.array(path.ravel(), mask=incomplete.repeat(steps))
+        values = pa.array(model.roll_forward(x, steps, feedback).ravel(), mask=incomplete.repeat(steps))
         return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * steps, pa.int32()), values)
 
     return roll_forward(_input_array(model))
 
 
+def own_trajectory(steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
+    """`trajectory` for feature rows that each carry the parameters of their own model, so that none is broadcast."""
+
+    @F.arrow_udf("array<double>")
+    def roll_forward(rows: pa.Array) -> pa.Array:
+        table, paths = pa.Table.from_struct_array(rows), []
+        for row in (table.slice(place, 1) for place in range(len(table))):
+            model = Model.from_arrow(row)
+            x = np.array([[row[name][0].as_py() for name in model.inputs]], float)
+            paths.append(model.roll_forward(x, steps, feedback)[0])
+        return pa.array(paths, pa.list_(pa.float64()), from_pandas=True)
+
+    return roll_forward(F.struct(*MODEL_PARAMETERS.names, *MODEL_INPUTS))
+
+
 def _input_array(model: Model) -> Column:
     return F.expr(f"CAST(array({', '.join(f'`{name}`' for name in model.inputs)}) AS ARRAY<DOUBLE>)")
 
 
 def _matrix(rows: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    x = rows.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(len(rows), len(model.inputs))
+    x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(model.inputs))
     return x, np.isnan(x).any(axis=1)

@@ -13,9 +13,9 @@ def has_valid_index() -> Column:
     return F.expr(f"(aqi BETWEEN {BEST} AND {WORST}) IS TRUE")
 
 
-def has_negative_pollutant() -> Column:
-    """Missing values are not negative: `least` skips nulls and sorts NaN above every number."""
-    return F.expr(f"(least({', '.join(POLLUTANTS)}) < 0) IS TRUE")
+def has_negative_pollutant(pollutants: Sequence[str] = POLLUTANTS) -> Column:
+    """Missing values, null or NaN, are not negative."""
+    return F.expr(" OR ".join(f"({name} < 0) IS TRUE" for name in pollutants) or "FALSE")
 
 
 def is_clean() -> Column:
@@ -23,8 +23,12 @@ def is_clean() -> Column:
 
 
 def drop_invalid(rows: DataFrame) -> DataFrame:
-    """Drop rows whose index is missing or out of range, or that have a negative pollutant."""
-    return rows.where(is_clean())
+    """Drop rows whose index is missing or out of range, or that have a negative pollutant.
+
+    A rule is skipped if `rows` don't have its column.
+    """
+    valid = rows.where(has_valid_index()) if "aqi" in rows.columns else rows
+    return valid.where(~has_negative_pollutant([name for name in rows.columns if name in POLLUTANTS]))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.frames import input_bytes
+from hazecast.sources.storage import materialize, staged
 
 BLOCK_ROWS_SETTING = "spark.hazecast.window.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
@@ -41,7 +42,8 @@ def with_neighbours(
     # Every neighbour of a row that reaches out of its block lies within `back + ahead` rows of a block's end.
     edges = placed.where(F.least("_before", "_after") < back + ahead)
     outer = edges.withColumns(derive(whole_group)).where(reaches_out)
-    return inner.unionByName(outer).drop("_block", "_before", "_after")
+    # Stored, or else the next ordered step would run both branches again for its probes and for each of its own.
+    return materialize(inner.unionByName(outer).drop("_block", "_before", "_after"), "neighbours")
 
 
 def with_total_before(rows: DataFrame, by: Sequence[str], order: str, name: str, weight: Column) -> DataFrame:
@@ -63,6 +65,11 @@ def with_max_before(rows: DataFrame, by: Sequence[str], order: str, name: str, v
     return _with_earlier(rows, by, order, name, value, F.max, F.greatest)
 
 
+def has_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> bool:
+    """Whether some group has too many rows for one task."""
+    return _split_long_groups(rows, by, order) is not None
+
+
 def _with_earlier(
     rows: DataFrame,
     by: Sequence[str],
@@ -98,16 +105,15 @@ def _split_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> DataFr
 
     rows_per_probe = max(1, block_rows // PROBES_PER_BLOCK)
     measured = rows.withColumn("_at", F.col(order).cast("double"))
-    probes = measured.where(F.xxhash64(*by, order) <= 2**64 // rows_per_probe - 2**63 - 1)
-    probes = probes.select(F.xxhash64(*by, F.lit(0)).alias("group"), "_at")
-    long_groups = probes.groupBy("group").count().where(F.col("count") * rows_per_probe > block_rows)
-    n_probes = long_groups.agg(F.sum("count")).first()[0]
-    if not n_probes:
-        return None
-
+    picked = measured.where(F.xxhash64(*by, order) <= 2**64 // rows_per_probe - 2**63 - 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = min(MAX_BLOCKS, max(cores, math.ceil(n_probes * rows_per_probe / block_rows)))
-    shares = [i / n_blocks for i in range(1, n_blocks)]
-    cuts = probes.join(long_groups, "group", "left_semi").approxQuantile("_at", shares, 0.1 / n_blocks)
+    with staged(picked.select(F.xxhash64(*by, F.lit(0)).alias("group"), "_at"), "probes") as probes:
+        long_groups = probes.groupBy("group").count().where(F.col("count") * rows_per_probe > block_rows)
+        n_probes = long_groups.agg(F.sum("count")).first()[0]
+        if not n_probes:
+            return None
+        n_blocks = min(MAX_BLOCKS, max(cores, math.ceil(n_probes * rows_per_probe / block_rows)))
+        shares = [i / n_blocks for i in range(1, n_blocks)]
+        cuts = probes.join(long_groups, "group", "left_semi").approxQuantile("_at", shares, 0.1 / n_blocks)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     return Bucketizer(splits=splits, inputCol="_at", outputCol="_block").transform(measured).drop("_at")

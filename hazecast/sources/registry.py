@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from hazecast.frames import conform, empty_frame
 from hazecast.functions.parsing import finite
@@ -23,6 +23,8 @@ NAME_FORMAT = "aqi_%s_24h"
 CHAMPION = NAME_FORMAT % "champion"
 
 ENTRY = row_type(SCHEMAS["model_registry"], run_id=LongType())
+LOCAL_MODEL = row_type(MODEL_PARAMETERS, location_id=StringType())
+LOCAL_MODELS_PER_FILE = 250
 
 # Loaded models are sent to every executor. This many tree nodes take about 180 MB.
 MAX_LOADED_NODES = 5_000_000
@@ -64,6 +66,27 @@ class Registry:
         _as_entries(new_entries).coalesce(1).write.mode("append").parquet(self.folder.path)
 
 
+class LocalModels:
+    """One model per location. This table grows with the locations, so jobs join it and never load it whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def replace(self, models: DataFrame) -> None:
+        """Spark reads thousands of rows at a time, so only small files keep a batch of forests within memory."""
+        models.write.mode("overwrite").option("maxRecordsPerFile", LOCAL_MODELS_PER_FILE).parquet(self.folder)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(LOCAL_MODEL).parquet(self.folder)
+
+    def load(self, location_id: str) -> Model:
+        models = _collect(self.read().where(F.col("location_id") == location_id).limit(1))
+        if not models:
+            raise LookupError(f"There is no model for location {location_id!r}")
+        return models[0]
+
+
 def contestant_entries(board: DataFrame) -> DataFrame:
     """Every model of a leaderboard, named and described for registration."""
     return board.withColumns(
@@ -129,19 +152,16 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     models_frame(spark, [model]).write.parquet(path)
 
 
-def read_model(spark: SparkSession, path: str, location_id: str | None = None) -> Model:
-    """The model that `save_model` wrote, or one location's from a table of per-location models."""
-    rows = spark.read.parquet(path)
-    models = _collect((rows if location_id is None else rows.where(F.col("location_id") == location_id)).limit(1))
-    if not models:
-        raise LookupError(f"{path} holds no model for location {location_id!r}")
-    return models[0]
+def read_model(spark: SparkSession, path: str) -> Model:
+    """The model that `save_model` wrote."""
+    return _collect(spark.read.schema(MODEL_PARAMETERS).parquet(path).limit(1))[0]
 
 
 def _collect(rows: DataFrame) -> list[Model]:
     """Load a few rows as models. Their size is checked where they are read, before they are sent anywhere."""
     too_large = F.raise_error(f"A model with over {MAX_LOADED_NODES} tree nodes is too large to send to executors")
-    table = rows.withColumn("trees", F.when(_n_nodes() > MAX_LOADED_NODES, too_large).otherwise(F.col("trees"))).toArrow()
+    checked_trees = F.when(_n_nodes() > MAX_LOADED_NODES, too_large).otherwise(F.col("trees"))
+    table = rows.withColumn("trees", checked_trees).toArrow()
     if table["intercept"].null_count:
         raise LookupError("This version was registered from logged predictions; its parameters were not kept")
     return [Model.from_arrow(table.slice(row, 1)) for row in range(len(table))]

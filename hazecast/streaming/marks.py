@@ -17,14 +17,18 @@ from hazecast.streaming.stores import BatchLog, CarriedState
 
 MARKS = row_type(location_id=StringType(), mark=TimestampType())
 VERDICT = row_type(
-    ingest_seq=LongType(), location_id=StringType(), timestamp=TimestampType(), mark=TimestampType(), status=StringType()
+    ingest_seq=LongType(),
+    location_id=StringType(),
+    timestamp=TimestampType(),
+    mark=TimestampType(),
+    status=StringType(),
 )
 
 
 def with_mark(arrivals: DataFrame, order: str, marks: DataFrame) -> DataFrame:
     """Add the `mark` that each arrival meets: the carried one, moved on by the batch's earlier arrivals."""
-    moved = with_max_before(arrivals, LOCATION, order, "mark_in_batch", F.col("timestamp"))
-    return moved.join(marks, LOCATION, "left").withColumn("mark", F.greatest("mark", "mark_in_batch")).drop("mark_in_batch")
+    moved = with_max_before(arrivals, LOCATION, order, "mark_in_batch", F.col("timestamp")).join(marks, LOCATION, "left")
+    return moved.withColumn("mark", F.greatest("mark", "mark_in_batch")).drop("mark_in_batch")
 
 
 def on_time(readings: DataFrame, marks: DataFrame) -> DataFrame:

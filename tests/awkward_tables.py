@@ -138,7 +138,8 @@ def _text_readings(dice: random.Random) -> list[dict]:
         return dice.choice(layouts * 4 + ODD_TIMES)
 
     return [
-        {"row_id": number, "location_id": dice.choice(["a", "a", "A", " ", "", None]), "timestamp": written(number % 30)}
+        {"row_id": number, "location_id": dice.choice(["a", "a", "A", " ", "", None])}
+        | {"timestamp": written(number % 30)}
         | {name: dice.choice(ODD_NUMBERS + ["1", "4.5", "5.5", "1e19"] * 5) for name in MEASUREMENTS}
         for number in range(400)
     ]
@@ -147,16 +148,17 @@ def _text_readings(dice: random.Random) -> list[dict]:
 def _fold_predictions(dice: random.Random) -> list[dict]:
     def rows(run_id, keys, n_rows, values):
         return [
-            {"run_id": run_id, "model_key": key, "fold": fold, "location_id": location, "timestamp": hour(7 * at + fold)}
+            {"run_id": run_id, "model_key": key, "fold": fold, "location_id": location}
+            | {"timestamp": hour(7 * at + fold)}
             | dict(zip(["actual", "predicted"], values(key, fold, at), strict=True))
             for key in keys
             for fold in range(3)
             for at, location in zip(range(n_rows), list(SERIES) * n_rows, strict=False)
         ]
 
-    odd = [None, math.nan, 2.5, 3.5, -1.0, 7.0]
+    odd = [None, math.nan, 2.5, 3.5, -1.0, 7.0] + [2.2] * 4
     return [
-        *rows(1, ["ridge", "rf", "gbr"], 40, lambda *_: (dice.choice([1, 2, 3, 4, 5, None]), dice.choice(odd + [2.2] * 4))),
+        *rows(1, ["ridge", "rf", "gbr"], 40, lambda *_: (dice.choice([1, 2, 3, 4, 5, None]), dice.choice(odd))),
         *rows(2, ["gbr", "rf", "Zeta", "alpha"], 20, lambda key, fold, at: (1 + at % 5, 0.1 * at)),
         *rows(5, ["ridge", "rf"], 3, lambda key, fold, at: (3, math.nan if fold == 2 else 3 + (key == "ridge"))),
         *rows(7, ["gbr"], 1, lambda key, fold, at: (2, 2.5)),

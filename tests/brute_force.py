@@ -61,7 +61,7 @@ def folds(examples: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
     length = len(times) // 4
     starts = [len(times) - (3 - fold) * length for fold in range(3)] if length else []
     return [
-        (examples[examples.timestamp.isin(times[:start])], examples[examples.timestamp.isin(times[start : start + length])])
+        (examples[examples.timestamp < times[start]], examples[examples.timestamp.isin(times[start : start + length])])
         for start in starts
     ]
 

@@ -10,13 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hazecast.models.forecasting import forecast_recursively
+from hazecast.frames import small_frame
+from hazecast.models.forecasting import forecast_recursively, forecast_with_own_models, starting_rows
 from hazecast.models.model import Model, Term
+from hazecast.models.ridge import Ridge
 from hazecast.operators.published import daily_outlook
 from hazecast.plans import forecasts
 from hazecast.plans import sql_parts as sql
+from hazecast.plans.dataset import Dataset
 from hazecast.plans.source_sql import BACKFILL_SCAN
 from hazecast.schema import MODEL_PARAMETERS
+from hazecast.sources.registry import LOCAL_MODEL
 from tests import brute_force
 from tests.awkward_tables import random_tree
 from tests.building import column, hour, leaf, reading, registered, split, write_tables
@@ -42,9 +46,11 @@ def starts(data_dir: str) -> pd.DataFrame:
 def test_batch_scoring_equals_walking_each_tree(seed, depth, n_trees, n_rows):
     dice = random.Random(seed)
     entry = registered("m", 1, INPUTS, 2.0, {"hour": 0.1}, [random_tree(dice, INPUTS, depth) for _ in range(n_trees)])
-    rows = pd.DataFrame([[dice.uniform(0, 80), dice.randrange(6), dice.randrange(6)] for _ in range(n_rows)], columns=INPUTS)
+    values = [[dice.uniform(0, 80), dice.randrange(6), dice.randrange(6)] for _ in range(n_rows)]
+    rows = pd.DataFrame(values, columns=INPUTS)
+    expected = brute_force.predict_all(entry, rows)
     for model in (as_model(entry), Model.from_arrow(as_model(entry).to_arrow())):
-        np.testing.assert_allclose(model.predict(rows.to_numpy(float)), brute_force.predict_all(entry, rows), atol=1e-12)
+        np.testing.assert_allclose(model.predict(rows.to_numpy(float)), expected, atol=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -93,18 +99,40 @@ def test_one_step_ridge_forecast(spark, any_data):
     assert_same_rows(forecasts.one_step_ridge_forecast(spark, any_data), brute_force.forecast(model, starts(any_data)))
 
 
+def test_local_champion_forecast(spark, any_data):
+    examples, start = run_sql(any_data, sql.examples(1)), starts(any_data)
+    expected = pd.concat(
+        brute_force.forecast(brute_force.ridge(rows), start[start.location_id == location])
+        for location, rows in examples.groupby("location_id")
+        if len(rows) >= 4
+    )
+    assert_same_rows(forecasts.local_champion_forecast(spark, any_data, [Ridge()]).drop("model_key"), expected)
+
+
+def test_rows_are_forecast_by_the_models_they_carry(spark, awkward_data):
+    entries = brute_force.registry(awkward_data, "aqi_champion_24h") * 2
+    start = starts(awkward_data)
+    owned = [entry | {"location_id": location} for entry, location in zip(entries, start.location_id, strict=True)]
+    expected = pd.concat(brute_force.forecast(entry, start.iloc[[place]]) for place, entry in enumerate(owned))
+    rows = starting_rows(Dataset(spark, awkward_data).features())
+    assert_same_rows(forecast_with_own_models(rows, small_frame(spark, owned, LOCAL_MODEL)).drop("model_key"), expected)
+
+
 def test_recursive_backtest(spark, any_data):
     clean = clean_features(any_data)
     champion = brute_force.registry(any_data, "aqi_champion_24h")[-1]
     origins = clean[clean.timestamp == clean.timestamp.dt.normalize()]
     pairs = brute_force.forecast(champion, origins).dropna().merge(clean, on=["location_id", "timestamp"])
     errors = (pairs.predicted_aqi - pairs.aqi).groupby(pairs.step)
-    expected = errors.agg(n_pairs="size", rmse=lambda e: np.sqrt((e**2).mean()), mae=lambda e: e.abs().mean(), bias="mean")
+    expected = errors.agg(
+        n_pairs="size", rmse=lambda e: np.sqrt((e**2).mean()), mae=lambda e: e.abs().mean(), bias="mean"
+    )
     assert_same_rows(forecasts.recursive_backtest(spark, any_data), expected.reset_index())
 
 
 def test_backtest_without_pairs_keeps_every_step(spark, tmp_path):
-    data_dir = write_tables(tmp_path, readings=[reading(1, 0)], model_registry=[registered("aqi_champion_24h", 1, ["co"])])
+    champion = registered("aqi_champion_24h", 1, ["co"])
+    data_dir = write_tables(tmp_path, readings=[reading(1, 0)], model_registry=[champion])
     assert column(forecasts.recursive_backtest(spark, data_dir), "n_pairs") == [0] * 72
 
 
@@ -120,9 +148,9 @@ def test_registry_backtest(spark, any_data, monkeypatch, max_nodes):
 
 
 def test_backfill_and_forecast(spark, any_data):
-    rebuilt = run_sql(any_data, f"SELECT * FROM ({sql.features(BACKFILL_SCAN)}) WHERE {sql.IS_CLEAN} ORDER BY timestamp")
+    rebuilt = run_sql(any_data, f"SELECT * FROM ({sql.features(BACKFILL_SCAN)}) WHERE {sql.IS_CLEAN}")
     champion = brute_force.registry(any_data, "aqi_champion_24h")[-1]
-    expected = brute_force.forecast(champion, rebuilt.groupby("location_id").tail(1))
+    expected = brute_force.forecast(champion, rebuilt.sort_values("timestamp").groupby("location_id").tail(1))
     expected["date"] = expected.timestamp.dt.date
     expected["daily_predicted_aqi"] = expected.groupby(["location_id", "date"]).predicted_aqi.transform("mean")
     assert_same_rows(forecasts.backfill_and_forecast(spark, any_data), expected)

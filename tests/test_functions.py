@@ -35,7 +35,8 @@ def check(spark, request):
 
 
 def test_numbers(check):
-    unreadable = ["x", "NaN", "inf", "1e999", "12,5", "3d", "0x1p3", "１２", "1\n", "\t1", ".", "e3", "", "-" * 5000, None]
+    unreadable = ["x", "NaN", "inf", "1e999", "12,5", "3d", "0x1p3", "１２", "1\n", "\t1", ".", "e3", "", None]
+    unreadable.append("-" * 5000)
     check(parse_number, StringType(), {" 1.5 ": 1.5, ".5": 0.5, "+2": 2, "-1E3": -1000} | dict.fromkeys(unreadable))
 
 
@@ -64,7 +65,8 @@ def test_labels_round_halves_to_even_and_clamp(check):
 def test_calendar_is_in_utc(check):
     week = {utc(2024, 1, 5, 23): [23, 5, 1, 4, 0], utc(2024, 1, 6): [0, 6, 1, 5, 1], utc(2024, 1, 8): [0, 8, 1, 0, 0]}
     before_epoch = utc(1969, 12, 31, 23, 59, 59, 500_000)
-    check(lambda at: F.array(*calendar_columns(at).values()), TimestampType(), week | {before_epoch: [23, 31, 12, 2, 0]})
+    expected = week | {before_epoch: [23, 31, 12, 2, 0]}
+    check(lambda at: F.array(*calendar_columns(at).values()), TimestampType(), expected)
     check(utc_date, TimestampType(), {before_epoch: date(1969, 12, 31)})
     check(lambda at: add_hours(at, 24), TimestampType(), {utc(2024, 3, 10): utc(2024, 3, 11)})
 

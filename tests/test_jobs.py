@@ -20,8 +20,8 @@ from hazecast.plans import training
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.plans.upkeep_sql import INCREMENTAL_REFRESH
 from hazecast.schema import MODEL_INPUTS
-from hazecast.sources.registry import read_model
 from hazecast.sources.responses import land_responses
+from hazecast.streaming.features import FeatureStream
 from tests import brute_force
 from tests.building import QUICK_LEARNERS, column, files_in, hour, item, reading, records, registered, response, table
 from tests.comparing import assert_same_rows, run_sql, to_pandas
@@ -110,8 +110,9 @@ def test_cycle_forecasts_with_the_registered_winner_and_restarts_cleanly(spark,
     for _ in range(2):
         forecasts = run_cycle(workspace, data.table("locations"), data.table("payloads"), AS_OF, QUICK_LEARNERS)
 
-    new_entries = {entry["name"]: entry for entry in records(workspace.registry().entries().where("run_id IS NOT NULL"))}
-    assert len(new_entries) == 4 == workspace.registry().entries().count() - data.table("model_registry").count()
+    entries = workspace.registry().entries()
+    new_entries = {entry["name"]: entry for entry in records(entries.where("run_id IS NOT NULL"))}
+    assert len(new_entries) == 4 == entries.count() - data.table("model_registry").count()
     champion = new_entries["aqi_champion_24h"]
     assert champion["rmse"] == min(entry["rmse"] for entry in new_entries.values())
 
@@ -137,11 +138,10 @@ def test_ingest_train_forecast(spark, small_data):
 
 def test_local_champions_can_be_loaded_by_location(spark, workspace, awkward_data):
     board = train_per_location(workspace, Dataset(spark, awkward_data).examples(), QUICK_LEARNERS)
-    path = f"{workspace.folder}/exports/training/local_champions.parquet"
     for winner in records(board.where("is_champion")):
-        assert read_model(spark, path, winner["location_id"]).key == winner["model_key"]
+        assert workspace.local_champions().load(winner["location_id"]).key == winner["model_key"]
     with pytest.raises(LookupError):
-        read_model(spark, path, "lone")
+        workspace.local_champions().load("lone")
 
 
 def test_dashboard_changes_no_input_and_needs_a_champion(spark, workspace):
@@ -180,3 +180,10 @@ def test_command_line_ingests_landed_responses(spark, workspace, tmp_path, awkwa
 def test_command_line_writes_a_named_query(spark, tmp_path, awkward_data):
     main(["query", "clean_readings", "--data", awkward_data, "--output", str(tmp_path / "clean")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "clean")), run_sql(awkward_data, sql.CLEAN_OBSERVATIONS))
+
+
+def test_command_line_resumes_a_stream(spark, workspace, tmp_path):
+    for hours in (range(20), range(20, 40)):
+        readings_at(spark, hours).write.mode("append").parquet(str(tmp_path / "readings.parquet"))
+        main(["stream", "features", "--data", str(tmp_path), "--workspace", workspace.folder])
+    assert_same_rows(FeatureStream(spark, f"{workspace.folder}/streams/features").result(), rebuilt(spark, range(40)))

@@ -7,7 +7,7 @@ from hazecast.operators.cleaning import clean_observations, current_observations
 from hazecast.operators.examples import build_training_set
 from hazecast.operators.features import with_features
 from hazecast.operators.folds import TooFewTimestamps, cut_folds
-from hazecast.operators.ordered import with_max_before, with_neighbours, with_position
+from hazecast.operators.ordered import has_long_groups, with_max_before, with_neighbours, with_position
 from hazecast.schema import MODEL_INPUTS
 from tests.building import column, hour, reading, table
 from tests.comparing import assert_same_rows
@@ -24,6 +24,11 @@ def test_last_arrival_decides_before_cleaning(spark):
     assert_same_rows(drop_invalid(clean), clean)
 
 
+def test_cleaning_skips_rules_for_absent_columns(spark):
+    rows = table(spark, "readings", [reading(1, 0, 9), reading(2, 1, co=-1.0), reading(3, 2, no=-1.0)])
+    assert column(drop_invalid(rows.select("ingest_seq", "co")), "ingest_seq") == [1, 3]
+
+
 def test_lags_count_rows_across_a_gap(spark):
     features = features_of(spark, [reading(at, at, pm2_5=100.0 + at) for at in range(26) if at != 10])
     assert column(features, "pm2_5_lag_24h", "timestamp") == [None] * 24 + [100.0]
@@ -42,7 +47,9 @@ def test_extreme_indexes_do_not_overflow(spark):
     assert column(features, "aqi_change", "timestamp")[1] == -(2.0**64)
 
 
-@pytest.mark.parametrize(("horizon", "inputs", "n_rows"), [(24, MODEL_INPUTS, 52), (72, MODEL_INPUTS, 4), (24, ("co",), 76)])
+@pytest.mark.parametrize(
+    ("horizon", "inputs", "n_rows"), [(24, MODEL_INPUTS, 52), (72, MODEL_INPUTS, 4), (24, ("co",), 76)]
+)
 def test_training_set_loses_its_warm_up_and_its_horizon(spark, horizon, inputs, n_rows):
     examples = build_training_set(features_of(spark, [reading(at, at) for at in range(100)]), horizon, inputs)
     assert (examples.rows.count(), examples.inputs, examples.horizon) == (n_rows, inputs, horizon)
@@ -66,14 +73,16 @@ def test_blocks_never_show_in_ordered_results(spark, tiny_blocks, back, ahead):
     def derive(window):
         return {"around": F.sum("at").over(window.rowsBetween(-back, ahead))}
 
+    assert has_long_groups(rows, ["name"], "at") and not has_long_groups(rows.where("name = 'sparse'"), ["name"], "at")
     result = with_neighbours(rows, ["name"], "at", derive, back=back, ahead=ahead)
-    assert "_block" in result._jdf.queryExecution().optimizedPlan().toString()
     result = result.join(with_position(rows, ["name"], "at"), ["name", "at"])
     result = result.join(with_max_before(rows, ["name"], "at", "peak", F.col("at") % 1009), ["name", "at"])
 
     expected = rows.toPandas().sort_values("at")
     series = expected.groupby("name")["at"]
-    expected["around"] = series.transform(lambda at: [at.iloc[max(0, i - back) : i + ahead + 1].sum() for i in range(len(at))])
+    expected["around"] = series.transform(
+        lambda at: [at.iloc[max(0, i - back) : i + ahead + 1].sum() for i in range(len(at))]
+    )
     expected["position"] = series.cumcount()
     expected["peak"] = series.transform(lambda at: (at % 1009).cummax().shift())
     assert_same_rows(result, expected)

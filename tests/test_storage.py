@@ -16,7 +16,7 @@ from tests.building import records
 SCHEMA = row_type(location_id=StringType(), place=IntegerType(), timestamp=TimestampType(), value=DoubleType())
 
 # Made-up ids that text formats tend to damage.
-IDS = ["007", " a ", "a,b", '"a" b"', "a\\", '\\"', "#a", "霧é", "a\nb", "a\r\nb", "a\r", "", " ", '""', "null", "﻿a"]
+IDS = ["007", " a ", "a,b", '"a" b"', "a\\", '\\"', "#a", "霧é", "a\nb", "a\r\nb", "a\r", "", " ", '""', "null", "\ufeffa"]
 
 
 @pytest.mark.parametrize("layout", ["csv", "json", "parquet"])
