@@ -7,7 +7,8 @@ METRICS = ("rmse", "mae", "r2")
 
 
 def rmse(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))
+    # When all errors are equal, rounding could otherwise put the RMSE a hair below the MAE.
+    return F.greatest(F.sqrt(F.avg(error * error)), mae(error))
 
 
 def mae(error: Column) -> Column:

@@ -14,7 +14,7 @@ from hazecast.operators.published import daily_outlook
 from hazecast.schema import FEATURES
 from hazecast.sources.registry import load_model
 from hazecast.sources.responses import flatten, screen_responses
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 BACKFILL_DAYS = 120
 
@@ -29,16 +29,19 @@ class Outlook:
     daily: DataFrame
 
 
-def backfill_rows(items: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS) -> DataFrame:
+def rebuild_from_source(
+    workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS
+) -> DataFrame:
     """Clean feature rows derived from the source's last `days` days alone."""
-    return drop_invalid(with_features(newest_items(trailing_days(items, as_of, days)))).select(*FEATURES.names)
+    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+    features = with_features(newest_items(trailing_days(items, as_of, days)))
+    return materialize(drop_invalid(features).select(*FEATURES.names), "backfill")
 
 
 def backfill(workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS) -> Outlook:
     """Upsert the rebuilt rows, forecast from them with the newest champion, and replace the CSV exports."""
     champion = load_model(workspace.registry().entries())
-    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
-    rebuilt = materialize(backfill_rows(items, as_of, days), "backfill")
+    rebuilt = rebuild_from_source(workspace, responses, as_of, days)
     if rebuilt.isEmpty():
         raise EmptyBackfill(f"The responses hold no valid observation in the {days} days up to {as_of}")
     workspace.feature_table().upsert(rebuilt)

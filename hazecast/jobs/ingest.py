@@ -11,7 +11,7 @@ from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.sources.responses import flatten, screen_responses
-from hazecast.sources.storage import materialize, staged
+from hazecast.storage import materialize, staged
 
 log = logging.getLogger(__name__)
 

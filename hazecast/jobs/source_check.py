@@ -15,7 +15,7 @@ from hazecast.operators.profile import count_filled, describe_series
 from hazecast.operators.series import first_rows
 from hazecast.schema import KEY, LOCATION
 from hazecast.sources.responses import REQUIRED_POLLUTANTS, audit, flatten, screen_responses
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 CHECKED_COLUMNS = ("timestamp", *REQUIRED_POLLUTANTS, "aqi", "hour", "day", "month", "location_id", "aqi_change")
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hazecast.models.trees import LEAF, Trees
@@ -34,7 +35,9 @@ class Model:
     intercept: float = 0.0
     terms: tuple[Term, ...] = ()
     trees: Trees | None = None
+    # Known for a model that was loaded from a registry, and for a ridge model that was just fitted, respectively.
     version: int | None = None
+    n_rows_train: int | None = None
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predictions for a batch whose columns are `inputs`. A row's result doesn't depend on its batch."""
@@ -96,3 +99,8 @@ class Model:
             "trees": pa.ListArray.from_arrays([0, len(trees)], trees) if trees else [[]],
         }
         return pa.table(columns, _ARROW_PARAMETERS)
+
+
+def models_frame(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
+    """One row of parameters per model."""
+    return spark.createDataFrame(pa.concat_tables(model.to_arrow() for model in models), MODEL_PARAMETERS)

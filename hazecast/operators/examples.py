@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.operators.cleaning import drop_invalid
 from hazecast.operators.ordered import with_neighbours
 from hazecast.schema import KEY, LOCATION, MODEL_INPUTS
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 DEFAULT_HORIZON = 24
 

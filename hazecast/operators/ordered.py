@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.frames import input_bytes
-from hazecast.sources.storage import materialize, staged
+from hazecast.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.hazecast.window.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
@@ -106,14 +106,15 @@ def _split_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> DataFr
     rows_per_probe = max(1, block_rows // PROBES_PER_BLOCK)
     measured = rows.withColumn("_at", F.col(order).cast("double"))
     picked = measured.where(F.xxhash64(*by, order) <= 2**64 // rows_per_probe - 2**63 - 1)
+    probes = picked.select(F.xxhash64(*by, F.lit(0)).alias("group"), "_at")
+    long_groups = probes.groupBy("group").count().where(F.col("count") * rows_per_probe > block_rows)
+    n_probes = long_groups.agg(F.sum("count")).first()[0]
+    if not n_probes:
+        return None
+
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    with staged(picked.select(F.xxhash64(*by, F.lit(0)).alias("group"), "_at"), "probes") as probes:
-        long_groups = probes.groupBy("group").count().where(F.col("count") * rows_per_probe > block_rows)
-        n_probes = long_groups.agg(F.sum("count")).first()[0]
-        if not n_probes:
-            return None
-        n_blocks = min(MAX_BLOCKS, max(cores, math.ceil(n_probes * rows_per_probe / block_rows)))
-        shares = [i / n_blocks for i in range(1, n_blocks)]
-        cuts = probes.join(long_groups, "group", "left_semi").approxQuantile("_at", shares, 0.1 / n_blocks)
+    n_blocks = min(MAX_BLOCKS, max(cores, math.ceil(n_probes * rows_per_probe / block_rows)))
+    shares = [i / n_blocks for i in range(1, n_blocks)]
+    cuts = probes.join(long_groups, "group", "left_semi").approxQuantile("_at", shares, 0.1 / n_blocks)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     return Bucketizer(splits=splits, inputCol="_at", outputCol="_block").transform(measured).drop("_at")

@@ -1,10 +1,10 @@
 """The beginning, the end and the holes of each location's series. Input has one row per key."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import hours_between
-from hazecast.operators.ordered import with_neighbours, with_position
+from hazecast.operators.ordered import with_max_before
 from hazecast.schema import LOCATION
 
 
@@ -23,22 +23,15 @@ def last_rows(series: DataFrame, n: int = 1) -> DataFrame:
 
 def gaps(judged: DataFrame) -> DataFrame:
     """Neighbouring `is_clean` rows more than an hour apart, with the number of invalid rows between them."""
-
-    def since_previous(window: WindowSpec) -> dict:
-        return {
-            "gap_start": F.lag("timestamp").over(window),
-            "n_invalid": F.col("position") - F.lag("position").over(window) - 1,
-        }
-
-    clean = with_position(judged, LOCATION, "timestamp").where("is_clean")
+    clean_time = F.when(F.col("is_clean"), F.col("timestamp"))
+    # The rows that look back on the same clean row are the invalid ones after it and the next clean one.
     return (
-        with_neighbours(clean, LOCATION, "timestamp", since_previous, back=1)
-        .select(
-            *LOCATION,
-            "gap_start",
-            F.col("timestamp").alias("gap_end"),
-            hours_between("gap_start", "timestamp").alias("gap_hours"),
-            "n_invalid",
+        with_max_before(judged, LOCATION, "timestamp", "gap_start", clean_time)
+        .groupBy(*LOCATION, "gap_start")
+        .agg(
+            F.max(clean_time).alias("gap_end"),
+            hours_between("gap_start", F.max(clean_time)).alias("gap_hours"),
+            F.count_if(~F.col("is_clean")).alias("n_invalid"),
         )
         .where(F.col("gap_hours") > 1)
     )

@@ -14,7 +14,7 @@ from hazecast.operators.features import with_features
 from hazecast.sources.inputs import read_table
 from hazecast.sources.registry import load_model
 from hazecast.sources.responses import flatten, parse_responses
-from hazecast.sources.storage import scratch_path
+from hazecast.storage import scratch_path
 
 # The "now" of a query that isn't given one. No query reads the clock, so every result can be reproduced.
 AS_OF = datetime(2024, 5, 1, tzinfo=UTC)

@@ -12,7 +12,7 @@ from hazecast.operators.folds import FOLD, cut_folds
 from hazecast.operators.scaling import standardise
 from hazecast.plans.dataset import Dataset
 from hazecast.schema import MODEL_INPUTS
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from hazecast.sources.responses import (
     read_landed,
     screen_responses,
 )
-from hazecast.sources.storage import scratch_path
+from hazecast.storage import scratch_path
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans.dataset import Dataset
-from hazecast.sources.storage import scratch_path
+from hazecast.storage import scratch_path
 from hazecast.streaming.dashboard import DailyMeans, LatestObservations
 from hazecast.streaming.features import FeatureStream, ForecastStream
 from hazecast.streaming.forecast_errors import ForecastErrors

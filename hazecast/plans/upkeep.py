@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.frames import union_all
 from hazecast.functions.utc import utc_date
-from hazecast.jobs.backfill import backfill_rows
+from hazecast.jobs.backfill import rebuild_from_source
 from hazecast.jobs.drills import stopping_mid_write
 from hazecast.jobs.ingest import ingest_hourly, repair_late_values
 from hazecast.operators import incremental
@@ -16,7 +16,7 @@ from hazecast.operators.profile import extent_columns
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.schema import FEATURES, KEY, LOCATION, OBSERVATION
 from hazecast.sources.keyed_table import KeyedTable
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 
 def high_water_mark(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -85,8 +85,9 @@ def feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The feature table after a backfill has been upserted twice, with what happened to each row."""
     data = Dataset(spark, data_dir)
-    table = data.workspace(features=True).feature_table()
-    batch = materialize(backfill_rows(data.source_items(), as_of), "backfill")
+    workspace = data.workspace(features=True)
+    table = workspace.feature_table()
+    batch = rebuild_from_source(workspace, data.table("payloads"), as_of)
     was_stored = batch.select(*KEY).join(table.read().select(*KEY, F.lit("replaced").alias("action")), KEY, "left")
     actions = materialize(was_stored.fillna({"action": "inserted"}), "actions")
     table.upsert(batch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.frames import empty_frame
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 _TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV_OPTIONS = _TIME_OPTIONS | {

@@ -23,7 +23,7 @@ from hazecast.functions.utc import utc_date
 from hazecast.operators.cleaning import keep_last
 from hazecast.schema import FEATURES, KEY, row_type
 from hazecast.sources.retries import RetryPolicy
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -129,13 +129,22 @@ class KeyedTable:
             draft.rename_to(self._data)
 
     def _apply(self, work: Folder) -> None:
-        """Merge a saved batch into the table. Safe to repeat after a stop at any point."""
-        rewritten = work / "rewritten"
-        if rewritten.holds(_WRITTEN):
-            self._replace_dates(self._read(rewritten))
+        """Bring a saved batch into the table. Safe to repeat after a stop at any point."""
+        if (work / "rewritten").holds(_WRITTEN):
+            self._replace_dates(self._read(work / "rewritten"))
 
         batch = self._read(work / "batch")
-        stored = self._stored(self.dates_of(batch))
+        if dates := self.dates_of(batch):
+            stored = self._stored(dates)
+            # Looking at keys alone first spares the usual batch, whose keys are all new, from reading any values.
+            if contested := self.dates_of(batch.join(stored, list(self.spec.key), "left_semi")):
+                self._merge(batch, stored.where(F.col(PARTITION).isin(contested)), work)
+            else:
+                self._append(batch)
+        work.write_text(_APPLIED, "")
+
+    def _merge(self, batch: DataFrame, stored: DataFrame, work: Folder) -> None:
+        """Rewrite the dates in which a stored row changes, and append the new keys of the other dates."""
         changes = self._save(self._changes(batch, stored), work / f"changes-{uuid.uuid4().hex}")
         replaces = dict(changes.groupBy(PARTITION).agg(F.max("replaces")).collect())
         is_rewritten = F.col(PARTITION).isin([day for day in replaces if replaces[day]])
@@ -145,8 +154,7 @@ class KeyedTable:
             winners = changes.where(is_rewritten).drop("replaces")
             kept = stored.where(is_rewritten).join(winners, list(self.spec.key), "left_anti")
             # Saved first: between dropping a partition and renaming its successor, this is the only copy.
-            self._replace_dates(self._save(kept.unionByName(winners), rewritten))
-        work.write_text(_APPLIED, "")
+            self._replace_dates(self._save(kept.unionByName(winners), work / "rewritten"))
 
     def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         """The batch rows that would alter the table; `replaces` tells whether their key is stored."""

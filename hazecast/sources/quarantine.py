@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 
 def quarantine(rejected: DataFrame, key: Sequence[str], folder: str) -> None:

@@ -4,26 +4,25 @@ It grows with training runs, not with observations. A row holds the model's para
 reading one row, and nothing is pickled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from hazecast.frames import conform, empty_frame
 from hazecast.functions.parsing import finite
-from hazecast.models.model import Model
-from hazecast.schema import MODEL_PARAMETERS, row_type
+from hazecast.models.model import Model, models_frame
+from hazecast.schema import LOCAL_MODEL, MODEL_PARAMETERS, row_type
 from hazecast.sources.inputs import SCHEMAS
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 # Registered names. They say 24h whatever the horizon, which is stored with each version.
 NAME_FORMAT = "aqi_%s_24h"
 CHAMPION = NAME_FORMAT % "champion"
 
 ENTRY = row_type(SCHEMAS["model_registry"], run_id=LongType())
-LOCAL_MODEL = row_type(MODEL_PARAMETERS, location_id=StringType())
+
 LOCAL_MODELS_PER_FILE = 250
 
 # Loaded models are sent to every executor. This many tree nodes take about 180 MB.
@@ -142,11 +141,6 @@ def load_versions(entries: DataFrame, name: str = CHAMPION) -> Iterator[list[Mod
     return (_collect(versions.where(F.col("version").isin(group))) for group in groups)
 
 
-def models_frame(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
-    """One row of parameters per model."""
-    return spark.createDataFrame(pa.concat_tables(model.to_arrow() for model in models), MODEL_PARAMETERS)
-
-
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Save one model outside any registry, with its input list and horizon."""
     models_frame(spark, [model]).write.parquet(path)

@@ -21,7 +21,7 @@ from hazecast.schema import POLLUTANTS, row_type
 from hazecast.sources.exports import JSON_OPTIONS
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.sources.quarantine import quarantine
-from hazecast.sources.storage import materialize
+from hazecast.storage import materialize
 
 # The last second of the year 9999.
 LAST_EPOCH_SECOND = 253_402_300_799

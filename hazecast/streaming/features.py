@@ -9,7 +9,7 @@ from hazecast.operators.features import continue_features, recent_history
 from hazecast.operators.incremental import stored_marks
 from hazecast.schema import FEATURES, row_type
 from hazecast.sources.registry import Registry, load_model
-from hazecast.sources.storage import staged
+from hazecast.storage import staged
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import on_time
 from hazecast.streaming.stores import BatchLog, CarriedState

@@ -9,7 +9,7 @@ from hazecast.operators.incremental import past_mark
 from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
-from hazecast.sources.storage import staged
+from hazecast.storage import staged
 from hazecast.streaming.dashboard import INDEX_ARRIVAL
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, on_time

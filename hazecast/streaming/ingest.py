@@ -10,7 +10,7 @@ from hazecast.operators.incremental import past_mark
 from hazecast.schema import FEATURES, LOCATION, OBSERVATION, row_type
 from hazecast.sources import responses
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
-from hazecast.sources.storage import staged
+from hazecast.storage import staged
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, with_mark
 from hazecast.streaming.stores import CarriedState

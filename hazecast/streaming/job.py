@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 
 class StreamJob(ABC):

@@ -27,8 +27,8 @@ VERDICT = row_type(
 
 def with_mark(arrivals: DataFrame, order: str, marks: DataFrame) -> DataFrame:
     """Add the `mark` that each arrival meets: the carried one, moved on by the batch's earlier arrivals."""
-    moved = with_max_before(arrivals, LOCATION, order, "mark_in_batch", F.col("timestamp")).join(marks, LOCATION, "left")
-    return moved.withColumn("mark", F.greatest("mark", "mark_in_batch")).drop("mark_in_batch")
+    moved = with_max_before(arrivals, LOCATION, order, "in_batch", F.col("timestamp")).join(marks, LOCATION, "left")
+    return moved.withColumn("mark", F.greatest("mark", "in_batch")).drop("in_batch")
 
 
 def on_time(readings: DataFrame, marks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.jobs.drills import DrillStop
-from hazecast.sources.storage import Folder, scratch_path
+from hazecast.storage import Folder, scratch_path
 from hazecast.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3

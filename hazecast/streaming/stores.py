@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hazecast.frames import conform, empty_frame
-from hazecast.sources.storage import Folder
+from hazecast.storage import Folder
 
 _BATCH_ID = "_BATCH_ID"
 

@@ -10,13 +10,14 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 from hazecast.frames import small_frame
 from hazecast.schema import row_type
 from hazecast.sources.exports import Exports
-from hazecast.sources.storage import materialize, shared_folder, staged
+from hazecast.storage import materialize, shared_folder, staged
 from tests.building import records
 
 SCHEMA = row_type(location_id=StringType(), place=IntegerType(), timestamp=TimestampType(), value=DoubleType())
 
 # Made-up ids that text formats tend to damage.
-IDS = ["007", " a ", "a,b", '"a" b"', "a\\", '\\"', "#a", "霧é", "a\nb", "a\r\nb", "a\r", "", " ", '""', "null", "\ufeffa"]
+IDS = ["007", " a ", "a,b", '"a" b"', "a\\", '\\"', "#a", "霧é", "a\nb", "a\r\nb", "a\r"]
+IDS += ["", " ", '""', "null", "\ufeffa"]
 
 
 @pytest.mark.parametrize("layout", ["csv", "json", "parquet"])
