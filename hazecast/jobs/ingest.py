@@ -11,6 +11,7 @@ from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.sources.responses import flatten, screen_responses
+from hazecast.sources.series_ends import SeriesEnds
 from hazecast.storage import materialize, staged
 
 log = logging.getLogger(__name__)
@@ -36,11 +37,11 @@ def ingest_hourly(
     table = workspace.feature_table()
     # Rows of a half-written batch would move the marks past the rows that it didn't get to.
     table.recover()
-    stored = table.read()
+    ends = SeriesEnds.newest_history(table) if context == "stored" else SeriesEnds.newest_keys(table)
     items = flatten(screen_responses(responses, workspace.quarantine("responses")))
-    fetched = incremental.fetched_observations(items, incremental.location_marks(locations, stored, as_of), as_of)
+    fetched = incremental.fetched_observations(items, incremental.location_marks(locations, ends.rows, as_of), as_of)
     if context == "stored":
-        new_rows = incremental.new_features_from_stored(fetched, stored)
+        new_rows = incremental.new_features_from_stored(fetched, ends.rows)
     else:
         new_rows = incremental.new_features_from_overlap(fetched)
 
@@ -48,6 +49,7 @@ def ingest_hourly(
         n_added = batch.count()
         if n_added:
             table.upsert(batch)
+            table.retries.run(ends.remember)
     log.info("Added %d rows up to %s", n_added, as_of)
     return n_added
 

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import add_hours, as_utc, calendar_columns, instant
-from hazecast.operators.features import (
-    HISTORY_ROWS,
-    continue_features,
-    history_columns,
-    recent_history,
-    with_features,
-)
+from hazecast.operators.features import HISTORY_ROWS, continue_features, history_columns, with_features
 from hazecast.operators.ordered import with_neighbours
 from hazecast.schema import FEATURES, KEY, LOCATION, MEASUREMENTS, OBSERVATION
 
@@ -75,9 +69,9 @@ def new_features_from_overlap(fetched: DataFrame) -> DataFrame:
     return past_mark(with_features(fetched)).select(*FEATURES.names)
 
 
-def new_features_from_stored(fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    """Feature rows past the mark, looking back into the stored rows, so that they equal a full rebuild."""
-    return continue_features(recent_history(stored), past_mark(fetched))
+def new_features_from_stored(fetched: DataFrame, history: DataFrame) -> DataFrame:
+    """Feature rows past the mark, looking back into the last stored rows, so that they equal a full rebuild."""
+    return continue_features(history, past_mark(fetched))
 
 
 def fetch_outcomes(fetched: DataFrame, marks: DataFrame) -> DataFrame:

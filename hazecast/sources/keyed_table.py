@@ -100,6 +100,14 @@ class KeyedTable:
         """The partitions that `rows` belong to. The calendar bounds their number, however many rows there are."""
         return [day for (day,) in rows.select(utc_date(self.spec.event_time)).distinct().collect()]
 
+    def fingerprints(self) -> dict[date, int]:
+        """For each stored date, a hash of its file names, which every write to it changes. No file is opened."""
+        if not self._data.exists():
+            return {}
+        files = self.spark.read.format("binaryFile").load(self._data.path).select(F.col(PARTITION).cast("date"), "path")
+        by_date = files.coalesce(self.spark.sparkContext.defaultParallelism).groupBy(PARTITION)
+        return dict(by_date.agg(F.bit_xor(F.xxhash64("path"))).collect())
+
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with new keys and let the others replace stored rows whole.
 

@@ -11,8 +11,8 @@ from hazecast.operators.cleaning import is_clean
 from hazecast.operators.reports import latest_arrival
 from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.snapshots import Snapshots
 from hazecast.streaming.job import StreamJob
-from hazecast.streaming.stores import CarriedState
 
 INDEX_ARRIVAL = row_type(location_id=StringType(), timestamp=TimestampType(), ingest_seq=LongType(), aqi=LongType())
 CONTRIBUTIONS = TableSpec(
@@ -32,7 +32,7 @@ class LatestObservations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.served = CarriedState(self.folder / "latest", row_type(INDEX_ARRIVAL, label=StringType()))
+        self.served = Snapshots(self.folder / "latest", row_type(INDEX_ARRIVAL, label=StringType()))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return latest_arrival(readings).withColumn("label", label("aqi"))

@@ -9,10 +9,11 @@ from hazecast.operators.features import continue_features, recent_history
 from hazecast.operators.incremental import stored_marks
 from hazecast.schema import FEATURES, row_type
 from hazecast.sources.registry import Registry, load_model
+from hazecast.sources.snapshots import Snapshots
 from hazecast.storage import staged
+from hazecast.streaming.batch_log import BatchLog
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import on_time
-from hazecast.streaming.stores import BatchLog, CarriedState
 
 HISTORY = row_type(location_id=StringType(), timestamp=TimestampType(), aqi=LongType(), pm2_5=DoubleType())
 FORECAST = row_type(
@@ -37,7 +38,7 @@ class FeatureStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = CarriedState(self.folder / "history", HISTORY)
+        self.history = Snapshots(self.folder / "history", HISTORY)
         self.output = BatchLog(self.folder / "output", self.output_schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,11 +9,11 @@ from hazecast.operators.incremental import past_mark
 from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.snapshots import Snapshots
 from hazecast.storage import staged
 from hazecast.streaming.dashboard import INDEX_ARRIVAL
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, on_time
-from hazecast.streaming.stores import CarriedState
 
 ISSUED = SCHEMAS["issued_forecasts"]
 OBSERVED_TABLE = TableSpec("observed", 1, INDEX_ARRIVAL, description="The valid indexes that arrived on time")
@@ -36,8 +36,8 @@ class ForecastErrors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.marks = CarriedState(self.folder / "marks", MARKS)
-        self.waiting = CarriedState(self.folder / "waiting", ISSUED)
+        self.marks = Snapshots(self.folder / "marks", MARKS)
+        self.waiting = Snapshots(self.folder / "waiting", ISSUED)
         self.observed = KeyedTable.get_or_create(spark, folder, OBSERVED_TABLE)
         self.errors = KeyedTable.get_or_create(spark, folder, ERROR_TABLE)
 

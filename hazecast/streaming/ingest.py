@@ -10,10 +10,10 @@ from hazecast.operators.incremental import past_mark
 from hazecast.schema import FEATURES, LOCATION, OBSERVATION, row_type
 from hazecast.sources import responses
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.snapshots import Snapshots
 from hazecast.storage import staged
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, with_mark
-from hazecast.streaming.stores import CarriedState
 
 OBSERVATION_TABLE = TableSpec(
     "observations",
@@ -53,7 +53,7 @@ class ResponseIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable.get_or_create(spark, folder, INGESTED_TABLE)
-        self.marks = CarriedState(self.folder / "marks", MARKS)
+        self.marks = Snapshots(self.folder / "marks", MARKS)
         self.quarantine = self.folder / "quarantine"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

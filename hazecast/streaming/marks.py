@@ -12,8 +12,9 @@ from hazecast.operators.cleaning import keep_first, nan_to_null
 from hazecast.operators.incremental import past_mark, stored_marks
 from hazecast.operators.ordered import with_max_before
 from hazecast.schema import KEY, LOCATION, row_type
+from hazecast.sources.snapshots import Snapshots
+from hazecast.streaming.batch_log import BatchLog
 from hazecast.streaming.job import StreamJob
-from hazecast.streaming.stores import BatchLog, CarriedState
 
 MARKS = row_type(location_id=StringType(), mark=TimestampType())
 VERDICT = row_type(
@@ -46,7 +47,7 @@ class LateDataAudit(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.marks = CarriedState(self.folder / "marks", row_type(MARKS, last_seq=LongType()))
+        self.marks = Snapshots(self.folder / "marks", row_type(MARKS, last_seq=LongType()))
         self.verdicts = BatchLog(self.folder / "verdicts", VERDICT)
 
     def prepare(self, readings: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from hazecast.jobs.ingest import ingest_hourly, load_readings, repair_late_value
 from hazecast.jobs.source_check import check_source
 from hazecast.jobs.training import last_run_summary, train_per_location
 from hazecast.operators.cleaning import current_observations
-from hazecast.operators.features import with_features
+from hazecast.operators.features import recent_history, with_features
 from hazecast.plans import sql_parts as sql
 from hazecast.plans import training
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.plans.upkeep_sql import INCREMENTAL_REFRESH
 from hazecast.schema import MODEL_INPUTS
 from hazecast.sources.responses import land_responses
+from hazecast.sources.series_ends import SeriesEnds
 from hazecast.streaming.features import FeatureStream
 from tests import brute_force
 from tests.building import QUICK_LEARNERS, column, files_in, hour, item, reading, records, registered, response, table
@@ -66,6 +67,22 @@ def test_ingest_continues_the_series_and_a_second_run_writes_nothing(spark, work
     assert [(row["payload_id"], row["reason"], row["body"]) for row in quarantined] == [(2, "malformed", "<html>")]
 
 
+def test_series_ends_follow_any_write_and_read_only_the_dates_that_changed(spark, workspace, monkeypatch):
+    load_readings(workspace, table(spark, "readings", [reading(at, at) for at in range(0, 100, 3)]))
+    features = workspace.feature_table()
+    SeriesEnds.newest_history(features).remember()
+    SeriesEnds.newest_keys(features).remember()
+
+    corrected, late, elsewhere = reading(1, 60, aqi=5), reading(2, 61), reading(3, 50, location_id="b")
+    load_readings(workspace, table(spark, "readings", [corrected, late, elsewhere]))
+    expected = recent_history(features.read())
+    read, dates_read = features.read, []
+    monkeypatch.setattr(features, "read", lambda dates=None: dates_read.extend(dates or []) or read(dates))
+    assert_same_rows(SeriesEnds.newest_history(features).rows, expected)
+    assert dates_read == [hour(60).date()]
+    assert column(SeriesEnds.newest_keys(features).rows, "timestamp") == [hour(50), hour(99)]
+
+
 def test_ingest_stopped_mid_write_loses_no_row(spark, workspace, locations):
     load_readings(workspace, readings_at(spark, range(40)))
     with stopping_mid_write(workspace) as stopping:
