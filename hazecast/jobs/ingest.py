@@ -58,9 +58,9 @@ def repair_late_values(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Apply the late and corrected values that the hourly ingest ignores. Returns the rows derived anew."""
     table = workspace.feature_table()
     table.recover()
-    stored = table.read()
-    source = incremental.newest_items(flatten(screen_responses(responses, workspace.quarantine("responses"))))
-    repairs = materialize(incremental.corrections(source, stored), "repairs")
-    repaired = materialize(incremental.repaired_features(stored, repairs), "repaired")
+    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+    marks = incremental.stored_marks(SeriesEnds.newest_keys(table).rows)
+    repairs = incremental.corrections(incremental.newest_items(items), table.read(table.dates_of(items)), marks)
+    repaired = materialize(incremental.repaired_features(table.read(), materialize(repairs, "repairs")), "repaired")
     table.upsert(repaired)
     return repaired

@@ -47,11 +47,11 @@ class Model:
         return total + self.trees.leaf_sums(x) if self.trees else total
 
     def roll_forward(self, x: np.ndarray, steps: int, feedback: Sequence[str]) -> np.ndarray:
-        """`steps` predictions per row, each replacing the `feedback` inputs for the next. NaN if an input is."""
+        """`steps` predictions per row, each replacing the `feedback` inputs for the next."""
         x = x.copy()
         fed_back = [place for place, name in enumerate(self.inputs) if name in feedback]
         path, latest = np.empty((len(x), steps)), np.full(len(x), np.nan)
-        moving = np.flatnonzero(~np.isnan(x).any(axis=1))
+        moving = np.arange(len(x))
         for step in range(steps):
             predicted = self.predict(x[moving])
             x[np.ix_(moving, fed_back)] = predicted[:, None]

@@ -15,22 +15,25 @@ from hazecast.schema import MODEL_INPUTS, MODEL_PARAMETERS
 FEEDBACK_INPUTS = ("aqi_lag_1h", "aqi_roll_24h")
 
 
-def prediction(model: Model) -> Column:
-    """The model's prediction from the row's inputs, or null if one is missing.
+def prediction(model: Model, only_where: Column | bool = True) -> Column:
+    """The model's prediction from the row's inputs. It is null if one is missing or `only_where` is false.
 
     A linear model is plain SQL. Thousands of tree nodes would exceed what Spark can compile, so trees are
     scored on Arrow batches.
     """
+    is_scored = ~lacks_inputs(model.inputs) & only_where
     if not model.trees:
         terms = [f"{t.weight!r}D * (`{t.feature}` - {t.mean!r}D) / {t.scale!r}D" for t in model.terms]
-        return F.when(~lacks_inputs(model.inputs), F.expr(" + ".join([f"{model.intercept!r}D", *terms])))
+        return F.when(is_scored, F.expr(" + ".join([f"{model.intercept!r}D", *terms])))
 
     @F.arrow_udf("double")
     def predict(rows: pa.Array) -> pa.Array:
-        x, incomplete = _matrix(rows, model)
-        return pa.array(model.predict(x), mask=incomplete)
+        x, is_given = _matrix(rows, model)
+        predicted = np.zeros(len(rows))
+        predicted[is_given] = model.predict(x)
+        return pa.array(predicted, mask=~is_given)
 
-    return predict(_input_array(model))
+    return predict(F.when(is_scored, _input_array(model)))
 
 
 def trajectory(model: Model, steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
@@ -38,11 +41,13 @@ def trajectory(model: Model, steps: int, feedback: Sequence[str] = FEEDBACK_INPU
 
     @F.arrow_udf("array<double>")
     def roll_forward(rows: pa.Array) -> pa.Array:
-        x, incomplete = _matrix(rows, model)
-        values = pa.array(model.roll_forward(x, steps, feedback).ravel(), mask=incomplete.repeat(steps))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * steps, pa.int32()), values)
+        x, is_given = _matrix(rows, model)
+        paths = np.zeros((len(rows), steps))
+        paths[is_given] = model.roll_forward(x, steps, feedback)
+        values = pa.array(paths.ravel(), mask=~is_given.repeat(steps))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * steps, pa.int32()), values)
 
-    return roll_forward(_input_array(model))
+    return roll_forward(F.when(~lacks_inputs(model.inputs), _input_array(model)))
 
 
 def own_trajectory(steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
@@ -54,8 +59,8 @@ def own_trajectory(steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Col
         for row in (table.slice(place, 1) for place in range(len(table))):
             model = Model.from_arrow(row)
             x = np.array([[row[name][0].as_py() for name in model.inputs]], float)
-            paths.append(model.roll_forward(x, steps, feedback)[0])
-        return pa.array(paths, pa.list_(pa.float64()), from_pandas=True)
+            paths.append([None] * steps if np.isnan(x).any() else model.roll_forward(x, steps, feedback)[0])
+        return pa.array(paths, pa.list_(pa.float64()))
 
     return roll_forward(F.struct(*MODEL_PARAMETERS.names, *MODEL_INPUTS))
 
@@ -65,5 +70,6 @@ def _input_array(model: Model) -> Column:
 
 
 def _matrix(rows: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(model.inputs))
-    return x, np.isnan(x).any(axis=1)
+    """The input arrays that are not null, one per row of the matrix, and which of `rows` they are."""
+    is_given = rows.is_valid().to_numpy(zero_copy_only=False)
+    return rows.flatten().to_numpy().reshape(is_given.sum(), len(model.inputs)), is_given

@@ -38,13 +38,13 @@ def target_name(horizon: int) -> str:
 
 
 def missing_inputs(inputs: Sequence[str]) -> Column:
-    """The names of the `inputs` that are null in the row, in order."""
-    names = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in inputs)
+    """The names of the `inputs` that are null or NaN in the row, in order."""
+    names = ", ".join(f"IF({_is_missing(name)}, '{name}', NULL)" for name in inputs)
     return F.expr(f"array_compact(CAST(array({names}) AS ARRAY<STRING>))")
 
 
 def lacks_inputs(inputs: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in inputs) or "FALSE")
+    return F.expr(" OR ".join(map(_is_missing, inputs)) or "FALSE")
 
 
 def label_horizons(features: DataFrame, horizons: Sequence[int], inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -88,3 +88,7 @@ def future_values(series: DataFrame, horizons: Sequence[int] = USUAL_HORIZONS) -
 
     labelled = with_neighbours(series.select(*KEY, "aqi"), LOCATION, "timestamp", ahead, ahead=max(horizons))
     return labelled.select(*KEY, F.inline("targets"))
+
+
+def _is_missing(name: str) -> str:
+    return f"(`{name}` IS NULL OR isnan(`{name}`))"

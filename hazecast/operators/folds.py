@@ -88,5 +88,5 @@ def period_of(ends: Sequence[datetime]) -> Column:
 
 
 def testing_fold(folds: Sequence[Fold]) -> Column:
-    """The number of the fold that tests on the row; -1 for rows that are only ever trained on."""
-    return period_of([fold.train_end for fold in folds]) - 1
+    """The number of the fold that tests on the row, or null if none does."""
+    return F.coalesce(*(F.when(fold.tests_on(), fold.fold) for fold in folds))

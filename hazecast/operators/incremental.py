@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import add_hours, as_utc, calendar_columns, instant
-from hazecast.operators.features import HISTORY_ROWS, continue_features, history_columns, with_features
+from hazecast.operators.features import HISTORY_ROWS, continue_features, history_columns, recent_history, with_features
 from hazecast.operators.ordered import with_neighbours
 from hazecast.schema import FEATURES, KEY, LOCATION, MEASUREMENTS, OBSERVATION
+from hazecast.storage import materialize
 
 # How far back a location without stored rows starts, and how much stored time each fetch reads again.
 FIRST_FETCH = timedelta(days=7)
@@ -92,12 +93,12 @@ def fetch_outcomes(fetched: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def corrections(source: DataFrame, stored: DataFrame) -> DataFrame:
+def corrections(source: DataFrame, stored: DataFrame, marks: DataFrame) -> DataFrame:
     """Source observations at or before their location's mark that are `missing` from `stored` or `corrected`.
 
     `changed` names the measurements that differ, and `stored_aqi` is the index that would be replaced.
     """
-    behind = source.join(stored_marks(stored), LOCATION).where(F.col("timestamp") <= F.col("mark"))
+    behind = source.join(marks, LOCATION).where(F.col("timestamp") <= F.col("mark"))
     compared = behind.join(stored.select(*KEY, F.struct(*MEASUREMENTS).alias("stored")), KEY, "left")
     differing = ", ".join(f"IF(stored IS NULL OR {name} <=> stored.{name}, NULL, '{name}')" for name in MEASUREMENTS)
     return compared.select(
@@ -115,12 +116,15 @@ def repaired_features(stored: DataFrame, repairs: DataFrame) -> DataFrame:
         reach = window.rowsBetween(-HISTORY_ROWS, 0)
         return history_columns(window) | {"is_reached": F.max("is_repair").over(reach)}
 
-    kept = (
-        stored.select(*OBSERVATION.names, F.lit(False).alias("is_repair"))
-        .join(repairs.select(*LOCATION).distinct(), LOCATION, "left_semi")
-        .join(repairs, KEY, "left_anti")
+    first_repairs = repairs.groupBy(*LOCATION).agg(F.min("timestamp").alias("first_repair"))
+    touched, is_earlier = stored.join(first_repairs, LOCATION), F.col("timestamp") < F.col("first_repair")
+    history = materialize(recent_history(touched.where(is_earlier)), "history")
+    kept = touched.where(~is_earlier).join(repairs, KEY, "left_anti").select(*OBSERVATION.names)
+    series = (
+        repairs.select(*OBSERVATION.names, F.lit(True).alias("is_repair"))
+        .unionByName(kept, allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
     )
-    series = kept.unionByName(repairs.select(*OBSERVATION.names, F.lit(True).alias("is_repair")))
     derived = with_neighbours(series, LOCATION, "timestamp", derive, back=HISTORY_ROWS)
     return derived.where("is_reached").withColumns(calendar_columns()).select(*FEATURES.names)
 

@@ -41,7 +41,8 @@ def batch_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and corrected source values that the hourly ingest ignores, to decide where to repair."""
     data = Dataset(spark, data_dir)
-    found = incremental.corrections(incremental.newest_items(data.source_items()), data.observations())
+    source, marks = incremental.newest_items(data.source_items()), incremental.stored_marks(data.table("readings"))
+    found = incremental.corrections(source, data.observations(), marks)
     return found.select(*KEY, "kind", "changed", "stored_aqi", F.col("aqi").alias("source_aqi"))
 
 
