@@ -10,6 +10,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Every batch of a stream compiles the same plans, and more of them than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

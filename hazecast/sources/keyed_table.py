@@ -200,7 +200,7 @@ class KeyedTable:
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _append(self, rows: DataFrame) -> None:
-        self._by_date(rows).mode("append").parquet(self._data.path)
+        self._data.append_parquet(self._by_date(rows))
 
     def _replace_dates(self, rows: DataFrame) -> None:
         self._by_date(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._data.path)

@@ -12,4 +12,4 @@ def quarantine(rejected: DataFrame, key: Sequence[str], folder: str) -> None:
     spark = rejected.sparkSession
     if Folder(spark, folder).exists():
         rejected = rejected.join(spark.read.schema(rejected.schema).parquet(folder), list(key), "left_anti")
-    rejected.dropDuplicates(list(key)).write.mode("append").parquet(folder)
+    Folder(spark, folder).append_parquet(rejected.dropDuplicates(list(key)).write)

@@ -62,7 +62,7 @@ class Registry:
             .withColumn("version", version)
             .withColumn("model_id", F.shiftrightunsigned(F.xxhash64("name", "version"), 1))
         )
-        _as_entries(new_entries).coalesce(1).write.mode("append").parquet(self.folder.path)
+        self.folder.append_parquet(_as_entries(new_entries).coalesce(1).write)
 
 
 class LocalModels:

@@ -1,16 +1,17 @@
 """Folders on the cluster's shared file system: small metadata files and scratch space."""
 
+import copy
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
-    """A folder on any file system that Spark can reach. It handles names and markers, never table rows."""
+    """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -19,7 +20,9 @@ class Folder:
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._hadoop_path = f"{self.path}/{name}", self._hadoop_path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
@@ -61,6 +64,16 @@ class Folder:
         finally:
             stream.close()
 
+    def append_parquet(self, writer: DataFrameWriter) -> None:
+        """Add the files that `writer` produces.
+
+        Spark's append mode would also commit whatever a killed job left in the folder's `_temporary`, and so double
+        the rows that its restart writes. Here every write has a hidden folder of its own.
+        """
+        with self.working_child("_append") as work:
+            writer.parquet((work / "rows").path)
+            (work / "rows")._move_files_to(self)
+
     def session_child(self, purpose: str) -> "Folder":
         """Make a new subfolder that lasts until the application ends."""
         child = self._new_child(purpose)
@@ -74,6 +87,15 @@ class Folder:
         yield child
         self._files.delete(child._hadoop_path, True)
 
+    def _move_files_to(self, target: "Folder") -> None:
+        for name in self.names():
+            if name.startswith("_"):
+                continue
+            if target.holds(name):
+                (self / name)._move_files_to(target / name)
+            else:
+                (self / name).rename_to(target / name)
+
     def _new_child(self, purpose: str) -> "Folder":
         return (self / f"{purpose}-{uuid.uuid4().hex}").create()
 

@@ -1,5 +1,6 @@
 """Upserts: their outcome, what they leave untouched, and how they recover."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -106,6 +107,16 @@ def test_date_lost_while_being_replaced_comes_back(table, monkeypatch, tmp_path)
     assert values(table) == [1, 20, 3]
 
 
+def test_files_left_by_a_killed_write_are_never_committed(table, tmp_path):
+    data = tmp_path / "values/v1/data"
+    shutil.copytree(data / "event_date=2024-04-20", data / "_temporary/0/task_0_0_m_0/event_date=2024-04-20")
+    for left in (data / "_temporary").rglob("part-*"):
+        left.rename(left.with_name("part-left.parquet"))
+    upsert(table, {2: 4})
+    upsert(table, {24: 5})
+    assert values(table) == [1, 2, 4, 5]
+
+
 def test_transient_failures_are_retried(table, monkeypatch):
     fail_first(monkeypatch, "_append", [RuntimeError("java.net.SocketException: Connection reset")] * 4)
     upsert(table, {2: 4})
