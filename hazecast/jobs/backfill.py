@@ -14,7 +14,7 @@ from hazecast.operators.published import daily_outlook
 from hazecast.schema import FEATURES
 from hazecast.sources.registry import load_model
 from hazecast.sources.responses import flatten, screen_responses
-from hazecast.storage import materialize
+from hazecast.storage import materialize, scratch_scope
 
 BACKFILL_DAYS = 120
 
@@ -41,14 +41,12 @@ def rebuild_from_source(
 def backfill(workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS) -> Outlook:
     """Upsert the rebuilt rows, forecast from them with the newest champion, and replace the CSV exports."""
     champion = load_model(workspace.registry().entries())
-    rebuilt = rebuild_from_source(workspace, responses, as_of, days)
-    if rebuilt.isEmpty():
-        raise EmptyBackfill(f"The responses hold no valid observation in the {days} days up to {as_of}")
-    workspace.feature_table().upsert(rebuilt)
-
-    hourly = materialize(forecast_recursively(starting_rows(rebuilt), champion), "forecast")
-    outlook = Outlook(hourly, daily_outlook(hourly))
-    exports = workspace.exports("forecast")
-    exports.write_csv("hourly", outlook.hourly)
-    exports.write_csv("daily", outlook.daily)
-    return outlook
+    with scratch_scope(workspace.spark):
+        rebuilt = rebuild_from_source(workspace, responses, as_of, days)
+        if rebuilt.isEmpty():
+            raise EmptyBackfill(f"The responses hold no valid observation in the {days} days up to {as_of}")
+        workspace.feature_table().upsert(rebuilt)
+
+        exports = workspace.exports("forecast")
+        hourly = exports.write_csv("hourly", forecast_recursively(starting_rows(rebuilt), champion))
+    return Outlook(hourly, exports.write_csv("daily", daily_outlook(hourly)))

@@ -12,14 +12,15 @@ from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.sources.responses import flatten, screen_responses
 from hazecast.sources.series_ends import SeriesEnds
-from hazecast.storage import materialize, staged
+from hazecast.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
 def load_readings(workspace: Workspace, readings: DataFrame) -> None:
     """Build the features of a whole arrival log and upsert them. Rows are stored uncleaned; readers clean."""
-    workspace.feature_table().upsert(with_features(current_observations(readings)))
+    with scratch_scope(workspace.spark):
+        workspace.feature_table().upsert(with_features(current_observations(readings)))
 
 
 def ingest_hourly(
@@ -37,15 +38,17 @@ def ingest_hourly(
     table = workspace.feature_table()
     # Rows of a half-written batch would move the marks past the rows that it didn't get to.
     table.recover()
-    ends = SeriesEnds.newest_history(table) if context == "stored" else SeriesEnds.newest_keys(table)
-    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
-    fetched = incremental.fetched_observations(items, incremental.location_marks(locations, ends.rows, as_of), as_of)
-    if context == "stored":
-        new_rows = incremental.new_features_from_stored(fetched, ends.rows)
-    else:
-        new_rows = incremental.new_features_from_overlap(fetched)
+    with scratch_scope(workspace.spark):
+        ends = SeriesEnds.newest_history(table) if context == "stored" else SeriesEnds.newest_keys(table)
+        items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+        marks = incremental.location_marks(locations, ends.rows, as_of)
+        fetched = incremental.fetched_observations(items, marks, as_of)
+        if context == "stored":
+            new_rows = incremental.new_features_from_stored(fetched, ends.rows)
+        else:
+            new_rows = incremental.new_features_from_overlap(fetched)
 
-    with staged(new_rows, "new-rows") as batch:
+        batch = materialize(new_rows, "new-rows")
         n_added = batch.count()
         if n_added:
             table.upsert(batch)

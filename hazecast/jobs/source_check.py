@@ -15,7 +15,7 @@ from hazecast.operators.profile import count_filled, describe_series
 from hazecast.operators.series import first_rows
 from hazecast.schema import KEY, LOCATION
 from hazecast.sources.responses import REQUIRED_POLLUTANTS, audit, flatten, screen_responses
-from hazecast.storage import materialize
+from hazecast.storage import materialize, scratch_scope
 
 CHECKED_COLUMNS = ("timestamp", *REQUIRED_POLLUTANTS, "aqi", "hour", "day", "month", "location_id", "aqi_change")
 
@@ -43,13 +43,14 @@ def check_source(
     workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS
 ) -> SourceReport:
     """Export a report on the `days` days up to `as_of`. Rejected responses are quarantined with their reason."""
-    parsed = screen_responses(responses, workspace.quarantine("strict_responses"), strict=True)
-    rows = materialize(checked_rows(trailing_days(flatten(parsed), as_of, days)), "checked")
-    numeric = [name for name in CHECKED_COLUMNS if name not in KEY]
-    exports = workspace.exports("source_check")
-    return SourceReport(
-        responses=exports.write_parquet("responses", audit(parsed)),
-        preview=exports.write_parquet("preview", first_rows(rows)),
-        columns=exports.write_parquet("columns", count_filled(rows)),
-        profile=exports.write_parquet("profile", describe_series(rows, numeric)),
-    )
+    with scratch_scope(workspace.spark):
+        parsed = screen_responses(responses, workspace.quarantine("strict_responses"), strict=True)
+        rows = materialize(checked_rows(trailing_days(flatten(parsed), as_of, days)), "checked")
+        numeric = [name for name in CHECKED_COLUMNS if name not in KEY]
+        exports = workspace.exports("source_check")
+        return SourceReport(
+            responses=exports.write_parquet("responses", audit(parsed)),
+            preview=exports.write_parquet("preview", first_rows(rows)),
+            columns=exports.write_parquet("columns", count_filled(rows)),
+            profile=exports.write_parquet("profile", describe_series(rows, numeric)),
+        )

@@ -1,8 +1,8 @@
 """Fitting, evaluating and applying the regressors."""
 
-from pyspark import cloudpickle
+import sys
 
-import hazecast
+from pyspark import cloudpickle
 
-# Code that runs inside tasks travels with them, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(hazecast)
+# All code that runs inside tasks is in this package and travels with them, so executors don't need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,6 @@
 """A fitted regressor in the one form that every job stores, loads and scores, however it was trained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -101,6 +101,11 @@ class Model:
         return pa.table(columns, _ARROW_PARAMETERS)
 
 
+# Fits inside a task. From a blank model that has the key, inputs and horizon, one series' inputs and targets, and a
+# list of sizes, it gives one model for the first so many rows of each size.
+SeriesFit = Callable[[Model, np.ndarray, np.ndarray, Sequence[int]], list[Model]]
+
+
 def models_frame(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     """One row of parameters per model."""
     return spark.createDataFrame(pa.concat_tables(model.to_arrow() for model in models), MODEL_PARAMETERS)

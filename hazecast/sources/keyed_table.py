@@ -64,6 +64,8 @@ FEATURE_TABLE = TableSpec(
 
 
 class KeyedTable:
+    """One version of a table. Get it with `get_or_create` to write it, or with `open` to read it."""
+
     def __init__(self, folder: Folder, spec: TableSpec, retries: RetryPolicy = RetryPolicy()):
         self.spark = folder.spark
         self.folder = folder
@@ -111,6 +113,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with new keys and let the others replace stored rows whole.
 
+        Rows of the batch that share a key must be copies, unless the table has a sequence column to decide by.
+
         The cost follows the batch, not the table. A date that only gains rows is appended to, a date is rewritten
         only if one of its rows changes, and a batch that changes nothing leaves every file as it is.
         """
@@ -145,7 +149,7 @@ class KeyedTable:
         if dates := self.dates_of(batch):
             stored = self._stored(dates)
             # Looking at keys alone first spares the usual batch, whose keys are all new, from reading any values.
-            if contested := self.dates_of(batch.join(stored, list(self.spec.key), "left_semi")):
+            if contested := self.dates_of(stored.join(batch, list(self.spec.key), "left_semi")):
                 self._merge(batch, stored.where(F.col(PARTITION).isin(contested)), work)
             else:
                 self._append(batch)
@@ -170,8 +174,10 @@ class KeyedTable:
         values = F.struct(*([sequence] if sequence else self.spec.schema.names))
         old = F.col("stored_values")
         wins = values > old if sequence else values != old
+        # The semi join lets Spark broadcast a small batch instead of shuffling whole dates to meet it.
+        rivals = stored.join(batch, key, "left_semi").select(*key, values.alias("stored_values"))
         return (
-            batch.join(stored.select(*key, PARTITION, values.alias("stored_values")), [*key, PARTITION], "left")
+            batch.join(rivals, key, "left")
             .where(old.isNull() | wins)
             .select(*batch.columns, old.isNotNull().alias("replaces"))
         )

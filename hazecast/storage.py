@@ -6,9 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_scope: ContextVar["Folder | None"] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -74,16 +77,20 @@ class Folder:
             writer.parquet((work / "rows").path)
             (work / "rows")._move_files_to(self)
 
+    def new_child(self, purpose: str) -> "Folder":
+        """Make a subfolder with a name that nothing else has."""
+        return (self / f"{purpose}-{uuid.uuid4().hex}").create()
+
     def session_child(self, purpose: str) -> "Folder":
         """Make a new subfolder that lasts until the application ends."""
-        child = self._new_child(purpose)
+        child = self.new_child(purpose)
         self._files.deleteOnExit(child._hadoop_path)
         return child
 
     @contextmanager
     def working_child(self, purpose: str) -> Iterator["Folder"]:
         """Make a new subfolder and remove it once the block succeeds. A failure leaves it for recovery."""
-        child = self._new_child(purpose)
+        child = self.new_child(purpose)
         yield child
         self._files.delete(child._hadoop_path, True)
 
@@ -96,9 +103,6 @@ class Folder:
             else:
                 (self / name).rename_to(target / name)
 
-    def _new_child(self, purpose: str) -> "Folder":
-        return (self / f"{purpose}-{uuid.uuid4().hex}").create()
-
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -119,23 +123,27 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder.path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a block when it ends, so that a long-running application doesn't pile it up."""
+    with shared_folder(spark).working_child("hazecast-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder, removed when the application ends."""
+    """A new, empty folder in the shared folder. It lasts as long as the current scope, or else the application."""
+    if scope := _scope.get():
+        return scope.new_child(purpose).path
     return shared_folder(spark).session_child(f"hazecast-{purpose}").path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor, and read them back."""
-    return _written(rows, scratch_path(rows.sparkSession, purpose))
-
-
-@contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a long-running application doesn't pile up scratch files."""
-    with shared_folder(rows.sparkSession).working_child(f"hazecast-{purpose}") as work:
-        yield _written(rows, work.path)
-
-
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    spark = rows.sparkSession
+    path = f"{scratch_path(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from hazecast.operators.incremental import stored_marks
 from hazecast.schema import FEATURES, row_type
 from hazecast.sources.registry import Registry, load_model
 from hazecast.sources.snapshots import Snapshots
-from hazecast.storage import staged
+from hazecast.storage import materialize
 from hazecast.streaming.batch_log import BatchLog
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import on_time
@@ -43,9 +43,9 @@ class FeatureStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         history = self.history.before(batch_id)
-        with staged(on_time(batch, stored_marks(history)), "on-time") as accepted:
-            self.output.deliver(batch_id, self.output_rows(continue_features(history, accepted)))
-            self.history.save(batch_id, recent_history(history.unionByName(accepted.select(*HISTORY.names))))
+        accepted = materialize(on_time(batch, stored_marks(history)), "on-time")
+        self.output.deliver(batch_id, self.output_rows(continue_features(history, accepted)))
+        self.history.save(batch_id, recent_history(history.unionByName(accepted.select(*HISTORY.names))))
 
     def output_rows(self, features: DataFrame) -> DataFrame:
         return features

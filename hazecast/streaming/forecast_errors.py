@@ -10,7 +10,7 @@ from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.inputs import SCHEMAS
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
 from hazecast.sources.snapshots import Snapshots
-from hazecast.storage import staged
+from hazecast.storage import materialize
 from hazecast.streaming.dashboard import INDEX_ARRIVAL
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, on_time
@@ -54,11 +54,11 @@ class ForecastErrors(StreamJob):
         marks = self.marks.save(batch_id, advance(old_marks, readings))
 
         unpaired = self.waiting.before(batch_id).unionByName(forecasts).distinct()
-        with staged(unpaired.join(marks, LOCATION, "left"), "unpaired") as marked:
-            due = marked.where(F.col("timestamp") <= F.col("mark"))
-            pairs = due.join(self.observed.read(self.observed.dates_of(due)), KEY)
-            self.errors.upsert(pairs.withColumn("error", F.col("predicted_aqi") - F.col("aqi")))
-            self.waiting.save(batch_id, past_mark(marked))
+        marked = materialize(unpaired.join(marks, LOCATION, "left"), "unpaired")
+        due = marked.where(F.col("timestamp") <= F.col("mark"))
+        pairs = due.join(self.observed.read(self.observed.dates_of(due)), KEY)
+        self.errors.upsert(pairs.withColumn("error", F.col("predicted_aqi") - F.col("aqi")))
+        self.waiting.save(batch_id, past_mark(marked))
 
     def result(self) -> DataFrame:
         return self.errors.read()

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.storage import Folder
+from hazecast.storage import Folder, scratch_scope
 
 
 class StreamJob(ABC):
@@ -36,7 +36,8 @@ class StreamJob(ABC):
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, batch_id)
+            with scratch_scope(self.spark):
+                self.process(batch, batch_id)
             if after_batch:
                 after_batch(batch_id)
 

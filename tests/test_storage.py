@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 from hazecast.frames import small_frame
 from hazecast.schema import row_type
 from hazecast.sources.exports import Exports
-from hazecast.storage import materialize, shared_folder, staged
+from hazecast.storage import materialize, scratch_scope, shared_folder
 from tests.building import records
 
 SCHEMA = row_type(location_id=StringType(), place=IntegerType(), timestamp=TimestampType(), value=DoubleType())
@@ -34,12 +34,12 @@ def test_exports_survive_a_round_trip_and_replace_the_last(spark, tmp_path, layo
     assert records(write("rows", small_frame(spark, rows, SCHEMA)), "place") == rows
 
 
-def test_scratch_files_live_in_the_shared_folder(spark):
+def test_scratch_files_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert all(str(shared) in name for name in materialize(spark.range(3), "numbers").inputFiles())
-    with staged(spark.range(3), "brief") as numbers:
-        assert numbers.count() == 3 and list(shared.glob("hazecast-brief-*"))
-    assert not list(shared.glob("hazecast-brief-*"))
+    with scratch_scope(spark):
+        assert materialize(spark.range(3), "brief").count() == 3 and list(shared.glob("*/brief-*"))
+    assert not list(shared.glob("*/brief-*"))
+    assert materialize(spark.range(3), "lasting").count() == 3 and list(shared.glob("hazecast-lasting-*"))
 
 
 def test_cluster_without_a_shared_folder_is_refused():
