@@ -10,6 +10,9 @@ from hazecast.storage import Folder
 def quarantine(rejected: DataFrame, key: Sequence[str], folder: str) -> None:
     """Append the rejected rows whose `key` the Parquet folder doesn't hold yet, so that reruns add nothing."""
     spark = rejected.sparkSession
-    if Folder(spark, folder).exists():
+    kept = Folder(spark, folder)
+    if kept.exists():
         rejected = rejected.join(spark.read.schema(rejected.schema).parquet(folder), list(key), "left_anti")
-    Folder(spark, folder).append_parquet(rejected.dropDuplicates(list(key)).write)
+        if rejected.isEmpty():
+            return
+    kept.append_parquet(rejected.dropDuplicates(list(key)).write)

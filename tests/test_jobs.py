@@ -60,9 +60,9 @@ def test_ingest_continues_the_series_and_a_second_run_writes_nothing(spark, work
     assert ingest_hourly(workspace, locations, responses_at(spark, range(60)), hour(49), context) == 10
     assert_same_rows(workspace.feature_table().read(), rebuilt(spark, range(50)))
 
-    before = files_in(f"{workspace.folder}/tables")
+    before = files_in(workspace.folder)
     assert ingest_hourly(workspace, locations, responses_at(spark, range(60)), hour(49), context) == 0
-    assert files_in(f"{workspace.folder}/tables") == before
+    assert files_in(workspace.folder) == before
     quarantined = records(spark.read.parquet(workspace.quarantine("responses")))
     assert [(row["payload_id"], row["reason"], row["body"]) for row in quarantined] == [(2, "malformed", "<html>")]
 
