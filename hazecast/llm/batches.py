@@ -1,11 +1,13 @@
 """Feeding texts to NumPy code in pieces of bounded size, and adding up what the tasks compute."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,21 @@ VECTOR_BLOCK = 1 << 14
 VECTOR_BLOCKS = "start long, numbers array<long>"
 
 
+class _ByValue:
+    """Unpickles as the value that it wraps, whose class the executors need not have installed."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its code. The caller vouches for a bound on its size."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `size` bytes of `column`. No row is cut."""
     for batch in batches:

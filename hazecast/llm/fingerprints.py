@@ -112,7 +112,7 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8) -> Matches:
         "fingerprints",
     )
     classes = settle(prints.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "classes")
-    members = salted_join(prints, classes, "digest", hot_keys(classes, "digest", "n"), F.col("doc_id"))
+    members = salted_join(prints, classes, ["digest"], hot_keys(classes, "digest", "n"), F.col("doc_id"))
     sets = prints.select(F.col("doc_id").alias("class_id"), "spots").join(classes, "class_id", "left_semi")
 
     links = (
@@ -130,7 +130,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     counts = settle(postings.groupBy("spot").count().where("count > 1"), "spot-counts")
     commonest_first = Window.partitionBy("class_id").orderBy(F.desc("count"), "spot")
     index = settle(
-        salted_join(postings, counts, "spot", hot_keys(counts, "spot", "count"), F.col("class_id"))
+        salted_join(postings, counts, ["spot"], hot_keys(counts, "spot", "count"), F.col("class_id"))
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(F.col("rest") >= F.col("size") * threshold - _SLACK)
         .select("class_id", "size", "spot", "rest", length_partition(F.col("size"), threshold).alias("part")),

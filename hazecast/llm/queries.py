@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.credentials import STRONG_RULES, scan_secrets
-from hazecast.llm.tables import read_texts
+from hazecast.llm.decontamination import find_overlaps, flag_contaminated
+from hazecast.llm.jaccard_join import near_duplicate_groups
+from hazecast.llm.line_dedup import dedupe_lines
+from hazecast.llm.tables import read_table, read_texts
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +26,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("findings")).alias("spans"),
         listed(F.col("findings"), "value_start").alias("value_spans"),
     )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of 5-word shingles, and the smallest id that links of likeness 0.8 reach."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one within two edits, and how many it lost."""
+    return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its tiles cover half of a benchmark item, and of which items."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contaminated(docs, find_overlaps(docs, read_table(spark, data_dir, "benchmark")))

@@ -37,12 +37,14 @@ def hot_keys(counts: DataFrame, key: str, rows: str) -> dict:
     return {value: min(most, 10 * count // HOT_ROWS) for value, count in largest.collect()}
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, salts: dict, spread: Column, how: str = "inner") -> DataFrame:
-    """A many-to-one join in which the rows of each key in `salts` are dealt by `spread` over that many tasks."""
+def salted_join(
+    many: DataFrame, one: DataFrame, keys: list[str], salts: dict, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """A many-to-one join. Rows whose first key is in `salts` are dealt by `spread` over that many tasks."""
     if not salts:
-        return many.join(one, key, how)
+        return many.join(one, keys, how)
     table = F.create_map(*(F.lit(part) for entry in salts.items() for part in entry))
-    count = F.when(F.col(key).isin(list(salts)), table[F.col(key)]).otherwise(1)
+    count = F.when(F.col(keys[0]).isin(list(salts)), table[F.col(keys[0])]).otherwise(1)
     dealt = many.withColumn("_salt", F.pmod(F.hash(spread), count))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
