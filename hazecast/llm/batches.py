@@ -32,19 +32,25 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `size` bytes of `column`. No row is cut."""
+    """The same rows in batches with about `size` bytes or list elements in `column`. No row is cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // size
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        filled = np.cumsum(length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def with_computed(
-    rows: DataFrame, column: str, added: pa.Schema, compute: Callable[[pa.Array], Sequence], size: int = PIECE_BYTES
+    rows: DataFrame,
+    column: str,
+    added: pa.Schema,
+    compute: Callable[[pa.Array], Sequence],
+    size: int = PIECE_BYTES,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """`rows` with the `added` columns that `compute` derives from a text column. They replace their namesakes."""
-    kept = rows.drop(*added.names).schema
+    """`rows` with the `added` columns that `compute` derives from one column. They replace their namesakes."""
+    kept = rows.drop(*added.names, *drop).schema
     positions = [position for position, name in enumerate(rows.columns) if name in kept.names]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

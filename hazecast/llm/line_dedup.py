@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.edit_distance import banded_distance
-from hazecast.llm.relational import hot_keys, let, salted_join, settle
+from hazecast.llm.relational import hot_keys, let, salted_join, settle, unused_name
 
 # A bucket with more lines than this is split further before its lines are compared.
 CROWDED_LINES = 32
@@ -26,24 +26,38 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
     no part and pass unchanged. Lines that tie on id and position don't remove each other, so repeated rows all get the
     same result. Other columns pass through, unless they have the name of a count. No rows give no rows.
     """
+    joined, removals, text = _with_removals(docs, max_edits, min_chars)
+    counts = {name: F.zeroifnull(removals[name]) for name in ("n_exact", "n_near")}
+    n_lines = F.zeroifnull(F.array_size(F.split(docs["text"], "\n"))).cast("long")
+    return joined.select(_columns(docs, text=text, n_lines=n_lines, **counts))
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+    """As `dedupe_lines`, but with exactly the columns of `docs`, and without the documents that lost every line."""
+    joined, removals, text = _with_removals(docs, max_edits, min_chars)
+    untouched = unused_name(docs, "untouched")
+    shortened = joined.select(_columns(docs, text=text, **{untouched: removals["line_nos"].isNull()}))
+    return shortened.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(untouched)
+
+
+def _with_removals(docs: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame, Column]:
+    """`docs` joined to their removals, those removals, and the text that remains."""
     if min_chars < 4 * (max_edits + 1):
         raise ValueError("min_chars must leave four characters for each of the max_edits + 1 segments")
     removals = _removals(_lines(docs), max_edits, min_chars)
     same_document = (docs["doc_id"] == removals["doc_id"]) & (F.xxhash64(docs["text"]) == removals["version"])
-    lines = F.split(docs["text"], "\n")
-
-    def remaining(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removals["line_nos"])
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
-
-    changes = {
-        "text": F.when(removals["line_nos"].isNull(), docs["text"]).otherwise(let(lines, remaining)),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_exact": F.zeroifnull(removals["n_exact"]),
-        "n_near": F.zeroifnull(removals["n_near"]),
-    }
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removals["line_nos"])
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    text = F.when(removals["line_nos"].isNull(), docs["text"]).otherwise(let(F.split(docs["text"], "\n"), remaining))
+    return docs.join(removals, same_document, "left"), removals, text
+
+
+def _columns(docs: DataFrame, /, **changes: Column) -> list[Column]:
     columns = {name: docs["`" + name.replace("`", "``") + "`"] for name in docs.columns} | changes
-    return docs.join(removals, same_document, "left").select(*(column.alias(name) for name, column in columns.items()))
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def _lines(docs: DataFrame) -> DataFrame:

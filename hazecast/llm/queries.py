@@ -1,13 +1,62 @@
 """The corpus operators with their production settings, as functions of a session and the folder of input tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm import warc
 from hazecast.llm.credentials import STRONG_RULES, scan_secrets
 from hazecast.llm.decontamination import find_overlaps, flag_contaminated
+from hazecast.llm.html_templates import extract_main_text
 from hazecast.llm.jaccard_join import near_duplicate_groups
 from hazecast.llm.line_dedup import dedupe_lines
+from hazecast.llm.piece_model import PieceModel, read_piece_model
+from hazecast.llm.pseudo_likelihood import score_documents, train_language_model
 from hazecast.llm.tables import read_table, read_texts
+from hazecast.llm.tokenizing import decode_ids, encode_texts
+from hazecast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from hazecast.storage import scratch_path
+
+TOXIC_FROM = 0.3
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: what its record holds after it was archived, the archives made seekable, and read back by index."""
+    folder = scratch_path(spark, "archives")
+    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole")
+    normalised = warc.normalise_archives(written, f"{folder}/seekable")
+    return warc.resolve_revisits(warc.read_archives(warc.read_index(normalised, f"{folder}/seekable")))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SentencePiece ids, their number, and whether they decode to its text."""
+    return tokenized(read_texts(spark, data_dir), piece_model())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, the verdict, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of 5-word shingles, and the smallest id that links of likeness 0.8 reach."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one within two edits, and how many it lost."""
+    return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its pseudo-log-likelihood and perplexity under a masked model of all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, train_language_model(docs))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +77,34 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its number of 5-word shingles, and the smallest id that links of likeness 0.8 reach."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
-
-
-def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits, and how many it lost."""
-    return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether its tiles cover half of a benchmark item, and of which items."""
     docs = read_table(spark, data_dir, "documents")
     return flag_contaminated(docs, find_overlaps(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text in the main slot of its host's template, and its length."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_model(folder: str | None = None) -> PieceModel:
+    """The production tokenizer, from `folder` or else from the one that the variable TOKENIZER_DIR names."""
+    return read_piece_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def tokenized(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Per row: `doc_id`, its `ids`, `n_tokens`, and as `round_trip` whether they decode to its text."""
+    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model)
+    n_tokens = F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", "ids", n_tokens, F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier, trained on the labels of `docs` that aren't held out."""
+    return train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the ids."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -25,6 +25,13 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it in any case."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it anew for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

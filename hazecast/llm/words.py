@@ -82,11 +82,3 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for step in range(size):
         state = chain_hash(state, hashes[step : step + count])
     return state
-
-
-def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The first position of each value in the sorted array `known`, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    positions = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[positions] == values, positions, -1)
