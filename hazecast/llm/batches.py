@@ -51,14 +51,17 @@ def with_computed(
 ) -> DataFrame:
     """`rows` with the `added` columns that `compute` derives from one column. They replace their namesakes."""
     kept = rows.drop(*added.names, *drop).schema
-    positions = [position for position, name in enumerate(rows.columns) if name in kept.names]
+    # Columns travel under their positions, since `mapInArrow` can't take a name with a dot in it.
+    numbered = [f"column{position}" for position in range(len(rows.columns))]
+    passed = [number for number, name in zip(numbered, rows.columns) if name in kept.names]
+    source = numbered[rows.columns.index(column)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, column, size):
-            old, new = piece.select(positions), pa.record_batch(list(compute(piece[column])), schema=added)
-            yield pa.record_batch(old.columns + new.columns, names=old.schema.names + added.names)
+        for piece in pieces(batches, source, size):
+            new = pa.record_batch(list(compute(piece[source])), schema=added)
+            yield pa.record_batch(piece.select(passed).columns + new.columns, names=kept.names + added.names)
 
-    return rows.mapInArrow(extend, StructType(kept.fields + from_arrow_schema(added).fields))
+    return rows.toDF(*numbered).mapInArrow(extend, StructType(kept.fields + from_arrow_schema(added).fields))
 
 
 def vector_blocks(vector: np.ndarray) -> pa.RecordBatch:

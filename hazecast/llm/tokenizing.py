@@ -1,7 +1,5 @@
 """SentencePiece encoding and decoding of a table of texts. Neither shuffles, and the compiled model is broadcast."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,14 +59,17 @@ class Decoder:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._surfaces):
             raise ValueError(f"Piece ids must be from 0 to {len(self._surfaces) - 1}")
         shown = self._visible[ids] & flat.is_valid().to_numpy(zero_copy_only=False)
-        ids, bounds = ids[shown], offsets_of(shown)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._surfaces.take(ids), mask=lists.is_null()), b"")
-
-        def texts() -> Iterator[str | None]:
-            for data, first in zip(joined.to_pylist(), bounds):
-                yield _text(data[int(self._prefixed[ids[first]]) :]) if data else data
-
-        return pa.array(texts(), pa.string())
+        ids, places = ids[shown], offsets_of(shown)
+        bounds = places[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        # Bytes on different sides of a control piece never form one character.
+        cuts = np.union1d(bounds, places[:-1][~shown])
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(ids)), b"").to_pylist()
+        edges = np.searchsorted(cuts, bounds).tolist()
+        texts = [
+            "".join(map(_text, runs[start:end]))[int(self._prefixed[ids[first]]) :] if start < end else ""
+            for first, start, end in zip(bounds, edges, edges[1:])
+        ]
+        return pa.array(texts, pa.string(), mask=lists.is_null())
 
 
 def _text(data: bytes) -> str:
