@@ -3,11 +3,9 @@
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame
-
 from hazecast.jobs.workspace import Workspace
-from hazecast.operators.series import last_rows
 from hazecast.sources.keyed_table import KeyedTable
+from hazecast.storage import Folder
 
 
 class DrillStop(RuntimeError):
@@ -28,7 +26,8 @@ class _StoppingWorkspace(Workspace):
 
 
 class _StoppingTable(KeyedTable):
-    def _append(self, rows: DataFrame) -> None:
-        """Only each location's newest row lands, which puts its mark past every row that is still to come."""
-        super()._append(last_rows(rows))
+    def _append(self, staged: Folder) -> None:
+        """Only the newest date lands, which puts the marks past every row that is still to come."""
+        newest = staged.names()[-1]
+        (staged / newest).move_files_to((self._data / newest).create())
         raise DrillStop("Stopped in the middle of a write")

@@ -2,10 +2,13 @@
 
     <root>/<name>/v<version>/table.json               the declared columns, key and event time
                             /data/event_date=.../     the rows: plain Parquet that any tool can read
-                            /pending/upsert-.../      a batch that is being applied
+                            /pending/                 the files and plan of an upsert that is being applied
+                            /history/upsert-.../      the files that each upsert replaced
 
-Parquet has no transactions, so an upsert saves its batch under `pending` before it touches `data`. Whoever
-writes next finishes a batch left there. A table has one writer at a time.
+An upsert writes the changed rows, and the other rows of the files that held their keys, once and aside. It then only
+moves files: the replaced ones out of `data` and the new ones in. Readers refuse the table during that step, and if it
+is stopped, whoever writes next finishes it. A table has one writer at a time. Nothing reads or deletes `history`; expire
+it as your retention rules say.
 """
 
 import json
@@ -14,7 +17,7 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -23,14 +26,18 @@ from hazecast.functions.utc import utc_date
 from hazecast.operators.cleaning import keep_last
 from hazecast.schema import FEATURES, KEY, row_type
 from hazecast.sources.retries import RetryPolicy
-from hazecast.storage import Folder
+from hazecast.storage import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 PARTITION = "event_date"
 _DECLARATION = "table.json"
-_WRITTEN = "_WRITTEN"
-_APPLIED = "_APPLIED"
+_REPLACED = "replaced.json"
+_STAMPS = ".stamps-"
+
+
+class UnfinishedUpsert(RuntimeError):
+    """The table is between two states. The next job that writes it, or `recover`, completes the change."""
 
 
 @dataclass(frozen=True)
@@ -95,123 +102,129 @@ class KeyedTable:
         return table
 
     def read(self, dates: list[date] | None = None) -> DataFrame:
-        """The rows stored now. With `dates`, only those partitions are listed and read."""
-        return self._stored(dates).drop(PARTITION)
+        """The rows stored now, whole or not at all. With `dates`, only those partitions are listed and read."""
+        entries = self._settled_entries()
+        rows = self._load(_partitions(entries, dates))
+        if self._settled_entries() != entries:
+            raise UnfinishedUpsert(f"{self.folder.path} changed while its files were listed")
+        return rows.drop(PARTITION)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partitions that `rows` belong to. The calendar bounds their number, however many rows there are."""
         return [day for (day,) in rows.select(utc_date(self.spec.event_time)).distinct().collect()]
 
-    def fingerprints(self) -> dict[date, int]:
-        """For each stored date, a hash of its file names, which every write to it changes. No file is opened."""
-        if not self._data.exists():
-            return {}
-        files = self.spark.read.format("binaryFile").load(self._data.path).select(F.col(PARTITION).cast("date"), "path")
-        by_date = files.coalesce(self.spark.sparkContext.defaultParallelism).groupBy(PARTITION)
-        return dict(by_date.agg(F.bit_xor(F.xxhash64("path"))).collect())
+    def fingerprints(self) -> dict[date, str]:
+        """For each stored date, a stamp that every write to it changes. No data file is listed."""
+        entries = self._settled_entries()
+        stamps = self._stamps(entries)
+        return {date.fromisoformat(name.partition("=")[2]): stamps.get(name, "") for name in _partitions(entries)}
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with new keys and let the others replace stored rows whole.
 
         Rows of the batch that share a key must be copies, unless the table has a sequence column to decide by.
 
-        The cost follows the batch, not the table. A date that only gains rows is appended to, a date is rewritten
-        only if one of its rows changes, and a batch that changes nothing leaves every file as it is.
+        The cost follows the batch, not the table. Only the keys of its dates are read, only the files in which a row
+        changes are written again, and a batch that changes nothing leaves every file as it is.
         """
         self.recover()
         batch = self._one_per_key(conform(rows, self.spec.schema)).withColumn(PARTITION, utc_date(self.spec.event_time))
-        with self._pending.working_child("upsert") as work:
-            if self._data.exists():
-                self.retries.run(lambda: self._save(batch, work / "batch"))
-                self.retries.run(lambda: self._apply(work))
-            else:
-                self.retries.run(lambda: self._load(batch, work / "data"))
+        self.retries.run(lambda: self._pending.exists() or self._prepare(batch))
+        self.retries.run(self._apply)
 
     def recover(self) -> None:
-        """Finish an upsert that was stopped after it had saved its batch. One stopped earlier changed nothing."""
-        for work in self._pending.children():
-            if (work / "batch").holds(_WRITTEN) and not work.holds(_APPLIED):
-                log.warning("Finishing the interrupted upsert %s", work.path)
-                self.retries.run(lambda work=work: self._apply(work))
-
-    def _load(self, batch: DataFrame, draft: Folder) -> None:
-        """The first rows need no merge: write them aside and give the folder its name."""
-        self._by_date(batch).mode("overwrite").parquet(draft.path)
-        if any(name.startswith(PARTITION) for name in draft.names()):
-            draft.rename_to(self._data)
-
-    def _apply(self, work: Folder) -> None:
-        """Bring a saved batch into the table. Safe to repeat after a stop at any point."""
-        if (work / "rewritten").holds(_WRITTEN):
-            self._replace_dates(self._read(work / "rewritten"))
-
-        batch = self._read(work / "batch")
-        if dates := self.dates_of(batch):
-            stored = self._stored(dates)
-            # Looking at keys alone first spares the usual batch, whose keys are all new, from reading any values.
-            if contested := self.dates_of(stored.join(batch, list(self.spec.key), "left_semi")):
-                self._merge(batch, stored.where(F.col(PARTITION).isin(contested)), work)
-            else:
-                self._append(batch)
-        work.write_text(_APPLIED, "")
-
-    def _merge(self, batch: DataFrame, stored: DataFrame, work: Folder) -> None:
-        """Rewrite the dates in which a stored row changes, and append the new keys of the other dates."""
-        changes = self._save(self._changes(batch, stored), work / f"changes-{uuid.uuid4().hex}")
-        replaces = dict(changes.groupBy(PARTITION).agg(F.max("replaces")).collect())
-        is_rewritten = F.col(PARTITION).isin([day for day in replaces if replaces[day]])
-        if not all(replaces.values()):
-            self._append(changes.where(~is_rewritten).drop("replaces"))
-        if any(replaces.values()):
-            winners = changes.where(is_rewritten).drop("replaces")
-            kept = stored.where(is_rewritten).join(winners, list(self.spec.key), "left_anti")
-            # Saved first: between dropping a partition and renaming its successor, this is the only copy.
-            self._replace_dates(self._save(kept.unionByName(winners), work / "rewritten"))
+        """Finish an upsert that was stopped after it had written its files. One stopped earlier changed nothing."""
+        if self._pending.exists():
+            log.warning("Finishing the interrupted upsert of %s", self.folder.path)
+            self.retries.run(self._apply)
+
+    def _prepare(self, batch: DataFrame) -> None:
+        """Write the new files and the list of those that they replace. One rename then makes the upsert pending."""
+        entries = self._data.names()
+        with scratch_scope(self.spark), (self.folder / "drafts").working_child("upsert") as work:
+            rows, replaced = self._merged(materialize(batch, "batch"), entries) if entries else (batch, [])
+            staged = work / "data"
+            # Few, sorted files per date. Rebalancing splits a date that is too large for one task.
+            arranged = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.spec.key)
+            arranged.write.partitionBy(PARTITION).parquet(staged.path)
+            if written := _partitions(staged.names()):
+                stamp = uuid.uuid4().hex
+                staged.write_text(_STAMPS + stamp, json.dumps(self._stamps(entries) | dict.fromkeys(written, stamp)))
+                work.write_text(_REPLACED, json.dumps(replaced + _stamp_files(entries)))
+                work.rename_to(self._pending)
+
+    def _merged(self, batch: DataFrame, entries: list[str]) -> tuple[DataFrame, list[str]]:
+        """The rows to write, and the files that they replace."""
+        key = list(self.spec.key)
+        # Looking at keys alone first spares the usual batch, whose keys are all new, from reading any values.
+        partitions = _partitions(entries, self.dates_of(batch))
+        contested = partitions and _files_of(self._load_with_files(partitions).join(batch, key, "left_semi"))
+        if not contested:
+            return batch, []
+        changes = materialize(self._changes(batch, self._load_with_files(contested)), "changes")
+        replaced = _files_of(changes)
+        return changes.drop("file").unionByName(self._load(replaced).join(changes, key, "left_anti")), replaced
 
     def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The batch rows that would alter the table; `replaces` tells whether their key is stored."""
+        """The batch rows that would alter the table, each with the `file` that holds its key, if one does."""
         key, sequence = list(self.spec.key), self.spec.sequence
         values = F.struct(*([sequence] if sequence else self.spec.schema.names))
         old = F.col("stored_values")
         wins = values > old if sequence else values != old
-        # The semi join lets Spark broadcast a small batch instead of shuffling whole dates to meet it.
-        rivals = stored.join(batch, key, "left_semi").select(*key, values.alias("stored_values"))
-        return (
-            batch.join(rivals, key, "left")
-            .where(old.isNull() | wins)
-            .select(*batch.columns, old.isNotNull().alias("replaces"))
-        )
+        # The semi join lets Spark broadcast a small batch instead of shuffling whole files to meet it.
+        rivals = stored.join(batch, key, "left_semi").select(*key, "file", values.alias("stored_values"))
+        return batch.join(rivals, key, "left").where(old.isNull() | wins).select(*batch.columns, "file")
+
+    def _apply(self) -> None:
+        """Move a pending upsert's files. Safe to repeat after a stop at any point."""
+        if self._pending.exists():
+            self._retire(json.loads(self._pending.read_text(_REPLACED)))
+            self._append(self._pending / "data")
+            self._pending.rename_to((self.folder / "history").create() / f"upsert-{uuid.uuid4().hex}")
+
+    def _retire(self, files: list[str]) -> None:
+        for name in filter(self._data.holds, files):
+            (self._data / name).rename_to(self._pending / name.replace("/", "-"))
+
+    def _append(self, staged: Folder) -> None:
+        if self._data.exists():
+            staged.move_files_to(self._data)
+        else:
+            staged.rename_to(self._data)
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         if self.spec.sequence:
             return keep_last(rows, self.spec.sequence, self.spec.key).select(*rows.columns)
         return rows.dropDuplicates(list(self.spec.key))
 
-    def _stored(self, dates: list[date] | None) -> DataFrame:
-        if dates is None:
-            paths = [self._data.path] if self._data.exists() else []
-        else:
-            wanted = {f"{PARTITION}={day.isoformat()}" for day in dates}
-            paths = [f"{self._data.path}/{name}" for name in wanted.intersection(self._data.names())]
-        if not paths:
+    def _settled_entries(self) -> list[str]:
+        if self._pending.exists():
+            raise UnfinishedUpsert(f"An upsert of {self.folder.path} is unfinished; run the job that writes it again")
+        return self._data.names()
+
+    def _stamps(self, entries: list[str]) -> dict[str, str]:
+        return next((json.loads(self._data.read_text(name)) for name in _stamp_files(entries)), {})
+
+    def _load(self, names: list[str]) -> DataFrame:
+        """The rows of these partitions or files."""
+        if not names:
             return empty_frame(self.spark, self._dated_schema)
-        return self.spark.read.schema(self._dated_schema).option("basePath", self._data.path).parquet(*paths)
+        reader = self.spark.read.schema(self._dated_schema).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/{name}" for name in names))
+
+    def _load_with_files(self, names: list[str]) -> DataFrame:
+        return self._load(names).withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+
 
-    def _read(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(self._dated_schema).parquet(folder.path)
+def _partitions(entries: list[str], dates: list[date] | None = None) -> list[str]:
+    if dates is None:
+        return [name for name in entries if name.startswith(PARTITION)]
+    return sorted({f"{PARTITION}={day.isoformat()}" for day in dates}.intersection(entries))
 
-    def _save(self, rows: DataFrame, folder: Folder) -> DataFrame:
-        rows.write.mode("overwrite").parquet(folder.path)
-        folder.write_text(_WRITTEN, "")
-        return self.spark.read.schema(rows.schema).parquet(folder.path)
 
-    def _append(self, rows: DataFrame) -> None:
-        self._data.append_parquet(self._by_date(rows))
+def _stamp_files(entries: list[str]) -> list[str]:
+    return [name for name in entries if name.startswith(_STAMPS)]
 
-    def _replace_dates(self, rows: DataFrame) -> None:
-        self._by_date(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._data.path)
 
-    def _by_date(self, rows: DataFrame) -> DataFrameWriter:
-        """Few, sorted files per date. Rebalancing splits a date that is too large for one task."""
-        arranged = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.spec.key)
-        return arranged.write.partitionBy(PARTITION)
+def _files_of(rows: DataFrame) -> list[str]:
+    return sorted(name for (name,) in rows.select("file").dropna().distinct().collect())

@@ -75,7 +75,7 @@ class Folder:
         """
         with self.working_child("_append") as work:
             writer.parquet((work / "rows").path)
-            (work / "rows")._move_files_to(self)
+            (work / "rows").move_files_to(self)
 
     def new_child(self, purpose: str) -> "Folder":
         """Make a subfolder with a name that nothing else has."""
@@ -89,17 +89,20 @@ class Folder:
 
     @contextmanager
     def working_child(self, purpose: str) -> Iterator["Folder"]:
-        """Make a new subfolder and remove it once the block succeeds. A failure leaves it for recovery."""
+        """Make a new subfolder and remove it when the block ends, however it ends."""
         child = self.new_child(purpose)
-        yield child
-        self._files.delete(child._hadoop_path, True)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._hadoop_path, True)
 
-    def _move_files_to(self, target: "Folder") -> None:
+    def move_files_to(self, target: "Folder") -> None:
+        """Merge the contents into `target`, leaving Spark's markers behind. Repeating it finishes a stopped move."""
         for name in self.names():
             if name.startswith("_"):
                 continue
             if target.holds(name):
-                (self / name)._move_files_to(target / name)
+                (self / name).move_files_to(target / name)
             else:
                 (self / name).rename_to(target / name)
 

@@ -12,7 +12,7 @@ from hazecast.jobs.dashboard import publish_dashboard
 from hazecast.jobs.drills import stopping_mid_write
 from hazecast.jobs.ingest import ingest_hourly, load_readings, repair_late_values
 from hazecast.jobs.source_check import check_source
-from hazecast.jobs.training import last_run_summary, train_per_location
+from hazecast.jobs.training import last_run_summary, train, train_per_location
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import recent_history, with_features
 from hazecast.plans import sql_parts as sql
@@ -20,6 +20,7 @@ from hazecast.plans import training
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.plans.upkeep_sql import INCREMENTAL_REFRESH
 from hazecast.schema import MODEL_INPUTS
+from hazecast.sources.keyed_table import UnfinishedUpsert
 from hazecast.sources.responses import land_responses
 from hazecast.sources.series_ends import SeriesEnds
 from hazecast.streaming.features import FeatureStream
@@ -83,11 +84,15 @@ def test_series_ends_follow_any_write_and_read_only_the_dates_that_changed(spark
     assert column(SeriesEnds.newest_keys(features).rows, "timestamp") == [hour(50), hour(99)]
 
 
-def test_ingest_stopped_mid_write_loses_no_row(spark, workspace, locations):
+def test_ingest_stopped_mid_write_loses_no_row_and_is_never_read_half_done(spark, workspace, locations):
     load_readings(workspace, readings_at(spark, range(40)))
     with stopping_mid_write(workspace) as stopping:
         ingest_hourly(stopping, locations, responses_at(spark, range(60)), hour(59))
-    assert workspace.feature_table().read().count() == 41
+    workspace.registry().start_from(table(spark, "model_registry", [registered("aqi_champion_24h", 1, ["co"], 2.0)]))
+    with pytest.raises(UnfinishedUpsert):
+        train(workspace, 1, learners=QUICK_LEARNERS)
+    with pytest.raises(UnfinishedUpsert):
+        publish_dashboard(workspace, table(spark, "artifact_files", []))
     ingest_hourly(workspace, locations, responses_at(spark, range(60)), hour(59))
     assert_same_rows(workspace.feature_table().read(), rebuilt(spark, range(60)))
 

@@ -4,12 +4,13 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from hazecast.frames import small_frame
 from hazecast.schema import row_type
-from hazecast.sources.keyed_table import KeyedTable, TableSpec
+from hazecast.sources.keyed_table import KeyedTable, TableSpec, UnfinishedUpsert
 from hazecast.sources.retries import RetryPolicy
 from tests.building import files_in, hour, records
 
@@ -54,6 +55,21 @@ def test_replaces_rows_whole_and_rewrites_only_dates_that_change(table, tmp_path
     assert second_day and second_day.items() <= files_in(tmp_path).items()
 
 
+def test_correction_writes_only_the_rows_of_its_file_and_writes_them_once(table, tmp_path):
+    def parquet_files() -> dict[int, Path]:
+        return {path.stat().st_ino: path for path in tmp_path.rglob("*.parquet")}
+
+    upsert(table, {2: 4, 3: 5})
+    upsert(table, {4: 6})
+    before = parquet_files()
+    upsert(table, {2: 40, 4: 6})
+    after = parquet_files()
+    [written] = [after[file] for file in after.keys() - before.keys()]
+    [moved] = [after[file] for file in before if after[file] != before[file]]
+    assert pq.read_table(written)["value"].to_pylist() == [40, 5] and "history" in moved.parts
+    assert values(table) == [1, 2, 40, 5, 6, 3]
+
+
 def test_repeated_and_empty_batches_write_nothing(table, tmp_path):
     upsert(table, {1: None})
     before = files_in(tmp_path)
@@ -87,19 +103,30 @@ def test_versions_are_separate_and_declared_once(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("after_effect", [False, True], ids=["before", "after"])
-@pytest.mark.parametrize("step", ["_append", "_replace_dates"])
+@pytest.mark.parametrize("step", ["_append", "_retire"])
 def test_next_writer_finishes_a_stopped_upsert_once(table, monkeypatch, step, after_effect):
     fail_first(monkeypatch, step, [RuntimeError("stopped")], after_effect)
     with pytest.raises(RuntimeError):
         upsert(table, {1: 20, 25: 50})
+    with pytest.raises(UnfinishedUpsert):
+        table.read()
     upsert(table, {0: 10})
     upsert(table, {1: 21})
     table.recover()
     assert values(table) == [10, 21, 3, 50]
+    assert not table.folder.holds("pending") and not (table.folder / "drafts").names()
+
+
+def test_upsert_stopped_while_writing_changes_nothing(table, monkeypatch, tmp_path):
+    before = files_in(tmp_path)
+    fail_first(monkeypatch, "_stamps", [RuntimeError("stopped")])
+    with pytest.raises(RuntimeError):
+        upsert(table, {1: 20, 25: 50})
+    assert values(table) == [1, 2, 3] and files_in(tmp_path) == before
 
 
 def test_date_lost_while_being_replaced_comes_back(table, monkeypatch, tmp_path):
-    fail_first(monkeypatch, "_replace_dates", [RuntimeError("stopped")])
+    fail_first(monkeypatch, "_retire", [RuntimeError("stopped")])
     with pytest.raises(RuntimeError):
         upsert(table, {1: 20})
     Path(tmp_path, "values/v1/data/event_date=2024-04-20").rename(tmp_path / "lost")

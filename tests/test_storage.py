@@ -42,6 +42,13 @@ def test_scratch_files_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert materialize(spark.range(3), "lasting").count() == 3 and list(shared.glob("hazecast-lasting-*"))
 
 
+def test_scratch_space_is_freed_after_a_failure_too(spark):
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        materialize(spark.range(3), "doomed")
+        raise ZeroDivisionError
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/doomed-*"))
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
