@@ -1,12 +1,14 @@
 """Readers for text that has to be exactly one JSON value.
 
-Spark's JSON functions stop at the end of the first value and ignore what follows. Here the text is parsed
-inside an envelope, so that anything after the value breaks the envelope and the text counts as unreadable.
+Spark's JSON functions stop at the end of the first value and ignore what follows. Here the text is parsed as the
+first of two elements of an array. The second is a seal with a random key that no text can forge, so anything after the
+value displaces the seal and the text counts as unreadable. If an object repeats a key, its last value counts.
 """
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
@@ -17,6 +19,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 # The JSON types, as Spark names them, that may fill a column of each SQL type.
 _JSON_TYPES = {"string": "^STRING", "int": "^BIGINT", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
@@ -24,21 +27,25 @@ _JSON_TYPES = {"string": "^STRING", "int": "^BIGINT", "bigint": "^BIGINT", "doub
 
 def typed_document(text: Column, schema: StructType) -> Column:
     """The JSON object in `text`, or null if it is unreadable or any declared field has another type."""
-    envelope = row_type(values=ArrayType(schema), closed=BooleanType(), misfit=StringType())
-    return _evaluated_once(
-        F.from_json(_enclosed(text), envelope, _STANDARD_JSON),
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["misfit"].isNull() & (F.size(parsed["values"]) == 1), parsed["values"][0]
-        ),
-    )
+    envelope = row_type(**{_SEAL: ArrayType(row_type(schema, **{_SEAL: BooleanType()}))}, misfit=StringType())
+
+    def opened(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        is_sealed = parsed["misfit"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+        return F.when(is_sealed, values[0].dropFields(_SEAL))
+
+    return _evaluated_once(F.from_json(_enclosed(text), envelope, _STANDARD_JSON), opened)
+
 
+def untyped_document(spark: SparkSession, text: Column) -> Column:
+    """The JSON value in `text` as a variant, or null if it is unreadable.
 
-def untyped_document(text: Column) -> Column:
-    """The JSON value in `text` as a variant, or null if it is unreadable or an object repeats a key."""
-    envelope = "struct<values: array<variant>, closed: boolean>"
+    Only a setting makes Spark's variant parser take repeated keys, so it is turned on in the session that will run this.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return _evaluated_once(
-        F.try_variant_get(F.try_parse_json(_enclosed(text)), "$", envelope),
-        lambda parsed: F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0]),
+        F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.{_SEAL}", "array<variant>"),
+        lambda values: F.when((F.size(values) == 2) & member(F.get(values, 1), _SEAL).isNotNull(), values[0]),
     )
 
 
@@ -64,7 +71,7 @@ def scalar(value: Column, kind: DataType) -> Column:
 
 
 def _enclosed(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -15,6 +15,7 @@ _OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _DATE = rf"\A *+{_DAY} *+\z"
 _TIMESTAMP = rf"\A *+({_DAY}(?= *+\z)|{_DAY}[ T]{_CLOCK})(?:Z|({_OFFSET}))? *+\z"
 _BIGINT_END = 2.0**63
+_EXACT_DOUBLE_END = 2.0**53
 
 
 def finite(number: Column) -> Column:
@@ -32,6 +33,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def parse_whole_part(text: Column) -> Column:
+    """`whole_part` of `parse_number`, but exact for the large numbers that a double would round."""
+    number = parse_number(text)
+    exact = text.try_cast("decimal(38, 18)").try_cast("long")
+    return F.when(F.abs(number) < _EXACT_DOUBLE_END, number.try_cast("long")).when(F.abs(number) <= _BIGINT_END, exact)
+
+
 def parse_date(text: Column) -> Column:
     """A real date written `YYYY-MM-DD`."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))

@@ -13,7 +13,7 @@ from hazecast.operators.incremental import newest_items, trailing_days
 from hazecast.operators.published import daily_outlook
 from hazecast.schema import FEATURES
 from hazecast.sources.registry import load_model
-from hazecast.sources.responses import flatten, screen_responses
+from hazecast.sources.responses import last_items, screen_responses
 from hazecast.storage import materialize, scratch_scope
 
 BACKFILL_DAYS = 120
@@ -33,7 +33,7 @@ def rebuild_from_source(
     workspace: Workspace, responses: DataFrame, as_of: datetime, days: int = BACKFILL_DAYS
 ) -> DataFrame:
     """Clean feature rows derived from the source's last `days` days alone."""
-    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+    items = last_items(screen_responses(responses, workspace.quarantine("responses")))
     features = with_features(newest_items(trailing_days(items, as_of, days)))
     return materialize(drop_invalid(features).select(*FEATURES.names), "backfill")
 

@@ -10,7 +10,7 @@ from hazecast.jobs.workspace import Workspace
 from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
-from hazecast.sources.responses import flatten, screen_responses
+from hazecast.sources.responses import last_items, screen_responses
 from hazecast.sources.series_ends import SeriesEnds
 from hazecast.storage import materialize, scratch_scope
 
@@ -33,16 +33,18 @@ def ingest_hourly(
     """Add each served location's observations after its mark and up to `as_of`. Returns the number of rows added.
 
     Lags and means look back into the 24 hours that the responses repeat (`overlap`) or into the table
-    (`stored`). Stored rows never change, even where the source has corrected them.
+    (`stored`). Stored rows never change, even where the source has corrected them. A response is parsed by the first
+    run that sees its id.
     """
     table = workspace.feature_table()
     # Rows of a half-written batch would move the marks past the rows that it didn't get to.
     table.recover()
     with scratch_scope(workspace.spark):
         ends = SeriesEnds.newest_history(table) if context == "stored" else SeriesEnds.newest_keys(table)
-        items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+        parsed = workspace.parsed_responses()
+        table.retries.run(lambda: parsed.take_in(responses, workspace.quarantine("responses")))
         marks = incremental.location_marks(locations, ends.rows, as_of)
-        fetched = incremental.fetched_observations(items, marks, as_of)
+        fetched = incremental.fetched_observations(parsed.items_near(marks, as_of), as_of)
         if context == "stored":
             new_rows = incremental.new_features_from_stored(fetched, ends.rows)
         else:
@@ -61,7 +63,7 @@ def repair_late_values(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Apply the late and corrected values that the hourly ingest ignores. Returns the rows derived anew."""
     table = workspace.feature_table()
     table.recover()
-    items = flatten(screen_responses(responses, workspace.quarantine("responses")))
+    items = last_items(screen_responses(responses, workspace.quarantine("responses")))
     marks = incremental.stored_marks(SeriesEnds.newest_keys(table).rows)
     repairs = incremental.corrections(incremental.newest_items(items), table.read(table.dates_of(items)), marks)
     repaired = materialize(incremental.repaired_features(table.read(), materialize(repairs, "repairs")), "repaired")

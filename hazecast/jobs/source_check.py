@@ -14,7 +14,7 @@ from hazecast.operators.ordered import with_neighbours
 from hazecast.operators.profile import count_filled, describe_series
 from hazecast.operators.series import first_rows
 from hazecast.schema import KEY, LOCATION
-from hazecast.sources.responses import REQUIRED_POLLUTANTS, audit, flatten, screen_responses
+from hazecast.sources.responses import REQUIRED_POLLUTANTS, audit, last_items, screen_responses
 from hazecast.storage import materialize, scratch_scope
 
 CHECKED_COLUMNS = ("timestamp", *REQUIRED_POLLUTANTS, "aqi", "hour", "day", "month", "location_id", "aqi_change")
@@ -45,7 +45,7 @@ def check_source(
     """Export a report on the `days` days up to `as_of`. Rejected responses are quarantined with their reason."""
     with scratch_scope(workspace.spark):
         parsed = screen_responses(responses, workspace.quarantine("strict_responses"), strict=True)
-        rows = materialize(checked_rows(trailing_days(flatten(parsed), as_of, days)), "checked")
+        rows = materialize(checked_rows(trailing_days(last_items(parsed), as_of, days)), "checked")
         numeric = [name for name in CHECKED_COLUMNS if name not in KEY]
         exports = workspace.exports("source_check")
         return SourceReport(

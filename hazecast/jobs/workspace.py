@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hazecast.sources.exports import Exports
 from hazecast.sources.keyed_table import FEATURE_TABLE, KeyedTable
+from hazecast.sources.parsed_responses import ParsedResponses
 from hazecast.sources.registry import LocalModels, Registry
 
 
@@ -27,6 +28,9 @@ class Workspace:
         """The feature table for a job that only reads it."""
         return KeyedTable.open(self.spark, f"{self.folder}/tables", self.table_name, self.table_version)
 
+    def parsed_responses(self) -> ParsedResponses:
+        return ParsedResponses(self.spark, f"{self.folder}/parsed_responses")
+
     def registry(self) -> Registry:
         return Registry(self.spark, f"{self.folder}/registry")
 

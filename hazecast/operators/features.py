@@ -73,7 +73,11 @@ def latest_features(observations: DataFrame) -> DataFrame:
 
 
 def features_per_response(items: DataFrame) -> DataFrame:
-    """Feature rows derived from each response alone. A repeated time counts as a row; its last item stays."""
+    """Feature rows derived from each response alone. A repeated time counts as a row; its last item stays.
+
+    The copies of a response that landed twice are dropped in the shuffle that the window needs anyway.
+    """
+    items = items.repartition("payload_id").distinct()
     window = Window.partitionBy("payload_id").orderBy("timestamp", "position")
     is_repeated = F.lead("timestamp").over(window).eqNullSafe(F.col("timestamp"))
     derived = items.withColumns(calendar_columns() | history_columns(window) | {"is_repeated": is_repeated})

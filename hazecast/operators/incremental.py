@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import add_hours, as_utc, calendar_columns, instant
+from hazecast.operators.cleaning import keep_last
 from hazecast.operators.features import HISTORY_ROWS, continue_features, history_columns, recent_history, with_features
 from hazecast.operators.ordered import with_neighbours
 from hazecast.schema import FEATURES, KEY, LOCATION, MEASUREMENTS, OBSERVATION
@@ -17,9 +18,8 @@ OVERLAP_HOURS = 24
 
 
 def newest_items(items: DataFrame) -> DataFrame:
-    """One observation per key, from the response that landed last and within it the item listed last."""
-    newest = F.max(F.struct("payload_id", "position", *MEASUREMENTS)).alias("newest")
-    return items.groupBy(*KEY).agg(newest).select(*KEY, "newest.*").select(*OBSERVATION.names, "payload_id")
+    """One observation per key, from the response that landed last. No response may give a key twice."""
+    return keep_last(items, "payload_id").select(*OBSERVATION.names, *items.drop(*OBSERVATION.names).columns)
 
 
 def between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -46,18 +46,19 @@ def location_marks(locations: DataFrame, stored: DataFrame, as_of: datetime) ->
 def with_fetch_range(marks: DataFrame, as_of: datetime) -> DataFrame:
     """Add the epoch seconds, both inclusive, that each location's next call to the source must ask for."""
     return marks.withColumns(
-        {"start_ts": F.unix_seconds(_overlap_start()) + 1, "end_ts": F.unix_seconds(instant(as_of))}
+        {"start_ts": F.unix_seconds(overlap_start()) + 1, "end_ts": F.unix_seconds(instant(as_of))}
     )
 
 
-def fetched_observations(items: DataFrame, marks: DataFrame, as_of: datetime) -> DataFrame:
-    """Each marked location's observations within its fetch range, with the `mark` beside them.
+def overlap_start() -> Column:
+    """The time after which the fetch range of a row's `mark` begins."""
+    return add_hours("mark", -OVERLAP_HOURS)
 
-    Overlapping responses are reduced to one item per key before the join, so a much-polled location adds no
-    more rows to it than any other.
-    """
-    observations = newest_items(items.where(F.col("timestamp") <= instant(as_of)))
-    return observations.join(marks.select(*LOCATION, "mark"), LOCATION).where(F.col("timestamp") > _overlap_start())
+
+def fetched_observations(marked_items: DataFrame, as_of: datetime) -> DataFrame:
+    """The observations within the fetch range of their `mark`. The other items go before anything is shuffled."""
+    time = F.col("timestamp")
+    return newest_items(marked_items.where((time > overlap_start()) & (time <= instant(as_of))))
 
 
 def past_mark(rows: DataFrame) -> DataFrame:
@@ -127,7 +128,3 @@ def repaired_features(stored: DataFrame, repairs: DataFrame) -> DataFrame:
     )
     derived = with_neighbours(series, LOCATION, "timestamp", derive, back=HISTORY_ROWS)
     return derived.where("is_reached").withColumns(calendar_columns()).select(*FEATURES.names)
-
-
-def _overlap_start() -> Column:
-    return add_hours("mark", -OVERLAP_HOURS)

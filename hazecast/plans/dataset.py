@@ -13,7 +13,7 @@ from hazecast.operators.examples import DEFAULT_HORIZON, TrainingSet, build_trai
 from hazecast.operators.features import with_features
 from hazecast.sources.inputs import read_table
 from hazecast.sources.registry import load_model
-from hazecast.sources.responses import flatten, parse_responses
+from hazecast.sources.responses import parse_responses
 from hazecast.storage import scratch_path
 
 # The "now" of a query that isn't given one. No query reads the clock, so every result can be reproduced.
@@ -40,8 +40,8 @@ class Dataset:
     def examples(self, horizon: int = DEFAULT_HORIZON) -> TrainingSet:
         return build_training_set(self.features(), horizon)
 
-    def source_items(self) -> DataFrame:
-        return flatten(parse_responses(self.table("payloads")))
+    def parsed_responses(self) -> DataFrame:
+        return parse_responses(self.table("payloads"))
 
     def champion(self) -> Model:
         return load_model(self.table("model_registry"))

@@ -13,6 +13,8 @@ from hazecast.sources.responses import (
     audit,
     flatten,
     land_responses,
+    last_items,
+    once_each,
     parse_responses,
     read_landed,
     screen_responses,
@@ -28,28 +30,26 @@ def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed observation per item of every sound response. The others go to the quarantine."""
     data = Dataset(spark, data_dir)
-    responses = data.table("payloads").dropDuplicates(["payload_id"])
-    return flatten(screen_responses(responses, data.workspace().quarantine("responses")))
+    return flatten(once_each(screen_responses(data.table("payloads"), data.workspace().quarantine("responses"))))
 
 
 def payload_flatten_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source check's table, from just the responses whose items all carry every required key."""
     data = Dataset(spark, data_dir)
     parsed = screen_responses(data.table("payloads"), data.workspace().quarantine("strict_responses"), strict=True)
-    return checked_rows(flatten(parsed))
+    return checked_rows(last_items(parsed))
 
 
 def payload_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that each response yields on its own, as one ingest call would see them."""
-    responses = Dataset(spark, data_dir).table("payloads").dropDuplicates(["payload_id"])
-    return features_per_response(flatten(parse_responses(responses)))
+    return features_per_response(flatten(Dataset(spark, data_dir).parsed_responses()))
 
 
 def backfill_scan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = BACKFILL_DAYS) -> DataFrame:
     """Land the responses as JSON files, and read from them the source's last word on each recent observation."""
     landing = scratch_path(spark, "landing")
     land_responses(Dataset(spark, data_dir).table("payloads"), landing)
-    return newest_items(trailing_days(flatten(parse_responses(read_landed(spark, landing))), as_of, days))
+    return newest_items(trailing_days(last_items(parse_responses(read_landed(spark, landing))), as_of, days))
 
 
 def source_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = BACKFILL_DAYS) -> DataFrame:

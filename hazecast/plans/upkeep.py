@@ -16,6 +16,7 @@ from hazecast.operators.profile import extent_columns
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.schema import FEATURES, KEY, LOCATION, OBSERVATION
 from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.responses import last_items
 from hazecast.storage import materialize
 
 
@@ -27,7 +28,7 @@ def high_water_mark(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def new_rows_only(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The source's observations that are newer than what their location has stored."""
     data = Dataset(spark, data_dir)
-    fetched = incremental.fetched_observations(data.source_items(), _marks(data, as_of), as_of)
+    fetched = _fetched(data, _marks(data, as_of), as_of)
     return incremental.past_mark(fetched).select(*OBSERVATION.names, "payload_id")
 
 
@@ -35,14 +36,14 @@ def batch_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     """Whether the hourly ingest would find no data, nothing new or new rows for each served location."""
     data = Dataset(spark, data_dir)
     marks = _marks(data, as_of)
-    return incremental.fetch_outcomes(incremental.fetched_observations(data.source_items(), marks, as_of), marks)
+    return incremental.fetch_outcomes(_fetched(data, marks, as_of), marks)
 
 
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and corrected source values that the hourly ingest ignores, to decide where to repair."""
     data = Dataset(spark, data_dir)
-    source, marks = incremental.newest_items(data.source_items()), incremental.stored_marks(data.table("readings"))
-    found = incremental.corrections(source, data.observations(), marks)
+    source = incremental.newest_items(last_items(data.parsed_responses()))
+    found = incremental.corrections(source, data.observations(), incremental.stored_marks(data.table("readings")))
     return found.select(*KEY, "kind", "changed", "stored_aqi", F.col("aqi").alias("source_aqi"))
 
 
@@ -107,6 +108,10 @@ def _marks(data: Dataset, as_of: datetime) -> DataFrame:
     return incremental.location_marks(data.table("locations"), data.table("readings"), as_of)
 
 
+def _fetched(data: Dataset, marks: DataFrame, as_of: datetime) -> DataFrame:
+    return incremental.fetched_observations(last_items(data.parsed_responses().join(marks, LOCATION), "mark"), as_of)
+
+
 def _contents(table: KeyedTable) -> DataFrame:
     rows = table.read()
     n_rows, n_locations, *time_range = extent_columns()

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringT
 
 from hazecast.frames import spread_if_small
 from hazecast.functions.documents import elements, member, members, scalar, typed_document, untyped_document
-from hazecast.functions.parsing import finite, parse_number, whole_part
+from hazecast.functions.parsing import finite, parse_number, parse_whole_part
 from hazecast.schema import POLLUTANTS, row_type
 from hazecast.sources.exports import JSON_OPTIONS
 from hazecast.sources.inputs import SCHEMAS
@@ -32,12 +32,12 @@ REQUIRED_POLLUTANTS = ("pm2_5", "pm10", "no2", "so2", "co", "o3")
 ACCEPTED = ("ok", "empty")
 
 
-def _item_type(time: DataType, value: DataType) -> StructType:
-    return row_type(dt=time, main=row_type(aqi=value), components=row_type(**dict.fromkeys(POLLUTANTS, value)))
+def _item_type(time: DataType, index: DataType, value: DataType) -> StructType:
+    return row_type(dt=time, main=row_type(aqi=index), components=row_type(**dict.fromkeys(POLLUTANTS, value)))
 
 
-BODY = row_type(list=ArrayType(_item_type(LongType(), DoubleType())))
-LOOSE_ITEMS = ArrayType(_item_type(VariantType(), StringType()))
+BODY = row_type(list=ArrayType(_item_type(LongType(), LongType(), DoubleType())))
+LOOSE_ITEMS = ArrayType(_item_type(VariantType(), StringType(), StringType()))
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -75,7 +75,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return (
         spread_if_small(responses)
         .withColumn("typed", typed_document(body, BODY))
-        .withColumn("loose", F.when(typed.isNull(), untyped_document(body)))
+        .withColumn("loose", F.when(typed.isNull(), untyped_document(responses.sparkSession, body)))
         .withColumn("items", F.coalesce(typed["list"], loose_items))
         .select(*responses.columns, _computed_once(items=items, status=status, detail=F.lit(None).cast("string")))
     )
@@ -92,7 +92,7 @@ def require_fields(parsed: DataFrame) -> DataFrame:
     def first_absent(item: Column) -> Column:
         return F.coalesce(*(F.when(member(item, path).isNull(), path) for path in paths))
 
-    absent = F.transform(elements(member(untyped_document(F.col("body")), "list")), first_absent)
+    absent = F.transform(elements(member(untyped_document(parsed.sparkSession, F.col("body")), "list")), first_absent)
     missing = (
         F.when(~F.col("status").isin(*ACCEPTED), F.lit(None))
         .when(F.col("items").isNull(), "list")
@@ -122,36 +122,53 @@ def screen_responses(responses: DataFrame, quarantine_folder: str, strict: bool
     return parsed
 
 
+def once_each(stored: DataFrame) -> DataFrame:
+    """Stored responses without their copies. Only the ids are shuffled, and the few rows whose id is repeated."""
+    repeated = materialize(stored.groupBy("payload_id").count().where("count > 1"), "repeated-ids")
+    copies = stored.join(repeated, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return stored.join(repeated, "payload_id", "left_anti").unionByName(copies)
+
+
+def covered_times() -> dict[str, Column]:
+    """The times of a sound response's earliest and latest item."""
+    times = F.when(F.col("status") == "ok", F.col("items.dt"))
+    first, last = (F.timestamp_seconds(pick(times)) for pick in (F.array_min, F.array_max))
+    return {"first_timestamp": first, "last_timestamp": last}
+
+
 def audit(parsed: DataFrame) -> DataFrame:
     """One row per response: its status, its number of items and, if it is sound, the times that it covers."""
-    status, times = F.col("status"), F.col("items.dt")
-    return parsed.select(
-        "payload_id",
-        "location_id",
-        status,
-        F.when(status == "empty", 0).otherwise(F.array_size("items")).cast("long").alias("n_records"),
-        F.when(status == "ok", F.timestamp_seconds(F.array_min(times))).alias("first_timestamp"),
-        F.when(status == "ok", F.timestamp_seconds(F.array_max(times))).alias("last_timestamp"),
-    ).distinct()
+    n_records = F.when(F.col("status") == "empty", 0).otherwise(F.array_size("items")).cast("long")
+    added = {"n_records": n_records} | covered_times()
+    return parsed.withColumns(added).select("payload_id", "location_id", "status", *added).distinct()
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
-    """One observation per item of each sound response, with its `payload_id` and `position`."""
-    sound_items = F.when(F.col("status") == "ok", F.col("items"))
-    return parsed.select("payload_id", "location_id", F.posexplode(sound_items).alias("position", "item")).select(
+def flatten(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One observation per item of each sound response, with its `payload_id`, `position` and the `kept` columns."""
+    sound_items = F.posexplode(F.when(F.col("status") == "ok", F.col("items"))).alias("position", "item")
+    return parsed.select("payload_id", "location_id", *kept, sound_items).select(
         "payload_id",
         "position",
         F.timestamp_seconds("item.dt").alias("timestamp"),
         "location_id",
         *(finite(F.col(f"item.components.{name}")).alias(name) for name in POLLUTANTS),
-        whole_part(F.col("item.main.aqi")).alias("aqi"),
+        F.col("item.main.aqi").alias("aqi"),
+        *kept,
     )
 
 
+def last_items(parsed: DataFrame, *kept: str) -> DataFrame:
+    """As `flatten`, without `position`: where a response repeats a time, only the item listed last remains."""
+    in_time_order = "sort_array(transform(items, (item, place) -> struct(item.dt AS dt, place AS place)))"
+    lasts = "filter(times, (entry, i) -> entry.dt IS DISTINCT FROM get(times, i + 1).dt)"
+    items = f"transform(array({in_time_order}), times -> transform({lasts}, entry -> items[entry.place]))[0]"
+    return flatten(parsed.withColumn("items", F.expr(items)), *kept).drop("position")
+
+
 def _typed_item(item: Column) -> Column:
     return F.struct(
         scalar(item["dt"], LongType()).alias("dt"),
-        F.struct(parse_number(item["main"]["aqi"]).alias("aqi")).alias("main"),
+        F.struct(parse_whole_part(item["main"]["aqi"]).alias("aqi")).alias("main"),
         F.struct(*(parse_number(item["components"][name]).alias(name) for name in POLLUTANTS)).alias("components"),
     )
 

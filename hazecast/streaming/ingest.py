@@ -11,7 +11,6 @@ from hazecast.schema import FEATURES, LOCATION, OBSERVATION, row_type
 from hazecast.sources import responses
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
 from hazecast.sources.snapshots import Snapshots
-from hazecast.storage import materialize
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import MARKS, advance, with_mark
 
@@ -58,9 +57,7 @@ class ResponseIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marks = self.marks.before(batch_id)
-        landed = batch.dropDuplicates(["payload_id"])
-        parsed = materialize(responses.without_accepted_bodies(responses.parse_responses(landed)), "responses")
-        responses.quarantine_rejected(parsed, self.quarantine.path)
+        parsed = responses.screen_responses(batch, self.quarantine.path)
         reach = responses.audit(parsed).select("payload_id", *LOCATION, F.col("last_timestamp").alias("timestamp"))
         met = with_mark(reach, "payload_id", marks).select("payload_id", "mark")
         self.table.upsert(past_mark(features_per_response(responses.flatten(parsed)).join(met, "payload_id")))

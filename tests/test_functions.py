@@ -71,10 +71,10 @@ def test_calendar_is_in_utc(check):
     check(lambda at: add_hours(at, 24), TimestampType(), {utc(2024, 3, 10): utc(2024, 3, 11)})
 
 
-def test_a_document_is_exactly_one_standard_json_value(check):
+def test_a_document_is_exactly_one_standard_json_value(spark, check):
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1', "{'a':1}", '{"a":NaN}', "", None]
     expected = {' {"a": 1, "b": []}\n': True} | dict.fromkeys(broken, False)
-    check(lambda text: untyped_document(text).isNotNull(), StringType(), expected)
+    check(lambda text: untyped_document(spark, text).isNotNull(), StringType(), expected)
     check(lambda text: typed_document(text, row_type(a=LongType())).isNotNull(), StringType(), expected)
 
 

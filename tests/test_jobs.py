@@ -20,6 +20,7 @@ from hazecast.plans import training
 from hazecast.plans.dataset import AS_OF, Dataset
 from hazecast.plans.upkeep_sql import INCREMENTAL_REFRESH
 from hazecast.schema import MODEL_INPUTS
+from hazecast.sources import responses
 from hazecast.sources.keyed_table import UnfinishedUpsert
 from hazecast.sources.responses import land_responses
 from hazecast.sources.series_ends import SeriesEnds
@@ -68,6 +69,17 @@ def test_ingest_continues_the_series_and_a_second_run_writes_nothing(spark, work
     assert [(row["payload_id"], row["reason"], row["body"]) for row in quarantined] == [(2, "malformed", "<html>")]
 
 
+def test_ingest_parses_a_body_once_and_trusts_only_its_item_times(spark, workspace, locations, monkeypatch):
+    parsed_ids, parse = [], responses.parse_responses
+    monkeypatch.setattr(responses, "parse_responses", lambda new: parsed_ids.append(column(new, "payload_id")) or parse(new))
+    landed = [response(5, [item(at) for at in range(10)]), response(6, "<html>")]
+    assert ingest_hourly(workspace, locations, table(spark, "payloads", landed), hour(4)) == 5
+    assert ingest_hourly(workspace, locations, table(spark, "payloads", landed), hour(6)) == 2
+    landed.append(response(1, [item(10), item(11)]) | {"end_ts": 0, "fetched_at": hour(-900)})
+    assert ingest_hourly(workspace, locations, table(spark, "payloads", landed), hour(20)) == 5
+    assert parsed_ids == [[5, 6], [1]]
+
+
 def test_series_ends_follow_any_write_and_read_only_the_dates_that_changed(spark, workspace, monkeypatch):
     load_readings(workspace, table(spark, "readings", [reading(at, at) for at in range(0, 100, 3)]))
     features = workspace.feature_table()
