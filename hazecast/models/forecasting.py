@@ -14,7 +14,7 @@ from hazecast.functions.utc import add_hours, utc_date, utc_midnight
 from hazecast.models.model import Model
 from hazecast.models.scoring import FEEDBACK_INPUTS, own_trajectory, prediction, trajectory
 from hazecast.operators.cleaning import drop_invalid
-from hazecast.operators.examples import label_horizons, lacks_inputs, missing_inputs, target_name
+from hazecast.operators.examples import lacks_inputs, missing_inputs, target_name
 from hazecast.operators.series import last_rows
 from hazecast.schema import KEY, LOCATION
 
@@ -81,12 +81,11 @@ def backtest_recursion(
     return all_steps.join(errors, "step", "left").fillna({"n_pairs": 0})
 
 
-def backtest_versions(features: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Each model's metrics on the examples of its own horizon. One pass labels and scores for all of them.
+def backtest_versions(labelled: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each model's metrics on the `labelled` rows that have a target at its horizon. One pass scores all of them.
 
     A model whose horizon has no examples gives no row.
     """
-    labelled = label_horizons(features, sorted({model.horizon for model in models}))
     pairs = [
         F.struct(
             F.lit(model.version).alias("version"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.operators.cleaning import drop_invalid
-from hazecast.operators.ordered import with_neighbours
+from hazecast.operators.ordered import Layout, with_neighbours
 from hazecast.schema import KEY, LOCATION, MODEL_INPUTS
 from hazecast.storage import materialize
 
@@ -47,16 +47,25 @@ def lacks_inputs(inputs: Sequence[str]) -> Column:
     return F.expr(" OR ".join(map(_is_missing, inputs)) or "FALSE")
 
 
-def label_horizons(features: DataFrame, horizons: Sequence[int], inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def label_horizons(
+    features: DataFrame,
+    horizons: Sequence[int],
+    inputs: Sequence[str] = MODEL_INPUTS,
+    layout: Layout | None = None,
+    timed: bool = False,
+) -> DataFrame:
     """Clean feature rows that have every input, with one target column per horizon, from a single sort.
 
-    Horizons count clean rows, including those that are then dropped for lacking an input.
+    Horizons count clean rows, including those that are then dropped for lacking an input. If `timed`, a row's
+    `known_at` is the time of the observation that supplied its farthest target.
     """
 
     def targets(window: WindowSpec) -> dict[str, Column]:
-        return {target_name(h): F.lead("aqi", h).over(window).cast("double") for h in horizons}
+        times = {"known_at": F.lead("timestamp", max(horizons)).over(window)} if timed else {}
+        return {target_name(h): F.lead("aqi", h).over(window).cast("double") for h in horizons} | times
 
-    labelled = with_neighbours(drop_invalid(features), LOCATION, "timestamp", targets, ahead=max(horizons))
+    clean = drop_invalid(features)
+    labelled = with_neighbours(clean, LOCATION, "timestamp", targets, ahead=max(horizons), layout=layout)
     return labelled.dropna(subset=list(inputs))
 
 
@@ -65,10 +74,23 @@ def at_horizon(labelled: DataFrame, horizon: int) -> DataFrame:
     return labelled.withColumnRenamed(target_name(horizon), "target").where(F.col("target").isNotNull())
 
 
+def settings_problem(horizon: int, inputs: Sequence[str]) -> str | None:
+    """Why no model can be trained with this horizon and input list, if there is a reason."""
+    problems = {
+        "a horizon below 1": horizon < 1,
+        "an empty input list": not inputs,
+        "a repeated input": len(set(inputs)) < len(inputs),
+        "an unknown input": not set(inputs) <= set(MODEL_INPUTS),
+    }
+    return next((problem for problem, applies in problems.items() if applies), None)
+
+
 def build_training_set(
     features: DataFrame, horizon: int = DEFAULT_HORIZON, inputs: Sequence[str] = MODEL_INPUTS
 ) -> TrainingSet:
     """Clean, complete feature rows with the index `horizon` rows later as `target`."""
+    if problem := settings_problem(horizon, inputs):
+        raise ValueError(f"Can't train with {problem}")
     return TrainingSet(at_horizon(label_horizons(features, [horizon], inputs), horizon), tuple(inputs), horizon)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.utc import calendar_columns, hours_between, utc_date, utc_midnight
-from hazecast.operators.ordered import with_neighbours
+from hazecast.operators.ordered import Layout, with_neighbours
 from hazecast.operators.series import last_rows
 from hazecast.schema import FEATURES, KEY, LOCATION
+from hazecast.storage import materialize
 
 HISTORY_ROWS = 24
 MIN_ROLLING_VALUES = 12
@@ -47,10 +48,10 @@ def filled_change(window: WindowSpec) -> Column:
     return F.coalesce(F.col("aqi").cast("double") - F.lag("aqi").over(window), F.lit(0.0))
 
 
-def with_features(observations: DataFrame) -> DataFrame:
+def with_features(observations: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Add the eleven derived columns to observations that have one row per key."""
     dated = observations.withColumns(calendar_columns())
-    return with_neighbours(dated, LOCATION, "timestamp", history_columns, back=HISTORY_ROWS)
+    return with_neighbours(dated, LOCATION, "timestamp", history_columns, back=HISTORY_ROWS, layout=layout)
 
 
 def continue_features(history: DataFrame, observations: DataFrame) -> DataFrame:
@@ -72,6 +73,12 @@ def latest_features(observations: DataFrame) -> DataFrame:
     return last_rows(tail.withColumns(calendar_columns() | history_columns(window)))
 
 
+def latest_clean_features(observations: DataFrame, clean: DataFrame) -> DataFrame:
+    """The feature row of each location's latest observation among the `clean` ones, from the 25 rows up to it."""
+    ends = materialize(clean.groupBy(*LOCATION).agg(F.max("timestamp").alias("end")), "clean-ends")
+    return latest_features(observations.join(ends, LOCATION).where(F.col("timestamp") <= F.col("end")).drop("end"))
+
+
 def features_per_response(items: DataFrame) -> DataFrame:
     """Feature rows derived from each response alone. A repeated time counts as a row; its last item stays.
 

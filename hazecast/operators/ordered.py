@@ -1,13 +1,14 @@
 """Ordered computations within groups that stay parallel when one group is very long.
 
-A window sends each group to one task. That is the cheapest plan while every group is of moderate length, and
-it is the plan these functions choose then. If some group is longer than `spark.hazecast.window.blockRows`,
-the order is cut into blocks, each block gets its own task, and only block edges or block totals meet again.
-Both plans give the same rows. Values of the order column must be unique within a group.
+A window sends each group to one task. That is the cheapest plan for a group of moderate length, and every such group
+gets it. The order of a group longer than `spark.hazecast.window.blockRows` is cut into blocks instead: each block gets
+its own task, and only block edges or block totals meet again. Both plans give the same rows. Values of the order
+column must be unique within a group.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,29 +22,85 @@ DEFAULT_BLOCK_ROWS = 500_000
 STORED_BYTES_PER_ROW = 32
 PROBES_PER_BLOCK = 100
 MAX_BLOCKS = 20_000
+# Only so many of the longest groups are named in a plan. Any further ones take the plain window.
+MAX_LONG_GROUPS = 1_000
 
 Derivation = Callable[[WindowSpec], dict[str, Column]]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where the order of the long groups is cut, and which rows are theirs. Without `is_long`, all rows are alike."""
+
+    cuts: tuple[float, ...] = ()
+    is_long: Column | None = None
+
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, "Layout"], DataFrame]) -> DataFrame:
+        """`work` on the short groups and on the long ones. All its ordered steps share the short groups' shuffle."""
+        if self.is_long is None:
+            return work(rows, self)
+        short, long = rows.where(~self.is_long), rows.where(self.is_long)
+        return work(short, Layout()).unionByName(work(long, Layout(self.cuts)))
+
+    def with_block(self, rows: DataFrame, order: str) -> DataFrame:
+        """`rows` with a `_block` number that rises along `order`."""
+        blocks = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_at", outputCol="_block")
+        return blocks.transform(rows.withColumn("_at", F.col(order).cast("double"))).drop("_at")
+
+
+def find_layout(rows: DataFrame, by: Sequence[str], order: str) -> Layout:
+    """Estimate group lengths and block boundaries from the key columns of probe rows picked by hash.
+
+    The estimate only balances the work and never affects a result, so it also serves for rows derived from these.
+    """
+    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if input_bytes(rows) <= block_rows * STORED_BYTES_PER_ROW:
+        return Layout()
+
+    rows_per_probe = max(1, block_rows // PROBES_PER_BLOCK)
+    # A filter on a single key column reaches the scan.
+    group = F.col(by[0]) if len(by) == 1 else F.xxhash64(*by, F.lit(0))
+    picked = rows.where(group.isNotNull() & (F.xxhash64(*by, order) <= 2**64 // rows_per_probe - 2**63 - 1))
+    probes = picked.select(group.alias("group"), F.col(order).cast("double").alias("at"))
+    lengths = probes.groupBy("group").agg((F.count("*") * rows_per_probe).alias("n")).where(F.col("n") > block_rows)
+    long_groups = dict(lengths.orderBy(F.desc("n")).limit(MAX_LONG_GROUPS).collect())
+    if not long_groups:
+        return Layout()
+
+    n_blocks = min(MAX_BLOCKS, math.ceil(2 * sum(long_groups.values()) / block_rows))
+    shares = [i / n_blocks for i in range(1, n_blocks)]
+    cuts = probes.where(F.col("group").isin(list(long_groups))).approxQuantile("at", shares, 0.1 / n_blocks)
+    return Layout(tuple(sorted(set(cuts))), group.isNotNull() & group.isin(list(long_groups)))
+
+
 def with_neighbours(
-    rows: DataFrame, by: Sequence[str], order: str, derive: Derivation, *, back: int = 0, ahead: int = 0
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    derive: Derivation,
+    *,
+    back: int = 0,
+    ahead: int = 0,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Add the new columns of `derive`, which may look at most `back` rows before and `ahead` rows after."""
-    whole_group = Window.partitionBy(*by).orderBy(order)
-    blocked = _split_long_groups(rows, by, order)
-    if blocked is None:
-        return rows.withColumns(derive(whole_group))
-
-    block = Window.partitionBy(*by, "_block")
-    place = F.row_number().over(block.orderBy(order))
-    placed = blocked.withColumns({"_before": place - 1, "_after": F.count("*").over(block) - place})
-    reaches_out = (F.col("_before") < back) | (F.col("_after") < ahead)
-    inner = placed.withColumns(derive(block.orderBy(order))).where(~reaches_out)
-    # Every neighbour of a row that reaches out of its block lies within `back + ahead` rows of a block's end.
-    edges = placed.where(F.least("_before", "_after") < back + ahead)
-    outer = edges.withColumns(derive(whole_group)).where(reaches_out)
-    # Stored, or else the next ordered step would run both branches again for its probes and for each of its own.
-    return materialize(inner.unionByName(outer).drop("_block", "_before", "_after"), "neighbours")
+    whole_group, block = Window.partitionBy(*by).orderBy(order), Window.partitionBy(*by, "_block")
+
+    def work(part: DataFrame, layout: Layout) -> DataFrame:
+        if not layout.cuts:
+            return part.withColumns(derive(whole_group))
+        place = F.row_number().over(block.orderBy(order))
+        places = {"_before": place - 1, "_after": F.count("*").over(block) - place}
+        placed = layout.with_block(part, order).withColumns(places)
+        reaches_out = (F.col("_before") < back) | (F.col("_after") < ahead)
+        inner = placed.withColumns(derive(block.orderBy(order))).where(~reaches_out)
+        # Every neighbour of a row that reaches out of its block lies within `back + ahead` rows of a block's end.
+        edges = placed.where(F.least("_before", "_after") < back + ahead)
+        outer = edges.withColumns(derive(whole_group)).where(reaches_out)
+        # Stored, or else the next ordered step would run both branches again for each of its own.
+        return materialize(inner.unionByName(outer).drop("_block", *places), "neighbours")
+
+    return (layout or find_layout(rows, by, order)).apply(rows, work)
 
 
 def with_total_before(rows: DataFrame, by: Sequence[str], order: str, name: str, weight: Column) -> DataFrame:
@@ -67,7 +124,7 @@ def with_max_before(rows: DataFrame, by: Sequence[str], order: str, name: str, v
 
 def has_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> bool:
     """Whether some group has too many rows for one task."""
-    return _split_long_groups(rows, by, order) is not None
+    return bool(find_layout(rows, by, order).cuts)
 
 
 def _with_earlier(
@@ -82,39 +139,13 @@ def _with_earlier(
     def earlier(keys: Sequence[str], along: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
 
-    blocked = _split_long_groups(rows, by, order)
-    if blocked is None:
-        return rows.withColumn(name, aggregate(value).over(earlier(by, order)))
-
-    block = [*by, "_block"]
-    totals = blocked.groupBy(*block).agg(aggregate(value).alias("_total"))
-    carried = totals.select(*block, aggregate(F.col("_total")).over(earlier(by, "_block")).alias("_carried"))
-    within_block = aggregate(value).over(earlier(block, order))
-    return blocked.join(carried, block).select(*rows.columns, combine(F.col("_carried"), within_block).alias(name))
-
+    def work(part: DataFrame, layout: Layout) -> DataFrame:
+        if not layout.cuts:
+            return part.withColumn(name, aggregate(value).over(earlier(by, order)))
+        blocked, block = layout.with_block(part, order), [*by, "_block"]
+        totals = blocked.groupBy(*block).agg(aggregate(value).alias("_total"))
+        carried = totals.select(*block, aggregate(F.col("_total")).over(earlier(by, "_block")).alias("_carried"))
+        within_block = aggregate(value).over(earlier(block, order))
+        return blocked.join(carried, block).select(*part.columns, combine(F.col("_carried"), within_block).alias(name))
 
-def _split_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame | None:
-    """`rows` with a `_block` number that rises along `order`, or None if every group fits one task.
-
-    Group lengths and block boundaries are estimated from probe rows picked by a hash of their key, a filter
-    that Spark pushes down to the scan. The estimate only balances the work: it never affects a result.
-    """
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if input_bytes(rows) <= block_rows * STORED_BYTES_PER_ROW:
-        return None
-
-    rows_per_probe = max(1, block_rows // PROBES_PER_BLOCK)
-    measured = rows.withColumn("_at", F.col(order).cast("double"))
-    picked = measured.where(F.xxhash64(*by, order) <= 2**64 // rows_per_probe - 2**63 - 1)
-    probes = picked.select(F.xxhash64(*by, F.lit(0)).alias("group"), "_at")
-    long_groups = probes.groupBy("group").count().where(F.col("count") * rows_per_probe > block_rows)
-    n_probes = long_groups.agg(F.sum("count")).first()[0]
-    if not n_probes:
-        return None
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = min(MAX_BLOCKS, max(cores, math.ceil(n_probes * rows_per_probe / block_rows)))
-    shares = [i / n_blocks for i in range(1, n_blocks)]
-    cuts = probes.join(long_groups, "group", "left_semi").approxQuantile("_at", shares, 0.1 / n_blocks)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    return Bucketizer(splits=splits, inputCol="_at", outputCol="_block").transform(measured).drop("_at")
+    return find_layout(rows, by, order).apply(rows, work)

@@ -1,7 +1,9 @@
 """The input tables of one data folder, and the views of them that many queries start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +11,10 @@ from hazecast.jobs.ingest import load_readings
 from hazecast.jobs.workspace import Workspace
 from hazecast.models.model import Model
 from hazecast.operators.cleaning import clean_observations, current_observations
-from hazecast.operators.examples import DEFAULT_HORIZON, TrainingSet, build_training_set
-from hazecast.operators.features import with_features
+from hazecast.operators.examples import DEFAULT_HORIZON, TrainingSet, at_horizon, label_horizons
+from hazecast.operators.features import latest_clean_features, with_features
+from hazecast.operators.ordered import Layout, find_layout
+from hazecast.schema import LOCATION, MODEL_INPUTS
 from hazecast.sources.inputs import read_table
 from hazecast.sources.registry import load_model
 from hazecast.sources.responses import parse_responses
@@ -34,11 +38,28 @@ class Dataset:
     def clean_observations(self) -> DataFrame:
         return clean_observations(self.table("readings"))
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The long series, looked for once however many ordered steps a query has."""
+        return find_layout(self.observations(), LOCATION, "timestamp")
+
     def features(self) -> DataFrame:
-        return with_features(self.observations())
+        return with_features(self.observations(), self.layout)
+
+    def starting_rows(self) -> DataFrame:
+        """Each location's latest clean feature row, from which a recursive forecast sets out."""
+        return latest_clean_features(self.observations(), self.clean_observations())
+
+    def labelled(self, horizons: Sequence[int], inputs: Sequence[str] = MODEL_INPUTS, timed: bool = False) -> DataFrame:
+        """`label_horizons` of the feature rows. Features and labels come from the same partitioning."""
+
+        def label(observations: DataFrame, layout: Layout) -> DataFrame:
+            return label_horizons(with_features(observations, layout), horizons, inputs, layout, timed)
+
+        return self.layout.apply(self.observations(), label)
 
-    def examples(self, horizon: int = DEFAULT_HORIZON) -> TrainingSet:
-        return build_training_set(self.features(), horizon)
+    def examples(self, horizon: int = DEFAULT_HORIZON, inputs: Sequence[str] = MODEL_INPUTS) -> TrainingSet:
+        return TrainingSet(at_horizon(self.labelled([horizon], inputs), horizon), tuple(inputs), horizon)
 
     def parsed_responses(self) -> DataFrame:
         return parse_responses(self.table("payloads"))

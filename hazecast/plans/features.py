@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.frames import small_frame
-from hazecast.operators.examples import DEFAULT_HORIZON, build_training_set, future_values
+from hazecast.operators.examples import DEFAULT_HORIZON, future_values
 from hazecast.operators.features import describe_calendar, describe_lags, describe_rolling_means
 from hazecast.operators.folds import FOLD, cut_folds
 from hazecast.operators.scaling import standardise
@@ -44,7 +44,7 @@ def supervised_dataset(
     spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
     """The training set: clean feature rows that have every input and a label `horizon` rows ahead."""
-    return build_training_set(Dataset(spark, data_dir).features(), horizon, inputs).rows
+    return Dataset(spark, data_dir).examples(horizon, inputs).rows
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
