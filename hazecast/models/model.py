@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hazecast.models.trees import LEAF, Trees
-from hazecast.schema import MODEL_PARAMETERS
+from hazecast.schema import MODEL_INPUTS, MODEL_PARAMETERS
 
 _ARROW_PARAMETERS = to_arrow_schema(MODEL_PARAMETERS)
 
@@ -48,28 +49,17 @@ class Model:
 
     def roll_forward(self, x: np.ndarray, steps: int, feedback: Sequence[str]) -> np.ndarray:
         """`steps` predictions per row, each replacing the `feedback` inputs for the next."""
-        x = x.copy()
-        fed_back = [place for place, name in enumerate(self.inputs) if name in feedback]
-        path, latest = np.empty((len(x), steps)), np.full(len(x), np.nan)
-        moving = np.arange(len(x))
-        for step in range(steps):
-            predicted = self.predict(x[moving])
-            x[np.ix_(moving, fed_back)] = predicted[:, None]
-            # A prediction that repeats itself will do so for good, as those of trees soon do.
-            changed = predicted != latest[moving]
-            latest[moving] = predicted
-            moving = moving[changed]
-            path[:, step] = latest
-        return path
-
-    def averaging(self, trees: Trees) -> "Model":
-        """This model as the mean of `trees`.
+        return roll_forward(lambda now, rows: self.predict(now[rows]), x, self.inputs, steps, feedback)
+
+    def averaging(self, trees: Trees, centre: float | None = None, n_trees: int | None = None) -> "Model":
+        """This model as the mean of `trees`, or as their part in the mean of `n_trees` around a given `centre`.
 
         Each leaf becomes its share of the distance from a central intercept, cut toward zero to a number that
         sums exactly. Rounding can then never carry a prediction outside the range of the training targets.
         """
-        centre = float(np.median(trees.value[trees.feature == LEAF])) // _EXACT_STEP * _EXACT_STEP
-        shares = np.trunc((trees.value - centre) / len(trees) / _EXACT_STEP) * _EXACT_STEP
+        centre = np.median(trees.value[trees.feature == LEAF]) if centre is None else centre
+        centre = float(centre) // _EXACT_STEP * _EXACT_STEP
+        shares = np.trunc((trees.value - centre) / (n_trees or len(trees)) / _EXACT_STEP) * _EXACT_STEP
         return replace(self, intercept=centre, trees=replace(trees, value=shares))
 
     @classmethod
@@ -101,6 +91,54 @@ class Model:
         return pa.table(columns, _ARROW_PARAMETERS)
 
 
+def roll_forward(
+    predict: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    x: np.ndarray,
+    inputs: Sequence[str],
+    steps: int,
+    feedback: Sequence[str],
+) -> np.ndarray:
+    """Step all rows together. `predict` gets the inputs as they are by then, and the numbers of the rows to predict."""
+    x = x.copy()
+    fed_back = [place for place, name in enumerate(inputs) if name in feedback]
+    path, latest = np.empty((len(x), steps)), np.full(len(x), np.nan)
+    moving = np.arange(len(x))
+    for step in range(steps):
+        predicted = predict(x, moving)
+        x[np.ix_(moving, fed_back)] = predicted[:, None]
+        # A prediction that repeats itself will do so for good, as those of trees soon do.
+        changed = predicted != latest[moving]
+        latest[moving] = predicted
+        moving = moving[changed]
+        path[:, step] = latest
+    return path
+
+
+class ModelBatch:
+    """Many stored models as flat arrays, each for one row of inputs in the order of `MODEL_INPUTS`."""
+
+    def __init__(self, stored: pa.StructArray):
+        def numbered(names: pa.Array) -> np.ndarray:
+            return pc.index_in(names, pa.array(MODEL_INPUTS)).to_numpy()
+
+        def owners(name: str) -> np.ndarray:
+            return np.repeat(np.arange(len(stored)), stored.field(name).value_lengths())
+
+        self.needed = np.zeros((len(stored), len(MODEL_INPUTS)), bool)
+        self.needed[owners("feature_cols"), numbered(stored.field("feature_cols").flatten())] = True
+        self._intercepts = stored.field("intercept").to_numpy()
+        feature, *numbers = stored.field("terms").flatten().flatten()
+        self._terms = (owners("terms"), numbered(feature), *(column.to_numpy() for column in numbers))
+        self._tree_owners, self._trees = owners("trees"), Trees.from_arrow(stored.field("trees").flatten(), MODEL_INPUTS)
+
+    def predict(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        owner, feature, mean, scale, weight = self._terms
+        trees = np.flatnonzero(np.isin(self._tree_owners, rows))
+        leaves = self._trees.own_leaves(trees, x, self._tree_owners[trees])
+        linear = np.bincount(owner, weight * (x[owner, feature] - mean) / scale, len(x))
+        return (self._intercepts + linear + np.bincount(self._tree_owners[trees], leaves, len(x)))[rows]
+
+
 # Fits inside a task. From a blank model that has the key, inputs and horizon, one series' inputs and targets, and a
 # list of sizes, it gives one model for the first so many rows of each size.
 SeriesFit = Callable[[Model, np.ndarray, np.ndarray, Sequence[int]], list[Model]]

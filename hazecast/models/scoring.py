@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.models.model import Model
+from hazecast.models.model import Model, ModelBatch, roll_forward
 from hazecast.operators.examples import lacks_inputs
 from hazecast.schema import MODEL_INPUTS, MODEL_PARAMETERS
 
@@ -40,29 +40,38 @@ def trajectory(model: Model, steps: int, feedback: Sequence[str] = FEEDBACK_INPU
     """An array of `steps` predictions, each fed back unrounded into the next; all null if an input is missing."""
 
     @F.arrow_udf("array<double>")
-    def roll_forward(rows: pa.Array) -> pa.Array:
+    def forecast(rows: pa.Array) -> pa.Array:
         x, is_given = _matrix(rows, model)
         paths = np.zeros((len(rows), steps))
         paths[is_given] = model.roll_forward(x, steps, feedback)
-        values = pa.array(paths.ravel(), mask=~is_given.repeat(steps))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * steps, pa.int32()), values)
+        return _as_lists(paths, is_given)
 
-    return roll_forward(F.when(~lacks_inputs(model.inputs), _input_array(model)))
+    return forecast(F.when(~lacks_inputs(model.inputs), _input_array(model)))
 
 
 def own_trajectory(steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
     """`trajectory` for feature rows that each carry the parameters of their own model, so that none is broadcast."""
 
     @F.arrow_udf("array<double>")
-    def roll_forward(rows: pa.Array) -> pa.Array:
-        table, paths = pa.Table.from_struct_array(rows), []
-        for row in (table.slice(place, 1) for place in range(len(table))):
-            model = Model.from_arrow(row)
-            x = np.array([[row[name][0].as_py() for name in model.inputs]], float)
-            paths.append([None] * steps if np.isnan(x).any() else model.roll_forward(x, steps, feedback)[0])
-        return pa.array(paths, pa.list_(pa.float64()))
-
-    return roll_forward(F.struct(*MODEL_PARAMETERS.names, *MODEL_INPUTS))
+    def forecast(rows: pa.Array) -> pa.Array:
+        models = ModelBatch(rows)
+        x = np.column_stack([rows.field(name).to_numpy(zero_copy_only=False) for name in MODEL_INPUTS])
+        paths = roll_forward(models.predict, x, MODEL_INPUTS, steps, feedback)
+        return _as_lists(paths, ~(np.isnan(x) & models.needed).any(axis=1))
+
+    return forecast(F.struct(*MODEL_PARAMETERS.names, *MODEL_INPUTS))
+
+
+def own_linear_prediction(inputs: Sequence[str]) -> Column:
+    """The prediction of the `intercept` and `terms` that the row itself carries, one term per input in order."""
+    terms = [f"terms[{i}].weight * (`{name}` - terms[{i}].mean) / terms[{i}].scale" for i, name in enumerate(inputs)]
+    return F.expr(" + ".join(["intercept", *terms]))
+
+
+def _as_lists(paths: np.ndarray, is_given: np.ndarray) -> pa.ListArray:
+    n_rows, steps = paths.shape
+    values = pa.array(paths.ravel(), mask=~is_given.repeat(steps))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * steps, pa.int32()), values)
 
 
 def _input_array(model: Model) -> Column:

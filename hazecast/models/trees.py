@@ -64,6 +64,13 @@ class Trees:
         chunks = np.array_split(x, 1 + len(x) * len(self) // CHUNK_CELLS)
         return np.concatenate([leaves(chunk).sum(axis=1) for chunk in chunks])
 
+    def own_leaves(self, trees: np.ndarray, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each of these `trees` gives for its own one of the `rows` of `x`."""
+        node = self.roots[trees]
+        while ((feature := self.feature[node]) != LEAF).any():
+            node = self._children[2 * node + (x[rows, feature] > self.threshold[node])]
+        return self.value[node]
+
     def _leaves_by_descent(self, x: np.ndarray) -> np.ndarray:
         """Move all rows down all trees one level at a time. A leaf is its own child."""
         row_starts = np.arange(len(x))[:, None] * x.shape[1]

@@ -25,6 +25,11 @@ def usable_predictions(logged: DataFrame) -> DataFrame:
     return logged.dropna(subset=["actual", "predicted"]).distinct()
 
 
+def without_noise(predicted: Column, actual: Column) -> Column:
+    """The prediction, or the actual value if the two differ negligibly."""
+    return F.when(F.abs(predicted - actual) <= NEGLIGIBLE, actual).otherwise(predicted)
+
+
 def score_folds(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """RMSE, MAE and R² per group, model and fold."""
     return predictions.groupBy(*by, "model_key", "fold").agg(F.count("*").alias("n_rows"), *fit_metrics())

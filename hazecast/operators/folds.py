@@ -54,17 +54,15 @@ def cut_folds(examples: DataFrame, n_folds: int = DEFAULT_FOLDS) -> list[Fold]:
     """
     instants = examples.groupBy("timestamp").agg(F.count("*").alias("n_rows"))
     n_instants = instants.count()
-    length, remainder = divmod(n_instants, n_folds + 1)
-    if length == 0:
+    if n_instants <= n_folds:
         raise TooFewTimestamps(
             f"{n_folds} folds need at least {n_folds + 1} distinct timestamps; the examples have {n_instants}"
         )
 
-    period = F.greatest(F.lit(0), F.floor((F.col("position") - remainder) / length))
     micros = F.unix_micros("timestamp")
     periods = sorted(
         with_position(instants, [], "timestamp")
-        .groupBy(period.alias("period"))
+        .groupBy(period_at(F.lit(n_instants), n_folds).alias("period"))
         .agg(F.min(micros).alias("start"), F.max(micros).alias("end"), F.sum("n_rows").alias("n_rows"))
         .collect()
     )
@@ -82,6 +80,12 @@ def cut_folds(examples: DataFrame, n_folds: int = DEFAULT_FOLDS) -> list[Fold]:
     ]
 
 
+def period_at(n_instants: Column, n_folds: int) -> Column:
+    """The period that holds the row's `position` among so many instants."""
+    length, remainder = F.floor(n_instants / (n_folds + 1)), n_instants % (n_folds + 1)
+    return F.greatest(F.lit(0), F.floor((F.col("position") - remainder) / length))
+
+
 def period_of(ends: Sequence[datetime]) -> Column:
     """The index of the first of the ascending `ends` that the row's time doesn't exceed."""
     return sum((F.col("timestamp") > instant(end)).cast("int") for end in ends)

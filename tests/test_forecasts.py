@@ -23,7 +23,7 @@ from hazecast.schema import MODEL_PARAMETERS
 from hazecast.sources.registry import LOCAL_MODEL
 from tests import brute_force
 from tests.awkward_tables import random_tree
-from tests.building import column, hour, leaf, reading, registered, split, write_tables
+from tests.building import column, hour, leaf, reading, records, registered, split, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 INPUTS = ["pm10", "hour", "aqi_lag_1h"]
@@ -109,6 +109,18 @@ def test_local_champion_forecast(spark, any_data):
     assert_same_rows(forecasts.local_champion_forecast(spark, any_data, [Ridge()]).drop("model_key"), expected)
 
 
+def test_local_champion_forecast_follows_the_stored_winners_of_the_full_contest(spark, awkward_data, monkeypatch):
+    workspace = Dataset(spark, awkward_data).workspace()
+    monkeypatch.setattr(Dataset, "workspace", lambda _: workspace)
+    hourly = forecasts.local_champion_forecast(spark, awkward_data)
+    winners, start = records(workspace.local_champions().read()), starts(awkward_data)
+    assert any(len(winner["trees"]) == 400 for winner in winners)
+    expected = pd.concat(
+        brute_force.forecast(winner, start[start.location_id == winner["location_id"]]) for winner in winners
+    )
+    assert_same_rows(hourly.drop("model_key"), expected)
+
+
 def test_rows_are_forecast_by_the_models_they_carry(spark, awkward_data):
     entries = brute_force.registry(awkward_data, "aqi_champion_24h") * 2
     start = starts(awkward_data)
