@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.functions.parsing import whole_part
+
 BEST, WORST = 1, 5
 
 # Display name and symbol of categories 1 to 5.
@@ -30,6 +32,17 @@ def display_columns(index: Column | str) -> dict[str, Column]:
     return {"category": category(index), "label": label(index), "emoji": symbol(index)}
 
 
+def headline_columns() -> dict[str, Column]:
+    """How a row's `aqi` and `predicted_aqi` are shown. The rounded forecast is not clamped; its label is."""
+    return {
+        "label": label("aqi"),
+        "emoji": symbol("aqi"),
+        "forecast_aqi": whole_part(F.rint("predicted_aqi")),
+        "forecast_label": label("predicted_aqi"),
+        "forecast_emoji": symbol("predicted_aqi"),
+    }
+
+
 def _for_category(texts: tuple[str, ...], index: Column | str) -> Column:
     # In ANSI mode, plain `element_at` on a literal array is taken to be never null, even for a null category.
     return F.try_element_at(F.lit(list(texts)), category(index))

@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.plans import features, forecasts, imports, quality, reports, runs, source, streams, training, upkeep
+from hazecast.plans import (
+    diagnostics,
+    features,
+    forecasts,
+    imports,
+    quality,
+    reports,
+    runs,
+    source,
+    streams,
+    training,
+    upkeep,
+)
 
-MODULES = (source, imports, quality, features, upkeep, runs, training, forecasts, reports, streams)
+MODULES = (source, imports, quality, features, upkeep, runs, training, forecasts, diagnostics, reports, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -3,7 +3,7 @@
 from hazecast.plans import sql_parts as sql
 from hazecast.schema import MODEL_INPUTS
 
-_CHAMPION = "SELECT * FROM model_registry WHERE name = 'aqi_champion_24h' ORDER BY version DESC LIMIT 1"
+CHAMPION = "SELECT * FROM model_registry WHERE name = 'aqi_champion_24h' ORDER BY version DESC LIMIT 1"
 _INPUT_VALUES = f"""[{sql.each('"@"::DOUBLE', MODEL_INPUTS)}]"""
 _VALUE_OF_FEATURE = f"""inputs[list_position([{sql.each("'@'", MODEL_INPUTS)}], feature)]"""
 _MISSING = f"list_filter(feature_cols, lambda feature: {_VALUE_OF_FEATURE} IS NULL)"
@@ -16,14 +16,14 @@ ISSUED_HOURS = """
 def _with_inputs(features: str) -> str:
     return f"""
     SELECT *, {_MISSING} AS missing FROM (
-        SELECT *, {_INPUT_VALUES} AS inputs, (SELECT feature_cols FROM ({_CHAMPION})) AS feature_cols
+        SELECT *, {_INPUT_VALUES} AS inputs, (SELECT feature_cols FROM ({CHAMPION})) AS feature_cols
         FROM ({features}))"""
 
 
 def scored(features: str) -> str:
     """Feature rows with the champion's prediction, found by walking every row down every tree."""
     return f"""
-    WITH RECURSIVE champion AS MATERIALIZED ({_CHAMPION}),
+    WITH RECURSIVE champion AS MATERIALIZED ({CHAMPION}),
     subjects AS MATERIALIZED (SELECT *, row_number() OVER () AS subject FROM ({_with_inputs(features)})),
     nodes AS MATERIALIZED (
         SELECT tree, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)

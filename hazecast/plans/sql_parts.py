@@ -57,9 +57,12 @@ def label(index: str) -> str:
     return f"['Good', 'Fair', 'Moderate', 'Poor', 'Very Poor'][{category(index)}]"
 
 
+def symbol(index: str) -> str:
+    return f"['🟢', '🟡', '🟠', '🔴', '🟣'][{category(index)}]"
+
+
 def displayed(index: str) -> str:
-    emoji = f"['🟢', '🟡', '🟠', '🔴', '🟣'][{category(index)}]"
-    return f"{category(index)} AS category, {label(index)} AS label, {emoji} AS emoji"
+    return f"{category(index)} AS category, {label(index)} AS label, {symbol(index)} AS emoji"
 
 
 def features(rows: str, window: str = IN_TIME_ORDER) -> str:

@@ -8,8 +8,9 @@ from hazecast.streaming.dashboard import DailyMeans, LatestObservations
 from hazecast.streaming.features import FeatureStream, ForecastStream
 from hazecast.streaming.forecast_errors import ForecastErrors
 from hazecast.streaming.ingest import ObservationUpsert, ResponseIngest
+from hazecast.streaming.live import LiveForecasts
 from hazecast.streaming.marks import LateDataAudit
-from hazecast.streaming.replay import Feed, replay
+from hazecast.streaming.replay import Feed, ResponseFeed, replay
 
 _INDEX_ONLY = ("ingest_seq", "location_id", "timestamp", "aqi")
 
@@ -38,10 +39,17 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that the continuous ingest builds from the responses, in the order they landed."""
-    responses = Feed(Dataset(spark, data_dir).table("payloads"), "payload_id")
+    responses = ResponseFeed(Dataset(spark, data_dir).table("payloads"))
     return replay(ResponseIngest(spark, scratch_path(spark, "stream")), responses)
 
 
+def stream_landing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled forecast that the live service publishes for every response that extends the feature table."""
+    data = Dataset(spark, data_dir)
+    job = LiveForecasts(data.workspace(features=True, registry=True), scratch_path(spark, "stream"))
+    return replay(job, ResponseFeed(data.table("payloads")))
+
+
 def stream_latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each location's latest index and label."""
     return replay(LatestObservations(spark, scratch_path(spark, "stream")), _readings(spark, data_dir, _INDEX_ONLY))

@@ -28,6 +28,20 @@ STREAM_PAYLOAD_INGEST = f"""
     QUALIFY coalesce(timestamp > max(timestamp) OVER (
         PARTITION BY location_id ORDER BY payload_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""
 
+_LIVE_ROWS = f"""
+    SELECT *, count(*) OVER (PARTITION BY payload_id) AS n_added
+    FROM ({STREAM_PAYLOAD_INGEST})
+    LEFT JOIN (SELECT location_id, max(timestamp) AS mark FROM readings GROUP BY ALL) USING (location_id)
+    WHERE mark IS NULL OR timestamp > mark QUALIFY timestamp = max(timestamp) OVER (PARTITION BY payload_id)"""
+
+STREAM_LANDING_FORECAST = f"""
+    WITH newest AS MATERIALIZED ({_LIVE_ROWS})
+    SELECT payload_id, location_id, n_added, timestamp, newest.aqi,
+        {sql.label("newest.aqi")} AS label, {sql.symbol("newest.aqi")} AS emoji,
+        version, target_timestamp, missing_inputs, predicted_aqi, round_even(predicted_aqi, 0)::BIGINT AS forecast_aqi,
+        {sql.label("predicted_aqi")} AS forecast_label, {sql.symbol("predicted_aqi")} AS forecast_emoji
+    FROM newest JOIN ({scored("SELECT * FROM newest")}) USING (location_id, timestamp)"""
+
 STREAM_LATEST_OBSERVATION = f"""
     SELECT location_id, timestamp, ingest_seq, aqi, {sql.label("aqi")} AS label
     FROM ({sql.LAST_ARRIVALS}) QUALIFY {sql.RECENCY} = 1"""

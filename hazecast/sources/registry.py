@@ -148,7 +148,12 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 def read_model(spark: SparkSession, path: str) -> Model:
     """The model that `save_model` wrote."""
-    return _collect(spark.read.schema(MODEL_PARAMETERS).parquet(path).limit(1))[0]
+    return only_model(spark.read.schema(MODEL_PARAMETERS).parquet(path))
+
+
+def only_model(row: DataFrame) -> Model:
+    """The model of a single row of stored parameters."""
+    return _collect(row.limit(1))[0]
 
 
 def _collect(rows: DataFrame) -> list[Model]:

@@ -52,6 +52,11 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["payloads"]).options(**JSON_OPTIONS).json(folder)
 
 
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land in a folder or below it, as a stream."""
+    return spark.readStream.schema(SCHEMAS["payloads"]).options(**JSON_OPTIONS, recursiveFileLookup=True).json(folder)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each response's typed `items` and its `status`. Repeated responses stay repeated.
 

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from hazecast.frames import empty_frame
 from hazecast.functions.categories import label
-from hazecast.functions.utc import utc_date
+from hazecast.functions.utc import utc_date, utc_midnight
 from hazecast.operators.cleaning import is_clean
 from hazecast.operators.reports import latest_arrival
 from hazecast.schema import KEY, LOCATION, row_type
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
-from hazecast.sources.snapshots import Snapshots
 from hazecast.streaming.job import StreamJob
+from hazecast.streaming.state import LocationState
 
 INDEX_ARRIVAL = row_type(location_id=StringType(), timestamp=TimestampType(), ingest_seq=LongType(), aqi=LongType())
 CONTRIBUTIONS = TableSpec(
@@ -22,17 +21,24 @@ CONTRIBUTIONS = TableSpec(
     sequence="ingest_seq",
     description="The index that each key's last arrival adds to its day, or null if that arrival is invalid",
 )
-DAILY_MEAN = row_type(location_id=StringType(), date=DateType(), n_rows=LongType(), mean_aqi=DoubleType())
+DAILY_MEANS = TableSpec(
+    "daily_means",
+    1,
+    row_type(location_id=StringType(), midnight=TimestampType(), n_rows=LongType(), mean_aqi=DoubleType()),
+    key=("location_id", "midnight"),
+    event_time="midnight",
+    description="Each location's number of clean readings and their mean index, per UTC day",
+)
 
 
 class LatestObservations(StreamJob):
     """Serves each location's newest index, from a streaming aggregation that holds one row per location."""
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.served = Snapshots(self.folder / "latest", row_type(INDEX_ARRIVAL, label=StringType()))
+        self.served = LocationState(self.folder / "latest", row_type(INDEX_ARRIVAL, label=StringType()))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return latest_arrival(readings).withColumn("label", label("aqi"))
@@ -48,29 +54,26 @@ class DailyMeans(StreamJob):
     """Serves each location's daily mean of clean readings.
 
     A correction has to take back what its key contributed, however long ago. So the contributions are kept in a
-    table, and every batch recomputes just the dates that it touches.
+    table, and every batch recomputes just the days of the locations that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.contributions = KeyedTable.get_or_create(spark, folder, CONTRIBUTIONS)
-        self.days = self.folder / "days"
+        self.days = KeyedTable.get_or_create(spark, folder, DAILY_MEANS)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select(*KEY, "ingest_seq", F.when(is_clean(), F.col("aqi")).alias("aqi"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.contributions.upsert(batch)
-        touched = self.contributions.read(self.contributions.dates_of(batch))
-        # Days without a clean row are written too, so that a date which loses its last one is still replaced.
-        days = touched.groupBy(*LOCATION, utc_date("timestamp").alias("date")).agg(
-            F.count("aqi").alias("n_rows"), F.avg("aqi").alias("mean_aqi")
-        )
-        writer = days.hint("rebalance", "date").write.partitionBy("date").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.days.path)
+        stored = self.contributions.read(self.contributions.dates_of(batch))
+        midnight, day = utc_midnight(utc_date("timestamp")), [*LOCATION, "midnight"]
+        touched = batch.withColumn("midnight", midnight).select(day).distinct()
+        days = stored.withColumn("midnight", midnight).join(touched, day, "left_semi").groupBy(day)
+        # Days without a clean row are written too, so that one which loses its last is still replaced.
+        self.days.upsert(days.agg(F.count("aqi").alias("n_rows"), F.avg("aqi").alias("mean_aqi")))
 
     def result(self) -> DataFrame:
-        if not self.days.exists():
-            return empty_frame(self.spark, DAILY_MEAN)
-        days = self.spark.read.schema(DAILY_MEAN).parquet(self.days.path)
-        return days.where(F.col("n_rows") > 0).select(*DAILY_MEAN.names)
+        days = self.days.read().where(F.col("n_rows") > 0)
+        return days.select(*LOCATION, utc_date("midnight").alias("date"), "n_rows", "mean_aqi")

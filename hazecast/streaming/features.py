@@ -9,11 +9,11 @@ from hazecast.operators.features import continue_features, recent_history
 from hazecast.operators.incremental import stored_marks
 from hazecast.schema import FEATURES, row_type
 from hazecast.sources.registry import Registry, load_model
-from hazecast.sources.snapshots import Snapshots
 from hazecast.storage import materialize
 from hazecast.streaming.batch_log import BatchLog
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.marks import on_time
+from hazecast.streaming.state import LocationState
 
 HISTORY = row_type(location_id=StringType(), timestamp=TimestampType(), aqi=LongType(), pm2_5=DoubleType())
 FORECAST = row_type(
@@ -31,18 +31,18 @@ class FeatureStream(StreamJob):
     """Delivers a feature row for every on-time reading.
 
     The state is each location's last 24 rows. They continue its lags and means however long it is silent, and
-    the newest of them is its mark.
+    the newest of them is its mark. A batch works on the state of its own locations only.
     """
 
     output_schema = FEATURES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = Snapshots(self.folder / "history", HISTORY)
+        self.history = LocationState(self.folder / "history", HISTORY)
         self.output = BatchLog(self.folder / "output", self.output_schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.history.before(batch_id)
+        history = materialize(self.history.before(batch_id, batch), "history")
         accepted = materialize(on_time(batch, stored_marks(history)), "on-time")
         self.output.deliver(batch_id, self.output_rows(continue_features(history, accepted)))
         self.history.save(batch_id, recent_history(history.unionByName(accepted.select(*HISTORY.names))))

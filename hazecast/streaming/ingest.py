@@ -6,13 +6,14 @@ from pyspark.sql.types import LongType
 
 from hazecast.operators.cleaning import nan_to_null
 from hazecast.operators.features import features_per_response
-from hazecast.operators.incremental import past_mark
+from hazecast.operators.incremental import past_mark, stored_marks
 from hazecast.schema import FEATURES, LOCATION, OBSERVATION, row_type
 from hazecast.sources import responses
 from hazecast.sources.keyed_table import KeyedTable, TableSpec
-from hazecast.sources.snapshots import Snapshots
+from hazecast.storage import materialize
 from hazecast.streaming.job import StreamJob
-from hazecast.streaming.marks import MARKS, advance, with_mark
+from hazecast.streaming.marks import MARKS, with_mark
+from hazecast.streaming.state import LocationState
 
 OBSERVATION_TABLE = TableSpec(
     "observations",
@@ -52,16 +53,21 @@ class ResponseIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable.get_or_create(spark, folder, INGESTED_TABLE)
-        self.marks = Snapshots(self.folder / "marks", MARKS)
+        self.marks = LocationState(self.folder / "marks", MARKS)
         self.quarantine = self.folder / "quarantine"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = self.marks.before(batch_id)
         parsed = responses.screen_responses(batch, self.quarantine.path)
-        reach = responses.audit(parsed).select("payload_id", *LOCATION, F.col("last_timestamp").alias("timestamp"))
-        met = with_mark(reach, "payload_id", marks).select("payload_id", "mark")
-        self.table.upsert(past_mark(features_per_response(responses.flatten(parsed)).join(met, "payload_id")))
-        self.marks.save(batch_id, advance(marks, reach))
+        added = new_features(parsed, self.marks.before(batch_id, parsed))
+        self.table.upsert(added)
+        self.marks.save(batch_id, stored_marks(added))
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+def new_features(parsed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each response's own feature rows that lie past the mark, as the batch's earlier responses have moved it."""
+    reach = responses.audit(parsed).select("payload_id", *LOCATION, F.col("last_timestamp").alias("timestamp"))
+    met = with_mark(reach, "payload_id", marks).select("payload_id", "mark")
+    return materialize(past_mark(features_per_response(responses.flatten(parsed)).join(met, "payload_id")), "new-rows")

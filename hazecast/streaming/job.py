@@ -1,8 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint, and batch functions that can be run twice.
 
 Spark's watermark is one time for the whole stream, so it can't express a mark per location, and
-`applyInPandasWithState` hands a location's whole batch to one Python task. So state is kept as a table with one
-snapshot per batch and joined to the batch, and a stream runs the same pre-aggregating operators as the batch jobs.
+`applyInPandasWithState` hands a location's whole batch to one Python task. So state is kept in a table and
+joined to the batch, and a stream runs the same pre-aggregating operators as the batch jobs.
 """
 
 from abc import ABC, abstractmethod

@@ -12,9 +12,10 @@ from hazecast.operators.cleaning import keep_first, nan_to_null
 from hazecast.operators.incremental import past_mark, stored_marks
 from hazecast.operators.ordered import with_max_before
 from hazecast.schema import KEY, LOCATION, row_type
-from hazecast.sources.snapshots import Snapshots
+from hazecast.storage import materialize
 from hazecast.streaming.batch_log import BatchLog
 from hazecast.streaming.job import StreamJob
+from hazecast.streaming.state import LocationState
 
 MARKS = row_type(location_id=StringType(), mark=TimestampType())
 VERDICT = row_type(
@@ -47,14 +48,14 @@ class LateDataAudit(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.marks = Snapshots(self.folder / "marks", row_type(MARKS, last_seq=LongType()))
+        self.marks = LocationState(self.folder / "marks", row_type(MARKS, last_seq=LongType()))
         self.verdicts = BatchLog(self.folder / "verdicts", VERDICT)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select("ingest_seq", *KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = self.marks.before(batch_id)
+        marks = materialize(self.marks.before(batch_id, batch), "marks")
         # The stream ascends, so an arrival number that the location has reached before is a repeated row.
         is_first_copy = F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))
         arrivals = with_mark(batch.distinct(), "ingest_seq", marks).where(is_first_copy)

@@ -1,10 +1,12 @@
 """Replaying a stored log through a streaming job, to build its state from history or to rehearse restarts."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.drills import DrillStop
+from hazecast.sources.exports import JSON_OPTIONS
+from hazecast.sources.responses import stream_landed
 from hazecast.storage import Folder, scratch_path
 from hazecast.streaming.job import StreamJob
 
@@ -27,7 +29,7 @@ class Feed:
         ends = F.percentile_approx(order, [(i + 1) / n_batches for i in range(n_batches)], 100)
         cuts = rows.select(F.col(order).cast("double")).agg(ends).first()[0] or []
         number = sum(((F.col(order).cast("double") > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-        rows.withColumn("slice", number).write.partitionBy("slice").parquet(self._slices.path)
+        self._write(rows.withColumn("slice", number).write.partitionBy("slice"))
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self._inbox.path)
@@ -37,6 +39,22 @@ class Feed:
         if waiting.exists():
             waiting.rename_to(self._inbox / f"batch-{number}")
 
+    def _write(self, slices: DataFrameWriter) -> None:
+        slices.parquet(self._slices.path)
+
+
+class ResponseFeed(Feed):
+    """Responses that land as JSON lines in ascending `payload_id`, as they do from the source."""
+
+    def __init__(self, responses: DataFrame, n_batches: int = DEFAULT_BATCHES):
+        super().__init__(responses, "payload_id", n_batches)
+
+    def stream(self) -> DataFrame:
+        return stream_landed(self.spark, self._inbox.path)
+
+    def _write(self, slices: DataFrameWriter) -> None:
+        slices.options(**JSON_OPTIONS).json(self._slices.path)
+
 
 def replay(job: StreamJob, *feeds: Feed, interrupt_batch: int | None = None) -> DataFrame:
     """Run `job` over the feeds and return its result. It stops after every batch and resumes from its checkpoint.

@@ -45,15 +45,15 @@ def forecast(entry: dict, starts: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def ridge(examples: pd.DataFrame) -> dict:
+def ridge(examples: pd.DataFrame, inputs: list[str] = INPUTS) -> dict:
     """Least squares on the standardised rows, with one extra row per weight for the penalty."""
-    x, y = examples[INPUTS].to_numpy(float), examples.target.to_numpy()
+    x, y = examples[inputs].to_numpy(float), examples.target.to_numpy()
     varies = x.std(axis=0) >= 1e-9
     mean, scale = x.mean(axis=0), np.where(varies, x.std(axis=0), 1.0)
-    design = np.vstack([(x - mean) / scale * varies, np.eye(len(INPUTS))])
-    weights = np.linalg.lstsq(design, np.concatenate([y - y.mean(), np.zeros(len(INPUTS))]), rcond=None)[0]
-    terms = pd.DataFrame({"feature": INPUTS, "mean": mean, "scale": scale, "weight": weights}).to_dict("records")
-    return {"feature_cols": INPUTS, "intercept": y.mean(), "terms": terms, "trees": []}
+    design = np.vstack([(x - mean) / scale * varies, np.eye(len(inputs))])
+    weights = np.linalg.lstsq(design, np.concatenate([y - y.mean(), np.zeros(len(inputs))]), rcond=None)[0]
+    terms = pd.DataFrame({"feature": inputs, "mean": mean, "scale": scale, "weight": weights}).to_dict("records")
+    return {"feature_cols": inputs, "intercept": y.mean(), "terms": terms, "trees": []}
 
 
 def folds(examples: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:

@@ -1,20 +1,29 @@
 """Streams: batch boundaries, repeated deliveries and restarts never show in a result."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.cli import main
+from hazecast.frames import small_frame
+from hazecast.jobs.ingest import load_readings
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.plans import streams_sql
 from hazecast.plans.dataset import Dataset
 from hazecast.plans.source_sql import PAYLOAD_AUDIT
+from hazecast.sources.responses import land_responses
+from hazecast.storage import Folder
+from hazecast.streaming import features
 from hazecast.streaming.dashboard import DailyMeans, LatestObservations
 from hazecast.streaming.features import FeatureStream, ForecastStream
 from hazecast.streaming.forecast_errors import ForecastErrors
 from hazecast.streaming.ingest import ObservationUpsert, ResponseIngest
-from hazecast.streaming.marks import LateDataAudit
+from hazecast.streaming.live import LiveForecasts
+from hazecast.streaming.marks import MARKS, LateDataAudit
 from hazecast.streaming.replay import Feed, replay
-from tests.building import column, hour, reading, records, registered, table
+from hazecast.streaming.state import LocationState
+from tests.building import column, files_in, hour, item, reading, records, registered, response, table
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -107,3 +116,62 @@ def test_restart_picks_up_a_new_champion_and_revises_nothing(spark, workspace, t
     deliver(job, 0, table(spark, "readings", [reading(1, 0)]))
     deliver(job, 1, table(spark, "readings", [reading(2, 1)]))
     assert [(row["version"], row["label"]) for row in records(job.result(), "timestamp")] == [(1, "Fair"), (2, "Poor")]
+
+
+@pytest.mark.parametrize("kind", [FeatureStream, LateDataAudit, LatestObservations])
+def test_batch_of_one_location_neither_windows_nor_writes_the_others(spark, tmp_path, monkeypatch, kind):
+    job, inbox, windowed = kind(spark, str(tmp_path / "job")), str(tmp_path / "inbox"), set()
+
+    def run(readings) -> None:
+        batch = table(spark, "readings", readings)
+        batch.write.mode("append").parquet(inbox)
+        job.start(spark.readStream.schema(batch.schema).parquet(inbox)).awaitTermination()
+
+    run([reading(number, 0, location_id=name) for number, name in enumerate("abcd")])
+    before, recent_history = files_in(tmp_path / "job"), features.recent_history
+    monkeypatch.setattr(
+        features, "recent_history", lambda rows: windowed.update(column(rows, "location_id")) or recent_history(rows)
+    )
+    run([reading(9, 1, location_id="b")])
+    written = [path for path, _ in files_in(tmp_path / "job").items() - before.items() if path.suffix == ".parquet"]
+    assert {name for path in written for name in pq.read_table(path)["location_id"].to_pylist()} == {"b"} >= windowed
+    assert set(column(job.result(), "location_id")) == set("abcd")
+
+
+def test_state_is_the_same_across_folds_and_repeated_saves(spark, tmp_path):
+    state, expected = LocationState(Folder(spark, str(tmp_path)), MARKS, fold_every=2), {}
+    assert state.latest().isEmpty()
+    for batch_id, names in enumerate(["ab", "b", "c", "", "ac", "b"]):
+        changed = {name: {"location_id": name, "mark": hour(batch_id)} for name in names}
+        batch = small_frame(spark, changed.values(), MARKS)
+        for _ in range(2):
+            assert records(state.before(batch_id, batch), "location_id") == [expected[n] for n in names if n in expected]
+            state.save(batch_id, batch)
+        expected |= changed
+        assert records(state.latest(), "location_id") == list(expected.values())
+
+
+def test_live_service_starts_from_the_stored_table_and_publishes_once(spark, workspace, tmp_path):
+    landing, job = str(tmp_path / "landing"), LiveForecasts(workspace, f"{workspace.folder}/streams/live")
+    load_readings(workspace, table(spark, "readings", [reading(at, at) for at in range(5)]))
+    first = table(spark, "payloads", [response(1, [item(3), item(4)]), response(2, [item(4), item(5), item(6, 9)])])
+    land_responses(first, landing)
+    with pytest.raises(LookupError, match="no model named"):
+        main(["serve", landing, "--workspace", workspace.folder])
+
+    workspace.registry().start_from(table(spark, "model_registry", [registered("aqi_champion_24h", 1, ["co"], 6.5)]))
+    deliver(job, 0, first)
+    main(["serve", landing, "--workspace", workspace.folder])
+    land_responses(table(spark, "payloads", [response(3, "<html>"), response(4, [item(6), item(7, co=None)])]), landing)
+    main(["serve", landing, "--workspace", workspace.folder])
+
+    shown = job.result().select("payload_id", "n_added", "aqi", "emoji", "forecast_aqi", "forecast_label")
+    assert sorted(map(tuple, shown.collect())) == [(2, 2, 9, "🟣", 6, "Very Poor"), (4, 1, 3, "🟠", None, None)]
+    assert column(workspace.feature_table().read(), "aqi", "timestamp") == [3] * 6 + [9, 3]
+    assert column(spark.read.parquet(workspace.quarantine("responses")), "payload_id") == [3]
+
+
+def test_command_line_streams_landed_responses(spark, workspace, tmp_path):
+    land_responses(table(spark, "payloads", [response(1, [item(0), item(1)])]), str(tmp_path / "landed"))
+    main(["stream", "ingest", "--landed", str(tmp_path / "landed"), "--data", "", "--workspace", workspace.folder])
+    assert ResponseIngest(spark, f"{workspace.folder}/streams/ingest").result().count() == 2
