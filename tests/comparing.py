@@ -1,5 +1,9 @@
 """Comparing results from Spark, DuckDB and pandas regardless of row order."""
 
+from collections.abc import Callable
+from configparser import ConfigParser
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -8,6 +12,16 @@ from pyspark.sql import DataFrame
 
 from hazecast.sources.inputs import SCHEMAS
 
+_PROMISED = ConfigParser()
+_PROMISED.read(Path(__file__).with_name("result_columns.ini"))
+
+
+def run_query(query: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """The result of a named query, once its columns and types are found to be the promised ones."""
+    rows = query(*arguments, **options)
+    assert rows.dtypes == [tuple(column.split()) for column in _PROMISED["columns"][query.__name__].split(",")]
+    return rows
+
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
     with duckdb.connect() as connection:

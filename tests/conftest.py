@@ -1,9 +1,11 @@
 import os
+import shutil
 
 import pytest
 
 from hazecast.jobs.workspace import Workspace
 from hazecast.operators.ordered import BLOCK_ROWS_SETTING
+from hazecast.plans import dataset
 from hazecast.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,6 +30,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_feature_tables(tmp_path_factory):
+    """Many queries start from the same feature table. It is built once per data folder, and each gets a copy."""
+    load, built = dataset.load_readings, {}
+
+    def load_once(workspace: Workspace, readings) -> None:
+        if (source := tuple(readings.inputFiles())) not in built:
+            built[source] = tmp_path_factory.mktemp("built")
+            load(Workspace(workspace.spark, str(built[source])), readings)
+        shutil.copytree(built[source], workspace.folder, dirs_exist_ok=True)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "load_readings", load_once)
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -9,7 +9,7 @@ from hazecast.plans import diagnostics
 from hazecast.plans import sql_parts as sql
 from tests import brute_force
 from tests.building import leaf, reading, records, registered, split, write_tables
-from tests.comparing import assert_same_rows, run_sql, to_pandas
+from tests.comparing import assert_same_rows, run_query, run_sql, to_pandas
 
 INPUTS = ["pm10", "hour", "month", "co", "hour"]
 CHAMPIONS = {
@@ -34,7 +34,7 @@ def test_input_importance(spark, tmp_path, awkward_data, kind):
         errors = [brute_force.metrics(rows.target, predicted)["rmse"] for predicted in (ordinary, masked)]
         expected.append((name, len(rows), rows[name].mean(), *errors, np.abs(masked - ordinary).mean()))
 
-    found = diagnostics.input_importance(spark, write_tables(tmp_path, readings=readings, model_registry=[champion]))
+    found = run_query(diagnostics.input_importance, spark, write_tables(tmp_path, readings=readings, model_registry=[champion]))
     found = to_pandas(found)
     columns = ["input_name", "n_rows", "mean", "rmse", "masked_rmse", "mean_shift"]
     assert_same_rows(found, pd.DataFrame(expected, columns=columns))
@@ -44,11 +44,11 @@ def test_input_importance(spark, tmp_path, awkward_data, kind):
 
 def test_input_importance_without_rows_or_champion(spark, tmp_path):
     data_dir = write_tables(tmp_path / "short", readings=[reading(1, 0)], model_registry=[CHAMPIONS["trees"]])
-    found = records(diagnostics.input_importance(spark, data_dir), "input_name")
+    found = records(run_query(diagnostics.input_importance, spark, data_dir), "input_name")
     assert [tuple(row.values()) for row in found] == [(name, 0, None, None, None, None) for name in sorted(set(INPUTS))]
-    assert diagnostics.nightly_retrain_backtest(spark, data_dir).isEmpty()
+    assert run_query(diagnostics.nightly_retrain_backtest, spark, data_dir).isEmpty()
     with pytest.raises(LookupError, match="no model named"):
-        diagnostics.input_importance(spark, write_tables(tmp_path / "empty"))
+        run_query(diagnostics.input_importance, spark, write_tables(tmp_path / "empty"))
 
 
 def test_nightly_models_know_no_label_of_their_test_day(spark, any_data):
@@ -62,4 +62,4 @@ def test_nightly_models_know_no_label_of_their_test_day(spark, any_data):
             persistence = {"persistence_rmse": brute_force.metrics(test.target, test.aqi.to_numpy())["rmse"]}
             sizes = {"date": date, "n_train": len(train), "n_test": len(test)}
             expected.append(sizes | brute_force.metrics(test.target, predicted) | persistence)
-    assert_same_rows(diagnostics.nightly_retrain_backtest(spark, any_data), pd.DataFrame(expected))
+    assert_same_rows(run_query(diagnostics.nightly_retrain_backtest, spark, any_data), pd.DataFrame(expected))

@@ -24,7 +24,7 @@ from hazecast.sources.registry import LOCAL_MODEL
 from tests import brute_force
 from tests.awkward_tables import random_tree
 from tests.building import column, hour, leaf, reading, records, registered, split, write_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_query, run_sql
 
 INPUTS = ["pm10", "hour", "aqi_lag_1h"]
 
@@ -80,7 +80,7 @@ def test_recursive_forecast(spark, any_data):
     expected = brute_force.forecast(brute_force.registry(any_data, "aqi_champion_24h")[-1], starts(any_data))
     expected["missing_inputs"] = expected.predicted_aqi.isna()
     assert expected.missing_inputs.nunique() == 2
-    assert_same_rows(forecasts.recursive_forecast(spark, any_data), expected)
+    assert_same_rows(run_query(forecasts.recursive_forecast, spark, any_data), expected)
 
 
 def test_recursive_forecast_by_model(spark, any_data):
@@ -91,12 +91,12 @@ def test_recursive_forecast_by_model(spark, any_data):
     )
     days = hourly.assign(date=hourly.timestamp.dt.date).groupby(["name", "version", "location_id", "date"])
     expected = days.predicted_aqi.agg(n_hours="size", predicted_aqi="mean").reset_index()
-    assert_same_rows(forecasts.recursive_forecast_by_model(spark, any_data), expected)
+    assert_same_rows(run_query(forecasts.recursive_forecast_by_model, spark, any_data), expected)
 
 
 def test_one_step_ridge_forecast(spark, any_data):
     model = brute_force.ridge(run_sql(any_data, sql.examples(1)))
-    assert_same_rows(forecasts.one_step_ridge_forecast(spark, any_data), brute_force.forecast(model, starts(any_data)))
+    assert_same_rows(run_query(forecasts.one_step_ridge_forecast, spark, any_data), brute_force.forecast(model, starts(any_data)))
 
 
 def test_local_champion_forecast(spark, any_data):
@@ -106,13 +106,13 @@ def test_local_champion_forecast(spark, any_data):
         for location, rows in examples.groupby("location_id")
         if len(rows) >= 4
     )
-    assert_same_rows(forecasts.local_champion_forecast(spark, any_data, [Ridge()]).drop("model_key"), expected)
+    assert_same_rows(run_query(forecasts.local_champion_forecast, spark, any_data, [Ridge()]).drop("model_key"), expected)
 
 
 def test_local_champion_forecast_follows_the_stored_winners_of_the_full_contest(spark, awkward_data, monkeypatch):
     workspace = Dataset(spark, awkward_data).workspace()
     monkeypatch.setattr(Dataset, "workspace", lambda _: workspace)
-    hourly = forecasts.local_champion_forecast(spark, awkward_data)
+    hourly = run_query(forecasts.local_champion_forecast, spark, awkward_data)
     winners, start = records(workspace.local_champions().read()), starts(awkward_data)
     assert any(len(winner["trees"]) == 400 for winner in winners)
     expected = pd.concat(
@@ -139,13 +139,13 @@ def test_recursive_backtest(spark, any_data):
     expected = errors.agg(
         n_pairs="size", rmse=lambda e: np.sqrt((e**2).mean()), mae=lambda e: e.abs().mean(), bias="mean"
     )
-    assert_same_rows(forecasts.recursive_backtest(spark, any_data), expected.reset_index())
+    assert_same_rows(run_query(forecasts.recursive_backtest, spark, any_data), expected.reset_index())
 
 
 def test_backtest_without_pairs_keeps_every_step(spark, tmp_path):
     champion = registered("aqi_champion_24h", 1, ["co"])
     data_dir = write_tables(tmp_path, readings=[reading(1, 0)], model_registry=[champion])
-    assert column(forecasts.recursive_backtest(spark, data_dir), "n_pairs") == [0] * 72
+    assert column(run_query(forecasts.recursive_backtest, spark, data_dir), "n_pairs") == [0] * 72
 
 
 @pytest.mark.parametrize("max_nodes", [6_000, 5_000_000])
@@ -156,7 +156,7 @@ def test_registry_backtest(spark, any_data, monkeypatch, max_nodes):
         rows = run_sql(any_data, sql.examples(entry["horizon_hours"]))
         described = {name: entry[name] for name in ("version", "model_key", "horizon_hours")} | {"n_rows": len(rows)}
         expected.append(described | brute_force.metrics(rows.target, brute_force.predict_all(entry, rows)))
-    assert_same_rows(forecasts.registry_backtest(spark, any_data), pd.DataFrame(expected))
+    assert_same_rows(run_query(forecasts.registry_backtest, spark, any_data), pd.DataFrame(expected))
 
 
 def test_backfill_and_forecast(spark, any_data):
@@ -165,7 +165,7 @@ def test_backfill_and_forecast(spark, any_data):
     expected = brute_force.forecast(champion, rebuilt.sort_values("timestamp").groupby("location_id").tail(1))
     expected["date"] = expected.timestamp.dt.date
     expected["daily_predicted_aqi"] = expected.groupby(["location_id", "date"]).predicted_aqi.transform("mean")
-    assert_same_rows(forecasts.backfill_and_forecast(spark, any_data), expected)
+    assert_same_rows(run_query(forecasts.backfill_and_forecast, spark, any_data), expected)
 
 
 @pytest.mark.parametrize("query", [forecasts.direct_forecast, forecasts.recursive_forecast])

@@ -27,7 +27,7 @@ from hazecast.sources.series_ends import SeriesEnds
 from hazecast.streaming.features import FeatureStream
 from tests import brute_force
 from tests.building import QUICK_LEARNERS, column, files_in, hour, item, reading, records, registered, response, table
-from tests.comparing import assert_same_rows, run_sql, to_pandas
+from tests.comparing import assert_same_rows, run_query, run_sql, to_pandas
 
 
 def index_at(at: int) -> int:
@@ -129,7 +129,7 @@ def test_backfill_replaces_its_exports_and_a_rerun_changes_no_row(spark, workspa
 
 
 def test_training_run(spark, awkward_data):
-    board = to_pandas(training.training_run(spark, awkward_data, learners=QUICK_LEARNERS)).sort_values("rank")
+    board = to_pandas(run_query(training.training_run, spark, awkward_data, learners=QUICK_LEARNERS)).sort_values("rank")
     examples = run_sql(awkward_data, sql.examples())
     ridge_rmse = sum(scores["rmse"] for scores in brute_force.ridge_fold_scores(examples)) / 3
     assert board.set_index("model_key").rmse["ridge"] == pytest.approx(ridge_rmse)
@@ -162,7 +162,7 @@ def test_cycle_forecasts_with_the_registered_winner_and_restarts_cleanly(spark,
 
 
 def test_ingest_train_forecast(spark, small_data):
-    forecasts = to_pandas(training.ingest_train_forecast(spark, small_data, learners=QUICK_LEARNERS[:1]))
+    forecasts = to_pandas(run_query(training.ingest_train_forecast, spark, small_data, learners=QUICK_LEARNERS[:1]))
     assert set(zip(forecasts.champion_key, forecasts.champion_version, strict=True)) == {
         ("ridge", brute_force.registry(small_data, "aqi_champion_24h")[-1]["version"] + 1)
     }

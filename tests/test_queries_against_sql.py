@@ -6,7 +6,7 @@ import pytest
 
 from hazecast.plans.catalog import named_queries
 from tests.building import registered, write_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_query, run_sql
 
 QUERIES = named_queries()
 STATED = {
@@ -36,20 +36,20 @@ WITH_FIXED_ROWS = ["dataset_extent", "feature_table_versions", "profile_describe
 def test_on_awkward_tables(spark, awkward_data, name):
     expected = run_sql(awkward_data, STATED[name])
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, awkward_data), expected)
+    assert_same_rows(run_query(QUERIES[name], spark, awkward_data), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_ordinary_tables(spark, small_data, name):
-    assert_same_rows(QUERIES[name](spark, small_data), run_sql(small_data, STATED[name]))
+    assert_same_rows(run_query(QUERIES[name], spark, small_data), run_sql(small_data, STATED[name]))
 
 
 @pytest.mark.parametrize("name", ORDERING)
 def test_when_series_are_split_into_blocks(spark, awkward_data, tiny_blocks, name):
-    assert_same_rows(QUERIES[name](spark, awkward_data), run_sql(awkward_data, STATED[name]))
+    assert_same_rows(run_query(QUERIES[name], spark, awkward_data), run_sql(awkward_data, STATED[name]))
 
 
 @pytest.mark.parametrize("name", [*WITH_FIXED_ROWS, "incremental_refresh", "stream_features", "stream_daily_trend"])
 def test_on_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, model_registry=[registered("aqi_champion_24h", 1, ["co"])])
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATED[name]))
+    assert_same_rows(run_query(QUERIES[name], spark, data_dir), run_sql(data_dir, STATED[name]))
