@@ -4,8 +4,8 @@ Sets are compared in tiles of bounded size, each within one size band. There, ha
 overlap from above, and only the pairs that stay in reach are intersected as sorted arrays.
 
 Tiling whole bands would be quadratic, so the bands are first cut into cells that lose no link: under any one order of
-all shingles, two similar sets share one of their first few. A count sketch of the corpus puts common shingles last,
-and sets that share an early one form a cell around the smallest id that has it.
+all shingles, two similar sets share several of their first ones. A count sketch of the corpus puts common shingles
+last. A set that shares too few early ones has no partner; the others form a cell around each one's smallest holder.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,8 @@ from hazecast.llm.words import owners_of
 TILE_SHINGLES = 1_500_000
 # The sketch has a counter for about 256 bytes of input, but from 2^16 to 2^24 of them.
 SKETCH_BITS = (16, 24)
+# Prefixes are longer than they need be by this percentage of a set, so that similar sets share over that much of them.
+PREFIX_SURPLUS = 5
 
 _MEASURED = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.string(), "start": pa.int64(), "numbers": pa.list_(pa.int64())}
@@ -94,16 +96,20 @@ def _measure(batches: Iterator[pa.RecordBatch], width: int, counters: int) -> It
         yield padded(vector_blocks(sketch))
 
 
+def _surplus(percent: int) -> int:
+    return min(PREFIX_SURPLUS, percent - 1)
+
+
 def _prefixes(
     batches: Iterator[pa.RecordBatch], sketch: Broadcast, common: int, percent: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of every set: one more than a similar set can lack. Common ones get a `salt` other than 0."""
+    """The rarest shingles of every set: more than a similar set can lack. Common ones get a `salt` other than 0."""
     for piece in pieces(batches, "text"):
         sets = shingle_sets(piece["text"], width)
         keys = sets.hashes.view(np.int64)
         counts = sketch.value[keys & (len(sketch.value) - 1)]
         order = Sets(counts.astype(np.uint64) << np.uint64(32) | sets.hashes >> np.uint64(32), sets.offsets)
-        spare = (sets.sizes * (100 - percent) // 100).tolist()
+        spare = (sets.sizes * (100 - percent + _surplus(percent)) // 100).tolist()
         ends = [np.partition(ranks, k)[k] if len(ranks) else 0 for ranks, k in zip(order.each(), spare)]
         early = np.flatnonzero(order.hashes <= np.repeat(np.array(ends, np.uint64), sets.sizes))
         owners = owners_of(sets.sizes)[early]
@@ -133,9 +139,12 @@ def _cells(docs: DataFrame, distinct: DataFrame, sketch: np.ndarray, percent: in
     bands = F.sequence(F.length(F.bin("size")), F.length(F.bin(F.expr(f"size * 100 DIV {percent:d}"))))
     return settle(
         salted_join(shared, centres, ["key"], hot_keys(centres, "key", "n"), F.col("doc_id"))
+        .groupBy("doc_id", "size")
+        .agg(F.count("*").alias("n_shared"), F.collect_set("centre").alias("centres"))
+        .where(100 * F.col("n_shared") > _surplus(percent) * F.col("size"))
+        .withColumn("centre", F.explode("centres"))
         .withColumn("band", F.explode(bands))
-        .select(F.xxhash64("centre", "band").alias("cell"), "doc_id", "size")
-        .distinct(),
+        .select(F.xxhash64("centre", "band").alias("cell"), "doc_id", "size"),
         "cells",
     )
 
