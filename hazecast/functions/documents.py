@@ -40,7 +40,7 @@ def typed_document(text: Column, schema: StructType) -> Column:
 def untyped_document(spark: SparkSession, text: Column) -> Column:
     """The JSON value in `text` as a variant, or null if it is unreadable.
 
-    Only a setting makes Spark's variant parser take repeated keys, so it is turned on in the session that will run this.
+    Only a setting makes Spark's variant parser take repeated keys, so it is turned on in the given session.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return _evaluated_once(

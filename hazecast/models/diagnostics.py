@@ -4,7 +4,7 @@ from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from hazecast.frames import small_frame
 from hazecast.functions.categories import category
@@ -44,7 +44,7 @@ def importance_by_masking(examples: DataFrame, model: Model) -> DataFrame:
         )
     )
     listed = [{"input_name": name, "mean": mean} for name, mean in means.items()]
-    names = small_frame(examples.sparkSession, listed, row_type(input_name=StringType()).add("mean", "double"))
+    names = small_frame(examples.sparkSession, listed, row_type(input_name=StringType(), mean=DoubleType()))
     # There is one row per input. Their sums differ in the last digit, so one of them speaks for all.
     common_rmse = F.max("rmse").over(Window.partitionBy("n_rows"))
     return names.join(scores, "input_name", "left").select(
@@ -98,7 +98,8 @@ def measure_serving_skew(served: DataFrame, rebuilt: DataFrame, model: Model) ->
 
     differences = F.zip_with(then, now, lambda a, b: F.coalesce(F.abs(a - b) > NEGLIGIBLE, a.isNull() != b.isNull()))
     is_scored = F.forall(F.concat(then, now), F.isnotnull)
-    shift = F.when(is_scored, _zero_if_negligible(F.zeroifnull(F.abs(F.col("predicted_then") - F.col("predicted_now")))))
+    distance = F.zeroifnull(F.abs(F.col("predicted_then") - F.col("predicted_now")))
+    shift = F.when(is_scored, _zero_if_negligible(distance))
     return pairs.groupBy(*LOCATION).agg(
         F.count(then).alias("n_served"),
         F.count_if(then.isNull()).alias("n_unserved"),

@@ -129,7 +129,8 @@ class ModelBatch:
         self._intercepts = stored.field("intercept").to_numpy()
         feature, *numbers = stored.field("terms").flatten().flatten()
         self._terms = (owners("terms"), numbered(feature), *(column.to_numpy() for column in numbers))
-        self._tree_owners, self._trees = owners("trees"), Trees.from_arrow(stored.field("trees").flatten(), MODEL_INPUTS)
+        self._tree_owners = owners("trees")
+        self._trees = Trees.from_arrow(stored.field("trees").flatten(), MODEL_INPUTS)
 
     def predict(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
         owner, feature, mean, scale, weight = self._terms

@@ -7,8 +7,8 @@
 
 An upsert writes the changed rows, and the other rows of the files that held their keys, once and aside. It then only
 moves files: the replaced ones out of `data` and the new ones in. Readers refuse the table during that step, and if it
-is stopped, whoever writes next finishes it. A table has one writer at a time. Nothing reads or deletes `history`; expire
-it as your retention rules say.
+is stopped, whoever writes next finishes it. A table has one writer at a time. Nothing reads or deletes `history`;
+expire it as your retention rules say.
 """
 
 import json

@@ -114,7 +114,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
+        context.setCheckpointDir(Folder(spark, f"file:{tempfile.gettempdir()}").session_child("hazecast").path)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 

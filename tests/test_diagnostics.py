@@ -34,8 +34,8 @@ def test_input_importance(spark, tmp_path, awkward_data, kind):
         errors = [brute_force.metrics(rows.target, predicted)["rmse"] for predicted in (ordinary, masked)]
         expected.append((name, len(rows), rows[name].mean(), *errors, np.abs(masked - ordinary).mean()))
 
-    found = run_query(diagnostics.input_importance, spark, write_tables(tmp_path, readings=readings, model_registry=[champion]))
-    found = to_pandas(found)
+    data_dir = write_tables(tmp_path, readings=readings, model_registry=[champion])
+    found = to_pandas(run_query(diagnostics.input_importance, spark, data_dir))
     columns = ["input_name", "n_rows", "mean", "rmse", "masked_rmse", "mean_shift"]
     assert_same_rows(found, pd.DataFrame(expected, columns=columns))
     assert set(found.query("mean_shift == 0 and masked_rmse == rmse").input_name) == {"month", "co"}

@@ -96,7 +96,8 @@ def test_recursive_forecast_by_model(spark, any_data):
 
 def test_one_step_ridge_forecast(spark, any_data):
     model = brute_force.ridge(run_sql(any_data, sql.examples(1)))
-    assert_same_rows(run_query(forecasts.one_step_ridge_forecast, spark, any_data), brute_force.forecast(model, starts(any_data)))
+    hourly = run_query(forecasts.one_step_ridge_forecast, spark, any_data)
+    assert_same_rows(hourly, brute_force.forecast(model, starts(any_data)))
 
 
 def test_local_champion_forecast(spark, any_data):
@@ -106,7 +107,8 @@ def test_local_champion_forecast(spark, any_data):
         for location, rows in examples.groupby("location_id")
         if len(rows) >= 4
     )
-    assert_same_rows(run_query(forecasts.local_champion_forecast, spark, any_data, [Ridge()]).drop("model_key"), expected)
+    hourly = run_query(forecasts.local_champion_forecast, spark, any_data, [Ridge()])
+    assert_same_rows(hourly.drop("model_key"), expected)
 
 
 def test_local_champion_forecast_follows_the_stored_winners_of_the_full_contest(spark, awkward_data, monkeypatch):

@@ -71,7 +71,9 @@ def test_ingest_continues_the_series_and_a_second_run_writes_nothing(spark, work
 
 def test_ingest_parses_a_body_once_and_trusts_only_its_item_times(spark, workspace, locations, monkeypatch):
     parsed_ids, parse = [], responses.parse_responses
-    monkeypatch.setattr(responses, "parse_responses", lambda new: parsed_ids.append(column(new, "payload_id")) or parse(new))
+    monkeypatch.setattr(
+        responses, "parse_responses", lambda new: parsed_ids.append(column(new, "payload_id")) or parse(new)
+    )
     landed = [response(5, [item(at) for at in range(10)]), response(6, "<html>")]
     assert ingest_hourly(workspace, locations, table(spark, "payloads", landed), hour(4)) == 5
     assert ingest_hourly(workspace, locations, table(spark, "payloads", landed), hour(6)) == 2
@@ -129,7 +131,7 @@ def test_backfill_replaces_its_exports_and_a_rerun_changes_no_row(spark, workspa
 
 
 def test_training_run(spark, awkward_data):
-    board = to_pandas(run_query(training.training_run, spark, awkward_data, learners=QUICK_LEARNERS)).sort_values("rank")
+    board = to_pandas(run_query(training.training_run, spark, awkward_data, learners=QUICK_LEARNERS).orderBy("rank"))
     examples = run_sql(awkward_data, sql.examples())
     ridge_rmse = sum(scores["rmse"] for scores in brute_force.ridge_fold_scores(examples)) / 3
     assert board.set_index("model_key").rmse["ridge"] == pytest.approx(ridge_rmse)

@@ -145,7 +145,8 @@ def test_state_is_the_same_across_folds_and_repeated_saves(spark, tmp_path):
         changed = {name: {"location_id": name, "mark": hour(batch_id)} for name in names}
         batch = small_frame(spark, changed.values(), MARKS)
         for _ in range(2):
-            assert records(state.before(batch_id, batch), "location_id") == [expected[n] for n in names if n in expected]
+            carried = records(state.before(batch_id, batch), "location_id")
+            assert carried == [expected[name] for name in names if name in expected]
             state.save(batch_id, batch)
         expected |= changed
         assert records(state.latest(), "location_id") == list(expected.values())
