@@ -14,7 +14,7 @@ from hazecast.llm.line_dedup import dedupe_lines
 from hazecast.llm.piece_model import PieceModel, read_piece_model
 from hazecast.llm.pseudo_likelihood import score_documents, train_language_model
 from hazecast.llm.tables import read_table, read_texts
-from hazecast.llm.tokenizing import decode_ids, encode_texts
+from hazecast.llm.tokenizing import encode_and_verify
 from hazecast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from hazecast.storage import scratch_path
 
@@ -95,9 +95,8 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 def tokenized(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: `doc_id`, its `ids`, `n_tokens`, and as `round_trip` whether they decode to its text."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model)
     n_tokens = F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens")
-    return decoded.select("doc_id", "ids", n_tokens, F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    return encode_and_verify(docs.select("doc_id", "text"), model).select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:

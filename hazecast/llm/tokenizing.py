@@ -14,6 +14,10 @@ MAX_PIECES = 1 << 20
 # What SentencePiece prints for the unknown piece.
 UNKNOWN_SURFACE = " ⁇ "
 
+_IDS = pa.schema({"ids": pa.list_(pa.int32())})
+# The text that is composed at once. Its lattice takes some fifty times as much memory.
+_LATTICE_BYTES = 2 << 20
+
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """`docs` with the piece `ids` of each whole `text`, the same that the SentencePiece library gives.
@@ -23,8 +27,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     the left. Other columns pass through, but an existing `ids` is replaced.
     """
     transducer = share(docs.sparkSession, Transducer(_checked(model)))
-    added = pa.schema({"ids": pa.list_(pa.int32())})
-    return with_computed(docs, "text", added, lambda texts: [transducer.value.encode(texts)], size=2 << 20)
+    return with_computed(docs, "text", _IDS, lambda texts: [transducer.value.encode(texts)], _LATTICE_BYTES)
 
 
 def decode_ids(docs: DataFrame, model: PieceModel, output: str = "decoded") -> DataFrame:
@@ -38,6 +41,19 @@ def decode_ids(docs: DataFrame, model: PieceModel, output: str = "decoded") -> D
     return with_computed(docs, "ids", added, lambda ids: [decoder.value.decode(ids)], size=1 << 20)
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """As `encode_texts`, but `text` gives way to `round_trip`: whether the ids decode to it. Both take one pass."""
+    machines = share(docs.sparkSession, (Transducer(_checked(model)), Decoder(model)))
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        transducer, decoder = machines.value
+        ids = transducer.encode(texts)
+        return [ids, pc.equal(decoder.decode(ids), texts).fill_null(True)]
+
+    added = _IDS.append(pa.field("round_trip", pa.bool_()))
+    return with_computed(docs, "text", added, both_ways, _LATTICE_BYTES, drop=["text"])
+
+
 class Decoder:
     """The lexicon read from pieces to characters, and then the normaliser's prefix taken off."""
 
