@@ -31,6 +31,8 @@ TILE_SHINGLES = 1_500_000
 SKETCH_BITS = (16, 24)
 # Prefixes are longer than they need be by this percentage of a set, so that similar sets share over that much of them.
 PREFIX_SURPLUS = 5
+# The filter of the ids that reach a tile has at most 64 MB. A fuller one only lets more sets through.
+MAX_FILTER_WORDS = 1 << 23
 
 _MEASURED = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.string(), "start": pa.int64(), "numbers": pa.list_(pa.int64())}
@@ -119,7 +121,7 @@ def _prefixes(
 
 
 def _cells(docs: DataFrame, distinct: DataFrame, sketch: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Rows of (`cell`, `doc_id`, `size`) such that any two similar sets of `distinct` share a cell."""
+    """Rows of `cell`, `doc_id` and `size`. Similar sets of `distinct` share a cell in the `home` band of the larger."""
     noise = np.median(sketch)
     counts = docs.sparkSession.sparkContext.broadcast(np.minimum(sketch, 2**32 - 1).astype(np.uint32))
     common = int(noise + 10 * np.sqrt(noise)) + HOT_ROWS // 2
@@ -135,20 +137,36 @@ def _cells(docs: DataFrame, distinct: DataFrame, sketch: np.ndarray, percent: in
     )
     centres = shared.groupBy("key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     centres = settle(centres, "centres")
+    # Similar sets share more than `needed` prefix shingles, so each may leave the centres that hold half as many.
+    needed, own = F.col("size") * _surplus(percent) / 100, Window.partitionBy("doc_id", "size")
+    weakest_first = own.orderBy("count", "centre").rowsBetween(Window.unboundedPreceding, 0)
+    stays = (F.sum("count").over(own) > needed) & (2 * F.sum("count").over(weakest_first) > needed)
     # A band holds the sizes with the same number of bits. A set also visits the bands of its largest partners.
-    bands = F.sequence(F.length(F.bin("size")), F.length(F.bin(F.expr(f"size * 100 DIV {percent:d}"))))
+    home, farthest = (F.length(F.bin(size)) for size in ("size", F.expr(f"size * 100 DIV {percent:d}")))
     return settle(
         salted_join(shared, centres, ["key"], hot_keys(centres, "key", "n"), F.col("doc_id"))
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("n_shared"), F.collect_set("centre").alias("centres"))
-        .where(100 * F.col("n_shared") > _surplus(percent) * F.col("size"))
-        .withColumn("centre", F.explode("centres"))
-        .withColumn("band", F.explode(bands))
-        .select(F.xxhash64("centre", "band").alias("cell"), "doc_id", "size"),
+        .groupBy("doc_id", "size", "centre")
+        .count()
+        .withColumn("stays", stays)
+        .where("stays")
+        .withColumn("band", F.explode(F.sequence(home, farthest)))
+        .select(F.xxhash64("centre", "band").alias("cell"), "doc_id", "size", (F.col("band") == home).alias("home")),
         "cells",
     )
 
 
+def _member_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The `shingles` of the members, and of a few other documents. A bit filter of their ids spares shuffling texts."""
+    n_words = min(members.count() // 2 + 1, MAX_FILTER_WORDS)
+    bit = F.pmod(F.xxhash64("doc_id"), 64 * n_words).alias("bit")
+    filled = members.select(bit).groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    places, values = filled.toArrow().columns
+    words = np.zeros(n_words, np.int64)
+    words[places.to_numpy()] = values.to_numpy()
+    pack = partial(_packed_sets, wanted=docs.sparkSession.sparkContext.broadcast(words), width=width)
+    return settle(docs.select("*", bit).mapInArrow(pack, "doc_id long, shingles binary"), "sets")
+
+
 class _Tiling:
     """Cuts cells into tiles: blocks of probing sets against blocks of all the cell's sets."""
 
@@ -164,13 +182,15 @@ class _Tiling:
         group of near copies at linear cost. Then only the sets outside its largest component probe all the others.
         """
         plans = cells.groupBy("cell").agg(
-            F.count("*").alias("n"), F.min("doc_id").alias("pivot"), self._blocks(F.sum(self.weight)).alias("columns")
+            F.count("*").alias("n"),
+            F.bool_or("home").alias("inhabited"),
+            F.min("doc_id").alias("pivot"),
+            self._blocks(F.sum(self.weight)).alias("columns"),
         )
-        plans = settle(plans.where("n > 1").withColumn("rows", F.lit(1)), "tile-plans")
+        plans = settle(plans.where("n > 1 AND inhabited").withColumn("rows", F.lit(1)), "tile-plans")
         hot = hot_keys(plans, "cell", "n")
         members = settle(salted_join(cells, plans, ["cell"], hot, F.col("doc_id")), "cell-members")
-        wanted = docs.join(members, "doc_id", "left_semi").distinct()
-        sets = settle(wanted.mapInArrow(partial(_packed_sets, width=width), "doc_id long, shingles binary"), "sets")
+        sets = _member_sets(docs, members, width).repartition("doc_id").distinct()
         alone = {"label": F.col("doc_id"), "probes": F.expr("columns = 1 OR doc_id = pivot")}
         first = self._compare(members.withColumns(alone), sets)
         if plans.where("columns > 1").isEmpty():
@@ -224,8 +244,12 @@ class _Tiling:
         return settle(links, "tile-links")
 
 
-def _packed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+def _packed_sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
+    def passing(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bits = batch["bit"].to_numpy()
+        return batch.filter(wanted.value[bits >> 6] >> (bits & 63) & 1 == 1)
+
+    for piece in pieces(map(passing, batches), "text"):
         sets = shingle_sets(piece["text"], width)
         packed = pa.record_batch({"doc_id": piece["doc_id"], "shingles": [one.tobytes() for one in sets.each()]})
         yield packed.filter(sets.sizes > 0)
