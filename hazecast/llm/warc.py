@@ -28,6 +28,7 @@ from hazecast.llm.relational import hot_keys, salted_join, settle
 from hazecast.llm.warc_format import Record, as_uri, open_file, publishing, read_records
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
 _WRITTEN = pa.schema({"path": pa.string(), "n_records": pa.int64()})
 _NORMALISED = pa.schema({"source": pa.string(), "path": pa.string(), "n_records": pa.int64(), "error": pa.string()})
@@ -61,7 +62,8 @@ def write_archives(
     ignored, and no rows give no files.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     large = pages.where(F.octet_length("payload") >= revisit_bytes)
     originals = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     originals = settle(originals, "repeated-payloads")
@@ -84,21 +86,22 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.load(folder).select("path")
 
 
-def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
+def normalise_archives(archives: DataFrame, folder: str, level: int = 4, salvage: bool = False) -> DataFrame:
     """Rewrite each gzip file in column `path` into `folder` with a member per record, beside its ".index.jsonl".
 
     Returns each `source`, its new `path`, `n_records` and any `error`. Records are copied byte for byte, one at a
-    time, however the source was split into members. A damaged or cut-off file keeps the records before the damage and
-    states the error. Null paths are skipped and repeated ones count once. A rerun writes the same files again.
+    time, however the source was split into members. A damaged or cut-off file fails the job; with `salvage`, it keeps
+    the records before the damage and states the error. Null paths are skipped and repeated ones count once. A rerun
+    writes the same files again.
     """
     paths = archives.select("path").dropna().distinct()
     one_per_task = paths.repartition(max(paths.count(), 1))
-    normalise = partial(_normalise, folder=folder, level=level)
+    normalise = partial(_normalise, folder=folder, level=level, salvage=salvage)
     return settle(one_per_task.mapInArrow(normalise, from_arrow_schema(_NORMALISED)), "normalised-archives")
 
 
 def read_index(normalised: DataFrame, folder: str) -> DataFrame:
-    """A row per record of the `normalised` archives: `archive`, `offset`, `length`, `record_type`, `record_id`, `url`."""
+    """A row per record of the `normalised` archives: its `archive`, `offset` and `length`, type, id and URL."""
     spark = normalised.sparkSession
     if normalised.isEmpty():
         return spark.createDataFrame([], _INDEX)
@@ -121,8 +124,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A revisit takes size and digest from the payload of its response, and has nulls if that is not among the records.
     """
-    measures = [F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")]
-    records = settle(records.select("page_id", *measures, "record_type", "refers_to", "record_id"), "read-records")
+    measures = ["bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"]
+    records = settle(records.selectExpr("page_id", *measures, "record_type", "refers_to", "record_id"), "read-records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     full, revisits = records.where(~is_revisit), records.where(is_revisit).select("page_id", "record_type", "refers_to")
     targets = full.select(
@@ -153,7 +156,7 @@ def _page_record(page: dict, date: str) -> Record:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = _HTTP_HEAD.format(len(page["payload"]))
     return Record.of(fields, http.encode() + (b"" if revisit else page["payload"]))
 
 
@@ -169,7 +172,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes
         yield pa.record_batch([[path], [count]], schema=_WRITTEN)
 
 
-def _normalise(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
+def _normalise(batches: Iterator[pa.RecordBatch], folder: str, level: int, salvage: bool) -> Iterator[pa.RecordBatch]:
     for source in (path for batch in batches for path in batch["path"].to_pylist()):
         name = f"{xxhash.xxh3_64_hexdigest(source.encode())}-{source.rpartition('/')[2]}"
         count, offset, error = 0, 0, None
@@ -184,6 +187,8 @@ def _normalise(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> It
                         index.write(f"{json.dumps(entry)}\n".encode())
                         count, offset = count + 1, offset + len(member)
                 except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as damage:
+                    if not salvage:
+                        raise ValueError(f"{source} is damaged after {count} records") from damage
                     error = str(damage)
         yield pa.record_batch([[source], [f"{folder}/{name}"], [count], [error]], schema=_NORMALISED)
 
@@ -203,7 +208,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (record,) = read_records(io.BytesIO(member))
                 fields = record.fields()
                 links = {"refers_to": fields.get("warc-refers-to"), "page_id": fields.get("page-id")}
-                rows.append(entry | _main_fields(fields) | links | {"head": record.head, "payload": record.payload(fields)})
+                content = {"head": record.head, "payload": record.payload(fields)}
+                rows.append(entry | _main_fields(fields) | links | content)
                 if (held := held + len(member)) >= PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, held = [], 0

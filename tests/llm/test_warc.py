@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from hazecast.llm import queries, queries_sql, warc
 from hazecast.llm.warc_format import Record, read_records
@@ -75,7 +76,9 @@ def test_each_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
         (source / f"{name}.warc.gz").write_bytes(content)
 
     listed = warc.list_archives(spark, str(source))
-    normalised = warc.normalise_archives(listed.union(listed), str(tmp_path / "out"))
+    with pytest.raises(PythonException, match="cut-off.warc.gz is damaged"):
+        warc.normalise_archives(listed.where("path LIKE '%cut-off%'"), str(tmp_path / "strict"))
+    normalised = warc.normalise_archives(listed.union(listed), str(tmp_path / "out"), salvage=True)
     outcomes = {Path(row.source).name.removesuffix(".warc.gz"): row for row in normalised.collect()}
     assert {name for name, row in outcomes.items() if row.error} == {"cut-off", "not-gzip"}
     assert [outcomes[name].n_records for name in ("one-stream", "odd-members", "no-records")] == [50, 50, 0]
