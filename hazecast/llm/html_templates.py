@@ -43,9 +43,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     outlines = with_computed(rows, "html", _OUTLINE, _outline, drop=["html"])
     outlines = settle(outlines.groupBy("host", *_OUTLINE.names).agg(F.count("*").alias("copies")), "outlines")
     hosts = outlines.groupBy("host").agg(F.count("*").alias("n_pages"), F.sum("copies").alias("n_rows"))
-    classes = settle(_frequent_classes(outlines, hosts), "token-classes")
+    hot = hot_keys(hosts, "host", "n_pages")
+    classes = settle(_frequent_classes(outlines, hosts, hot), "token-classes")
 
-    seen = salted_join(outlines, classes, ["host"], hot_keys(classes, "host", "n_rows"), F.col("roles"))
+    seen = salted_join(outlines, classes, ["host"], hot, F.col("roles"))
     evidence = (
         seen.mapInArrow(_gather_evidence, from_arrow_schema(_EVIDENCE))
         .groupBy("host", "role", "order")
@@ -64,7 +65,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("prose") > MAIN_SHARE * F.col("all_prose"), F.col("role"))).alias("main"),
         )
     )
-    return settle(templates.join(classes.select("host", "n_rows"), "host"), "templates")
+    return settle(templates.join(hosts.select("host", "n_rows"), "host"), "templates")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -94,36 +95,34 @@ def _outline(pages: pa.Array) -> list[list]:
     return list(map(list, zip(*outlines)))
 
 
-def _frequent_classes(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
+def _frequent_classes(outlines: DataFrame, hosts: DataFrame, hot: dict) -> DataFrame:
     """Per host, the `members` of its frequent classes: each role with the hash of its vector and its support."""
-    return (
+    vectors = (
         outlines.select("host", F.xxhash64("roles").alias("page"), "roles")
-        .select("host", "page", F.inline(_occurrences(F.col("roles"))))
+        .select("host", "page", F.inline(let(F.sort_array("roles"), _run_lengths)))
         .groupBy("host", "role")
         .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"))
-        .join(hosts, "host")
+    )
+    return (
+        salted_join(vectors, hosts, ["host"], hot, F.col("role"))
         .where(F.col("support") >= MIN_SUPPORT * F.col("n_pages"))
-        .groupBy("host", "n_rows")
+        .groupBy("host")
         .agg(F.flatten(F.collect_list(F.array("role", "vector", "support"))).alias("members"))
     )
 
 
-def _occurrences(roles: Column) -> Column:
-    """Each distinct `role` of a page and how many `times` it occurs, without a shuffle."""
+def _run_lengths(roles: Column) -> Column:
+    """Each distinct `role` of a sorted array, and how many `times` it occurs."""
 
-    def run_lengths(ordered: Column) -> Column:
-        ends = F.array_compact(F.transform(ordered, lambda role, at: F.when(~role.eqNullSafe(F.get(ordered, at + 1)), at)))
-        return let(
-            ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, at: F.struct(
-                    ordered[end].alias("role"), (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).alias("times")
-                ),
-            ),
-        )
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            previous = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(roles[end].alias("role"), (end - previous).alias("times"))
+
+        return F.transform(ends, run)
 
-    return let(F.sort_array(roles), run_lengths)
+    lasts = F.transform(roles, lambda role, at: F.when(~role.eqNullSafe(F.get(roles, at + 1)), at))
+    return let(F.array_compact(lasts), runs)
 
 
 def class_orders(roles: list[int], class_of: dict[int, int]) -> dict[int, int | None]:

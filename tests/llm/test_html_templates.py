@@ -30,14 +30,17 @@ def unmarked_page(number: int) -> str:
     ("page", "expected"),
     [
         ("plain &amp;amp; <i>sim</i>ple&nbsp;&#x1F600; a < b", "plain &amp; simple 😀 a < b"),
-        ("<p><b>one<br>line<p> two\n\t2 </p></span></div><ul><li>3<li>4</ul>5<hr>6", "one line\n\ntwo 2\n\n3\n\n4\n\n5\n\n6"),
-        ('<title>t</title><SCRIPT>x="</p>"</SCRIPT ><style>p{}</style><!-- <p>no --><p title="a>b">yes<img alt="', "yes"),
+        ("<p><b>one<br>line<p> two\n\t2 </p></span></div>", "one line\n\ntwo 2"),
+        ("<ul><li>3<li>4</ul>5<hr>6", "3\n\n4\n\n5\n\n6"),
+        ('<title>t</title><SCRIPT>x="</p>"</SCRIPT ><style>p{}</style>yes', "yes"),
+        ('<!-- <p>no --><p title="a>b">yes<img alt="', "yes"),
         ("<p>kept<svg/> too<script>never closed", "kept too"),
         ("<header>site</header><p><a href=/>home</a><p>a<p><a href=/>b</a><p>c<footer>end</footer>", "a\n\nb\n\nc"),
         ("<div class=has-sidebar><p>a</p><p hidden>b<div id=cookieNotice>c</div><form>d</form></div>", "a"),
         (
             """intro<article><header><h1>title</h1></header><p>the body<div class="ad top">buy</div><aside>see</aside>
-            <section id=comments><article>a long reader comment</article></section></article><article>teaser</article>""",
+            <section id=comments><article>a long reader comment</article></section></article>
+            <article>teaser</article>""",
             "title\n\nthe body",
         ),
     ],
