@@ -5,10 +5,12 @@ never seen still shares most of them. A text's vector is the mean over its words
 Vectors and softmax are trained together on a bounded sample of labelled texts. Scoring is one pass without a shuffle.
 """
 
+import io
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ GRAM_SIZES = range(3, 8)
 # Every mean includes this many neutral words, so that a single word can't decide a very short text.
 PADDING_WORDS = 50
 
+_SAMPLE = pa.schema({"luck": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
+
 
 class ToxicityModel(NamedTuple):
     """`vectors` holds a row for each of the `buckets` that training left non-zero, at most `BUCKETS` of them."""
@@ -39,8 +43,7 @@ class ToxicityModel(NamedTuple):
         margins = np.zeros(BUCKETS)
         margins[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
         words = plain_words(texts)
-        owners, buckets = _subwords(words)
-        by_word = np.bincount(owners, margins[buckets], len(words.vocabulary))
+        by_word = _add_along(_subwords(words), margins, len(words.vocabulary))
         sums = np.bincount(owners_of(words.lengths), by_word[words.ids], len(texts))
         return _softmax_of_second(sums / (words.lengths + PADDING_WORDS) + self.biases[1] - self.biases[0])
 
@@ -65,11 +68,11 @@ def train_toxicity(
     drawn = union_all(fitting.where(F.col("toxic") == mark).orderBy("luck").limit(max_per_class) for mark in (0, 1))
     filled = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("luck"))
     chosen = drawn.select("luck", "toxic", filled.alias("filled")).where(F.col("filled") <= max_bytes_per_class)
-    sample = texts.join(F.broadcast(chosen), "luck").select("luck", "text", "toxic").distinct().toArrow().sort_by("luck")
-
-    toxic = sample["toxic"].to_numpy()
-    weights = np.array([counts.get(0, 0), counts.get(1, 0)]) / np.maximum(np.bincount(toxic, minlength=2), 1)
-    return fit_subword_bags(sample["text"].combine_chunks(), toxic, weights[toxic])
+    sample = texts.join(F.broadcast(chosen), "luck").select("luck", "text", "toxic").distinct()
+    fitted = sample.repartition(1).mapInArrow(partial(_fit_sample, counts=counts), "model binary").collect()
+    if not fitted:
+        return fit_subword_bags(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
+    return ToxicityModel(**np.load(io.BytesIO(fitted[0].model)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -89,12 +92,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit_subword_bags(
-    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, steps: int = 60, rate: float = 0.5, sparsity: float = 0.25
+    texts: pa.Array,
+    toxic: np.ndarray,
+    importance: np.ndarray,
+    steps: int = 60,
+    rate: float = 0.5,
+    sparsity: float = 0.25,
 ) -> ToxicityModel:
     """Minimise the weighted cross-entropy with Adam. A group-lasso penalty keeps chance subwords at zero."""
     words = plain_words(texts)
-    owners, buckets = _subwords(words)
-    rows, buckets = pd.factorize(buckets)
+    subwords = list(_subwords(words))
+    seen = sum(np.bincount(buckets, minlength=BUCKETS) for _, buckets in subwords) > 0
+    buckets, row_of = np.flatnonzero(seen), np.cumsum(seen, dtype=np.int32) - 1
+    subwords = [(owners, row_of[own]) for owners, own in subwords]
+    containers = [(rows, owners) for owners, rows in subwords]
     pairs, repeats = np.unique(owners_of(words.lengths) << 32 | words.ids, return_counts=True)
     pair_text, pair_word = pairs >> 32, pairs & 0xFFFFFFFF
     pair_share = repeats / (words.lengths[pair_text] + PADDING_WORDS)
@@ -110,16 +121,16 @@ def fit_subword_bags(
     optimizer = Adam([vectors, weights, biases], rate)
     # How far a subword's gradient strays by chance. Adding a typical value holds back those that were seen once.
     chance = np.bincount(pair_word, (pair_share * importance[pair_text]) ** 2, len(words.vocabulary))
-    chance = np.sqrt(np.bincount(rows, chance[owners], len(buckets)))
+    chance = np.sqrt(_add_along(containers, chance, len(buckets)))
     penalty = sparsity * (chance + np.median(chance))[:, None]
     for _ in range(steps):
         direction = (weights[:, 1] - weights[:, 0]).astype(np.float32)
-        by_word = np.bincount(owners, (vectors @ direction)[rows], len(words.vocabulary))
+        by_word = _add_along(subwords, vectors @ direction, len(words.vocabulary))
         margins = np.bincount(pair_text, by_word[pair_word] * pair_share, len(texts)) + biases[1] - biases[0]
 
         errors = (_softmax_of_second(margins) - toxic) * importance
         word_errors = np.bincount(pair_word, errors[pair_text] * pair_share, len(words.vocabulary))
-        row_errors = np.bincount(rows, word_errors[owners], len(buckets)).astype(np.float32)
+        row_errors = _add_along(containers, word_errors, len(buckets)).astype(np.float32)
         sides = np.array([-1.0, 1.0])
         gradients = [np.outer(row_errors, direction), np.outer(row_errors @ vectors, sides), errors.sum() * sides]
         step_sizes = optimizer.step(gradients)[0]
@@ -130,22 +141,39 @@ def fit_subword_bags(
     return ToxicityModel(buckets[kept], vectors[kept], weights, biases)
 
 
-def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _fit_sample(batches: Iterator[pa.RecordBatch], counts: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Fit on the bounded sample, with each class weighted to its number of labelled texts in `counts`."""
+    sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE).sort_by("luck")
+    toxic = sample["toxic"].to_numpy()
+    weights = np.array([counts.get(0, 0), counts.get(1, 0)]) / np.maximum(np.bincount(toxic, minlength=2), 1)
+    packed = io.BytesIO()
+    np.savez(packed, **fit_subword_bags(sample["text"].combine_chunks(), toxic, weights[toxic])._asdict())
+    yield pa.record_batch({"model": [packed.getvalue()]})
+
+
+def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a vocabulary entry and a bucket: for the word itself, and each n-gram of it between "<" and ">"."""
+
+    def pairs(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return owners.astype(np.int32), hashes.astype(np.int32) & (BUCKETS - 1)
+
     spellings = words.vocabulary.to_numpy(zero_copy_only=False)
     codes = np.frombuffer(f"<{'><'.join(spellings)}>".encode("utf-32-le"), np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, spellings), np.int64, len(spellings)) + 2
     starts = offsets_of(lengths)[:-1]
-    owners, hashes = [np.arange(len(spellings))], [words.vocabulary_hashes()]
+    yield pairs(np.arange(len(spellings)), words.vocabulary_hashes())
     state = np.zeros(len(codes), np.uint64)
     for size in range(1, max(GRAM_SIZES) + 1):
         last = codes[size - 1 :]
         state = chain_hash(state[: len(last)], last)
         if size in GRAM_SIZES:
             counts = np.maximum(lengths - size + 1, 0)
-            owners.append(owners_of(counts))
-            hashes.append(state[ranges(starts, counts)])
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64) & (BUCKETS - 1)
+            yield pairs(owners_of(counts), state[ranges(starts, counts)])
+
+
+def _add_along(pairs: Iterable[tuple[np.ndarray, np.ndarray]], values: np.ndarray, size: int) -> np.ndarray:
+    """For each first member of the pairs, the sum of the `values` of its second members."""
+    return sum(np.bincount(firsts, values.take(seconds), size) for firsts, seconds in pairs)
 
 
 def _softmax_of_second(margins: np.ndarray) -> np.ndarray:
