@@ -123,7 +123,9 @@ def fit_subword_bags(
     chance = np.bincount(pair_word, (pair_share * importance[pair_text]) ** 2, len(words.vocabulary))
     chance = np.sqrt(_add_along(containers, chance, len(buckets)))
     penalty = sparsity * (chance + np.median(chance))[:, None]
-    for _ in range(steps):
+    for step in range(steps):
+        # At full rate, gradient and penalty overshoot each other, so the second half slows down until they balance.
+        optimizer.rate = rate * min(1, 2 * (1 - step / steps))
         direction = (weights[:, 1] - weights[:, 0]).astype(np.float32)
         by_word = _add_along(subwords, vectors @ direction, len(words.vocabulary))
         margins = np.bincount(pair_text, by_word[pair_word] * pair_share, len(texts)) + biases[1] - biases[0]
