@@ -23,7 +23,7 @@ CHAMPION = NAME_FORMAT % "champion"
 
 ENTRY = row_type(SCHEMAS["model_registry"], run_id=LongType())
 
-LOCAL_MODELS_PER_FILE = 250
+LOCAL_MODELS_PER_FILE = 60
 
 # Loaded models are sent to every executor. This many tree nodes take about 180 MB.
 MAX_LOADED_NODES = 5_000_000
