@@ -8,12 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20
 VECTOR_BLOCK = 1 << 14
 VECTOR_BLOCKS = "start long, numbers array<long>"
+# Vectors are first added up over this many partitions each, so that no task reads them all.
+FAN_IN = 64
 
 
 class _ByValue:
@@ -81,7 +84,8 @@ def sum_vectors(blocks: DataFrame, length: int) -> np.ndarray:
         yield pa.record_batch({"start": batch["start"][:1], "numbers": [total]})
 
     vector = np.zeros(length, np.int64)
-    sums = blocks.groupBy("start").applyInArrow(add, VECTOR_BLOCKS).toArrow()
+    grouped = blocks.withColumn("group", F.floor(F.spark_partition_id() / FAN_IN)).groupBy("start", "group")
+    sums = grouped.applyInArrow(add, VECTOR_BLOCKS).groupBy("start").applyInArrow(add, VECTOR_BLOCKS).toArrow()
     for start, numbers in zip(sums["start"].to_pylist(), sums["numbers"]):
         vector[start : start + len(numbers)] = numbers.values.to_numpy()
     return vector

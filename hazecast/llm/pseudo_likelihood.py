@@ -27,6 +27,8 @@ from hazecast.llm.words import offsets_of, owners_of, plain_words
 CLASSES = 32
 # The most frequent words have an embedding each. All others share as many again, by hash.
 OWN_EMBEDDINGS = 2048
+# Each shard has a task of its own, up to this many.
+MAX_TASKS = 100_000
 # Parameter changes are added up as whole multiples of this, so that their sum doesn't depend on the order.
 _UNIT = 2.0**-20
 
@@ -65,11 +67,12 @@ def train_language_model(
     spark = docs.sparkSession
     shared = share(spark, vocabulary)
     network = Network.untrained(2 * OWN_EMBEDDINGS + 1, vocabulary.class_shares)
-    shards = averagings * max(math.ceil(total / shard_words / averagings), 1)
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("luck")).withColumn("shard", F.pmod("luck", shards))
+    shards = max(math.ceil(total / shard_words / averagings), 1)
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("luck"))
+    texts = texts.withColumn("shard", F.pmod(F.shiftright("luck", 32), shards).cast("int"))
     for part in range(averagings):
-        own = texts.where(F.col("shard") % averagings == part).repartition(shards // averagings, "shard").distinct()
-        sums = sum_vectors(_train_shards(own, shared, network), len(network.flat()) + 1)
+        own = texts.where(F.pmod("luck", averagings) == part).repartitionById(min(shards, MAX_TASKS), "shard")
+        sums = sum_vectors(_train_shards(own.distinct(), shared, network), len(network.flat()) + 1)
         network = network.with_flat(network.flat() + sums[1:] * _UNIT / max(sums[0], 1))
     return LanguageModel(vocabulary, network, counts.where("count > 1"))
 
