@@ -92,7 +92,7 @@ def drop_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[Tile]:
-    """Tile two token sequences, longest match first. Of equal ones, the earliest in the item, then in the text, wins."""
+    """Tile two token sequences, longest match first. On ties, the earliest in the item, then in the text, wins."""
     ours, theirs = _Windows(item), _Windows(doc)
     tiles, longest = [], min(len(item), len(doc))
 

@@ -111,7 +111,8 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8) -> Matches:
         .withColumn("digest", F.md5(as_text(F.col("spots")))),
         "fingerprints",
     )
-    classes = settle(prints.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "classes")
+    classes = prints.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+    classes = settle(classes, "classes")
     members = salted_join(prints, classes, ["digest"], hot_keys(classes, "digest", "n"), F.col("doc_id"))
     sets = prints.select(F.col("doc_id").alias("class_id"), "spots").join(classes, "class_id", "left_semi")
 
@@ -119,7 +120,8 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8) -> Matches:
         _candidates(sets, threshold)
         .join(sets, "class_id")
         .join(sets.toDF("other_id", "other_spots"), "other_id")
-        .select("class_id", "other_id", pruned_jaccard(F.col("spots"), F.col("other_spots"), threshold).alias("likeness"))
+        .withColumn("likeness", pruned_jaccard(F.col("spots"), F.col("other_spots"), threshold))
+        .select("class_id", "other_id", "likeness")
     )
     return Matches(members.select("doc_id", "class_id"), links.dropna())
 

@@ -25,7 +25,7 @@ from hazecast.llm.relational import HOT_ROWS, hot_keys, salted_join, settle
 from hazecast.llm.shingles import Sets, shingle_sets, spanning_links
 from hazecast.llm.words import owners_of
 
-# One side of a tile holds about this many shingles. Each set counts as a thousandth of that more, to bound their number.
+# One side of a tile holds about this many shingles. A set counts a thousandth of that extra, to bound their number.
 TILE_SHINGLES = 1_500_000
 # The sketch has a counter for about 256 bytes of input, but from 2^16 to 2^24 of them.
 SKETCH_BITS = (16, 24)
@@ -35,7 +35,8 @@ PREFIX_SURPLUS = 5
 MAX_FILTER_WORDS = 1 << 23
 
 _MEASURED = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.string(), "start": pa.int64(), "numbers": pa.list_(pa.int64())}
+    {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.string()}
+    | {"start": pa.int64(), "numbers": pa.list_(pa.int64())}
 )
 
 

@@ -164,7 +164,7 @@ def _with_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 def _shared_buckets(distinct: DataFrame, max_edits: int) -> DataFrame:
-    """Per line, the `buckets` in which it meets another line. Most lines have none, and their text is never compared."""
+    """Per line, the `buckets` in which it meets another line. Most lines have none and are never compared."""
     entries = distinct.select("hash", F.posexplode("keys").alias("slot", "key"))
     entries = entries.select("hash", "key", (F.col("slot") <= max_edits).alias("indexed"))
     shared = settle(
@@ -204,7 +204,9 @@ def _views(line: Column, max_edits: int) -> Column:
     count = 2 * max_edits + 1
     alphabets = ["".join(f"\\x{code:02x}" for code in range(first, 0xC0, count)) for first in range(count)]
     last_bytes = F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")
-    return let(
-        last_bytes,
-        lambda text: F.array(*(F.hash(F.lit(n), F.regexp_replace(text, f"[^{a}]+", "")) for n, a in enumerate(alphabets))),
-    )
+
+    def hashes(text: Column) -> Column:
+        views = (F.regexp_replace(text, f"[^{alphabet}]+", "") for alphabet in alphabets)
+        return F.array(*(F.hash(F.lit(number), view) for number, view in enumerate(views)))
+
+    return let(last_bytes, hashes)

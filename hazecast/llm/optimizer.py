@@ -4,7 +4,7 @@ import numpy as np
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015) with one step size per row, so that a step keeps the direction of a vector's gradient."""
+    """Adam (Kingma and Ba, 2015) with one step size per row, so that a step keeps the direction of its gradient."""
 
     def __init__(self, parameters: list[np.ndarray], rate: float, momentum: float = 0.9, memory: float = 0.99):
         self.parameters, self.rate, self.momentum, self.memory = parameters, rate, momentum, memory

@@ -45,7 +45,7 @@ class Transducer:
         self._fallback, self._unknown = len(model.pieces), model.kinds.index(UNKNOWN)
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32) if byte_ids else None
         self._within_words = not any(" " in piece.lstrip(" ") for piece in labels)
-        self._grammar = _MergeGrammar(labels, model.scores) if model.algorithm == BPE else _UnigramGrammar(labels, model)
+        self._grammar = (_MergeGrammar if model.algorithm == BPE else _UnigramGrammar)(labels, model.scores)
 
         prefixes = ["", *sorted({piece[:size] for piece in labels for size in range(1, len(piece) + 1)})]
         states = {prefix: state for state, prefix in enumerate(prefixes)}
@@ -142,9 +142,9 @@ class Transducer:
 
 
 class _UnigramGrammar:
-    def __init__(self, labels: dict[str, int], model: PieceModel):
-        rarest = min(model.scores[label] for label in labels.values())
-        self._costs = -np.array([*model.scores, rarest - _UNKNOWN_PENALTY])
+    def __init__(self, labels: dict[str, int], scores: list[float]):
+        rarest = min(scores[label] for label in labels.values())
+        self._costs = -np.array([*scores, rarest - _UNKNOWN_PENALTY])
 
     def weights(self, _previous: np.ndarray, label: np.ndarray) -> np.ndarray:
         return self._costs[label]

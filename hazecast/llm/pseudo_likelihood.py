@@ -109,7 +109,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words, commonest first. Words of equal count are all in or all out, which needs no global sort."""
+    """At most `limit` words, commonest first. Words of equal count are all in or all out, so none are sorted."""
     levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= limit]
     chosen = counts.where(F.col("count") >= int(fitting[-1])) if len(fitting) else counts.limit(0)

@@ -60,7 +60,7 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its strong findings counted by kind and digested, and the spans of all findings and their values."""
+    """Per document: its strong findings counted by kind and digested, and the spans of all findings and values."""
 
     def listed(findings: Column, start: str = "start") -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one[start], one.end)), ",")

@@ -13,7 +13,8 @@ JACCARD_GROUPS = r"""
         SELECT doc_id, regexp_extract_all(
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
         FROM documents),
-    words AS (SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM sequences),
+    words AS (
+        SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM sequences),
     shingles AS MATERIALIZED (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_five AS shingle FROM words
         WINDOW next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)

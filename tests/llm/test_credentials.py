@@ -15,7 +15,8 @@ STRONG = {
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "secret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "A1B2C3", "0a1b2c3d" * 2]
+FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "secret", "=", ": ", '"', " ", "\n", "😀"]
+FRAGMENTS += ["AKIA", "A1B2C3", "0a1b2c3d" * 2]
 
 
 def strong_spans(text: str) -> list[str]:

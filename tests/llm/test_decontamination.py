@@ -63,7 +63,8 @@ def test_reordered_passages_are_caught_in_any_number_of_blocks(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     leak = part(0, 24)
-    rows = [(None, leak), (1, None), (2, ""), (3, leak), (3, leak), (3, "too short"), (4, f"{prose(1, 300_000)} {leak}")]
+    rows = [(None, leak), (1, None), (2, ""), (3, leak), (3, leak), (3, "too short")]
+    rows += [(4, f"{prose(1, 300_000)} {leak}")]
     docs = with_clashing(documents(spark, rows), "text_hash", "item_id", "coverage")
     items = frame(spark, ITEMS, [(1, leak), (1, leak), (2, leak), (None, leak), (3, None), (4, ""), (5, "too short")])
     overlaps = find_overlaps(docs, with_clashing(items, "doc_id"))

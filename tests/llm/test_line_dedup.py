@@ -37,7 +37,8 @@ def deduped_by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> li
     for doc_id, text in enumerate(texts):
         fates = []
         for line in text.split("\n"):
-            fates.append("kept" if not line.strip() else "exact" if line in seen else "near" if line in near else "kept")
+            fate = "exact" if line in seen else "near" if line in near else "kept"
+            fates.append(fate if line.strip() else "kept")
             seen.add(line)
         kept = [line for line, fate in zip(text.split("\n"), fates, strict=True) if fate == "kept"]
         rows.append((doc_id, "\n".join(kept), len(fates), fates.count("exact"), fates.count("near")))
@@ -70,8 +71,8 @@ def test_no_near_line_is_missed_or_invented(spark, everything_hot, monkeypatch,
 
 def test_odd_rows_and_clashing_columns(spark, assert_native):
     line, long = prose(1, 10), prose(2, 30_000)
-    rows = [(None, line), (1, None), (2, ""), *[(3, f"{line}\n\n \n{line}\n")] * 2, (4, "yes\nyet\nyes"), (5, line + "!")]
-    rows += [(6, long), (7, f"x{long}x\nend"), (8, f"{long}xxx"), (9, "again\n" * 50_000)]
+    rows = [(None, line), (1, None), (2, ""), *[(3, f"{line}\n\n \n{line}\n")] * 2, (4, "yes\nyet\nyes")]
+    rows += [(5, line + "!"), (6, long), (7, f"x{long}x\nend"), (8, f"{long}xxx"), (9, "again\n" * 50_000)]
     docs = with_clashing(documents(spark, rows), "line", "version", "line_nos", "n_near", "a.b")
     result = dedupe_lines(docs)
     assert_native(result)

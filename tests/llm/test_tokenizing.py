@@ -17,7 +17,8 @@ from hazecast.llm.piece_transducer import Transducer
 from hazecast.llm.tokenizing import Decoder, decode_ids, encode_texts
 from tests.llm.building import documents, prose, stored, tuples, with_clashing
 
-FRAGMENTS = [" ", "  ", " " * 9, "a", "e", "th", "ing", "=", "-", "\n", "\r", "▁", "😀", "\U0001f9ff", "é", "1", "梦", "\0"]
+FRAGMENTS = [" ", "  ", " " * 9, "a", "e", "th", "ing", "=", "-", "\n", "\r"]
+FRAGMENTS += ["▁", "😀", "\U0001f9ff", "é", "1", "梦", "\0"]
 
 
 @pytest.fixture(scope="module")
