@@ -14,6 +14,8 @@ HIDDEN = 32
 BORDER = 0
 
 _BATCH = 4096
+# A batch is computed in slices of this many examples, whose activations stay in the processor's cache.
+_SLICE = 1024
 
 
 class Network(NamedTuple):
@@ -48,10 +50,9 @@ class Network(NamedTuple):
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The logarithm of the probability that each context gives to its class."""
         result = np.empty(len(classes))
-        for start in range(0, len(classes), _BATCH):
-            batch = slice(start, start + _BATCH)
-            probabilities = self._forward(contexts[batch])[-1]
-            result[batch] = np.log(probabilities[classes[batch], np.arange(probabilities.shape[1])])
+        for part in _slices(len(classes)):
+            weights = self._forward(contexts[part])[-1]
+            result[part] = np.log(weights[classes[part], np.arange(weights.shape[1])] / weights.sum(axis=0))
         return result
 
     def trained(self, contexts: np.ndarray, classes: np.ndarray, rate: float = 0.01) -> "Network":
@@ -68,28 +69,35 @@ class Network(NamedTuple):
 
     def gradients(self, contexts: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy, in the order of the parameters."""
-        inputs, hidden, errors = self._forward(contexts)
-        errors[classes, np.arange(len(classes))] -= 1
-        errors /= len(classes)
-        hidden_errors = (self.class_weights @ errors) * (hidden > 0)
-        input_errors = (self.hidden_weights @ hidden_errors).reshape(2 * SIDE, EMBEDDING, -1).swapaxes(0, 1)
-        rows = contexts.T.ravel().astype(np.int64)
-        by_input = [np.bincount(rows, column.ravel(), len(self.embeddings)) for column in input_errors]
-        return [
-            np.stack(by_input, axis=1, dtype=np.float32),
-            inputs.T @ hidden_errors.T,
-            hidden_errors.sum(axis=1),
-            hidden @ errors.T,
-            errors.sum(axis=1),
-        ]
+        by_input, dense = np.zeros(self.embeddings.shape[::-1], np.float32), [0, 0, 0, 0]
+        for part in _slices(len(classes)):
+            inputs, hidden, errors = self._forward(contexts[part])
+            errors *= 1 / errors.sum(axis=0)
+            errors[classes[part], np.arange(errors.shape[1])] -= 1
+            hidden_errors = self.class_weights @ errors
+            hidden_errors *= hidden > 0
+            own = [(hidden_errors @ inputs).T, hidden_errors.sum(axis=1), hidden @ errors.T, errors.sum(axis=1)]
+            dense = [total + gradient for total, gradient in zip(dense, own)]
+
+            input_errors = (self.hidden_weights @ hidden_errors).reshape(2 * SIDE, EMBEDDING, -1).swapaxes(0, 1)
+            rows = contexts[part].T.ravel().astype(np.intp)
+            for total, column in zip(by_input, input_errors):
+                np.add.at(total, rows, column.ravel())
+        return [np.divide(total, len(classes), order="C") for total in (by_input.T, *dense)]
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs with a row per example; activations and probabilities with a column each, which reduces faster."""
+        """Inputs with a row per example. Activations and unnormalised probabilities have a column each."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(self.hidden_weights.T @ inputs.T + self.hidden_biases[:, None], 0)
-        logits = self.class_weights.T @ hidden + self.class_biases[:, None]
-        weights = np.exp(np.maximum(logits - logits.max(axis=0), -80))
-        return inputs, hidden, weights / weights.sum(axis=0)
+        hidden = self.hidden_weights.T @ inputs.T
+        hidden += self.hidden_biases[:, None]
+        logits = self.class_weights.T @ np.maximum(hidden, 0, out=hidden)
+        logits += self.class_biases[:, None]
+        logits -= logits.max(axis=0)
+        return inputs, hidden, np.exp(np.maximum(logits, -80, out=logits), out=logits)
+
+
+def _slices(length: int) -> list[slice]:
+    return [slice(start, start + _SLICE) for start in range(0, length, _SLICE)]
 
 
 def contexts_of(inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
