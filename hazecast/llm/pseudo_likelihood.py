@@ -5,6 +5,7 @@ its share of that class, from exact corpus counts. Classes are frequency bands o
 
 The network sees every document once: shards of bounded size train copies side by side, which are then averaged. Only
 the network and the most frequent words are broadcast. The counts of all other words stay in a table and are joined.
+Texts are split into words once. Counting, training and scoring all read the stored hashes of those words.
 """
 
 import math
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from hazecast.llm.masked_network import BORDER, Network, contexts_of
 from hazecast.llm.relational import settle
 from hazecast.llm.words import offsets_of, owners_of, plain_words
 
+FREQUENT_WORDS = 1 << 18
+SHARD_WORDS = 1 << 20
+AVERAGINGS = 2
 CLASSES = 32
 # The most frequent words have an embedding each. All others share as many again, by hash.
 OWN_EMBEDDINGS = 2048
@@ -50,8 +55,16 @@ class LanguageModel(NamedTuple):
     counts: DataFrame
 
 
+def score_corpus(
+    docs: DataFrame, frequent_words: int = FREQUENT_WORDS, shard_words: int = SHARD_WORDS, averagings: int = AVERAGINGS
+) -> DataFrame:
+    """`score_documents` under `train_language_model` of the same `docs`, odd rows alike, in one scan of the texts."""
+    hashed = settle(_hashed(docs), "hashed-words")
+    return _scores(hashed, _train(hashed, frequent_words, shard_words, averagings))
+
+
 def train_language_model(
-    docs: DataFrame, frequent_words: int = 1 << 18, shard_words: int = 1 << 20, averagings: int = 2
+    docs: DataFrame, frequent_words: int = FREQUENT_WORDS, shard_words: int = SHARD_WORDS, averagings: int = AVERAGINGS
 ) -> LanguageModel:
     """Count all words of `docs` and train the network on all of them, in `averagings` successive parts.
 
@@ -59,17 +72,45 @@ def train_language_model(
     depend on partitioning or cluster size. A repeated row counts in the word counts, but is trained on once. Null and
     empty texts add nothing, and an empty table gives a model under which every word is unseen.
     """
-    per_batch = docs.select("text").mapInArrow(_count_words, "word long, count long")
+    return _train(settle(_hashed(docs), "hashed-words"), frequent_words, shard_words, averagings)
+
+
+def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row of `docs`: `doc_id`, `n_tokens`, `log_likelihood` (summed, natural) and `pseudo_perplexity`.
+
+    An unseen word counts as seen once. A null text, or one without words, has no tokens, a log-likelihood of 0 and a
+    null perplexity. Texts of any length are scored whole. Rows are scored one by one, whatever their ids, so equal
+    texts tie and no rows give no rows. Other columns are ignored.
+    """
+    return _scores(_hashed(docs), model)
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Per row: `doc_id`, a hash of id and text as `luck`, and as `words` the 64-bit hashes of its words, packed."""
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("luck"), "text")
+    return with_computed(rows, "text", pa.schema({"words": pa.binary()}), _pack_words, drop=["text"])
+
+
+def _pack_words(texts: pa.Array) -> list:
+    words = plain_words(texts)
+    return [[own.tobytes() for own in np.split(words.hashes(), words.offsets[1:-1])]]
+
+
+def _unpack_words(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each text, and the hashes of all of them."""
+    return pc.binary_length(packed).to_numpy() // 8, np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+
+
+def _train(hashed: DataFrame, frequent_words: int, shard_words: int, averagings: int) -> LanguageModel:
+    per_batch = hashed.select("words").mapInArrow(_count_words, "word long, count long")
     counts = settle(per_batch.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
     vocabulary = _vocabulary(_most_frequent(counts, frequent_words), total)
 
-    spark = docs.sparkSession
-    shared = share(spark, vocabulary)
+    shared = share(hashed.sparkSession, vocabulary)
     network = Network.untrained(2 * OWN_EMBEDDINGS + 1, vocabulary.class_shares)
     shards = max(math.ceil(total / shard_words / averagings), 1)
-    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("luck"))
-    texts = texts.withColumn("shard", F.pmod(F.shiftright("luck", 32), shards).cast("int"))
+    texts = hashed.select("words", "luck", F.pmod(F.shiftright("luck", 32), shards).cast("int").alias("shard"))
     for part in range(averagings):
         own = texts.where(F.pmod("luck", averagings) == part).repartitionById(min(shards, MAX_TASKS), "shard")
         sums = sum_vectors(_train_shards(own.distinct(), shared, network), len(network.flat()) + 1)
@@ -77,17 +118,11 @@ def train_language_model(
     return LanguageModel(vocabulary, network, counts.where("count > 1"))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_tokens`, `log_likelihood` (summed, natural) and `pseudo_perplexity`.
-
-    An unseen word counts as seen once. A null text, or one without words, has no tokens, a log-likelihood of 0 and a
-    null perplexity. Texts of any length are scored whole. Rows are scored one by one, whatever their ids, so equal
-    texts tie and no rows give no rows. Other columns are ignored.
-    """
-    shared = share(docs.sparkSession, (model.vocabulary, model.network))
+def _scores(hashed: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = share(hashed.sparkSession, (model.vocabulary, model.network))
     added = pa.schema({"n_tokens": pa.int64(), "known": pa.float64(), "rare": pa.list_(pa.int64())})
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    scored = settle(with_computed(rows, "text", added, partial(_score, model=shared), drop=["text"]), "scored-texts")
+    rows = hashed.select("doc_id", F.monotonically_increasing_id().alias("row"), "words")
+    scored = settle(with_computed(rows, "words", added, partial(_score, model=shared), drop=["words"]), "scored-texts")
     bonus = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(model.counts, "word")
@@ -102,10 +137,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text", 8 << 20):
-        words = plain_words(piece["text"])
-        counts = np.bincount(words.ids, minlength=len(words.vocabulary))
-        yield pa.record_batch({"word": words.vocabulary_hashes().view(np.int64), "count": counts})
+    for piece in pieces(batches, "words", 32 << 20):
+        counted = pc.value_counts(_unpack_words(piece["words"])[1])
+        yield pa.record_batch(counted.flatten(), names=["word", "count"])
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -133,20 +167,19 @@ class _Examples(NamedTuple):
     contexts: np.ndarray
 
 
-def _examples(texts: pa.Array, vocabulary: Vocabulary) -> _Examples:
-    words = plain_words(texts)
-    hashes = words.vocabulary_hashes().view(np.int64)
+def _examples(packed: pa.Array, vocabulary: Vocabulary) -> _Examples:
+    lengths, hashes = _unpack_words(packed)
     ranks = vocabulary.frequent.get_indexer(hashes)
     has_own = (ranks >= 0) & (ranks < OWN_EMBEDDINGS)
     inputs = BORDER + 1 + np.where(has_own, ranks, OWN_EMBEDDINGS + hashes % OWN_EMBEDDINGS)
-    return _Examples(words.lengths, hashes[words.ids], ranks[words.ids], contexts_of(inputs[words.ids], words.lengths))
+    return _Examples(lengths, hashes, ranks, contexts_of(inputs, lengths))
 
 
 def _train_shards(texts: DataFrame, vocabulary: Broadcast, network: Network) -> DataFrame:
     """Per shard, a vector of its weight (its words in thousands) and its weighted change of the parameters."""
 
     def train(shard: pa.Table) -> pa.Table:
-        examples = _examples(shard.sort_by("luck")["text"].combine_chunks(), vocabulary.value)
+        examples = _examples(shard.sort_by("luck")["words"].combine_chunks(), vocabulary.value)
         trained = network.trained(examples.contexts, vocabulary.value.classes[examples.ranks])
         change = np.round((trained.flat() - network.flat()) / _UNIT).astype(np.int64)
         return pa.table(vector_blocks(math.ceil(len(examples.ranks) / 1000) * np.append(1, change)))
@@ -154,10 +187,10 @@ def _train_shards(texts: DataFrame, vocabulary: Broadcast, network: Network) ->
     return texts.groupBy("shard").applyInArrow(train, VECTOR_BLOCKS)
 
 
-def _score(texts: pa.Array, model: Broadcast) -> list:
+def _score(packed: pa.Array, model: Broadcast) -> list:
     """Each text's length, its log-likelihood as if all rare words had a count of 1, and those words."""
     vocabulary, network = model.value
-    lengths, hashes, ranks, contexts = _examples(texts, vocabulary)
+    lengths, hashes, ranks, contexts = _examples(packed, vocabulary)
     logs = network.log_probabilities(contexts, vocabulary.classes[ranks]) + vocabulary.log_shares[ranks]
     rare = pa.ListArray.from_arrays(offsets_of(ranks < 0)[offsets_of(lengths)], hashes[ranks < 0])
     return [lengths, np.bincount(owners_of(lengths), logs, len(lengths)), rare]

@@ -12,7 +12,7 @@ from hazecast.llm.html_templates import extract_main_text
 from hazecast.llm.jaccard_join import near_duplicate_groups
 from hazecast.llm.line_dedup import dedupe_lines
 from hazecast.llm.piece_model import PieceModel, read_piece_model
-from hazecast.llm.pseudo_likelihood import score_documents, train_language_model
+from hazecast.llm.pseudo_likelihood import score_corpus
 from hazecast.llm.tables import read_table, read_texts
 from hazecast.llm.tokenizing import encode_and_verify
 from hazecast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -55,8 +55,7 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its pseudo-log-likelihood and perplexity under a masked model of all documents."""
-    docs = read_table(spark, data_dir, "documents")
-    return score_documents(docs, train_language_model(docs))
+    return score_corpus(read_table(spark, data_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
