@@ -1,26 +1,53 @@
 """Removing lines that repeat an earlier line exactly or within a few edits, in Spark SQL functions alone.
 
-This is a partition-based edit join (Li, Deng, Wang and Feng, 2011). A line is cut into `max_edits + 1` segments, of
-which a near line must contain one unchanged and almost in place. Lines are indexed by their segments and length
-class, and probe that index with the few substrings that could match. Pairs are never written out: a semi-join asks
-only whether some earlier line of a bucket passes the edit-distance check.
+This is a partition-based edit join (Li, Deng, Wang and Feng, 2011). A line is cut into one segment more than its length
+class allows edits, so a near line must contain one unchanged and almost in place. Lines are indexed by their segments
+and length class, and probe that index with the substrings that could match. Pairs are never written out: a semi-join
+asks only whether some earlier line of a bucket passes the edit-distance check.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.edit_distance import banded_distance
+from hazecast.frames import union_all
+from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance
 from hazecast.llm.relational import hot_keys, let, salted_join, settle, unused_name
 
 # A bucket with more lines than this is split further before its lines are compared.
 CROWDED_LINES = 32
+# Long lines of a crowded bucket are dealt over tiles of about this many, each of which sees all its indexed lines.
+TILE_LINES = 1_000
+MAX_TILES = 64
+CHARS_PER_EDIT = 20
+SHORT_LINE_EDITS = 2
+# Buckets outweigh the text, so they are built and compared in this many turns, each of which frees its shuffle files.
+TURNS = 3
+
+# A segment's key covers at least this many of its characters, and leaves out at most as many.
+_KEY_CHARS = 16
+_TALLIES = 16
+# Up to this length, Spark's compiled distance is the faster for a wide band. Its time grows with the length's square.
+_COMPILED_CHARS = 10_000
+
+
+class _Edits(NamedTuple):
+    """The edits that a line is allowed: one per `CHARS_PER_EDIT` characters, from `fewest` to `most`."""
 
+    fewest: int
+    most: int
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+    def at(self, length: Column) -> Column:
+        return F.least(F.greatest((length / CHARS_PER_EDIT).cast("int"), F.lit(self.fewest)), F.lit(self.most))
+
+
+def dedupe_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = 20) -> DataFrame:
     """`docs` without repeated lines in `text`, with the counts `n_lines` (before), `n_exact` and `n_near` (removed).
 
     Lines end at "\\n" and are ordered by `doc_id`, then position. A line goes if an earlier one, kept or not, equals
-    it, or if both have `min_chars` characters and differ by at most `max_edits` edits. Blank lines always stay.
+    it, or if both have `min_chars` characters and differ by few edits: 5% of the shorter line, but at least 2 and at
+    most 14. `max_edits` sets one limit for all lengths instead. Blank lines always stay.
 
     A null text stays null and has no lines. Texts and lines of any length are compared whole. Rows without an id take
     no part and pass unchanged. Lines that tie on id and position don't remove each other, so repeated rows all get the
@@ -32,7 +59,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Da
     return joined.select(_columns(docs, text=text, n_lines=n_lines, **counts))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = 20) -> DataFrame:
     """As `dedupe_lines`, but with exactly the columns of `docs`, and without the documents that lost every line."""
     joined, removals, text = _with_removals(docs, max_edits, min_chars)
     untouched = unused_name(docs, "untouched")
@@ -40,11 +67,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20
     return shortened.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(untouched)
 
 
-def _with_removals(docs: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame, Column]:
+def _with_removals(docs: DataFrame, max_edits: int | None, min_chars: int) -> tuple[DataFrame, DataFrame, Column]:
     """`docs` joined to their removals, those removals, and the text that remains."""
-    if min_chars < 4 * (max_edits + 1):
+    edits = _Edits(SHORT_LINE_EDITS, MAX_LIMIT) if max_edits is None else _Edits(max_edits, max_edits)
+    if min_chars < 4 * (edits.fewest + 1):
         raise ValueError("min_chars must leave four characters for each of the max_edits + 1 segments")
-    removals = _removals(_lines(docs), max_edits, min_chars)
+    removals = _removals(_lines(docs), edits, min_chars)
     same_document = (docs["doc_id"] == removals["doc_id"]) & (F.xxhash64(docs["text"]) == removals["version"])
 
     def remaining(lines: Column) -> Column:
@@ -77,17 +105,15 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _removals(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per document that loses lines, their numbers."""
     distinct = settle(
-        _with_keys(lines, max_edits, min_chars)
-        .groupBy("hash", "check", "keys")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies")),
+        lines.groupBy("hash", "check", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies")),
         "distinct-lines",
     )
     notable = (
-        distinct.drop("keys")
-        .join(_shared_buckets(distinct, max_edits), "hash", "left")
+        distinct.drop("line")
+        .join(_shared_buckets(distinct, edits, min_chars), "hash", "left")
         .where((F.col("copies") > 1) | F.col("buckets").isNotNull())
     )
     exact = F.col("place") > F.col("first")
@@ -105,7 +131,7 @@ def _removals(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         "suspect-lines",
     )
     columns = ["doc_id", "version", "line_no", "exact"]
-    removed = suspects.where("exact").select(columns).union(_near_repeats(suspects, max_edits).select(columns))
+    removed = suspects.where("exact").select(columns).union(_near_repeats(suspects, edits, columns))
     return settle(
         removed.repartition("doc_id")
         .distinct()
@@ -119,94 +145,140 @@ def _removals(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def _with_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The `keys` of all buckets that a line probes. The first `max_edits + 1` are those that it is indexed under.
+def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int) -> DataFrame:
+    """The `key` of each bucket that a line probes in this turn, and whether it is also `indexed` there.
 
-    Some intact segment `i` has at most `i` edits before it and `max_edits - i` after it. Placing each segment from the
-    nearer end of the line thus leaves only a few shifts to try.
+    With `k` edits, some intact segment `i` has at most `i` before it and `k - i` after it. Placing each segment from
+    the nearer end of the line thus leaves only a few shifts to try. The key of a wide segment starts at its first
+    space, so that neighbouring shifts mostly give the same key. Equal segments always do.
     """
-    length = F.col("length")
-    last = max_edits
-    shifts = sorted(range(-last, last + 1), key=abs)
-    slots = [(part, shift) for shift in shifts for part in range(abs(shift), last + 1 - abs(shift))]
+    length, part, last, width, slack, reach, at = map(F.col, "length part last width slack reach at".split())
 
     def length_class(chars: Column) -> Column:
         """A length rounded down to three significant bits, in classes so wide that a probe reaches two at most."""
-        bits = F.greatest(F.length(F.bin(chars)) - 3, F.lit(max(2 * max_edits - 1, 0).bit_length()))
-        return F.call_function("shiftleft", F.call_function("shiftright", chars, bits), bits)
-
-    def keys(of_class: Column) -> list[Column]:
-        width = (of_class / (last + 1)).cast("int")
-        starts = [part * width if 2 * part <= last else length - (last + 1 - part) * width for part in range(last + 1)]
-        return [
-            F.xxhash64(of_class, F.lit(part), F.substring("line", starts[part] + shift + 1, width))
-            for part, shift in slots
-        ]
-
-    own, lower, upper = F.col("own"), F.col("lower"), F.col("upper")
-    beside = F.when(lower != own, lower).otherwise(upper)
+        bits = F.greatest(F.length(F.bin(chars)) - 3, F.lit(max(2 * edits.fewest - 1, 0).bit_length()))
+        shortest = F.call_function("shiftleft", F.call_function("shiftright", chars, bits), bits)
+        longest = shortest + F.call_function("shiftleft", F.lit(1), bits) - 1
+        return F.struct(shortest.alias("shortest"), edits.at(longest).alias("last"))
+
+    def key_start(segment_start: Column) -> Column:
+        return F.least(F.position(F.lit(" "), "region", segment_start), segment_start + slack)
+
+    reached = [F.greatest(length - edits.at(length), F.lit(min_chars)), length + edits.at(length)]
+    start = F.when(2 * part <= last, part * width).otherwise(length - (last + 1 - part) * width)
     return (
-        lines.withColumn("length", F.length("line"))
-        .withColumns(
-            {
-                "own": length_class(length),
-                "lower": length_class(F.greatest(length - max_edits, F.lit(min_chars))),
-                "upper": length_class(length + max_edits),
-            }
-        )
-        .withColumn(
-            "keys",
-            F.when(length < min_chars, None)
-            .when(lower == upper, F.array(*keys(own)))
-            .otherwise(F.array(*keys(own), *keys(beside))),
+        lines.select("hash", "line", F.length("line").alias("length"))
+        .where(length >= min_chars)
+        .withColumn("own", length_class(length).shortest)
+        .select("*", F.inline(F.array_distinct(F.array(*map(length_class, reached)))))
+        .withColumn("width", (F.col("shortest") / (last + 1)).cast("int"))
+        .withColumn("slack", F.least(F.greatest(width - _KEY_CHARS, F.lit(0)), F.lit(_KEY_CHARS)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+        .where(part % TURNS == turn)
+        .withColumn("reach", F.least(part, last - part))
+        .withColumn("region", F.concat(F.substring("line", start - reach + 1, width + 2 * reach), F.lit(" ")))
+        .withColumn("home", F.when(F.col("shortest") == F.col("own"), key_start(reach + 1)))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), 2 * reach + 1)))
+        .where((at == 1) | (slack == 0) | (key_start(at) != key_start(at - 1)))
+        .withColumn("at", key_start(at))
+        .select(
+            "hash",
+            F.xxhash64("shortest", part, F.substring("region", at, width - slack)).alias("key"),
+            at.eqNullSafe(F.col("home")).alias("indexed"),
         )
     )
 
 
-def _shared_buckets(distinct: DataFrame, max_edits: int) -> DataFrame:
+def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per line, the `buckets` in which it meets another line. Most lines have none and are never compared."""
-    entries = distinct.select("hash", F.posexplode("keys").alias("slot", "key"))
-    entries = entries.select("hash", "key", (F.col("slot") <= max_edits).alias("indexed"))
+    met = union_all([_shared_entries(_entries(distinct, edits, min_chars, turn)) for turn in range(TURNS)])
+    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
+    bucket = F.struct("key", "indexed", (F.col("size") > CROWDED_LINES).alias("crowded"), tiles.alias("tiles"))
+    return settle(met.groupBy("hash").agg(F.array_distinct(F.collect_list(bucket)).alias("buckets")), "line-buckets")
+
+
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries whose bucket holds several, one of them indexed, with its `size`."""
     shared = settle(
         entries.groupBy("key")
         .agg(F.count("*").alias("size"), F.bool_or("indexed").alias("filled"))
         .where("size > 1 AND filled"),
         "shared-buckets",
     )
-    bucket = F.struct("key", "indexed", (F.col("size") > CROWDED_LINES).alias("crowded"))
     met = salted_join(entries, shared, ["key"], hot_keys(shared, "key", "size"), F.col("hash"))
-    return settle(met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets")), "line-buckets")
+    return settle(met.drop("filled"), "shared-entries")
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that have an earlier line within `max_edits` in one of their buckets, once per such bucket."""
+def _near_repeats(suspects: DataFrame, edits: _Edits, columns: list[str]) -> DataFrame:
+    """The lines that have an earlier line within the allowed edits in one of their buckets, at least once each."""
+    line, length = F.col("line"), F.length("line")
     crowded = F.exists("buckets", lambda bucket: bucket.crowded)
+    meets_short = edits.at(length - edits.fewest) == edits.fewest
     entries = (
         suspects.where(~F.col("exact"))
-        .withColumns({"length": F.length("line"), "views": F.when(crowded, _views(F.col("line"), max_edits))})
+        .withColumns(
+            {
+                "length": length,
+                "allowed": edits.at(length),
+                "views": F.when(crowded & meets_short, _views(line, edits.fewest)).otherwise(F.array()),
+                "tallies": F.when(crowded, F.transform(_by_alphabet(line, _TALLIES), lambda own: F.length(own))),
+                "probed": F.col("buckets.key"),
+                "own": F.filter("buckets", lambda bucket: bucket.indexed)["key"],
+            }
+        )
         .select("*", F.inline("buckets"))
-        .withColumn("view", F.explode(F.when(F.col("crowded"), F.col("views")).otherwise(F.array(F.lit(0)))))
-        .drop("buckets", "views")
     )
-    near = F.expr(
-        f"""later.key = earlier.key AND later.view = earlier.view AND earlier.place < later.place
-        AND abs(later.length - earlier.length) <= {max_edits:d}"""
-    ) & (banded_distance(F.col("earlier.line"), F.col("later.line"), max_edits) <= max_edits)
-    return entries.alias("later").join(entries.where("indexed").alias("earlier"), near, "left_semi")
+
+    def dealt(tiles: Column) -> DataFrame:
+        """Views split a crowded bucket's short lines. More edits would need alphabets too small to tell lines apart."""
+        cells = F.concat("views", F.when(F.col("allowed") > edits.fewest, tiles).otherwise(F.array()))
+        cell = F.explode(F.when(F.col("crowded"), cells).otherwise(F.array(F.lit(0))))
+        return entries.withColumn("cell", cell).drop("buckets", "views")
+
+    later = dealt(F.array(F.pmod(F.hash("place"), F.col("tiles"))))
+    earlier = dealt(F.sequence(F.lit(0), F.col("tiles") - 1)).where("indexed")
+    meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell AND earlier.place < later.place")
+    near = meet & _are_near(edits)
+
+    def found(turn: int) -> DataFrame:
+        due = F.pmod("key", TURNS) == turn
+        repeats = later.where(due).alias("later").join(earlier.where(due).alias("earlier"), near, "left_semi")
+        return settle(repeats.select(columns), "near-lines")
+
+    return union_all([found(turn) for turn in range(TURNS)])
+
+
+def _are_near(edits: _Edits) -> Column:
+    """The check of a `later` against an `earlier` line, cheapest test first.
+
+    A small bucket leaves a pair to the first bucket that it shares. A crowded one compares the lines' tallies of
+    characters per alphabet, which an edit changes by two at most.
+    """
+    allowed = F.least("later.allowed", "earlier.allowed")
+    gaps = F.zip_with("later.tallies", "earlier.tallies", lambda one, other: F.abs(one - other))
+    due = F.when(F.col("later.crowded"), F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap) <= 2 * allowed)
+    due = due.otherwise(F.col("later.key") == F.array_min(F.array_intersect("later.probed", "earlier.own")))
+    lines = F.col("earlier.line"), F.col("later.line")
+    narrow, wide = (banded_distance(*lines, limit) for limit in edits)
+    within = (
+        F.when(allowed == edits.fewest, narrow <= allowed)
+        .when(F.col("later.length") <= _COMPILED_CHARS, F.call_function("levenshtein", *lines, allowed) >= 0)
+        .otherwise(wide <= allowed)
+    )
+    return (F.abs(F.col("later.length") - F.col("earlier.length")) <= allowed) & due & within
 
 
 def _views(line: Column, max_edits: int) -> Column:
     """Hashes of the line reduced to each of `2 * max_edits + 1` disjoint alphabets.
 
     An edit touches two alphabets at most, so near lines agree in one view. Lines that merely share a stock phrase
-    don't, which splits a crowded bucket without losing a match. A character's last UTF-8 byte decides its alphabet.
+    don't, which splits a crowded bucket without losing a match.
     """
-    count = 2 * max_edits + 1
-    alphabets = ["".join(f"\\x{code:02x}" for code in range(first, 0xC0, count)) for first in range(count)]
-    last_bytes = F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")
+    return F.transform(_by_alphabet(line, 2 * max_edits + 1), lambda view, number: F.hash(number, view))
 
-    def hashes(text: Column) -> Column:
-        views = (F.regexp_replace(text, f"[^{alphabet}]+", "") for alphabet in alphabets)
-        return F.array(*(F.hash(F.lit(number), view) for number, view in enumerate(views)))
 
-    return let(last_bytes, hashes)
+def _by_alphabet(line: Column, count: int) -> Column:
+    """The line reduced to each of `count` disjoint alphabets. A character's last UTF-8 byte decides its alphabet."""
+    alphabets = ["".join(f"\\x{code:02x}" for code in range(first, 0xC0, count)) for first in range(count)]
+    last_bytes = F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")
+    return let(last_bytes, lambda text: F.array(*(F.regexp_replace(text, f"[^{own}]+", "") for own in alphabets)))

@@ -49,7 +49,7 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits, and how many it lost."""
+    """Every document without the lines that repeat an earlier one within 5% (2 to 14 edits), and how many it lost."""
     return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,5 +1,6 @@
 """Line deduplication, against a comparison of all pairs. The lines and their typos are made up for the tests."""
 
+import itertools
 import random
 
 import duckdb
@@ -22,15 +23,16 @@ def with_typos(dice: random.Random, line: str, count: int) -> str:
     return line
 
 
-def deduped_by_all_pairs(texts: list[str], max_edits: int, min_chars: int) -> list[tuple]:
+def deduped_by_all_pairs(texts: list[str], max_edits: int | None, min_chars: int) -> list[tuple]:
     """DuckDB counts edits in bytes, so every character is first renamed to an ASCII one."""
     distinct = list(dict.fromkeys(line for text in texts for line in text.split("\n")))
     renamed = {ord(letter): 1 + number for number, letter in enumerate(set("".join(distinct)))}
     assert len(renamed) < 128
     lines = pd.DataFrame({"line": [line.translate(renamed) for line in distinct]}).reset_index(names="place")
+    limit = "least(greatest(least(len(a.line), len(b.line)) // 20, 2), 14)" if max_edits is None else max_edits
     pairs = f"""SELECT DISTINCT b.place FROM lines a JOIN lines b
         ON a.place < b.place AND least(len(a.line), len(b.line)) >= {min_chars}
-        WHERE if(abs(len(a.line) - len(b.line)) <= {max_edits}, levenshtein(a.line, b.line) <= {max_edits}, false)"""
+        WHERE if(abs(len(a.line) - len(b.line)) <= {limit}, levenshtein(a.line, b.line) <= {limit}, false)"""
     near = {distinct[place] for (place,) in duckdb.query_df(lines, "lines", pairs).fetchall()}
 
     seen, rows = set(), []
@@ -69,10 +71,39 @@ def test_no_near_line_is_missed_or_invented(spark, everything_hot, monkeypatch,
     assert tuples(dedupe_lines(documents(spark, texts), max_edits, min_chars)) == expected
 
 
+@pytest.mark.parametrize("crowded_lines", [3, 32])
+def test_allowed_edits_grow_with_the_line(spark, monkeypatch, crowded_lines):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", crowded_lines)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    dice, lines = random.Random(crowded_lines), []
+    for length in [20, 40, *range(56, 66), 79, 80, 96, 127, 128, 160, 200, 223, 255, 256, 280, 319, 384, 511, 640]:
+        allowed = min(max(length // 20, 2), 14)
+        for start in ["", "a stock phrase of many lines "]:
+            line = (start + "".join(dice.choices(LETTERS, k=length)))[:length]
+            lines += [line, *(with_typos(dice, line, dice.randrange(allowed + 4)) for _ in range(3))]
+        # Evenly spread insertions, deletions and substitutions spoil the most segments and shift the rest furthest.
+        for count, (new, cut) in itertools.product([allowed, allowed + 1], [("x", 0), ("", 1), ("x", 1)]):
+            edited = line = "".join(dice.choices(LETTERS, k=length))
+            for at in reversed(range(2, length, length // (count + 1))[:count]):
+                edited = edited[:at] + new + edited[at + cut :]
+            lines += [line, edited]
+    dice.shuffle(lines)
+    expected = deduped_by_all_pairs(lines, None, 20)
+    assert sum(row[-1] for row in expected) > 150
+    assert tuples(dedupe_lines(documents(spark, lines))) == expected
+
+
+def test_a_copy_with_a_changed_word_in_each_line_goes(spark):
+    lines = [prose(seed) for seed in range(3)]
+    original, copy = ("\n".join(f"{line[:99]} {word} {line[99:]}" for line in lines) for word in ("north", "west"))
+    assert tuples(drop_repeated_lines(documents(spark, [original, copy]))) == [(0, original)]
+
+
 def test_odd_rows_and_clashing_columns(spark, assert_native):
     line, long = prose(1, 10), prose(2, 30_000)
     rows = [(None, line), (1, None), (2, ""), *[(3, f"{line}\n\n \n{line}\n")] * 2, (4, "yes\nyet\nyes")]
     rows += [(5, line + "!"), (6, long), (7, f"x{long}x\nend"), (8, f"{long}xxx"), (9, "again\n" * 50_000)]
+    rows += [(10, long + "y" * 15)]
     docs = with_clashing(documents(spark, rows), "line", "version", "line_nos", "n_near", "a.b")
     result = dedupe_lines(docs)
     assert_native(result)
@@ -86,8 +117,9 @@ def test_odd_rows_and_clashing_columns(spark, assert_native):
         (5, "", 1, 0, 1),
         (6, long, 1, 0, 0),
         (7, "end", 2, 0, 1),
-        (8, f"{long}xxx", 1, 0, 0),
+        (8, "", 1, 0, 1),
         (9, "again\n", 50_001, 49_999, 0),
+        (10, long + "y" * 15, 1, 0, 0),
     ]
 
 
@@ -103,4 +135,4 @@ def test_no_rows_give_no_rows(spark):
 
 def test_query_equals_the_comparison_of_all_pairs(spark, small_data):
     texts = [row["text"] for row in stored(small_data, "documents")]
-    assert tuples(queries.deduped_lines(spark, small_data)) == deduped_by_all_pairs(texts, 2, 20)
+    assert tuples(queries.deduped_lines(spark, small_data)) == deduped_by_all_pairs(texts, None, 20)
