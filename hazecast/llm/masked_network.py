@@ -1,11 +1,12 @@
-"""A small network that predicts the class of a masked word from the words on both sides of it."""
+"""A small network that predicts a masked word from the words on both sides of it: its class, then its leaf there."""
 
 from typing import NamedTuple
 
 import numpy as np
 
 from hazecast.llm.optimizer import Adam
-from hazecast.llm.words import offsets_of, ranges
+from hazecast.llm.word_tree import Paths, WordTree
+from hazecast.llm.words import offsets_of, owners_of, ranges
 
 SIDE = 2
 EMBEDDING = 12
@@ -16,20 +17,27 @@ BORDER = 0
 _BATCH = 4096
 # A batch is computed in slices of this many examples, whose activations stay in the processor's cache.
 _SLICE = 1024
+_FORK_RATE = 0.2
 
 
 class Network(NamedTuple):
-    """Embeddings of the `SIDE` words on each side, concatenated, then a rectified hidden layer and a softmax."""
+    """Embeddings of the `SIDE` words on each side, concatenated, then a rectified hidden layer and a softmax.
+
+    The softmax picks the class. At each fork on the way to the word, the product of the fork's own vector with the
+    cue, a projection of the hidden layer, adds to the log-odds that the counts give.
+    """
 
     embeddings: np.ndarray
     hidden_weights: np.ndarray
     hidden_biases: np.ndarray
     class_weights: np.ndarray
     class_biases: np.ndarray
+    cue_weights: np.ndarray
+    fork_vectors: np.ndarray
 
     @classmethod
-    def untrained(cls, inputs: int, class_shares: np.ndarray) -> "Network":
-        """A network that predicts the classes' shares whatever the context."""
+    def untrained(cls, inputs: int, class_shares: np.ndarray, forks: int = 0) -> "Network":
+        """A network that predicts the shares of classes and words whatever the context."""
         random, width = np.random.default_rng(0), 2 * SIDE * EMBEDDING
         parameters = (
             random.normal(0, 0.1, (inputs, EMBEDDING)),
@@ -37,6 +45,8 @@ class Network(NamedTuple):
             np.zeros(HIDDEN),
             np.zeros((HIDDEN, len(class_shares))),
             np.log(class_shares),
+            random.normal(0, HIDDEN**-0.5, (HIDDEN, EMBEDDING)),
+            np.zeros((forks, EMBEDDING)),
         )
         return cls(*(parameter.astype(np.float32) for parameter in parameters))
 
@@ -47,43 +57,87 @@ class Network(NamedTuple):
         parts = np.split(vector.astype(np.float32), np.cumsum([parameter.size for parameter in self])[:-1])
         return Network(*(part.reshape(parameter.shape) for part, parameter in zip(parts, self)))
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The logarithm of the probability that each context gives to its class."""
-        result = np.empty(len(classes))
-        for part in _slices(len(classes)):
-            weights = self._forward(contexts[part])[-1]
-            result[part] = np.log(weights[classes[part], np.arange(weights.shape[1])] / weights.sum(axis=0))
+    def word_log_probabilities(self, contexts: np.ndarray, words: np.ndarray, tree: WordTree) -> np.ndarray:
+        """The logarithm of the probability that each context gives to its word."""
+        result = np.empty(len(words))
+        for part in _slices(len(words)):
+            result[part] = self.log_probabilities(contexts[part], tree.classes[words[part]], tree.paths(words[part]))
         return result
 
-    def trained(self, contexts: np.ndarray, classes: np.ndarray, rate: float = 0.01) -> "Network":
-        """A copy after one shuffled pass over the examples. Few examples are cut into smaller batches."""
+    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> np.ndarray:
+        """The logarithm of the probability that each context gives to its class, and to its path within that."""
+        paths = paths or Paths.empty(len(classes))
+        _, hidden, weights = self._forward(contexts)
+        within = np.bincount(owners_of(paths.depths), np.log1p(self._descend(hidden, paths)[-1]), len(classes))
+        return np.log(weights[classes, np.arange(len(classes))] / weights.sum(axis=0)) - within
+
+    def trained(self, contexts: np.ndarray, words: np.ndarray, tree: WordTree, rate: float = 0.01) -> "Network":
+        """A copy after one shuffled pass over the examples. Few examples are cut into smaller batches.
+
+        A batch passes few of the forks. They take AdaGrad steps, which unlike Adam's leave all others alone.
+        """
         network = self.with_flat(self.flat())
-        optimizer = Adam(list(network), rate)
-        order = np.random.default_rng(0).permutation(len(classes))
-        size = int(np.clip(len(classes) // 200, 16, _BATCH))
+        *dense, vectors = network
+        optimizer, squares, slots = Adam(dense, rate), np.ones(len(vectors), np.float32), np.zeros(len(vectors), int)
+        order = np.random.default_rng(0).permutation(len(words))
+        size = int(np.clip(len(words) // 200, 16, _BATCH))
         for start in range(0, len(order), size):
             batch = order[start : start + size]
+            paths = tree.paths(words[batch])
+            is_passed = np.zeros(len(vectors), bool)
+            is_passed[paths.forks] = True
+            passed = np.flatnonzero(is_passed)
+            slots[passed] = np.arange(len(passed))
+            narrowed = network._replace(fork_vectors=vectors.take(passed, axis=0))
+            *gradients, by_fork = narrowed.gradients(
+                contexts.take(batch, axis=0), tree.classes[words[batch]], paths._replace(forks=slots.take(paths.forks))
+            )
             optimizer.rate = rate * (1 - start / len(order))
-            optimizer.step(network.gradients(contexts.take(batch, axis=0), classes[batch]))
+            optimizer.step(gradients)
+            squares[passed] += len(batch) ** 2 / EMBEDDING * np.einsum("ij,ij->i", by_fork, by_fork)
+            by_fork *= (_FORK_RATE * len(batch) / np.sqrt(squares[passed]))[:, None]
+            vectors[passed] = narrowed.fork_vectors - by_fork
         return network
 
-    def gradients(self, contexts: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> list[np.ndarray]:
         """Of the mean cross-entropy, in the order of the parameters."""
-        by_input, dense = np.zeros(self.embeddings.shape[::-1], np.float32), [0, 0, 0, 0]
+        paths = paths or Paths.empty(len(classes))
+        by_input, dense = np.zeros(self.embeddings.shape[::-1], np.float32), [0, 0, 0, 0, 0]
+        by_fork = np.zeros(self.fork_vectors.shape[::-1], np.float32)
         for part in _slices(len(classes)):
             inputs, hidden, errors = self._forward(contexts[part])
             errors *= 1 / errors.sum(axis=0)
             errors[classes[part], np.arange(errors.shape[1])] -= 1
+            cue_errors = self._cue_errors(hidden, paths.of(part), by_fork)
             hidden_errors = self.class_weights @ errors
+            hidden_errors += self.cue_weights @ cue_errors.T
             hidden_errors *= hidden > 0
             own = [(hidden_errors @ inputs).T, hidden_errors.sum(axis=1), hidden @ errors.T, errors.sum(axis=1)]
-            dense = [total + gradient for total, gradient in zip(dense, own)]
+            dense = [total + gradient for total, gradient in zip(dense, [*own, hidden @ cue_errors])]
 
             input_errors = (self.hidden_weights @ hidden_errors).reshape(2 * SIDE, EMBEDDING, -1).swapaxes(0, 1)
             rows = contexts[part].T.ravel().astype(np.intp)
             for total, column in zip(by_input, input_errors):
                 np.add.at(total, rows, column.ravel())
-        return [np.divide(total, len(classes), order="C") for total in (by_input.T, *dense)]
+        return [np.divide(total, len(classes), order="C") for total in (by_input.T, *dense, by_fork.T)]
+
+    def _cue_errors(self, hidden: np.ndarray, paths: Paths, by_fork: np.ndarray) -> np.ndarray:
+        """The gradient of each example's cue. Those of the fork vectors are added to the columns of `by_fork`."""
+        cues, vectors, odds_against = self._descend(hidden, paths)
+        errors = -paths.sides * odds_against / (1 + odds_against)
+        for total, column in zip(by_fork, cues.T):
+            np.add.at(total, paths.forks, column * errors)
+        vectors *= errors[:, None]
+        cue_errors, has_path = np.zeros((len(paths.depths), EMBEDDING), hidden.dtype), paths.depths > 0
+        cue_errors[has_path] = np.add.reduceat(vectors, offsets_of(paths.depths)[:-1][has_path])
+        return cue_errors
+
+    def _descend(self, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per step: the example's cue, the fork's vector, and the odds against the side taken."""
+        cues = (hidden.T @ self.cue_weights).repeat(paths.depths, axis=0)
+        vectors = self.fork_vectors.take(paths.forks, axis=0)
+        log_odds = np.einsum("ij,ij->i", cues, vectors) + paths.log_odds
+        return cues, vectors, np.exp(np.clip(-paths.sides * log_odds, -80, 80))
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs with a row per example. Activations and unnormalised probabilities have a column each."""

@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model of the whole corpus.
 
-Every word is masked in turn, and its probability given both sides is that of its class, from a window network, times
-its share of that class, from exact corpus counts. Classes are frequency bands of about equal mass.
+Every word is masked in turn, and its probability given both sides comes from a window network with a hierarchical
+softmax: first its class, a frequency band, then each fork of a binary tree over the words of that band. Words outside
+the vocabulary form one more class, which they share by their exact corpus counts.
 
 The network sees every document once: shards of bounded size train copies side by side, which are then averaged. Only
 the network and the most frequent words are broadcast. The counts of all other words stay in a table and are joined.
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import VECTOR_BLOCKS, pieces, share, sum_vectors, vector_blocks, with_computed
 from hazecast.llm.masked_network import BORDER, Network, contexts_of
-from hazecast.llm.relational import settle
+from hazecast.llm.relational import freeing_shuffles, settle
+from hazecast.llm.word_tree import WordTree
 from hazecast.llm.words import offsets_of, owners_of, plain_words
 
 FREQUENT_WORDS = 1 << 18
@@ -39,11 +41,11 @@ _UNIT = 2.0**-20
 
 
 class Vocabulary(NamedTuple):
-    """The `frequent` words by rank. The last entry of each array is for all others, which form the last class."""
+    """The `frequent` words by rank. The tree's last word stands for all others; one count is `log_rare_share` of it."""
 
     frequent: pd.Index
-    classes: np.ndarray
-    log_shares: np.ndarray
+    tree: WordTree
+    log_rare_share: float
     class_shares: np.ndarray
 
 
@@ -108,12 +110,13 @@ def _train(hashed: DataFrame, frequent_words: int, shard_words: int, averagings:
     vocabulary = _vocabulary(_most_frequent(counts, frequent_words), total)
 
     shared = share(hashed.sparkSession, vocabulary)
-    network = Network.untrained(2 * OWN_EMBEDDINGS + 1, vocabulary.class_shares)
+    network = Network.untrained(2 * OWN_EMBEDDINGS + 1, vocabulary.class_shares, len(vocabulary.tree.log_odds))
     shards = max(math.ceil(total / shard_words / averagings), 1)
     texts = hashed.select("words", "luck", F.pmod(F.shiftright("luck", 32), shards).cast("int").alias("shard"))
     for part in range(averagings):
         own = texts.where(F.pmod("luck", averagings) == part).repartitionById(min(shards, MAX_TASKS), "shard")
-        sums = sum_vectors(_train_shards(own.distinct(), shared, network), len(network.flat()) + 1)
+        with freeing_shuffles(hashed.sparkSession):
+            sums = sum_vectors(_train_shards(own.distinct(), shared, network), len(network.flat()) + 1)
         network = network.with_flat(network.flat() + sums[1:] * _UNIT / max(sums[0], 1))
     return LanguageModel(vocabulary, network, counts.where("count > 1"))
 
@@ -156,8 +159,8 @@ def _vocabulary(frequent: pa.Table, total: int) -> Vocabulary:
     classes = np.unique(np.append(bands, CLASSES), return_inverse=True)[1]
     # The last class keeps one count for unseen words. Its share is that of a single count; the join adds the rest.
     masses = np.bincount(classes, np.append(counts, total - counts.sum() + 1))
-    log_shares = np.log(np.append(counts, 1) / masses[classes])
-    return Vocabulary(pd.Index(frequent["word"].to_numpy()), classes, log_shares, masses / masses.sum())
+    tree = WordTree.from_counts(classes, np.append(counts, 1))
+    return Vocabulary(pd.Index(frequent["word"].to_numpy()), tree, -math.log(masses[-1]), masses / masses.sum())
 
 
 class _Examples(NamedTuple):
@@ -180,7 +183,7 @@ def _train_shards(texts: DataFrame, vocabulary: Broadcast, network: Network) ->
 
     def train(shard: pa.Table) -> pa.Table:
         examples = _examples(shard.sort_by("luck")["words"].combine_chunks(), vocabulary.value)
-        trained = network.trained(examples.contexts, vocabulary.value.classes[examples.ranks])
+        trained = network.trained(examples.contexts, examples.ranks, vocabulary.value.tree)
         change = np.round((trained.flat() - network.flat()) / _UNIT).astype(np.int64)
         return pa.table(vector_blocks(math.ceil(len(examples.ranks) / 1000) * np.append(1, change)))
 
@@ -191,6 +194,6 @@ def _score(packed: pa.Array, model: Broadcast) -> list:
     """Each text's length, its log-likelihood as if all rare words had a count of 1, and those words."""
     vocabulary, network = model.value
     lengths, hashes, ranks, contexts = _examples(packed, vocabulary)
-    logs = network.log_probabilities(contexts, vocabulary.classes[ranks]) + vocabulary.log_shares[ranks]
+    logs = network.word_log_probabilities(contexts, ranks, vocabulary.tree) + (ranks < 0) * vocabulary.log_rare_share
     rare = pa.ListArray.from_arrays(offsets_of(ranks < 0)[offsets_of(lengths)], hashes[ranks < 0])
     return [lengths, np.bincount(owners_of(lengths), logs, len(lengths)), rare]

@@ -1,8 +1,9 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.storage import materialize
@@ -14,15 +15,21 @@ HOT_ROWS = 2_000
 HOT_KEYS = 500
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A query that is built and run in here frees its shuffle files as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive any executor, and free the shuffle files behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
