@@ -21,6 +21,9 @@ ANCHORS = (
     *"al con del el es las lo los no para por se una y".split(),
 )
 
+# A bucket of the index is paired in square tiles with about this many sets on a side.
+TILE_SETS = 500
+
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole number.
 _SLACK = 1e-9
 
@@ -140,12 +143,29 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     )
     # Two sets share at most the `rest` from their rarest common signature on.
     share = threshold / (1 + threshold)
-    small = index.where(F.col("rest") >= 2 * share * F.col("size") - _SLACK).alias("small")
-    large = index.withColumn("part", F.explode(F.array(F.col("part") - 1, "part"))).alias("large")
+    tiled = _tiled(index)
+    small = tiled.where(F.col("at_home") & (F.col("rest") >= 2 * share * F.col("size") - _SLACK)).alias("small")
+    large = tiled.alias("large")
     in_reach = F.expr(
-        """small.spot = large.spot AND small.part = large.part
+        """small.spot = large.spot AND small.part = large.part AND small.own = large.other AND small.other = large.own
         AND (small.size, small.class_id) < (large.size, large.class_id)"""
     ) & (F.least("small.rest", "large.rest") >= share * (F.col("small.size") + F.col("large.size")) - _SLACK)
     ids = ("small.class_id", "large.class_id")
     pairs = small.join(large, in_reach).select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))
     return pairs.distinct()
+
+
+def _tiled(index: DataFrame) -> DataFrame:
+    """Each posting in its length partition and the one below, with its `own` strip of the bucket and every `other`."""
+    postings = (
+        index.withColumn("at_home", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("part", F.when(F.col("at_home"), F.col("part")).otherwise(F.col("part") - 1))
+        .withColumn("bucket", F.xxhash64("spot", "part"))
+    )
+    sizes = settle(postings.groupBy("bucket").count().where(F.col("count") > TILE_SETS), "spot-buckets")
+    strips = F.coalesce(F.ceil(F.col("count") / TILE_SETS), F.lit(1))
+    return (
+        salted_join(postings, sizes, ["bucket"], hot_keys(sizes, "bucket", "count"), F.col("class_id"), "left")
+        .withColumn("own", F.pmod(F.xxhash64("class_id"), strips))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+    )

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.llm import fingerprints
 from hazecast.llm.fingerprints import ANCHORS, match_fingerprints, pruned_jaccard, spot_signatures
 from tests.llm.building import documents, frame, prose, tuples, with_clashing, words
 
@@ -60,6 +61,15 @@ def test_pruning_loses_no_match(spark, everything_hot, assert_native, threshold)
     assert tuples(matches.links) == [pair for pair in pairs if pair[2] >= threshold] != []
 
 
+def test_a_group_of_near_copies_is_paired_in_small_tiles(spark, monkeypatch):
+    made, tiled = [], fingerprints._tiled
+    monkeypatch.setattr(fingerprints, "TILE_SETS", 10)
+    monkeypatch.setattr(fingerprints, "_tiled", lambda index: made.append(tiled(index)) or made[0])
+    links = match_fingerprints(documents(spark, [f"{prose(1, 100)} of copy{number}" for number in range(100)])).links
+    assert tuples(links.select("class_id", "other_id")) == list(itertools.combinations(range(100), 2))
+    assert made[0].groupBy("spot", "part", "own", "other").count().agg(F.max("count")).first()[0] <= 20
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 100_000)
     framed = f"Home | News | Contact\n{prose(2)} end end\nShare Print"
