@@ -1,5 +1,6 @@
 """Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) as a Spark SQL expression."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -17,16 +18,25 @@ def banded_distance(one: Column, other: Column, limit: int) -> Column:
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be from 0 to {MAX_LIMIT}")
 
+    def scan(cores: Column) -> Column:
+        # A shared last character changes no distance, and keeps both arrays from being empty.
+        letters = F.transform(cores, lambda core: F.split(F.concat(core, F.lit(".")), ""))
+        return let(letters, lambda pair: _scan(pair[0], pair[1], limit))
+
+    return F.when(F.abs(F.length(one) - F.length(other)) <= limit, of_cores(one, other, scan)).otherwise(limit + 1)
+
+
+def of_cores(one: Column, other: Column, measure: Callable[[Column], Column]) -> Column:
+    """`measure` of an array of both strings without their common prefix and suffix, which changes no distance."""
+
     def after_prefix(prefix: Column) -> Column:
         rests = F.array(*(F.substr(text, prefix + 1) for text in (one, other)))
         return let(rests, lambda pair: let(_common(pair[0], pair[1], F.right), lambda suffix: cores(pair, suffix)))
 
     def cores(pair: Column, suffix: Column) -> Column:
-        # A shared last character changes no distance, and keeps both arrays from being empty.
-        return F.transform(pair, lambda text: F.split(F.concat(F.left(text, F.length(text) - suffix), F.lit(".")), ""))
+        return F.transform(pair, lambda text: F.left(text, F.length(text) - suffix))
 
-    distance = let(let(_common(one, other, F.left), after_prefix), lambda pair: _scan(pair[0], pair[1], limit))
-    return F.when(F.abs(F.length(one) - F.length(other)) <= limit, distance).otherwise(limit + 1)
+    return let(let(_common(one, other, F.left), after_prefix), measure)
 
 
 def _common(one: Column, other: Column, end) -> Column:

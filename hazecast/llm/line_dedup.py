@@ -2,8 +2,9 @@
 
 This is a partition-based edit join (Li, Deng, Wang and Feng, 2011). A line is cut into one segment more than its length
 class allows edits, so a near line must contain one unchanged and almost in place. Lines are indexed by their segments
-and length class, and probe that index with the substrings that could match. Pairs are never written out: a semi-join
-asks only whether some earlier line of a bucket passes the edit-distance check.
+and length class, and probe that index with the substrings that could match. The pairs of small buckets are listed
+without their texts, so that each is checked once. Those of crowded buckets are never written out: a semi-join asks only
+whether some earlier line is near, and rules out most by counting characters on either side of the shared segment.
 """
 
 from typing import NamedTuple
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.frames import union_all
-from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance
-from hazecast.llm.relational import hot_keys, let, salted_join, settle, unused_name
+from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance, of_cores
+from hazecast.llm.relational import hot_keys, hot_sizes, let, salted_join, settle, unused_name
 
 # A bucket with more lines than this is split further before its lines are compared.
 CROWDED_LINES = 32
@@ -27,9 +28,18 @@ TURNS = 3
 
 # A segment's key covers at least this many of its characters, and leaves out at most as many.
 _KEY_CHARS = 16
-_TALLIES = 16
+# Characters are tallied in eight alphabets for each of this many 64-bit words.
+_TALLY_WORDS = 4
+# One line in this many tells which buckets are hot. That only balances the work and never affects a result.
+_LINES_PER_PROBE = 100
+_SALTS = 256
+# An entry's `spot` packs, from the lowest bit: whether it is indexed, its segment's number, and where its key starts.
+_PART_BITS = MAX_LIMIT.bit_length()
 # Up to this length, Spark's compiled distance is the faster for a wide band. Its time grows with the length's square.
 _COMPILED_CHARS = 10_000
+# The edits that a pair of lines is allowed: in all, and on each side of the key that it shares.
+_ALLOWED = "least(later.allowed, earlier.allowed)"
+_SIDE_EDITS = {"left": "later.part", "right": f"({_ALLOWED} - later.part)"}
 
 
 class _Edits(NamedTuple):
@@ -125,13 +135,17 @@ def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
             "version",
             "line_no",
             "place",
+            "hash",
+            F.length("line").alias("length"),
             exact.alias("exact"),
             *(F.when(~exact, F.col(name)).alias(name) for name in ("line", "buckets")),
         ),
         "suspect-lines",
     )
     columns = ["doc_id", "version", "line_no", "exact"]
-    removed = suspects.where("exact").select(columns).union(_near_repeats(suspects, edits, columns))
+    firsts = suspects.where(~F.col("exact"))
+    near = firsts.join(_near_repeats(firsts, edits), "hash", "left_semi")
+    removed = suspects.where("exact").select(columns).union(near.select(columns))
     return settle(
         removed.repartition("doc_id")
         .distinct()
@@ -145,127 +159,213 @@ def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     )
 
 
-def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int) -> DataFrame:
-    """The `key` of each bucket that a line probes in this turn, and whether it is also `indexed` there.
+def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int = 0, turns: int = 1) -> DataFrame:
+    """The `key` of each bucket that a line probes in this turn, and the `spot` from which it does.
 
-    With `k` edits, some intact segment `i` has at most `i` before it and `k - i` after it. Placing each segment from
+    With `k` edits, some intact segment `i` has `i` before it and at most `k - i` after it. Placing each segment from
     the nearer end of the line thus leaves only a few shifts to try. The key of a wide segment starts at its first
     space, so that neighbouring shifts mostly give the same key. Equal segments always do.
     """
-    length, part, last, width, slack, reach, at = map(F.col, "length part last width slack reach at".split())
+    length, allowed, part, last = map(F.col, "length allowed part last".split())
+    shortest, width, slack, reach, at = map(F.col, "shortest width slack reach at".split())
 
-    def length_class(chars: Column) -> Column:
-        """A length rounded down to three significant bits, in classes so wide that a probe reaches two at most."""
+    def class_width(chars: Column) -> Column:
+        """Lengths are rounded down to three significant bits, in classes so wide that a probe reaches two at most."""
         bits = F.greatest(F.length(F.bin(chars)) - 3, F.lit(max(2 * edits.fewest - 1, 0).bit_length()))
-        shortest = F.call_function("shiftleft", F.call_function("shiftright", chars, bits), bits)
-        longest = shortest + F.call_function("shiftleft", F.lit(1), bits) - 1
-        return F.struct(shortest.alias("shortest"), edits.at(longest).alias("last"))
+        return F.call_function("shiftleft", F.lit(1), bits)
 
     def key_start(segment_start: Column) -> Column:
         return F.least(F.position(F.lit(" "), "region", segment_start), segment_start + slack)
 
-    reached = [F.greatest(length - edits.at(length), F.lit(min_chars)), length + edits.at(length)]
-    start = F.when(2 * part <= last, part * width).otherwise(length - (last + 1 - part) * width)
+    reached = {"lower": F.greatest(length - allowed, F.lit(min_chars)), "own": length, "upper": length + allowed}
+    from_left = 2 * part <= last
+    start = F.when(from_left, part * width).otherwise(length - (last + 1 - part) * width)
+    # A shift gives the key of the one before, unless it has just passed a space or finds none within the slack.
+    has_new_key = F.pmod(F.position(F.lit(" "), "region", at - 1) - at, 2**31 - 1) >= slack
     return (
         lines.select("hash", "line", F.length("line").alias("length"))
         .where(length >= min_chars)
-        .withColumn("own", length_class(length).shortest)
-        .select("*", F.inline(F.array_distinct(F.array(*map(length_class, reached)))))
-        .withColumn("width", (F.col("shortest") / (last + 1)).cast("int"))
+        .withColumn("allowed", edits.at(length))
+        .withColumns({name: chars.bitwiseAND(-class_width(chars)) for name, chars in reached.items()})
+        .withColumn("shortest", F.explode(F.array_distinct(F.array("lower", "upper"))))
+        .withColumn("last", edits.at(shortest + class_width(shortest) - 1))
+        .withColumns({"width": (shortest / (last + 1)).cast("int"), "allowed": F.least(allowed, last)})
         .withColumn("slack", F.least(F.greatest(width - _KEY_CHARS, F.lit(0)), F.lit(_KEY_CHARS)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), last)))
-        .where(part % TURNS == turn)
-        .withColumn("reach", F.least(part, last - part))
-        .withColumn("region", F.concat(F.substring("line", start - reach + 1, width + 2 * reach), F.lit(" ")))
-        .withColumn("home", F.when(F.col("shortest") == F.col("own"), key_start(reach + 1)))
+        .withColumn("part", F.explode(F.lit(list(range(turn, MAX_LIMIT + 1, turns)))))
+        .where(part <= allowed)
+        .withColumn("reach", F.when(from_left, part).otherwise(allowed - part))
+        .withColumn("skipped", start - reach)
+        .withColumn("region", F.concat(F.substring("line", F.col("skipped") + 1, width + 2 * reach), F.lit(" ")))
+        .withColumn("home", F.when(shortest == F.col("own"), key_start(reach + 1)))
         .withColumn("at", F.explode(F.sequence(F.lit(1), 2 * reach + 1)))
-        .where((at == 1) | (slack == 0) | (key_start(at) != key_start(at - 1)))
+        .where(has_new_key)
         .withColumn("at", key_start(at))
         .select(
             "hash",
-            F.xxhash64("shortest", part, F.substring("region", at, width - slack)).alias("key"),
-            at.eqNullSafe(F.col("home")).alias("indexed"),
+            F.xxhash64(shortest, part, F.substring("region", at, width - slack)).alias("key"),
+            _spot(F.col("skipped") + at - 1, part, at.eqNullSafe(F.col("home"))).alias("spot"),
         )
     )
 
 
+def _spot(cut: Column, part: Column, indexed: Column) -> Column:
+    return 2 * (F.shiftleft(cut.cast("long"), _PART_BITS) + part) + indexed.cast("int")
+
+
+def _spot_fields() -> dict[str, Column]:
+    """The `cut` characters before an entry's key, its segment's number, and whether it is that segment of its line."""
+    return {
+        "cut": F.shiftright("spot", _PART_BITS + 1).cast("int"),
+        "part": F.shiftright("spot", 1).bitwiseAND(2**_PART_BITS - 1).cast("int"),
+        "indexed": F.col("spot").bitwiseAND(1) == 1,
+    }
+
+
 def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per line, the `buckets` in which it meets another line. Most lines have none and are never compared."""
-    met = union_all([_shared_entries(_entries(distinct, edits, min_chars, turn)) for turn in range(TURNS)])
+    probes = _entries(distinct.where(F.pmod("hash", _LINES_PER_PROBE) == 0), edits, min_chars)
+    hot = hot_sizes(probes.groupBy("key").agg((F.count("*") * _LINES_PER_PROBE).alias("size")), "key", "size")
+    met = union_all([_shared_entries(_entries(distinct, edits, min_chars, turn, TURNS), hot) for turn in range(TURNS)])
     tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
-    bucket = F.struct("key", "indexed", (F.col("size") > CROWDED_LINES).alias("crowded"), tiles.alias("tiles"))
-    return settle(met.groupBy("hash").agg(F.array_distinct(F.collect_list(bucket)).alias("buckets")), "line-buckets")
+    fields = _spot_fields() | {"crowded": F.col("size") > CROWDED_LINES, "tiles": tiles}
+    bucket = F.struct("key", *(column.alias(name) for name, column in fields.items()))
+    return settle(met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets")), "line-buckets")
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """The entries whose bucket holds several, one of them indexed, with its `size`."""
-    shared = settle(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("size"), F.bool_or("indexed").alias("filled"))
-        .where("size > 1 AND filled"),
-        "shared-buckets",
-    )
-    met = salted_join(entries, shared, ["key"], hot_keys(shared, "key", "size"), F.col("hash"))
-    return settle(met.drop("filled"), "shared-entries")
-
+def _shared_entries(entries: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """The entries whose bucket holds several lines, one of them indexed, with its `size`.
 
-def _near_repeats(suspects: DataFrame, edits: _Edits, columns: list[str]) -> DataFrame:
-    """The lines that have an earlier line within the allowed edits in one of their buckets, at least once each."""
-    line, length = F.col("line"), F.length("line")
-    crowded = F.exists("buckets", lambda bucket: bucket.crowded)
-    meets_short = edits.at(length - edits.fewest) == edits.fewest
-    entries = (
-        suspects.where(~F.col("exact"))
-        .withColumns(
-            {
-                "length": length,
-                "allowed": edits.at(length),
-                "views": F.when(crowded & meets_short, _views(line, edits.fewest)).otherwise(F.array()),
-                "tallies": F.when(crowded, F.transform(_by_alphabet(line, _TALLIES), lambda own: F.length(own))),
-                "probed": F.col("buckets.key"),
-                "own": F.filter("buckets", lambda bucket: bucket.indexed)["key"],
-            }
-        )
-        .select("*", F.inline("buckets"))
+    Counting and joining read one shuffle. The `hot` buckets need no count, so their entries are dealt over all tasks.
+    """
+    key, slot, salt = map(F.col, ("key", "slot", "salt"))
+    dealt = (
+        entries.withColumn("salt", F.when(key.isin(list(hot)), F.hash("hash").bitwiseAND(_SALTS - 1) + 1).otherwise(0))
+        .select(key.bitwiseXOR(salt).alias("slot"), "salt", "hash", "spot")
+        .repartition("slot")
+    )
+    is_shared = (F.min("hash") < F.max("hash")) & F.bool_or(_spot_fields()["indexed"]) | (F.max(salt) > 0)
+    shared = dealt.groupBy("slot").agg(F.count("*").alias("size"), is_shared.alias("is_shared")).where("is_shared")
+    estimates = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry)).cast("map<long,long>")
+    met = dealt.join(shared.hint("shuffle_hash"), "slot").withColumn("key", slot.bitwiseXOR(salt))
+    size = F.when(salt > 0, estimates[key]).otherwise(F.col("size"))
+    return settle(met.select("hash", "key", "spot", size.alias("size")), "shared-entries")
+
+
+def _near_repeats(lines: DataFrame, edits: _Edits) -> DataFrame:
+    """The `hash` of each line that has an earlier one within the allowed edits in one of its buckets, at least once."""
+    lines = lines.select("hash", "place", "line", "length", edits.at(F.col("length")).alias("allowed"), "buckets")
+    return _with_near_in_crowded_buckets(_near_in_small_buckets(lines, edits), lines, edits)
+
+
+def _near_in_small_buckets(lines: DataFrame, edits: _Edits) -> DataFrame:
+    entries = lines.select("hash", "place", "length", "allowed", F.inline("buckets")).where(~F.col("crowded"))
+    meet = F.expr("later.key = earlier.key AND earlier.place < later.place") & _sides_may_match(tallied=False)
+    pairs = (
+        entries.alias("later")
+        .join(entries.where("indexed").alias("earlier"), meet)
+        .selectExpr("later.hash AS later_hash", "earlier.hash AS earlier_hash")
+        .distinct()
+    )
+    for side in ("earlier", "later"):
+        pairs = pairs.join(lines.hint("merge").alias(side), F.expr(f"{side}_hash = {side}.hash"))
+    are_near = _within(F.col("earlier.line"), F.col("later.line"), F.expr(_ALLOWED), edits)
+    return settle(pairs.where(are_near).select("later.hash"), "near-lines")
+
+
+def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Edits) -> DataFrame:
+    """Add to the lines `found` so far. Those search no further, but later lines may still repeat them."""
+    line, cut = F.col("line"), F.col("cut")
+    meets_short = edits.at(F.col("length") - edits.fewest) == edits.fewest
+    entries = settle(
+        lines.where(F.array_contains("buckets.crowded", True))
+        .withColumn("views", F.when(meets_short, _views(line, edits.fewest)).otherwise(F.array()))
+        .withColumn("letters", _tallied_letters(line))
+        .select("*", F.inline(F.filter("buckets", lambda bucket: bucket.crowded)))
+        .withColumns({"left": _tallies(F.left("letters", cut)), "right": _tallies(F.substr("letters", cut + 1))})
+        .drop("buckets", "letters", "crowded"),
+        "crowded-entries",
     )
 
     def dealt(tiles: Column) -> DataFrame:
-        """Views split a crowded bucket's short lines. More edits would need alphabets too small to tell lines apart."""
+        """Views split a bucket's short lines. More edits would need alphabets too small to tell lines apart."""
         cells = F.concat("views", F.when(F.col("allowed") > edits.fewest, tiles).otherwise(F.array()))
-        cell = F.explode(F.when(F.col("crowded"), cells).otherwise(F.array(F.lit(0))))
-        return entries.withColumn("cell", cell).drop("buckets", "views")
+        words = {f"{side}{word}": F.col(side)[word] for side in ("left", "right") for word in range(_TALLY_WORDS)}
+        return entries.withColumns(words).withColumn("cell", F.explode(cells))
 
     later = dealt(F.array(F.pmod(F.hash("place"), F.col("tiles"))))
-    earlier = dealt(F.sequence(F.lit(0), F.col("tiles") - 1)).where("indexed")
-    meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell AND earlier.place < later.place")
-    near = meet & _are_near(edits)
-
-    def found(turn: int) -> DataFrame:
+    earlier = dealt(F.sequence(F.lit(0), F.col("tiles") - 1)).where("indexed").hint("merge")
+    may_be_near = _sides_may_match(tallied=True) & F.expr("earlier.place < later.place")
+    meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell")
+    near = meet & F.when(may_be_near, _sides_match(edits)).otherwise(False)
+    # Comparing costs far more per byte than Spark assumes when it merges small partitions, so their number is fixed.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    for turn in range(0 if entries.isEmpty() else TURNS):
         due = F.pmod("key", TURNS) == turn
-        repeats = later.where(due).alias("later").join(earlier.where(due).alias("earlier"), near, "left_semi")
-        return settle(repeats.select(columns), "near-lines")
-
-    return union_all([found(turn) for turn in range(TURNS)])
+        sides = later.where(due).join(found, "hash", "left_anti"), earlier.where(due)
+        one, other = (side.repartition(n_tasks, "key", "cell") for side in sides)
+        repeats = one.alias("later").join(other.alias("earlier"), near, "left_semi")
+        found = found.union(settle(repeats.select("hash").distinct(), "near-lines"))
+    return found
 
 
-def _are_near(edits: _Edits) -> Column:
-    """The check of a `later` against an `earlier` line, cheapest test first.
+def _sides_may_match(tallied: bool) -> Column:
+    """Whether a `later` and an `earlier` line can have `part` edits before their shared key, and the rest after it.
 
-    A small bucket leaves a pair to the first bucket that it shares. A crowded one compares the lines' tallies of
-    characters per alphabet, which an edit changes by two at most.
+    Near lines do in one of their buckets. An edit changes a side's length by one at most, and its length and tallies
+    together by two at most.
     """
-    allowed = F.least("later.allowed", "earlier.allowed")
-    gaps = F.zip_with("later.tallies", "earlier.tallies", lambda one, other: F.abs(one - other))
-    due = F.when(F.col("later.crowded"), F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap) <= 2 * allowed)
-    due = due.otherwise(F.col("later.key") == F.array_min(F.array_intersect("later.probed", "earlier.own")))
-    lines = F.col("earlier.line"), F.col("later.line")
-    narrow, wide = (banded_distance(*lines, limit) for limit in edits)
-    within = (
-        F.when(allowed == edits.fewest, narrow <= allowed)
-        .when(F.col("later.length") <= _COMPILED_CHARS, F.call_function("levenshtein", *lines, allowed) >= 0)
-        .otherwise(wide <= allowed)
-    )
-    return (F.abs(F.col("later.length") - F.col("earlier.length")) <= allowed) & due & within
+    gaps = {"left": "later.cut - earlier.cut", "right": "later.length - later.cut - earlier.length + earlier.cut"}
+    tests = []
+    for side, edits in _SIDE_EDITS.items():
+        tests.append(f"abs({gaps[side]}) <= {edits}")
+        if tallied:
+            changes = [f"bit_count(later.{side}{word} ^ earlier.{side}{word})" for word in range(_TALLY_WORDS)]
+            tests.append(f"abs({gaps[side]}) + {' + '.join(changes)} <= 2 * {edits}")
+    return F.expr(" AND ".join(tests))
+
+
+def _sides_match(edits: _Edits) -> Column:
+    """The exact form of `_sides_may_match`. The side with fewer edits to spend fails sooner, so it goes first."""
+    fields = "struct({} AS one, {} AS other, {} AS allowed)".format
+    left = fields("left(earlier.line, earlier.cut)", "left(later.line, later.cut)", _SIDE_EDITS["left"])
+    right = fields("substr(earlier.line, earlier.cut + 1)", "substr(later.line, later.cut + 1)", _SIDE_EDITS["right"])
+    sides = F.expr(f"IF(2 * later.part <= {_ALLOWED}, array({left}, {right}), array({right}, {left}))")
+    return F.forall(sides, lambda side: _within(side.one, side.other, side.allowed, edits))
+
+
+def _within(one: Column, other: Column, allowed: Column, edits: _Edits) -> Column:
+    """Whether these parts of a `later` and an `earlier` line are at most `allowed` edits apart."""
+
+    def within_wide_band(cores: Column) -> Column:
+        compiled = F.call_function("levenshtein", cores[0], cores[1], allowed) >= 0
+        banded = banded_distance(cores[0], cores[1], edits.most) <= allowed
+        return F.when(F.length(cores[0]) <= _COMPILED_CHARS, compiled).otherwise(banded)
+
+    narrow, wide = banded_distance(one, other, edits.fewest) <= allowed, of_cores(one, other, within_wide_band)
+    return F.when(F.expr(_ALLOWED) == edits.fewest, narrow).otherwise(wide)
+
+
+def _tallied_letters(line: Column) -> Column:
+    """The line with each character replaced by the letter of its alphabet, from "A" on."""
+    codes = range(1, 0xC0)
+    letters = "".join(chr(ord("A") + code % (8 * _TALLY_WORDS)) for code in codes)
+    return F.translate(_last_bytes(line), "".join(map(chr, codes)), letters)
+
+
+def _tallies(letters: Column) -> Column:
+    """How often each letter occurs, a byte each, in a cyclic code in which counting one on flips one bit."""
+
+    def word(text: Column, first: Column) -> Column:
+        def append(packed: Column, code: Column) -> Column:
+            count = F.octet_length(text) - F.octet_length(F.replace(text, F.char(code)))
+            byte = F.call_function("shiftright", F.lit(0xFF00FF), count % 16).bitwiseAND(0xFF)
+            return F.shiftleft(packed, 8).bitwiseOR(byte)
+
+        return F.aggregate(F.sequence(first, first + 7), F.lit(0).cast("long"), append)
+
+    firsts = F.lit([ord("A") + 8 * number for number in range(_TALLY_WORDS)])
+    return let(letters, lambda text: F.transform(firsts, lambda first: word(text, first)))
 
 
 def _views(line: Column, max_edits: int) -> Column:
@@ -278,7 +378,12 @@ def _views(line: Column, max_edits: int) -> Column:
 
 
 def _by_alphabet(line: Column, count: int) -> Column:
-    """The line reduced to each of `count` disjoint alphabets. A character's last UTF-8 byte decides its alphabet."""
+    """The line reduced to each of `count` disjoint alphabets."""
     alphabets = ["".join(f"\\x{code:02x}" for code in range(first, 0xC0, count)) for first in range(count)]
-    last_bytes = F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")
-    return let(last_bytes, lambda text: F.array(*(F.regexp_replace(text, f"[^{own}]+", "") for own in alphabets)))
+    others = [f"[^{own}]+" for own in alphabets]
+    return let(_last_bytes(line), lambda text: F.array(*(F.regexp_replace(text, other, "") for other in others)))
+
+
+def _last_bytes(line: Column) -> Column:
+    """The line with each character replaced by its last UTF-8 byte, which decides its alphabet."""
+    return F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")

@@ -136,3 +136,23 @@ def test_no_rows_give_no_rows(spark):
 def test_query_equals_the_comparison_of_all_pairs(spark, small_data):
     texts = [row["text"] for row in stored(small_data, "documents")]
     assert tuples(queries.deduped_lines(spark, small_data)) == deduped_by_all_pairs(texts, None, 20)
+
+
+def test_lines_too_different_before_their_shared_segments_are_not_aligned(spark, monkeypatch):
+    def refuse(*_):
+        return F.raise_error("an edit distance was computed").cast("int")
+
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 1)
+    monkeypatch.setattr(line_dedup, "banded_distance", refuse)
+    lines = [f"{start * 8}one stock phrase of many{end * 8}" for start, end in itertools.permutations("bdgj", 2)]
+    assert tuples(drop_repeated_lines(documents(spark, lines))) == list(enumerate(lines))
+
+
+def test_a_hot_group_of_near_copies_equals_the_comparison_of_all_pairs(spark, everything_hot, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PROBE", 2)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 30)
+    dice = random.Random(5)
+    lines = [with_typos(dice, line, dice.randrange(22)) for line in (prose(5)[:300], "ab " * 70) for _ in range(80)]
+    expected = deduped_by_all_pairs(lines, None, 20)
+    assert 40 < sum(row[-1] for row in expected) < 150
+    assert tuples(dedupe_lines(documents(spark, lines))) == expected
