@@ -10,6 +10,8 @@ from hazecast.jobs.workspace import Workspace
 from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
+from hazecast.operators.ordered import per_group
+from hazecast.schema import LOCATION
 from hazecast.sources.responses import last_items, screen_responses
 from hazecast.sources.series_ends import SeriesEnds
 from hazecast.storage import materialize, scratch_scope
@@ -20,7 +22,8 @@ log = logging.getLogger(__name__)
 def load_readings(workspace: Workspace, readings: DataFrame) -> None:
     """Build the features of a whole arrival log and upsert them. Rows are stored uncleaned; readers clean."""
     with scratch_scope(workspace.spark):
-        workspace.feature_table().upsert(with_features(current_observations(readings)))
+        features = per_group(readings, LOCATION, lambda own, layout: with_features(current_observations(own), layout))
+        workspace.feature_table().upsert(features, unique=True)
 
 
 def ingest_hourly(

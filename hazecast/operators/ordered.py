@@ -73,6 +73,19 @@ def find_layout(rows: DataFrame, by: Sequence[str], order: str) -> Layout:
     return Layout(tuple(sorted(set(cuts))), group.isNotNull() & group.isin(list(long_groups)))
 
 
+def per_group(rows: DataFrame, by: Sequence[str], work: Callable[[DataFrame, Layout | None], DataFrame]) -> DataFrame:
+    """`work` on rows that may repeat their keys, with one shuffle for all its steps within groups of moderate size.
+
+    A group with too many rows for one task reaches `work` apart, unshuffled and without a layout, so that its copies
+    can be reduced where they lie.
+    """
+
+    def gathered(part: DataFrame, layout: Layout) -> DataFrame:
+        return work(part, None) if layout.cuts else work(part.repartition(*by), layout)
+
+    return find_layout(rows.withColumn("_row", F.monotonically_increasing_id()), by, "_row").apply(rows, gathered)
+
+
 def with_neighbours(
     rows: DataFrame,
     by: Sequence[str],

@@ -94,7 +94,7 @@ def feature_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     actions = materialize(was_stored.fillna({"action": "inserted"}), "actions")
     table.upsert(batch)
     table.upsert(batch)
-    return table.read().join(actions, KEY, "left").fillna({"action": "kept"}).select(*FEATURES.names, "action")
+    return table.read_labelled(actions, "action").fillna({"action": "kept"})
 
 
 def feature_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:

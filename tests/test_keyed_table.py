@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 
 from hazecast.frames import small_frame
 from hazecast.schema import row_type
+from hazecast.sources import keyed_table
 from hazecast.sources.keyed_table import KeyedTable, TableSpec, UnfinishedUpsert
 from hazecast.sources.retries import RetryPolicy
 from tests.building import files_in, hour, records
@@ -162,3 +163,25 @@ def test_retries_end_after_five_attempts_or_a_lasting_failure(monkeypatch, error
     with pytest.raises(type(error)):
         RetryPolicy().run(write)
     assert (slept, len(attempts)) == (pauses, len(pauses) + 1)
+
+
+def test_rows_kept_from_large_files_are_not_shuffled(table, monkeypatch):
+    def readings(step: int, value: str):
+        ids = table.spark.range(0, 9000, step)
+        return ids.selectExpr("'b' AS location_id", "timestamp_seconds(id) AS timestamp", f"{value} AS value")
+
+    table.upsert(readings(1, "id"))
+    shuffled, by_date = [], keyed_table._by_date
+    monkeypatch.setattr(keyed_table, "MERGED_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "_by_date", lambda rows: shuffled.append(rows.count()) or by_date(rows))
+    table.upsert(readings(9, "NULL"))
+    assert shuffled == [1000]
+    assert values(table) == [*(number if number % 9 else None for number in range(9000)), 1, 2, 3]
+
+
+def test_labels_reach_their_rows_without_a_shuffle_by_key(table):
+    upsert(table, {2: 4})
+    labels = table.read().where("value < 4").selectExpr("location_id", "timestamp", "IF(value = 2, 'x', 'y') AS label")
+    labelled = table.read_labelled(labels, "label")
+    assert [row["label"] for row in records(labelled, "timestamp")] == ["y", "x", None, "y"]
+    assert "hashpartitioning(location_id" not in labelled._jdf.queryExecution().executedPlan().toString()
