@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.utc import add_hours, as_utc, calendar_columns, instant
 from hazecast.operators.cleaning import keep_last
 from hazecast.operators.features import HISTORY_ROWS, continue_features, history_columns, recent_history, with_features
-from hazecast.operators.ordered import with_neighbours
+from hazecast.operators.ordered import Layout, per_group, with_neighbours
 from hazecast.schema import FEATURES, KEY, LOCATION, MEASUREMENTS, OBSERVATION
 from hazecast.storage import materialize
 
@@ -16,6 +16,9 @@ from hazecast.storage import materialize
 FIRST_FETCH = timedelta(days=7)
 OVERLAP_HOURS = 24
 
+# One time per location is broadcast for up to this many locations, some 100 MB.
+BROADCAST_LOCATIONS = 1_000_000
+
 
 def newest_items(items: DataFrame) -> DataFrame:
     """One observation per key, from the response that landed last. No response may give a key twice."""
@@ -99,15 +102,15 @@ def corrections(source: DataFrame, stored: DataFrame, marks: DataFrame) -> DataF
 
     `changed` names the measurements that differ, and `stored_aqi` is the index that would be replaced.
     """
-    behind = source.join(marks, LOCATION).where(F.col("timestamp") <= F.col("mark"))
-    compared = behind.join(stored.select(*KEY, F.struct(*MEASUREMENTS).alias("stored")), KEY, "left")
+    compared = source.join(stored.select(*KEY, F.struct(*MEASUREMENTS).alias("stored")), KEY, "left")
     differing = ", ".join(f"IF(stored IS NULL OR {name} <=> stored.{name}, NULL, '{name}')" for name in MEASUREMENTS)
-    return compared.select(
+    found = compared.select(
         *OBSERVATION.names,
         F.when(F.col("stored").isNull(), "missing").otherwise("corrected").alias("kind"),
         F.expr(f"array_compact(array({differing}))").alias("changed"),
         F.col("stored.aqi").alias("stored_aqi"),
     ).where((F.col("kind") == "missing") | (F.size("changed") > 0))
+    return found.join(marks, LOCATION).where(F.col("timestamp") <= F.col("mark")).select(*found.columns)
 
 
 def repaired_features(stored: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -117,14 +120,16 @@ def repaired_features(stored: DataFrame, repairs: DataFrame) -> DataFrame:
         reach = window.rowsBetween(-HISTORY_ROWS, 0)
         return history_columns(window) | {"is_reached": F.max("is_repair").over(reach)}
 
-    first_repairs = repairs.groupBy(*LOCATION).agg(F.min("timestamp").alias("first_repair"))
+    def repair(series: DataFrame, layout: Layout | None) -> DataFrame:
+        current = keep_last(series, "is_repair")
+        return with_neighbours(current, LOCATION, "timestamp", derive, back=HISTORY_ROWS, layout=layout)
+
+    first_repairs = materialize(repairs.groupBy(*LOCATION).agg(F.min("timestamp").alias("first_repair")), "firsts")
+    if first_repairs.count() <= BROADCAST_LOCATIONS:
+        first_repairs = F.broadcast(first_repairs)
     touched, is_earlier = stored.join(first_repairs, LOCATION), F.col("timestamp") < F.col("first_repair")
     history = materialize(recent_history(touched.where(is_earlier)), "history")
-    kept = touched.where(~is_earlier).join(repairs, KEY, "left_anti").select(*OBSERVATION.names)
-    series = (
-        repairs.select(*OBSERVATION.names, F.lit(True).alias("is_repair"))
-        .unionByName(kept, allowMissingColumns=True)
-        .unionByName(history, allowMissingColumns=True)
-    )
-    derived = with_neighbours(series, LOCATION, "timestamp", derive, back=HISTORY_ROWS)
+    before = touched.where(~is_earlier).select(*OBSERVATION.names).unionByName(history, allowMissingColumns=True)
+    after = repairs.select(*OBSERVATION.names, F.lit(True).alias("is_repair"))
+    derived = per_group(after.unionByName(before.withColumn("is_repair", F.lit(False))), LOCATION, repair)
     return derived.where("is_reached").withColumns(calendar_columns()).select(*FEATURES.names)

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.operators.ordered import per_group
 from hazecast.plans.dataset import Dataset
 from hazecast.schema import LOCATION
+from hazecast.storage import materialize
 from tests.building import column, reading, write_tables
 from tests.comparing import assert_same_rows
 
@@ -47,3 +49,9 @@ def test_a_location_with_countless_copies_is_not_gathered(spark, tmp_path, tiny_
     log = Dataset(spark, write_tables(tmp_path, readings=readings)).table("readings")
     assert per_group(log, LOCATION, work).count() == 2
     assert parts == {"spread": {"busy"}, "gathered": {"quiet"}}
+
+
+def test_a_repair_shuffles_the_stored_rows_once(spark, small_data):
+    stored = materialize(Dataset(spark, small_data).features(), "stored")
+    repairs = materialize(stored.where("hour = 3"), "repairs")
+    assert shuffle_keys(incremental.repaired_features(stored, repairs)) == [["location_id"]]
