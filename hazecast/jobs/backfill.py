@@ -10,8 +10,9 @@ from hazecast.models.forecasting import forecast_recursively, starting_rows
 from hazecast.operators.cleaning import drop_invalid
 from hazecast.operators.features import with_features
 from hazecast.operators.incremental import newest_items, trailing_days
+from hazecast.operators.ordered import per_group
 from hazecast.operators.published import daily_outlook
-from hazecast.schema import FEATURES
+from hazecast.schema import FEATURES, LOCATION
 from hazecast.sources.registry import load_model
 from hazecast.sources.responses import last_items, screen_responses
 from hazecast.storage import materialize, scratch_scope
@@ -34,7 +35,8 @@ def rebuild_from_source(
 ) -> DataFrame:
     """Clean feature rows derived from the source's last `days` days alone."""
     items = last_items(screen_responses(responses, workspace.quarantine("responses")))
-    features = with_features(newest_items(trailing_days(items, as_of, days)))
+    recent = trailing_days(items, as_of, days)
+    features = per_group(recent, LOCATION, lambda own, layout: with_features(newest_items(own), layout))
     return materialize(drop_invalid(features).select(*FEATURES.names), "backfill")
 
 
