@@ -12,7 +12,7 @@ from hazecast.functions.metrics import fit_metrics, rmse
 from hazecast.functions.utc import utc_date
 from hazecast.models.model import Model
 from hazecast.models.ridge import Ridge, cumulative_moments, solve_ridge
-from hazecast.models.scoring import own_linear_prediction, prediction
+from hazecast.models.scoring import masked_predictions, own_linear_prediction, prediction
 from hazecast.operators.evaluation import NEGLIGIBLE, without_noise
 from hazecast.operators.examples import TrainingSet
 from hazecast.schema import KEY, LOCATION, MODEL_PARAMETERS, row_type
@@ -29,19 +29,17 @@ def importance_by_masking(examples: DataFrame, model: Model) -> DataFrame:
     # A constant's mean must be that constant, whatever the sum was rounded to.
     averages = [F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)) for name in inputs]
     means = dict(zip(inputs, examples.agg(*averages, F.count("*")).first()))
-    masked = {name: F.when(F.col("input_name") == name, means[name]).otherwise(F.col(name)) for name in inputs}
     scores = (
-        examples.withColumn("ordinary", prediction(model))
-        .withColumn("input_name", F.explode(F.lit(inputs).cast("array<string>")))
-        .withColumns(masked)
-        .withColumn("masked", prediction(model))
-        .groupBy("input_name")
+        examples.select("target", masked_predictions(model, means).alias("scored"))
+        .select("target", "scored.ordinary", F.posexplode("scored.masked").alias("place", "masked"))
+        .groupBy("place")
         .agg(
             F.count("*").alias("n_rows"),
             rmse(F.col("ordinary") - F.col("target")).alias("rmse"),
             rmse(F.col("masked") - F.col("target")).alias("masked_rmse"),
             F.avg(F.abs(F.col("masked") - F.col("ordinary"))).alias("shift"),
         )
+        .withColumn("input_name", F.get(F.lit(inputs).cast("array<string>"), "place"))
     )
     listed = [{"input_name": name, "mean": mean} for name, mean in means.items()]
     names = small_frame(examples.sparkSession, listed, row_type(input_name=StringType(), mean=DoubleType()))

@@ -47,6 +47,15 @@ class Model:
             total += weight * (x[:, self.inputs.index(feature)] - mean) / scale
         return total + self.trees.leaf_sums(x) if self.trees else total
 
+    def shifts(self, x: np.ndarray, stand_ins: dict[str, float]) -> np.ndarray:
+        """Per input of `stand_ins`, how each row's prediction moves when that input alone takes the value given."""
+        shifts = np.zeros((len(stand_ins), len(x)))
+        changes = {self.inputs.index(name): value for name, value in stand_ins.items()}
+        for own, (place, value) in zip(shifts, changes.items(), strict=True):
+            if slope := sum(term.weight / term.scale for term in self.terms if term.feature == self.inputs[place]):
+                own += slope * (value - x[:, place])
+        return shifts + self.trees.shifts(x, changes) if self.trees else shifts
+
     def roll_forward(self, x: np.ndarray, steps: int, feedback: Sequence[str]) -> np.ndarray:
         """`steps` predictions per row, each replacing the `feedback` inputs for the next."""
         return roll_forward(lambda now, rows: self.predict(now[rows]), x, self.inputs, steps, feedback)

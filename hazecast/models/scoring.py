@@ -36,6 +36,20 @@ def prediction(model: Model, only_where: Column | bool = True) -> Column:
     return predict(F.when(is_scored, _input_array(model)))
 
 
+def masked_predictions(model: Model, stand_ins: dict[str, float | None]) -> Column:
+    """The `ordinary` prediction, and as `masked` one for each input of `stand_ins` with that input alone replaced."""
+
+    @F.arrow_udf("struct<ordinary:double,masked:array<double>>")
+    def predict(rows: pa.Array) -> pa.Array:
+        x, is_given = _matrix(rows, model)
+        ordinary, shifts = np.zeros(len(rows)), np.zeros((len(rows), len(stand_ins)))
+        ordinary[is_given], shifts[is_given] = model.predict(x), model.shifts(x, stand_ins).T
+        fields = pa.array(ordinary, mask=~is_given), _as_lists(ordinary[:, None] + shifts, is_given)
+        return pa.StructArray.from_arrays(fields, ["ordinary", "masked"])
+
+    return predict(F.when(~lacks_inputs(model.inputs), _input_array(model)))
+
+
 def trajectory(model: Model, steps: int, feedback: Sequence[str] = FEEDBACK_INPUTS) -> Column:
     """An array of `steps` predictions, each fed back unrounded into the next; all null if an input is missing."""
 

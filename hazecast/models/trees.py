@@ -64,6 +64,33 @@ class Trees:
         chunks = np.array_split(x, 1 + len(x) * len(self) // CHUNK_CELLS)
         return np.concatenate([leaves(chunk).sum(axis=1) for chunk in chunks])
 
+    def shifts(self, x: np.ndarray, changes: dict[int, float]) -> np.ndarray:
+        """Per feature of `changes`, how each row's sum moves when that feature alone takes the value given.
+
+        The outcomes of a small tree's splits fit into a byte, from which only the features that it uses are looked up.
+        """
+        shifts = np.zeros((len(changes), len(x)))
+        by_feature = dict(zip(changes, shifts, strict=True))
+        if self._by_outcomes is None:
+            ordinary = self.leaf_sums(x)
+            for feature in changes.keys() & set(self.feature.tolist()):
+                changed = np.where(np.arange(x.shape[1]) == feature, changes[feature], x)
+                by_feature[feature] += self.leaf_sums(changed) - ordinary
+            return shifts
+
+        columns = np.ascontiguousarray(x.T)
+        for splits, values in self._by_outcomes:
+            outcomes, altered = np.zeros(len(x), np.uint8), {}
+            for bit, (feature, threshold) in enumerate(splits):
+                outcomes += (columns[feature] > threshold).view(np.uint8) * (1 << bit)
+                if feature in changes:
+                    others = altered.get(feature, np.arange(len(values))) & ~(1 << bit)
+                    altered[feature] = others | (changes[feature] > threshold) << bit
+            outcomes = outcomes.astype(np.intp)
+            for feature, new in altered.items():
+                by_feature[feature] += (values[new] - values).take(outcomes, mode="wrap")
+        return shifts
+
     def own_leaves(self, trees: np.ndarray, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of these `trees` gives for its own one of the `rows` of `x`."""
         node = self.roots[trees]
@@ -119,6 +146,20 @@ class Trees:
             tables[feature] = (self.threshold[nodes], survivors)
         return below[self.roots], tables, leaf_values
 
+    @cached_property
+    def _by_outcomes(self) -> list[tuple] | None:
+        """Per tree, its splits and the leaf for every pattern of their outcomes. None if one has over eight splits."""
+        inner = np.flatnonzero(self.feature != LEAF)
+        tables = []
+        for root, splits in zip(self.roots, np.split(inner, np.searchsorted(inner, self.roots[1:])), strict=True):
+            if len(splits) > 8:
+                return None
+            outcomes, node = np.arange(1 << len(splits)), np.full(1 << len(splits), root)
+            while (self.feature[node] != LEAF).any():
+                node = self._children[2 * node + (outcomes >> np.searchsorted(splits, node) & 1)]
+            tables.append((list(zip(self.feature[splits].tolist(), self.threshold[splits].tolist())), self.value[node]))
+        return tables
+
     @cached_property
     def _tree(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff([*self.roots, len(self.feature)]))

@@ -5,6 +5,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from hazecast.models.ensembles import GradientBoosting, RandomForest
+from hazecast.models.model import Model
+from hazecast.models.ridge import Ridge
 from hazecast.plans import diagnostics
 from hazecast.plans import sql_parts as sql
 from tests import brute_force
@@ -63,3 +66,11 @@ def test_nightly_models_know_no_label_of_their_test_day(spark, any_data):
             sizes = {"date": date, "n_train": len(train), "n_test": len(test)}
             expected.append(sizes | brute_force.metrics(test.target, predicted) | persistence)
     assert_same_rows(run_query(diagnostics.nightly_retrain_backtest, spark, any_data), pd.DataFrame(expected))
+
+
+@pytest.mark.parametrize("learner", [Ridge(), RandomForest(5), GradientBoosting(30)], ids=lambda learner: learner.key)
+def test_shifts_equal_predicting_with_each_input_replaced(learner):
+    x = np.random.default_rng(0).normal(size=(300, 3))
+    [model] = learner.series_fit()(Model(learner.key, ("a", "b", "c"), 24), x, x[:, 0] * x[:, 1] + x[:, 2], [300])
+    replaced = [model.predict(np.where(np.arange(3) == place, value, x)) for place, value in ((2, 0.3), (0, -1.0))]
+    np.testing.assert_allclose(model.predict(x) + model.shifts(x, {"c": 0.3, "a": -1.0}), replaced, atol=1e-12)
