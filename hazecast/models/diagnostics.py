@@ -1,8 +1,10 @@
 """Questions to ask before the next training run: which inputs matter, what retraining earns, what serving loses."""
 
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
@@ -16,7 +18,9 @@ from hazecast.models.scoring import masked_predictions, own_linear_prediction, p
 from hazecast.operators.evaluation import NEGLIGIBLE, without_noise
 from hazecast.operators.examples import TrainingSet
 from hazecast.schema import KEY, LOCATION, MODEL_PARAMETERS, row_type
+from hazecast.storage import materialize
 
+_NEEDS_WHOLE_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
 _NIGHTLY_MODEL = row_type(MODEL_PARAMETERS, epoch_day=IntegerType(), n_train=LongType())
 
 
@@ -98,7 +102,7 @@ def measure_serving_skew(served: DataFrame, rebuilt: DataFrame, model: Model) ->
     is_scored = F.forall(F.concat(then, now), F.isnotnull)
     distance = F.zeroifnull(F.abs(F.col("predicted_then") - F.col("predicted_now")))
     shift = F.when(is_scored, _zero_if_negligible(distance))
-    return pairs.groupBy(*LOCATION).agg(
+    skew = pairs.groupBy(*LOCATION).agg(
         F.count(then).alias("n_served"),
         F.count_if(then.isNull()).alias("n_unserved"),
         F.count_if(F.array_contains(differences, True)).alias("n_changed"),
@@ -107,6 +111,19 @@ def measure_serving_skew(served: DataFrame, rebuilt: DataFrame, model: Model) ->
         F.max(shift).alias("max_shift"),
         F.count_if(category("predicted_then") != category("predicted_now")).alias("n_category_changes"),
     )
+    with _joining_in_place(skew.sparkSession):
+        return materialize(skew, "serving-skew")
+
+
+@contextmanager
+def _joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """In here, two sides that are partitioned by location are joined without a shuffle by the whole key."""
+    before = spark.conf.get(_NEEDS_WHOLE_KEY)
+    spark.conf.set(_NEEDS_WHOLE_KEY, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_NEEDS_WHOLE_KEY, before)
 
 
 def _zero_if_negligible(distance: Column) -> Column:

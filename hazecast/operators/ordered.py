@@ -130,9 +130,11 @@ def with_position(rows: DataFrame, by: Sequence[str], order: str, name: str = "p
     return with_total_before(rows, by, order, name, F.lit(1))
 
 
-def with_max_before(rows: DataFrame, by: Sequence[str], order: str, name: str, value: Column) -> DataFrame:
+def with_max_before(
+    rows: DataFrame, by: Sequence[str], order: str, name: str, value: Column, layout: Layout | None = None
+) -> DataFrame:
     """Add `name`: the greatest `value` among the group's earlier rows, null for its first."""
-    return _with_earlier(rows, by, order, name, value, F.max, F.greatest)
+    return _with_earlier(rows, by, order, name, value, F.max, F.greatest, layout)
 
 
 def has_long_groups(rows: DataFrame, by: Sequence[str], order: str) -> bool:
@@ -148,6 +150,7 @@ def _with_earlier(
     value: Column,
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    layout: Layout | None = None,
 ) -> DataFrame:
     def earlier(keys: Sequence[str], along: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
@@ -161,4 +164,4 @@ def _with_earlier(
         within_block = aggregate(value).over(earlier(block, order))
         return blocked.join(carried, block).select(*part.columns, combine(F.col("_carried"), within_block).alias(name))
 
-    return find_layout(rows, by, order).apply(rows, work)
+    return (layout or find_layout(rows, by, order)).apply(rows, work)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.frames import empty_frame
 from hazecast.models.diagnostics import backtest_nightly, importance_by_masking, measure_serving_skew
+from hazecast.operators.cleaning import current_observations
 from hazecast.operators.examples import DEFAULT_HORIZON, TrainingSet, at_horizon
 from hazecast.operators.features import with_features
+from hazecast.operators.ordered import Layout, per_group
 from hazecast.plans.dataset import Dataset
+from hazecast.schema import LOCATION
 from hazecast.streaming.marks import MARKS, on_time
 
 
@@ -26,5 +29,10 @@ def nightly_retrain_backtest(spark: SparkSession, data_dir: str, horizon: int =
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location, how far the inputs and forecasts served on arrival are from those that training later sees."""
     data = Dataset(spark, data_dir)
-    served = with_features(on_time(data.table("readings"), empty_frame(spark, MARKS)), data.layout)
-    return measure_serving_skew(served, data.features(), data.champion())
+    champion = data.champion()
+
+    def measure(readings: DataFrame, layout: Layout | None) -> DataFrame:
+        served = with_features(on_time(readings, empty_frame(spark, MARKS), layout), layout)
+        return measure_serving_skew(served, with_features(current_observations(readings), layout), champion)
+
+    return per_group(data.table("readings"), LOCATION, measure)

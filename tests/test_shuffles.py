@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from hazecast.models import diagnostics as model_diagnostics
 from hazecast.operators import incremental
 from hazecast.operators.cleaning import current_observations
 from hazecast.operators.features import with_features
 from hazecast.operators.ordered import per_group
+from hazecast.plans import diagnostics
 from hazecast.plans.dataset import Dataset
 from hazecast.schema import LOCATION
 from hazecast.storage import materialize
@@ -55,3 +57,10 @@ def test_a_repair_shuffles_the_stored_rows_once(spark, small_data):
     stored = materialize(Dataset(spark, small_data).features(), "stored")
     repairs = materialize(stored.where("hour = 3"), "repairs")
     assert shuffle_keys(incremental.repaired_features(stored, repairs)) == [["location_id"]]
+
+
+def test_served_and_rebuilt_rows_are_paired_where_they_are_derived(spark, small_data, monkeypatch):
+    keys = []
+    monkeypatch.setattr(model_diagnostics, "materialize", lambda rows, _: keys.extend(shuffle_keys(rows)))
+    diagnostics.serving_skew(spark, small_data)
+    assert keys == [["location_id"]] * 2
