@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 PIECE_BYTES = 4 << 20
 VECTOR_BLOCK = 1 << 14
 VECTOR_BLOCKS = "start long, numbers array<long>"
+PACKED_BLOCKS = "start long, length int, weight long, planes binary"
 # Vectors are first added up over this many partitions each, so that no task reads them all.
 FAN_IN = 64
 
@@ -74,13 +75,37 @@ def vector_blocks(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": starts, "numbers": numbers})
 
 
+def packed_blocks(vector: np.ndarray, weight: int) -> pa.Table:
+    """`weight` times a vector of mostly small whole numbers, as rows of `PACKED_BLOCKS`. Nothing is rounded.
+
+    Signs move to the lowest bit and the bytes are grouped by significance, so that the high ones compress to nothing.
+    """
+    unsigned, rows = (vector << 1 ^ vector >> 63).astype("<i8"), []
+    for start in range(0, len(vector), VECTOR_BLOCK):
+        block = unsigned[start : start + VECTOR_BLOCK]
+        planes = pa.compress(block.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+        rows.append({"start": start, "length": np.int32(len(block)), "weight": weight, "planes": planes})
+    return pa.Table.from_pylist(rows)
+
+
+def _block_sum(blocks: pa.RecordBatch) -> np.ndarray:
+    if "numbers" in blocks.schema.names:
+        return blocks["numbers"].flatten().to_numpy().reshape(len(blocks), -1).sum(axis=0)
+    total = 0
+    for block in blocks.to_pylist():
+        planes = np.frombuffer(pa.decompress(block["planes"], 8 * block["length"], "zstd"), np.uint8)
+        unsigned = planes.reshape(8, -1).T.ravel().view("<u8")
+        total = total + block["weight"] * (unsigned >> 1 ^ -(unsigned & 1)).view(np.int64)
+    return total
+
+
 def sum_vectors(blocks: DataFrame, length: int) -> np.ndarray:
-    """The sum of the vectors that tasks gave as `vector_blocks`. Executors add them up; only the sum is collected."""
+    """The sum of the vectors that tasks gave as either kind of blocks. Executors add; only the sum is collected."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total = total + batch["numbers"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+            total = total + _block_sum(batch)
         yield pa.record_batch({"start": batch["start"][:1], "numbers": [total]})
 
     vector = np.zeros(length, np.int64)

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import VECTOR_BLOCKS, pieces, share, sum_vectors, vector_blocks, with_computed
+from hazecast.llm.batches import PACKED_BLOCKS, packed_blocks, pieces, share, sum_vectors, with_computed
 from hazecast.llm.masked_network import BORDER, Network, contexts_of
 from hazecast.llm.relational import freeing_shuffles, settle
 from hazecast.llm.word_tree import WordTree
@@ -185,9 +185,9 @@ def _train_shards(texts: DataFrame, vocabulary: Broadcast, network: Network) ->
         examples = _examples(shard.sort_by("luck")["words"].combine_chunks(), vocabulary.value)
         trained = network.trained(examples.contexts, examples.ranks, vocabulary.value.tree)
         change = np.round((trained.flat() - network.flat()) / _UNIT).astype(np.int64)
-        return pa.table(vector_blocks(math.ceil(len(examples.ranks) / 1000) * np.append(1, change)))
+        return packed_blocks(np.append(1, change), math.ceil(len(examples.ranks) / 1000))
 
-    return texts.groupBy("shard").applyInArrow(train, VECTOR_BLOCKS)
+    return texts.groupBy("shard").applyInArrow(train, PACKED_BLOCKS)
 
 
 def _score(packed: pa.Array, model: Broadcast) -> list:
