@@ -63,4 +63,5 @@ def test_served_and_rebuilt_rows_are_paired_where_they_are_derived(spark, small_
     keys = []
     monkeypatch.setattr(model_diagnostics, "materialize", lambda rows, _: keys.extend(shuffle_keys(rows)))
     diagnostics.serving_skew(spark, small_data)
-    assert keys == [["location_id"]] * 2
+    # One shuffle for each side, and one for the totals per location.
+    assert keys == [["location_id"]] * 3
