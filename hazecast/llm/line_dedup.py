@@ -7,6 +7,7 @@ without their texts, so that each is checked once. Those of crowded buckets are
 whether some earlier line is near, and rules out most by counting characters on either side of the shared segment.
 """
 
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hazecast.frames import union_all
 from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance, of_cores
-from hazecast.llm.relational import hot_keys, hot_sizes, let, salted_join, settle, unused_name
+from hazecast.llm.relational import hot_keys, hot_sizes, let, salted_join, setting, settle, unused_name
+from hazecast.storage import scratch_scope
 
 # A bucket with more lines than this is split further before its lines are compared.
 CROWDED_LINES = 32
@@ -115,20 +117,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _notable_lines(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
+    """The distinct lines that have copies or share a bucket, without their texts.
+
+    Finding them takes a copy of all distinct texts. It is freed here, before the corpus is shuffled again.
+    """
+    spark, outside_scope = lines.sparkSession, copy_context().run
+    counted = lines.groupBy("hash", "check", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    with scratch_scope(spark):
+        with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+            distinct = settle(counted, "distinct-lines")
+        notable = (
+            distinct.drop("line")
+            .join(_shared_buckets(distinct, edits, min_chars), "hash", "left")
+            .where((F.col("copies") > 1) | F.col("buckets").isNotNull())
+        )
+        return outside_scope(settle, notable, "notable-lines")
+
+
 def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per document that loses lines, their numbers."""
-    distinct = settle(
-        lines.groupBy("hash", "check", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies")),
-        "distinct-lines",
-    )
-    notable = (
-        distinct.drop("line")
-        .join(_shared_buckets(distinct, edits, min_chars), "hash", "left")
-        .where((F.col("copies") > 1) | F.col("buckets").isNotNull())
-    )
+    notable = _notable_lines(lines, edits, min_chars)
     exact = F.col("place") > F.col("first")
     suspects = settle(
-        salted_join(lines, notable, ["hash", "check"], hot_keys(distinct, "hash", "copies"), F.col("doc_id"))
+        salted_join(lines, notable, ["hash", "check"], hot_keys(notable, "hash", "copies"), F.col("doc_id"))
         .where(exact | F.col("buckets").isNotNull())
         .select(
             "doc_id",
@@ -229,7 +241,7 @@ def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataF
     tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
     fields = _spot_fields() | {"crowded": F.col("size") > CROWDED_LINES, "tiles": tiles}
     bucket = F.struct("key", *(column.alias(name) for name, column in fields.items()))
-    return settle(met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets")), "line-buckets")
+    return met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets"))
 
 
 def _shared_entries(entries: DataFrame, hot: dict[int, int]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import line_dedup, queries
 from hazecast.llm.edit_distance import banded_distance
 from hazecast.llm.line_dedup import dedupe_lines, drop_repeated_lines
+from hazecast.storage import Folder
 from tests.llm.building import documents, frame, prose, stored, tuples, with_clashing
 
 LETTERS = "abc é梦😀"
@@ -156,3 +157,16 @@ def test_a_hot_group_of_near_copies_equals_the_comparison_of_all_pairs(spark, ev
     expected = deduped_by_all_pairs(lines, None, 20)
     assert 40 < sum(row[-1] for row in expected) < 150
     assert tuples(dedupe_lines(documents(spark, lines))) == expected
+
+
+def test_the_copy_of_all_lines_is_freed_before_the_corpus_is_shuffled_again(spark, monkeypatch):
+    files, alive_at, settle = {}, {}, line_dedup.settle
+
+    def watching(rows, purpose):
+        alive_at[purpose] = {name for name, file in files.items() if Folder(spark, file).exists()}
+        files[purpose] = (rows := settle(rows, purpose)).inputFiles()[0]
+        return rows
+
+    monkeypatch.setattr(line_dedup, "settle", watching)
+    assert tuples(drop_repeated_lines(documents(spark, [prose(1), prose(1) + "!", prose(1)]))) == [(0, prose(1))]
+    assert "distinct-lines" in files.keys() - alive_at["suspect-lines"]
