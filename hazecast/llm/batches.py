@@ -80,10 +80,11 @@ def packed_blocks(vector: np.ndarray, weight: int) -> pa.Table:
 
     Signs move to the lowest bit and the bytes are grouped by significance, so that the high ones compress to nothing.
     """
-    unsigned, rows = (vector << 1 ^ vector >> 63).astype("<i8"), []
+    rows = []
     for start in range(0, len(vector), VECTOR_BLOCK):
-        block = unsigned[start : start + VECTOR_BLOCK]
-        planes = pa.compress(block.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+        signed = vector[start : start + VECTOR_BLOCK]
+        block = (signed << 1 ^ signed >> 63).astype("<i8", copy=False)
+        planes = pa.compress(block.view(np.uint8).reshape(-1, 8).T.ravel(), "zstd", asbytes=True)
         rows.append({"start": start, "length": np.int32(len(block)), "weight": weight, "planes": planes})
     return pa.Table.from_pylist(rows)
 

@@ -17,6 +17,8 @@ BORDER = 0
 _BATCH = 4096
 # A batch is computed in slices of this many examples, whose activations stay in the processor's cache.
 _SLICE = 1024
+# The same for the ways to their words, which have many steps each.
+_PATH_SLICE = 512
 _FORK_RATE = 0.2
 
 
@@ -59,17 +61,26 @@ class Network(NamedTuple):
 
     def word_log_probabilities(self, contexts: np.ndarray, words: np.ndarray, tree: WordTree) -> np.ndarray:
         """The logarithm of the probability that each context gives to its word."""
-        result = np.empty(len(words))
+        result, cues = np.empty(len(words)), np.empty((len(words), EMBEDDING), self.cue_weights.dtype)
         for part in _slices(len(words)):
-            result[part] = self.log_probabilities(contexts[part], tree.classes[words[part]], tree.paths(words[part]))
+            _, hidden, weights = self._forward(contexts[part])
+            result[part], cues[part] = _log_shares(weights, tree.classes.take(words[part])), hidden.T @ self.cue_weights
+        order = tree.by_leaf(words)
+        for part in _slices(len(words), _BATCH):
+            batch = order[part]
+            own, within = cues.take(batch, axis=0), np.zeros(len(batch))
+            for deep, steps in tree.levels(words.take(batch)):
+                within[deep] += np.log1p(_odds_against(own[deep], self.fork_vectors.take(steps.forks, axis=0), steps))
+            result[batch] -= within
         return result
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> np.ndarray:
         """The logarithm of the probability that each context gives to its class, and to its path within that."""
         paths = paths or Paths.empty(len(classes))
         _, hidden, weights = self._forward(contexts)
-        within = np.bincount(owners_of(paths.depths), np.log1p(self._descend(hidden, paths)[-1]), len(classes))
-        return np.log(weights[classes, np.arange(len(classes))] / weights.sum(axis=0)) - within
+        *_, odds_against = self._descend(hidden.T @ self.cue_weights, paths)
+        within = np.bincount(owners_of(paths.depths), np.log1p(odds_against), len(classes))
+        return _log_shares(weights, classes) - within
 
     def trained(self, contexts: np.ndarray, words: np.ndarray, tree: WordTree, rate: float = 0.01) -> "Network":
         """A copy after one shuffled pass over the examples. Few examples are cut into smaller batches.
@@ -78,37 +89,52 @@ class Network(NamedTuple):
         """
         network = self.with_flat(self.flat())
         *dense, vectors = network
-        optimizer, squares, slots = Adam(dense, rate), np.ones(len(vectors), np.float32), np.zeros(len(vectors), int)
+        optimizer, squares = Adam(dense, rate), np.ones(len(vectors), np.float32)
+        slots = np.zeros(len(vectors), np.int32)
         order = np.random.default_rng(0).permutation(len(words))
         size = int(np.clip(len(words) // 200, 16, _BATCH))
-        for start in range(0, len(order), size):
-            batch = order[start : start + size]
-            paths = tree.paths(words[batch])
+        contexts, words = contexts.take(order, axis=0), words.take(order)
+        classes = tree.classes.take(words)
+        for part in _slices(len(order), size):
+            by_class = classes[part].astype(np.uint8).argsort(kind="stable")
+            batch = words[part].take(by_class)
+            paths = tree.paths(batch)
             is_passed = np.zeros(len(vectors), bool)
             is_passed[paths.forks] = True
             passed = np.flatnonzero(is_passed)
-            slots[passed] = np.arange(len(passed))
+            slots[passed] = np.arange(len(passed), dtype=slots.dtype)
             narrowed = network._replace(fork_vectors=vectors.take(passed, axis=0))
-            *gradients, by_fork = narrowed.gradients(
-                contexts.take(batch, axis=0), tree.classes[words[batch]], paths._replace(forks=slots.take(paths.forks))
-            )
-            optimizer.rate = rate * (1 - start / len(order))
+            paths = paths._replace(forks=slots.take(paths.forks).astype(np.intp))
+            *gradients, by_fork = narrowed.gradients(contexts[part], classes[part], paths, by_class)
+            optimizer.rate = rate * (1 - part.start / len(order))
             optimizer.step(gradients)
-            squares[passed] += len(batch) ** 2 / EMBEDDING * np.einsum("ij,ij->i", by_fork, by_fork)
-            by_fork *= (_FORK_RATE * len(batch) / np.sqrt(squares[passed]))[:, None]
-            vectors[passed] = narrowed.fork_vectors - by_fork
+            grown = squares.take(passed) + len(batch) ** 2 / EMBEDDING * np.einsum("ij,ij->i", by_fork, by_fork)
+            squares[passed] = grown
+            by_fork *= _across(_FORK_RATE * len(batch) / np.sqrt(grown))
+            _whole_rows(vectors).put(passed, _whole_rows(np.subtract(narrowed.fork_vectors, by_fork, out=by_fork)))
         return network
 
-    def gradients(self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None) -> list[np.ndarray]:
-        """Of the mean cross-entropy, in the order of the parameters."""
-        paths = paths or Paths.empty(len(classes))
+    def gradients(
+        self, contexts: np.ndarray, classes: np.ndarray, paths: Paths | None = None, order: np.ndarray | None = None
+    ) -> list[np.ndarray]:
+        """Of the mean cross-entropy, in the order of the parameters.
+
+        `paths` may list the examples in another `order`. By class, their forks stay in the processor's cache.
+        """
+        paths, order = paths or Paths.empty(len(classes)), np.arange(len(classes)) if order is None else order
+        passes = [(part, *self._forward(contexts[part])) for part in _slices(len(classes))]
+        cues = np.vstack([hidden.T @ self.cue_weights for _, _, hidden, _ in passes])
+        by_cue, by_fork = np.empty_like(cues), np.zeros_like(_in_pairs(self.fork_vectors).T, order="C")
+        for part in _slices(len(classes), _PATH_SLICE):
+            own = self._cue_errors(cues.take(order[part], axis=0), paths.of(part), by_fork)
+            _whole_rows(by_cue).put(order[part], _whole_rows(own))
+        by_fork = by_fork.T.copy().view(cues.dtype)
+
         by_input, dense = np.zeros(self.embeddings.shape[::-1], np.float32), [0, 0, 0, 0, 0]
-        by_fork = np.zeros(self.fork_vectors.shape[::-1], np.float32)
-        for part in _slices(len(classes)):
-            inputs, hidden, errors = self._forward(contexts[part])
+        for part, inputs, hidden, errors in passes:
             errors *= 1 / errors.sum(axis=0)
-            errors[classes[part], np.arange(errors.shape[1])] -= 1
-            cue_errors = self._cue_errors(hidden, paths.of(part), by_fork)
+            errors.ravel()[_places(classes[part])] -= 1
+            cue_errors = by_cue[part]
             hidden_errors = self.class_weights @ errors
             hidden_errors += self.cue_weights @ cue_errors.T
             hidden_errors *= hidden > 0
@@ -119,39 +145,73 @@ class Network(NamedTuple):
             rows = contexts[part].T.ravel().astype(np.intp)
             for total, column in zip(by_input, input_errors):
                 np.add.at(total, rows, column.ravel())
-        return [np.divide(total, len(classes), order="C") for total in (by_input.T, *dense, by_fork.T)]
-
-    def _cue_errors(self, hidden: np.ndarray, paths: Paths, by_fork: np.ndarray) -> np.ndarray:
-        """The gradient of each example's cue. Those of the fork vectors are added to the columns of `by_fork`."""
-        cues, vectors, odds_against = self._descend(hidden, paths)
-        errors = -paths.sides * odds_against / (1 + odds_against)
-        for total, column in zip(by_fork, cues.T):
-            np.add.at(total, paths.forks, column * errors)
-        vectors *= errors[:, None]
-        cue_errors, has_path = np.zeros((len(paths.depths), EMBEDDING), hidden.dtype), paths.depths > 0
+        return [np.divide(total, len(classes), order="C") for total in (by_input.T, *dense, by_fork)]
+
+    def _cue_errors(self, cues: np.ndarray, paths: Paths, by_fork: np.ndarray) -> np.ndarray:
+        """The gradient of each example's cue. Those of the fork vectors are added in pairs to `by_fork`'s columns."""
+        cues, vectors, odds_against = self._descend(cues, paths)
+        errors = _across(-paths.sides * odds_against / (1 + odds_against))
+        cues *= errors
+        vectors *= errors
+        for total, column in zip(by_fork, _in_pairs(cues).T):
+            np.add.at(total, paths.forks, column)
+        cue_errors, has_path = np.zeros((len(paths.depths), EMBEDDING), cues.dtype), paths.depths > 0
         cue_errors[has_path] = np.add.reduceat(vectors, offsets_of(paths.depths)[:-1][has_path])
         return cue_errors
 
-    def _descend(self, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _descend(self, cues: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per step: the example's cue, the fork's vector, and the odds against the side taken."""
-        cues = (hidden.T @ self.cue_weights).repeat(paths.depths, axis=0)
+        cues = cues.repeat(paths.depths, axis=0)
         vectors = self.fork_vectors.take(paths.forks, axis=0)
-        log_odds = np.einsum("ij,ij->i", cues, vectors) + paths.log_odds
-        return cues, vectors, np.exp(np.clip(-paths.sides * log_odds, -80, 80))
+        return cues, vectors, _odds_against(cues, vectors, paths)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs with a row per example. Activations and unnormalised probabilities have a column each."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = self.hidden_weights.T @ inputs.T
         hidden += self.hidden_biases[:, None]
-        logits = self.class_weights.T @ np.maximum(hidden, 0, out=hidden)
+        logits = self.class_weights.T @ _raised_to(hidden, 0)
         logits += self.class_biases[:, None]
         logits -= logits.max(axis=0)
-        return inputs, hidden, np.exp(np.maximum(logits, -80, out=logits), out=logits)
+        return inputs, hidden, np.exp(_raised_to(logits, -80), out=logits)
+
+
+def _odds_against(cues: np.ndarray, vectors: np.ndarray, steps: Paths) -> np.ndarray:
+    log_odds = np.einsum("ij,ij->i", cues, vectors) + steps.log_odds
+    return np.exp((-steps.sides * log_odds).clip(-80, 80))
+
+
+def _log_shares(weights: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return np.log(weights.take(_places(classes)) / weights.sum(axis=0))
+
+
+def _places(classes: np.ndarray) -> np.ndarray:
+    """Where each example's class lies in a flattened matrix with a row per class and a column per example."""
+    return classes * len(classes) + np.arange(len(classes))
+
+
+def _raised_to(values: np.ndarray, least: float) -> np.ndarray:
+    """In place. NumPy takes the maximum with a row in vector instructions, but that with a scalar one by one."""
+    return np.maximum(values, np.full(values.shape[1], least, values.dtype), out=values)
+
+
+def _across(factors: np.ndarray) -> np.ndarray:
+    """Each factor across a row. That is faster than broadcasting over rows so short."""
+    return factors.repeat(EMBEDDING).reshape(-1, EMBEDDING)
+
+
+def _in_pairs(rows: np.ndarray) -> np.ndarray:
+    """A view of each two numbers as a complex one, so that one addition serves both."""
+    return rows.view(np.result_type(rows, np.complex64))
+
+
+def _whole_rows(rows: np.ndarray) -> np.ndarray:
+    """A view of each row as one element, which is copied at once."""
+    return rows.view(f"V{rows.itemsize * rows.shape[1]}")
 
 
-def _slices(length: int) -> list[slice]:
-    return [slice(start, start + _SLICE) for start in range(0, length, _SLICE)]
+def _slices(length: int, size: int = _SLICE) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
 
 
 def contexts_of(inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The words of each class as the leaves of a binary tree, for a hierarchical softmax (Morin and Bengio, 2005)."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +54,19 @@ class WordTree(NamedTuple):
         forks = (self.roots[words] - 1).repeat(depths) + (nodes >> 1)
         return Paths(depths, forks, (2 * (nodes & 1) - 1).astype(np.float32), self.log_odds.take(forks))
 
+    def by_leaf(self, words: np.ndarray) -> np.ndarray:
+        """The order in which the leaves of `words` ascend. Neighbours then have like depths and pass the same forks."""
+        return np.sort(self.leaves.take(words).astype(np.int64) << 32 | np.arange(len(words))) & 0xFFFFFFFF
+
+    def levels(self, words: np.ndarray) -> Iterator[tuple[slice, Paths]]:
+        """For words ordered `by_leaf`, from the leaves up: those that have one more step, and that step of each."""
+        leaves, bases = self.leaves.take(words), self.roots.take(words) - 1
+        for level in range(int(leaves[-1]).bit_length() - 1):
+            deep = slice(leaves.searchsorted(np.int32(2 << level)), None)
+            nodes = leaves[deep] >> level
+            forks, sides = bases[deep] + (nodes >> 1), (2 * (nodes & 1) - 1).astype(np.float32)
+            yield deep, Paths(np.ones(len(forks), np.uint8), forks, sides, self.log_odds.take(forks))
+
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
     masses = np.concatenate([np.zeros(len(counts)), counts])
