@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 PARTITION = "event_date"
 # Replaced files up to this size in all are merged with the batch. Larger ones are copied beside it, without a shuffle.
 MERGED_BYTES = 16 << 20
+# A batch of new keys up to this size is not worth the extra jobs of picking its winners by position.
+SHUFFLED_BYTES = 4 << 20
 _DECLARATION = "table.json"
 _REPLACED = "replaced.json"
 _STAMPS = ".stamps-"
@@ -164,11 +166,13 @@ class KeyedTable:
 
     def _merged(self, batch: DataFrame, entries: list[str], unique: bool) -> tuple[DataFrame, list[str]]:
         """The rows to write, and the files that they replace."""
-        batch = materialize(batch, "batch") if entries else batch
+        # Choosing by sequence among new keys shuffles whole rows twice. A large batch shuffles only its keys for that.
+        is_contested = bool(self.spec.sequence) and not unique
+        batch = materialize(batch, "batch", "zstd") if entries or is_contested else batch
         partitions = entries and _partitions(entries, self.dates_of(batch))
-        if not partitions:
+        if not partitions and not (is_contested and input_bytes(batch) > SHUFFLED_BYTES):
             return _by_date(batch if unique else self._one_per_key(batch)), []
-        changes = materialize(self._changes(batch, self._load(partitions)), "changes")
+        changes = materialize(self._changes(batch, partitions), "changes", "zstd")
         files = {name for (name,) in changes.select("file").distinct().collect()}
         if not files:
             return self._load([]), []
@@ -186,7 +190,7 @@ class KeyedTable:
             return _by_date(added.unionByName(kept)), replaced
         return _by_date(added).unionByName(kept), replaced
 
-    def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, partitions: list[str]) -> DataFrame:
         """The position of each `new` row that alters the table, with that of the `old` one and its `file`, if any."""
         key, version = list(self.spec.key), self._version()
         new, old = F.col("_new_version"), F.col("_old_version")
@@ -195,7 +199,9 @@ class KeyedTable:
             .withColumn("_place", F.row_number().over(Window.partitionBy(*key).orderBy(new.desc())))
             .where("_place = 1")
         )
-        file = F.substring_index("_metadata.file_path", "/", -2)
+        if not partitions:
+            return offered.selectExpr("_new AS new", "IF(false, _new, NULL) AS old", "string(NULL) AS file")
+        stored, file = self._load(partitions), F.substring_index("_metadata.file_path", "/", -2)
         rivals = stored.select(*key, version.alias("_old_version"), position().alias("_old"), file.alias("_file"))
         wins = F.array(new) > F.array(old) if self.spec.sequence else new != old
         changes = offered.join(rivals, key, "left").where(F.col("_file").isNull() | wins)

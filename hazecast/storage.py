@@ -137,9 +137,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark).session_child(f"hazecast-{purpose}").path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor, and read them back."""
     spark = rows.sparkSession
     path = f"{scratch_path(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

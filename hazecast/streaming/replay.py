@@ -40,7 +40,7 @@ class Feed:
             waiting.rename_to(self._inbox / f"batch-{number}")
 
     def _write(self, slices: DataFrameWriter) -> None:
-        slices.parquet(self._slices.path)
+        slices.parquet(self._slices.path, compression="zstd")
 
 
 class ResponseFeed(Feed):

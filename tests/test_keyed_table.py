@@ -185,3 +185,11 @@ def test_labels_reach_their_rows_without_a_shuffle_by_key(table):
     labelled = table.read_labelled(labels, "label")
     assert [row["label"] for row in records(labelled, "timestamp")] == ["y", "x", None, "y"]
     assert "hashpartitioning(location_id" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_batch_of_new_keys_is_reduced_without_shuffling_its_values_by_key(spark, tmp_path, monkeypatch):
+    table = KeyedTable.get_or_create(spark, str(tmp_path), replace(SPEC, sequence="value"))
+    monkeypatch.setattr(keyed_table, "SHUFFLED_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "keep_last", lambda *_: pytest.fail("whole rows were shuffled by key"))
+    upsert(table, [(0, 1), (0, 5), (0, 5), (0, None), (1, 3), (1, 2), (24, 4), (25, None)])
+    assert values(table) == [5, 3, 4, None]
