@@ -1,7 +1,7 @@
 """Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) as a Spark SQL expression."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column
@@ -27,29 +27,41 @@ def banded_distance(one: Column, other: Column, limit: int) -> Column:
 
 
 def of_cores(one: Column, other: Column, measure: Callable[[Column], Column]) -> Column:
-    """`measure` of an array of both strings without their common prefix and suffix, which changes no distance."""
+    """`measure` of an array of both strings without their common prefix and suffix, which changes no distance.
+
+    They are trimmed as bytes, since Spark finds a character of a string only by reading all before it.
+    """
+    pair = F.array(one, other).cast("array<binary>")
+    for from_end in (False, True):
+        pair = let(pair, partial(_without_common, from_end=from_end))
+    return let(pair.cast("array<string>"), measure)
 
-    def after_prefix(prefix: Column) -> Column:
-        rests = F.array(*(F.substr(text, prefix + 1) for text in (one, other)))
-        return let(rests, lambda pair: let(_common(pair[0], pair[1], F.right), lambda suffix: cores(pair, suffix)))
 
-    def cores(pair: Column, suffix: Column) -> Column:
-        return F.transform(pair, lambda text: F.left(text, F.length(text) - suffix))
+def _without_common(pair: Column, from_end: bool) -> Column:
+    """Two UTF-8 texts without the whole characters that they share at one end, which are found by bisection."""
+    texts = pair[0], pair[1]
+    shortest = F.least(*map(F.length, texts))
 
-    return let(let(_common(one, other, F.left), after_prefix), measure)
+    def stretch(text: Column, skipped: Column, length: Column) -> Column:
+        return F.substring(text, -skipped - length if from_end else skipped + 1, length)
 
+    def extend(known: Column, bit: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), bit)
+        one, other = (stretch(text, known, step) for text in texts)
+        return F.when((one == other) & (known + step <= shortest), known + step).otherwise(known)
 
-def _common(one: Column, other: Column, end) -> Column:
-    """The length of the common prefix or suffix, by bisection."""
+    def whole_characters(common: Column) -> Column:
+        def splits_one(count: Column) -> Column:
+            following = F.substring(texts[0], -count if from_end else count + 1, 1)
+            return following.between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-    def search(shortest: Column) -> Column:
-        def extend(known: Column, bit: Column) -> Column:
-            tried = known + F.call_function("shiftleft", F.lit(1), bit)
-            return F.when((tried <= shortest) & (end(one, tried) == end(other, tried)), tried).otherwise(known)
+        return F.coalesce(*(F.when(~splits_one(common - less), common - less) for less in range(3)), common - 3)
 
-        return F.aggregate(F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0)), F.lit(0), extend)
+    def rests(common: Column) -> Column:
+        return F.array(*(stretch(text, common, F.length(text) - common) for text in texts))
 
-    return let(F.least(F.length(one), F.length(other)), search)
+    bits = F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0))
+    return let(F.aggregate(bits, F.lit(0), extend, whole_characters), rests)
 
 
 def _scan(rows: Column, columns: Column, limit: int) -> Column:

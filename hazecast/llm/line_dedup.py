@@ -53,6 +53,20 @@ class _Edits(NamedTuple):
     def at(self, length: Column) -> Column:
         return F.least(F.greatest((length / CHARS_PER_EDIT).cast("int"), F.lit(self.fewest)), F.lit(self.most))
 
+    def class_width(self, length: Column) -> Column:
+        """Lengths are rounded down to three significant bits, in classes so wide that a probe reaches two at most."""
+        bits = F.greatest(F.length(F.bin(length)) - 3, F.lit(max(2 * self.fewest - 1, 0).bit_length()))
+        return F.call_function("shiftleft", F.lit(1), bits)
+
+    def shortest_in_class(self, length: Column) -> Column:
+        return length.bitwiseAND(-self.class_width(length))
+
+    def longest_in_class(self, length: Column) -> Column:
+        return length.bitwiseOR(self.class_width(length) - 1)
+
+    def segment_width(self, length: Column) -> Column:
+        return (self.shortest_in_class(length) / (self.at(self.longest_in_class(length)) + 1)).cast("int")
+
 
 def dedupe_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = 20) -> DataFrame:
     """`docs` without repeated lines in `text`, with the counts `n_lines` (before), `n_exact` and `n_near` (removed).
@@ -181,11 +195,6 @@ def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int = 0, tur
     length, allowed, part, last = map(F.col, "length allowed part last".split())
     shortest, width, slack, reach, at = map(F.col, "shortest width slack reach at".split())
 
-    def class_width(chars: Column) -> Column:
-        """Lengths are rounded down to three significant bits, in classes so wide that a probe reaches two at most."""
-        bits = F.greatest(F.length(F.bin(chars)) - 3, F.lit(max(2 * edits.fewest - 1, 0).bit_length()))
-        return F.call_function("shiftleft", F.lit(1), bits)
-
     def key_start(segment_start: Column) -> Column:
         return F.least(F.position(F.lit(" "), "region", segment_start), segment_start + slack)
 
@@ -198,10 +207,10 @@ def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int = 0, tur
         lines.select("hash", "line", F.length("line").alias("length"))
         .where(length >= min_chars)
         .withColumn("allowed", edits.at(length))
-        .withColumns({name: chars.bitwiseAND(-class_width(chars)) for name, chars in reached.items()})
+        .withColumns({name: edits.shortest_in_class(chars) for name, chars in reached.items()})
         .withColumn("shortest", F.explode(F.array_distinct(F.array("lower", "upper"))))
-        .withColumn("last", edits.at(shortest + class_width(shortest) - 1))
-        .withColumns({"width": (shortest / (last + 1)).cast("int"), "allowed": F.least(allowed, last)})
+        .withColumn("last", edits.at(edits.longest_in_class(shortest)))
+        .withColumns({"width": edits.segment_width(shortest), "allowed": F.least(allowed, last)})
         .withColumn("slack", F.least(F.greatest(width - _KEY_CHARS, F.lit(0)), F.lit(_KEY_CHARS)))
         .withColumn("part", F.explode(F.lit(list(range(turn, MAX_LIMIT + 1, turns)))))
         .where(part <= allowed)
@@ -240,7 +249,7 @@ def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataF
     met = union_all([_shared_entries(_entries(distinct, edits, min_chars, turn, TURNS), hot) for turn in range(TURNS)])
     tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
     fields = _spot_fields() | {"crowded": F.col("size") > CROWDED_LINES, "tiles": tiles}
-    bucket = F.struct("key", *(column.alias(name) for name, column in fields.items()))
+    bucket = F.struct(*(column.alias(name) for name, column in fields.items()), "key")
     return met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets"))
 
 
@@ -280,21 +289,26 @@ def _near_in_small_buckets(lines: DataFrame, edits: _Edits) -> DataFrame:
     )
     for side in ("earlier", "later"):
         pairs = pairs.join(lines.hint("merge").alias(side), F.expr(f"{side}_hash = {side}.hash"))
-    are_near = _within(F.col("earlier.line"), F.col("later.line"), F.expr(_ALLOWED), edits)
+    are_near = _distance(F.col("earlier.line"), F.col("later.line"), F.expr(_ALLOWED), edits) >= 0
     return settle(pairs.where(are_near).select("later.hash"), "near-lines")
 
 
 def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Edits) -> DataFrame:
     """Add to the lines `found` so far. Those search no further, but later lines may still repeat them."""
-    line, cut = F.col("line"), F.col("cut")
-    meets_short = edits.at(F.col("length") - edits.fewest) == edits.fewest
+    line, length, cut, number = map(F.col, ("line", "length", "cut", "number"))
+    meets_short = edits.at(length - edits.fewest) == edits.fewest
+    pieces = {"left": F.slice("counts", 1, number + 1), "right": F.slice("counts", number + 2, F.size("counts"))}
     entries = settle(
         lines.where(F.array_contains("buckets.crowded", True))
+        .withColumn("buckets", F.sort_array(F.filter("buckets", lambda bucket: bucket.crowded)))
         .withColumn("views", F.when(meets_short, _views(line, edits.fewest)).otherwise(F.array()))
-        .withColumn("letters", _tallied_letters(line))
-        .select("*", F.inline(F.filter("buckets", lambda bucket: bucket.crowded)))
-        .withColumns({"left": _tallies(F.left("letters", cut)), "right": _tallies(F.substr("letters", cut + 1))})
-        .drop("buckets", "letters", "crowded"),
+        .withColumn("head", F.xxhash64(F.left(line, edits.segment_width(length))))
+        .withColumn("counts", _counts_between(line, F.col("buckets.cut")))
+        .select("*", F.posexplode("buckets").alias("number", "bucket"))
+        .select("*", "bucket.*")
+        .withColumns({side: _tallies(counts) for side, counts in pieces.items()})
+        .withColumns({"left_text": F.left(line, cut), "right_text": F.substr(line, cut + 1)})
+        .drop("line", "buckets", "counts", "number", "bucket", "crowded"),
         "crowded-entries",
     )
 
@@ -306,7 +320,9 @@ def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Ed
 
     later = dealt(F.array(F.pmod(F.hash("place"), F.col("tiles"))))
     earlier = dealt(F.sequence(F.lit(0), F.col("tiles") - 1)).where("indexed").hint("merge")
-    may_be_near = _sides_may_match(tallied=True) & F.expr("earlier.place < later.place")
+    # Lines with the same first segment are compared in its bucket, and need not be again in any other.
+    is_due_here = F.expr("later.part = 0 OR later.head != earlier.head")
+    may_be_near = is_due_here & _sides_may_match(tallied=True) & F.expr("earlier.place < later.place")
     meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell")
     near = meet & F.when(may_be_near, _sides_match(edits)).otherwise(False)
     # Comparing costs far more per byte than Spark assumes when it merges small partitions, so their number is fixed.
@@ -338,23 +354,27 @@ def _sides_may_match(tallied: bool) -> Column:
 
 
 def _sides_match(edits: _Edits) -> Column:
-    """The exact form of `_sides_may_match`. The side with fewer edits to spend fails sooner, so it goes first."""
-    fields = "struct({} AS one, {} AS other, {} AS allowed)".format
-    left = fields("left(earlier.line, earlier.cut)", "left(later.line, later.cut)", _SIDE_EDITS["left"])
-    right = fields("substr(earlier.line, earlier.cut + 1)", "substr(later.line, later.cut + 1)", _SIDE_EDITS["right"])
+    """The exact form of `_sides_may_match`. The side with fewer edits to spend fails sooner, so it goes first.
+
+    Lines with fewer than `part` edits before their key match in the bucket of an earlier segment, and are left to it.
+    """
+    fields = "struct(earlier.{0}_text AS one, later.{0}_text AS other, {1} AS needed, {2} AS allowed)".format
+    left, right = fields("left", "later.part", _SIDE_EDITS["left"]), fields("right", 0, _SIDE_EDITS["right"])
     sides = F.expr(f"IF(2 * later.part <= {_ALLOWED}, array({left}, {right}), array({right}, {left}))")
-    return F.forall(sides, lambda side: _within(side.one, side.other, side.allowed, edits))
+    return F.forall(sides, lambda side: _distance(side.one, side.other, side.allowed, edits) >= side.needed)
+
 
+def _distance(one: Column, other: Column, allowed: Column, edits: _Edits) -> Column:
+    """The edits between these parts of a `later` and an `earlier` line, or -1 if they are more than `allowed`."""
 
-def _within(one: Column, other: Column, allowed: Column, edits: _Edits) -> Column:
-    """Whether these parts of a `later` and an `earlier` line are at most `allowed` edits apart."""
+    def banded(one: Column, other: Column, limit: int) -> Column:
+        return let(banded_distance(one, other, limit), lambda found: F.when(found <= allowed, found).otherwise(-1))
 
-    def within_wide_band(cores: Column) -> Column:
-        compiled = F.call_function("levenshtein", cores[0], cores[1], allowed) >= 0
-        banded = banded_distance(cores[0], cores[1], edits.most) <= allowed
-        return F.when(F.length(cores[0]) <= _COMPILED_CHARS, compiled).otherwise(banded)
+    def in_wide_band(cores: Column) -> Column:
+        compiled = F.call_function("levenshtein", cores[0], cores[1], allowed)
+        return F.when(F.length(cores[0]) <= _COMPILED_CHARS, compiled).otherwise(banded(cores[0], cores[1], edits.most))
 
-    narrow, wide = banded_distance(one, other, edits.fewest) <= allowed, of_cores(one, other, within_wide_band)
+    narrow, wide = banded(one, other, edits.fewest), of_cores(one, other, in_wide_band)
     return F.when(F.expr(_ALLOWED) == edits.fewest, narrow).otherwise(wide)
 
 
@@ -365,19 +385,48 @@ def _tallied_letters(line: Column) -> Column:
     return F.translate(_last_bytes(line), "".join(map(chr, codes)), letters)
 
 
-def _tallies(letters: Column) -> Column:
-    """How often each letter occurs, a byte each, in a cyclic code in which counting one on flips one bit."""
+def _counts_between(line: Column, cuts: Column) -> Column:
+    """For each piece of the line between the ascending `cuts`, how often each letter occurs modulo 16, a byte each."""
+    firsts = F.lit([ord("A") + 8 * number for number in range(_TALLY_WORDS)])
 
-    def word(text: Column, first: Column) -> Column:
+    def counts(piece: Column) -> Column:
         def append(packed: Column, code: Column) -> Column:
-            count = F.octet_length(text) - F.octet_length(F.replace(text, F.char(code)))
-            byte = F.call_function("shiftright", F.lit(0xFF00FF), count % 16).bitwiseAND(0xFF)
+            count = F.octet_length(piece) - F.octet_length(F.replace(piece, F.char(code)))
+            return F.shiftleft(packed, 8).bitwiseOR(count.bitwiseAND(15))
+
+        return F.transform(firsts, lambda first: F.aggregate(F.sequence(first, first + 7), _no_bits(), append))
+
+    def of_pieces(letters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return let(F.substring(letters, start + 1, end - start).cast("string"), counts)
+
+        return F.zip_with(F.concat(F.lit([0]), cuts), F.concat(cuts, F.array(F.length(letters))), between)
+
+    return let(_tallied_letters(line).cast("binary"), of_pieces)
+
+
+def _tallies(counts: Column) -> Column:
+    """The sums of the `counts` of some pieces, in a cyclic code in which counting one on flips one bit."""
+
+    def coded(sums: Column) -> Column:
+        def append(packed: Column, shift: Column) -> Column:
+            count = F.call_function("shiftright", sums, shift).bitwiseAND(15).cast("int")
+            byte = F.call_function("shiftright", F.lit(0xFF00FF), count).bitwiseAND(0xFF)
             return F.shiftleft(packed, 8).bitwiseOR(byte)
 
-        return F.aggregate(F.sequence(first, first + 7), F.lit(0).cast("long"), append)
+        return F.aggregate(F.lit(list(range(0, 64, 8))), _no_bits(), append)
 
-    firsts = F.lit([ord("A") + 8 * number for number in range(_TALLY_WORDS)])
-    return let(letters, lambda text: F.transform(firsts, lambda first: word(text, first)))
+    def word(number: Column) -> Column:
+        def add(sums: Column, piece: Column) -> Column:
+            return (sums + piece[number]).bitwiseAND(0x0F0F0F0F0F0F0F0F)
+
+        return F.aggregate(counts, _no_bits(), add, coded)
+
+    return F.transform(F.lit(list(range(_TALLY_WORDS))), word)
+
+
+def _no_bits() -> Column:
+    return F.lit(0).cast("long")
 
 
 def _views(line: Column, max_edits: int) -> Column:

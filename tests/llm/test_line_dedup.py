@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm import line_dedup, queries
-from hazecast.llm.edit_distance import banded_distance
+from hazecast.llm.edit_distance import banded_distance, of_cores
 from hazecast.llm.line_dedup import dedupe_lines, drop_repeated_lines
 from hazecast.storage import Folder
 from tests.llm.building import documents, frame, prose, stored, tuples, with_clashing
@@ -170,3 +170,17 @@ def test_the_copy_of_all_lines_is_freed_before_the_corpus_is_shuffled_again(spar
     monkeypatch.setattr(line_dedup, "settle", watching)
     assert tuples(drop_repeated_lines(documents(spark, [prose(1), prose(1) + "!", prose(1)]))) == [(0, prose(1))]
     assert "distinct-lines" in files.keys() - alive_at["suspect-lines"]
+
+
+def test_cores_keep_characters_whole_that_share_some_bytes(spark):
+    cores = [("é", "è"), ("é", "ũ"), ("😀", "😁"), ("😀", "\U0005f600"), ("", "梦"), ("", "")]
+    pairs = frame(spark, "a string, b string", [tuple(f"añ{core}😀b" for core in pair) for pair in cores])
+    assert [tuple(row[0]) for row in pairs.select(of_cores(pairs.a, pairs.b, lambda pair: pair)).collect()] == cores
+
+
+def test_lines_with_the_same_first_segment_are_aligned_in_its_bucket_alone(spark, monkeypatch):
+    sides_match, in_first = line_dedup._sides_match, F.assert_true(F.expr("later.part = 0")).isNull()
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 1)
+    monkeypatch.setattr(line_dedup, "_sides_match", lambda edits: in_first & sides_match(edits))
+    lines = [prose(1)[:310] + end for end in ("x" * 10 + "y" * 10, "y" * 10 + "x" * 10, "y" * 10 + "x" * 9)]
+    assert tuples(drop_repeated_lines(documents(spark, lines))) == list(enumerate(lines[:2]))
