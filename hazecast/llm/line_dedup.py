@@ -10,7 +10,7 @@ whether some earlier line is near, and rules out most by counting characters on
 from contextvars import copy_context
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.frames import union_all
@@ -35,6 +35,8 @@ _TALLY_WORDS = 4
 # One line in this many tells which buckets are hot. That only balances the work and never affects a result.
 _LINES_PER_PROBE = 100
 _SALTS = 256
+# A task holds its share of a turn's index in memory, so there is at least one task for every so many lines.
+_INDEX_TASK_LINES = 50_000
 # An entry's `spot` packs, from the lowest bit: whether it is indexed, its segment's number, and where its key starts.
 _PART_BITS = MAX_LIMIT.bit_length()
 # Up to this length, Spark's compiled distance is the faster for a wide band. Its time grows with the length's square.
@@ -138,6 +140,7 @@ def _notable_lines(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame
     """
     spark, outside_scope = lines.sparkSession, copy_context().run
     counted = lines.groupBy("hash", "check", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    counted = counted.withColumn("line", _byte_per_character(F.col("line")))
     with scratch_scope(spark):
         with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
             distinct = settle(counted, "distinct-lines")
@@ -185,52 +188,66 @@ def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     )
 
 
-def _entries(lines: DataFrame, edits: _Edits, min_chars: int, turn: int = 0, turns: int = 1) -> DataFrame:
-    """The `key` of each bucket that a line probes in this turn, and the `spot` from which it does.
+def _entries(lines: DataFrame, edits: _Edits, min_chars: int, parts: range, indexed: bool) -> DataFrame:
+    """The `key` and `spot` of each bucket that indexes these `parts` of a line, or else of the others that they probe.
 
     With `k` edits, some intact segment `i` has `i` before it and at most `k - i` after it. Placing each segment from
     the nearer end of the line thus leaves only a few shifts to try. The key of a wide segment starts at its first
-    space, so that neighbouring shifts mostly give the same key. Equal segments always do.
+    space, so that neighbouring shifts mostly give the same key. Equal segments always do. A `line` has one byte
+    per character.
     """
     length, allowed, part, last = map(F.col, "length allowed part last".split())
-    shortest, width, slack, reach, at = map(F.col, "shortest width slack reach at".split())
+    shortest, longest, width, slack, reach, at = map(F.col, "shortest longest width slack reach at".split())
+    first_shift, last_shift = F.col("first_shift"), F.col("last_shift")
+
+    def next_space(start: Column) -> Column:
+        """No last byte begins a longer character, so as a string the region still has one character per byte."""
+        return F.position(F.lit(" "), F.col("region").cast("string"), start)
 
     def key_start(segment_start: Column) -> Column:
-        return F.least(F.position(F.lit(" "), "region", segment_start), segment_start + slack)
+        return F.when(slack > 0, F.least(next_space(segment_start), segment_start + slack)).otherwise(segment_start)
 
-    reached = {"lower": F.greatest(length - allowed, F.lit(min_chars)), "own": length, "upper": length + allowed}
+    reached = [length] if indexed else [F.greatest(length - allowed, F.lit(min_chars)), length + allowed]
     from_left = 2 * part <= last
     start = F.when(from_left, part * width).otherwise(length - (last + 1 - part) * width)
-    # A shift gives the key of the one before, unless it has just passed a space or finds none within the slack.
-    has_new_key = F.pmod(F.position(F.lit(" "), "region", at - 1) - at, 2**31 - 1) >= slack
-    return (
+    # The nearer side must make up for as much of the difference in length as the other side's edits can't.
+    least_gap = F.greatest(-reach, length - longest - (allowed - reach))
+    greatest_gap = F.least(reach, length - shortest + (allowed - reach))
+    regions = (
         lines.select("hash", "line", F.length("line").alias("length"))
         .where(length >= min_chars)
         .withColumn("allowed", edits.at(length))
-        .withColumns({name: edits.shortest_in_class(chars) for name, chars in reached.items()})
-        .withColumn("shortest", F.explode(F.array_distinct(F.array("lower", "upper"))))
-        .withColumn("last", edits.at(edits.longest_in_class(shortest)))
-        .withColumns({"width": edits.segment_width(shortest), "allowed": F.least(allowed, last)})
+        .withColumn("shortest", F.explode(F.array_distinct(F.array(*map(edits.shortest_in_class, reached)))))
+        .withColumns({"longest": edits.longest_in_class(shortest), "width": edits.segment_width(shortest)})
+        .withColumn("last", edits.at(longest))
+        .withColumn("allowed", F.least(allowed, last))
         .withColumn("slack", F.least(F.greatest(width - _KEY_CHARS, F.lit(0)), F.lit(_KEY_CHARS)))
-        .withColumn("part", F.explode(F.lit(list(range(turn, MAX_LIMIT + 1, turns)))))
+        .withColumn("part", F.explode(F.lit(list(parts))))
         .where(part <= allowed)
-        .withColumn("reach", F.when(from_left, part).otherwise(allowed - part))
-        .withColumn("skipped", start - reach)
-        .withColumn("region", F.concat(F.substring("line", F.col("skipped") + 1, width + 2 * reach), F.lit(" ")))
-        .withColumn("home", F.when(shortest == F.col("own"), key_start(reach + 1)))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), 2 * reach + 1)))
-        .where(has_new_key)
-        .withColumn("at", key_start(at))
-        .select(
-            "hash",
-            F.xxhash64(shortest, part, F.substring("region", at, width - slack)).alias("key"),
-            _spot(F.col("skipped") + at - 1, part, at.eqNullSafe(F.col("home"))).alias("spot"),
-        )
+        .withColumn("reach", F.lit(0) if indexed else F.when(from_left, part).otherwise(allowed - part))
+        .withColumn("first_shift", F.when(from_left, least_gap).otherwise(-greatest_gap))
+        .withColumn("last_shift", F.greatest(F.when(from_left, greatest_gap).otherwise(-least_gap), first_shift))
+        .withColumn("skipped", start + first_shift)
+        .withColumn("region", F.substring("line", F.col("skipped") + 1, width + last_shift - first_shift))
+        .withColumn("region", F.concat("region", F.lit(b" ")))
+        .withColumn("home", F.when(length.between(shortest, longest), key_start(1 - first_shift)).otherwise(0))
+    )
+    if indexed:
+        placed = regions.withColumn("at", F.col("home"))
+    else:
+        # A shift gives the key of the one before, unless it has just passed a space or finds none within the slack.
+        has_new_key = (slack == 0) | (at == 1) | (F.pmod(next_space(at - 1) - at, 2**31 - 1) >= slack)
+        shifted = regions.withColumn("at", F.explode(F.sequence(F.lit(1), last_shift - first_shift + 1, F.lit(1))))
+        placed = shifted.where(has_new_key).withColumn("at", key_start(at)).where(at != F.col("home"))
+    return placed.select(
+        "hash",
+        F.xxhash64(shortest, part, F.substring("region", at, width - slack)).alias("key"),
+        _spot(F.col("skipped") + at - 1, part, indexed).alias("spot"),
     )
 
 
-def _spot(cut: Column, part: Column, indexed: Column) -> Column:
-    return 2 * (F.shiftleft(cut.cast("long"), _PART_BITS) + part) + indexed.cast("int")
+def _spot(cut: Column, part: Column, indexed: bool) -> Column:
+    return 2 * (F.shiftleft(cut.cast("long"), _PART_BITS) + part) + int(indexed)
 
 
 def _spot_fields() -> dict[str, Column]:
@@ -244,32 +261,58 @@ def _spot_fields() -> dict[str, Column]:
 
 def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per line, the `buckets` in which it meets another line. Most lines have none and are never compared."""
-    probes = _entries(distinct.where(F.pmod("hash", _LINES_PER_PROBE) == 0), edits, min_chars)
+
+    def entries(lines: DataFrame, turn: int = 0, turns: int = 1) -> list[DataFrame]:
+        return [_entries(lines, edits, min_chars, range(turn, MAX_LIMIT + 1, turns), own) for own in (True, False)]
+
+    probes = union_all(entries(distinct.where(F.pmod("hash", _LINES_PER_PROBE) == 0)))
     hot = hot_sizes(probes.groupBy("key").agg((F.count("*") * _LINES_PER_PROBE).alias("size")), "key", "size")
-    met = union_all([_shared_entries(_entries(distinct, edits, min_chars, turn, TURNS), hot) for turn in range(TURNS)])
+    n_tasks = max(_shuffle_partitions(distinct), distinct.count() // _INDEX_TASK_LINES)
+    met = union_all([_shared_entries(*entries(distinct, turn, TURNS), hot, n_tasks) for turn in range(TURNS)])
     tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
     fields = _spot_fields() | {"crowded": F.col("size") > CROWDED_LINES, "tiles": tiles}
     bucket = F.struct(*(column.alias(name) for name, column in fields.items()), "key")
     return met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets"))
 
 
-def _shared_entries(entries: DataFrame, hot: dict[int, int]) -> DataFrame:
-    """The entries whose bucket holds several lines, one of them indexed, with its `size`.
+def _shared_entries(indexed: DataFrame, probes: DataFrame, hot: dict[int, int], n_tasks: int) -> DataFrame:
+    """The entries that meet another line's, one of the two indexed, with the `size` of their bucket.
 
-    Counting and joining read one shuffle. The `hot` buckets need no count, so their entries are dealt over all tasks.
+    Only the index is grouped. The far more numerous probes are just looked up in it, and nearly all find nothing.
+    The `hot` buckets need no count, so their entries are dealt over all tasks, marked by an inverted spot.
     """
-    key, slot, salt = map(F.col, ("key", "slot", "salt"))
-    dealt = (
-        entries.withColumn("salt", F.when(key.isin(list(hot)), F.hash("hash").bitwiseAND(_SALTS - 1) + 1).otherwise(0))
-        .select(key.bitwiseXOR(salt).alias("slot"), "salt", "hash", "spot")
-        .repartition("slot")
+    key, slot, spot = map(F.col, ("key", "slot", "spot"))
+    salt, is_hot = F.hash("hash").bitwiseAND(_SALTS - 1) + 1, spot < 0
+
+    def salted(value: Column) -> Column:
+        return F.when(is_hot, value.bitwiseXOR(salt)).otherwise(value)
+
+    def dealt(entries: DataFrame) -> DataFrame:
+        marked = entries.withColumn("spot", F.when(key.isin(list(hot)), F.bitwise_not(spot)).otherwise(spot))
+        return marked.select(salted(key).alias("slot"), "hash", "spot").repartition(n_tasks, "slot")
+
+    owner = F.min("hash").alias("owner"), F.min("spot").alias("owner_spot"), F.count("*").alias("n_indexed")
+    index = dealt(indexed).groupBy("slot").agg(*owner)
+    # A bucket's only indexed entry finds just itself, so the probes that find it bring it along.
+    found = F.struct(F.col("owner").alias("hash"), F.col("owner_spot").alias("spot"))
+    met = (
+        dealt(indexed)
+        .union(dealt(probes))
+        .join(index.hint("shuffle_hash"), "slot", "left")
+        .where(is_hot | (F.col("n_indexed") > 1) | (F.col("owner") != F.col("hash")))
+        .select("slot", F.inline(F.array(F.struct("hash", "spot"), F.when(F.col("n_indexed") == 1, found))))
+        .dropna()
+        .distinct()
+        .withColumns({"size": F.count("*").over(Window.partitionBy("slot")), "key": salted(slot)})
     )
-    is_shared = (F.min("hash") < F.max("hash")) & F.bool_or(_spot_fields()["indexed"]) | (F.max(salt) > 0)
-    shared = dealt.groupBy("slot").agg(F.count("*").alias("size"), is_shared.alias("is_shared")).where("is_shared")
     estimates = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry)).cast("map<long,long>")
-    met = dealt.join(shared.hint("shuffle_hash"), "slot").withColumn("key", slot.bitwiseXOR(salt))
-    size = F.when(salt > 0, estimates[key]).otherwise(F.col("size"))
-    return settle(met.select("hash", "key", "spot", size.alias("size")), "shared-entries")
+    size = F.when(is_hot, estimates[key]).otherwise(F.col("size"))
+    unmarked = F.greatest(spot, F.bitwise_not(spot))
+    return settle(met.select("hash", "key", unmarked.alias("spot"), size.alias("size")), "shared-entries")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _near_repeats(lines: DataFrame, edits: _Edits) -> DataFrame:
@@ -326,7 +369,7 @@ def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Ed
     meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell")
     near = meet & F.when(may_be_near, _sides_match(edits)).otherwise(False)
     # Comparing costs far more per byte than Spark assumes when it merges small partitions, so their number is fixed.
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _shuffle_partitions(lines)
 
     for turn in range(0 if entries.isEmpty() else TURNS):
         due = F.pmod("key", TURNS) == turn
@@ -445,6 +488,12 @@ def _by_alphabet(line: Column, count: int) -> Column:
     return let(_last_bytes(line), lambda text: F.array(*(F.regexp_replace(text, other, "") for other in others)))
 
 
+def _byte_per_character(line: Column) -> Column:
+    """`_last_bytes` as binary, in which Spark reaches a character without reading those before it."""
+    is_ascii = F.length(line) == F.octet_length(line)
+    return F.when(is_ascii, line.cast("binary")).otherwise(F.encode(_last_bytes(line), "ISO-8859-1"))
+
+
 def _last_bytes(line: Column) -> Column:
     """The line with each character replaced by its last UTF-8 byte, which decides its alphabet."""
     return F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), r"[\x80-\xff](?=[\x80-\xbf])", "")

@@ -184,3 +184,19 @@ def test_lines_with_the_same_first_segment_are_aligned_in_its_bucket_alone(spark
     monkeypatch.setattr(line_dedup, "_sides_match", lambda edits: in_first & sides_match(edits))
     lines = [prose(1)[:310] + end for end in ("x" * 10 + "y" * 10, "y" * 10 + "x" * 10, "y" * 10 + "x" * 9)]
     assert tuples(drop_repeated_lines(documents(spark, lines))) == list(enumerate(lines[:2]))
+
+
+def test_shifted_segments_are_looked_up_in_the_index_without_being_grouped(spark, monkeypatch):
+    plans, settle = {}, line_dedup.settle
+
+    def watching(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().optimizedPlan()
+        return settle(rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "settle", watching)
+    assert tuples(drop_repeated_lines(documents(spark, [prose(1), f"!{prose(1)}!"]))) == [(0, prose(1))]
+    join = plans["shared-entries"]
+    while join.nodeName() != "Join":
+        join = join.child()
+    assert "explode(sequence(" in join.left().toString()
+    assert "explode(sequence(" not in join.right().toString()
