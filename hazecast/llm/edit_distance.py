@@ -1,4 +1,4 @@
-"""Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) as a Spark SQL expression."""
+"""Banded edit distances as Spark SQL expressions: bit-parallel (Myers, 1999; Hyyrö, 2003), and by diagonals."""
 
 from collections.abc import Callable
 from functools import partial, reduce
@@ -12,6 +12,8 @@ from hazecast.llm.relational import let
 # The band of 2 * limit + 1 diagonals and the carry of an addition must fit into an int.
 MAX_LIMIT = 14
 
+_CHAR_BYTES = 4
+
 
 def banded_distance(one: Column, other: Column, limit: int) -> Column:
     """The Levenshtein distance of two strings in code points, or `limit + 1` if it is larger or a string is null."""
@@ -26,6 +28,19 @@ def banded_distance(one: Column, other: Column, limit: int) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) <= limit, of_cores(one, other, scan)).otherwise(limit + 1)
 
 
+def diagonal_distance(one: Column, other: Column, limit: Column) -> Column:
+    """The Levenshtein distance of two strings in code points, or -1 if it exceeds `limit` or a string is null.
+
+    Each further edit pushes every diagonal of the band as far as the strings agree (Ukkonen, 1985). What they share is
+    skipped by bisection, so the time hardly grows with their length.
+    """
+    # With a fixed number of bytes per character, Spark reaches one without reading those before it.
+    texts = F.encode(one, "UTF-32").alias("rows"), F.encode(other, "UTF-32").alias("columns")
+    steps = F.transform(_halving_steps(F.octet_length(one)), lambda step: _CHAR_BYTES * step).alias("steps")
+    pair = F.struct(*texts, steps, (F.length(other) - F.length(one)).alias("goal"), limit.alias("limit"))
+    return let(pair, lambda pair: F.when(F.abs(pair.goal) <= pair.limit, _push_diagonals(pair)).otherwise(-1))
+
+
 def of_cores(one: Column, other: Column, measure: Callable[[Column], Column]) -> Column:
     """`measure` of an array of both strings without their common prefix and suffix, which changes no distance.
 
@@ -45,8 +60,7 @@ def _without_common(pair: Column, from_end: bool) -> Column:
     def stretch(text: Column, skipped: Column, length: Column) -> Column:
         return F.substring(text, -skipped - length if from_end else skipped + 1, length)
 
-    def extend(known: Column, bit: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), bit)
+    def extend(known: Column, step: Column) -> Column:
         one, other = (stretch(text, known, step) for text in texts)
         return F.when((one == other) & (known + step <= shortest), known + step).otherwise(known)
 
@@ -60,8 +74,50 @@ def _without_common(pair: Column, from_end: bool) -> Column:
     def rests(common: Column) -> Column:
         return F.array(*(stretch(text, common, F.length(text) - common) for text in texts))
 
-    bits = F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0))
-    return let(F.aggregate(bits, F.lit(0), extend, whole_characters), rests)
+    return let(F.aggregate(_halving_steps(shortest), F.lit(0), extend, whole_characters), rests)
+
+
+def _halving_steps(most: Column) -> Column:
+    """The descending powers of two that can add up to any number from 0 to `most`."""
+    powers = F.expr(f"array({', '.join(str(1 << bit) for bit in range(30, -1, -1))})")
+    return F.slice(powers, -F.length(F.bin(most)), 31)
+
+
+def _push_diagonals(pair: Column) -> Column:
+    """`ends` has the byte of `rows` that each diagonal has reached, for those that can still get to the `goal`."""
+    size = F.length(pair.rows)
+
+    def slide(start: Column, diagonal: Column) -> Column:
+        def agree(at: Column, count: Column | int) -> Column:
+            return F.substring(pair.rows, at, count) == F.substring(pair.columns, at + _CHAR_BYTES * diagonal, count)
+
+        def extend(at: Column, step: Column) -> Column:
+            return F.when(agree(at, step), at + step).otherwise(at)
+
+        short = F.when(~agree(start, _CHAR_BYTES), start).when(~agree(start, 2 * _CHAR_BYTES), start + _CHAR_BYTES)
+        return short.otherwise(F.aggregate(pair.steps, start, extend))
+
+    def state(edits: Column, lowest: Column, ends: Column) -> Column:
+        return F.struct(edits.alias("edits"), lowest.alias("lowest"), ends.alias("ends"))
+
+    def has_arrived(now: Column) -> Column:
+        return F.get(now.ends, pair.goal - now.lowest) > size
+
+    def step(now: Column, edits: Column) -> Column:
+        def after_edit(number: Column) -> Column:
+            consuming = F.greatest(F.get(now.ends, number), F.get(now.ends, number + 1)) + _CHAR_BYTES
+            return F.greatest(F.get(now.ends, number - 1), consuming)
+
+        def advance(lowest: Column) -> Column:
+            highest = F.least(edits, pair.goal + pair.limit - edits)
+            starts = F.transform(F.sequence(lowest - now.lowest, highest - now.lowest), after_edit)
+            return state(edits, lowest, F.transform(starts, lambda start, number: slide(start, lowest + number)))
+
+        return F.when(has_arrived(now), now).otherwise(let(F.greatest(-edits, pair.goal - pair.limit + edits), advance))
+
+    before = state(F.lit(-1), F.lit(0), F.lit([1 - _CHAR_BYTES]))
+    rounds = F.sequence(F.lit(0), pair.limit)
+    return F.aggregate(rounds, before, step, lambda last: F.when(has_arrived(last), last.edits).otherwise(-1))
 
 
 def _scan(rows: Column, columns: Column, limit: int) -> Column:

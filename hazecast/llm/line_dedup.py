@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.frames import union_all
-from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance, of_cores
-from hazecast.llm.relational import hot_keys, hot_sizes, let, salted_join, setting, settle, unused_name
+from hazecast.llm.edit_distance import MAX_LIMIT, banded_distance, diagonal_distance, of_cores
+from hazecast.llm.relational import hot_keys, hot_sizes, let, salted_join, settle, unused_name
 from hazecast.storage import scratch_scope
 
 # A bucket with more lines than this is split further before its lines are compared.
@@ -26,7 +26,7 @@ MAX_TILES = 64
 CHARS_PER_EDIT = 20
 SHORT_LINE_EDITS = 2
 # Buckets outweigh the text, so they are built and compared in this many turns, each of which frees its shuffle files.
-TURNS = 3
+TURNS = 2
 
 # A segment's key covers at least this many of its characters, and leaves out at most as many.
 _KEY_CHARS = 16
@@ -37,10 +37,16 @@ _LINES_PER_PROBE = 100
 _SALTS = 256
 # A task holds its share of a turn's index in memory, so there is at least one task for every so many lines.
 _INDEX_TASK_LINES = 50_000
-# An entry's `spot` packs, from the lowest bit: whether it is indexed, its segment's number, and where its key starts.
+# An entry's `spot` packs, from the lowest bit: whether it is indexed, its segment's number, the characters from its key
+# to the end of the line, and those before its key.
 _PART_BITS = MAX_LIMIT.bit_length()
+_REST_BITS = 27
 # Up to this length, Spark's compiled distance is the faster for a wide band. Its time grows with the length's square.
-_COMPILED_CHARS = 10_000
+_COMPILED_CHARS = 320
+# Following diagonals copies both texts at four bytes a character, so it is used up to this length only.
+_DIAGONAL_CHARS = 10_000
+# Unrelated texts use up any allowed edits within this many characters.
+_OPENING_CHARS = 32
 # The edits that a pair of lines is allowed: in all, and on each side of the key that it shares.
 _ALLOWED = "least(later.allowed, earlier.allowed)"
 _SIDE_EDITS = {"left": "later.part", "right": f"({_ALLOWED} - later.part)"}
@@ -92,7 +98,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars
     joined, removals, text = _with_removals(docs, max_edits, min_chars)
     untouched = unused_name(docs, "untouched")
     shortened = joined.select(_columns(docs, text=text, **{untouched: removals["line_nos"].isNull()}))
-    return shortened.where(F.col(untouched) | F.col("text").rlike(r"\S")).drop(untouched)
+    return shortened.where(F.col(untouched) | _has_ink(F.col("text"))).drop(untouched)
 
 
 def _with_removals(docs: DataFrame, max_edits: int | None, min_chars: int) -> tuple[DataFrame, DataFrame, Column]:
@@ -108,7 +114,7 @@ def _with_removals(docs: DataFrame, max_edits: int | None, min_chars: int) -> tu
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text = F.when(removals["line_nos"].isNull(), docs["text"]).otherwise(let(F.split(docs["text"], "\n"), remaining))
-    return docs.join(removals, same_document, "left"), removals, text
+    return docs.join(removals.hint("shuffle_hash"), same_document, "left"), removals, text
 
 
 def _columns(docs: DataFrame, /, **changes: Column) -> list[Column]:
@@ -116,64 +122,75 @@ def _columns(docs: DataFrame, /, **changes: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _has_ink(text: Column) -> Column:
+    """Whether a text isn't blank. Its first byte nearly always tells, which saves decoding it for the pattern."""
+    return (text >= "!") | text.rlike(r"\S")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank. Two hashes identify its content, and `place` orders it in the corpus."""
+    """Every line that isn't blank."""
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("version"), "text")
         .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumns(
-            {
-                "hash": F.xxhash64("line"),
-                "check": F.xxhash64(F.lit(1), "line"),
-                "place": F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("line_no"),
-            }
-        )
+        .where(_has_ink(F.col("line")))
     )
 
 
-def _notable_lines(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
-    """The distinct lines that have copies or share a bucket, without their texts.
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Two hashes identify the content of a line."""
+    return lines.withColumns({"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
+
+
+def _place() -> Column:
+    """The order of a line in the corpus."""
+    return F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("line_no")
+
+
+def _candidates(lines: DataFrame, edits: _Edits, min_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines that have copies or must be compared, and the pairs of small buckets, both without texts.
 
     Finding them takes a copy of all distinct texts. It is freed here, before the corpus is shuffled again.
     """
     spark, outside_scope = lines.sparkSession, copy_context().run
-    counted = lines.groupBy("hash", "check", "line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    counted = counted.withColumn("line", _byte_per_character(F.col("line")))
+    counted = (
+        _hashed(lines.groupBy("line").agg(F.min(_place()).alias("first"), F.count("*").alias("copies")))
+        .withColumn("line", _byte_per_character(F.col("line")))
+        .withColumn("sampled_line", F.when(F.pmod("hash", _LINES_PER_PROBE) == 0, F.col("line")))
+    )
     with scratch_scope(spark):
-        with setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
-            distinct = settle(counted, "distinct-lines")
+        distinct = settle(counted, "distinct-lines")
+        entries = _shared_buckets(distinct, edits, min_chars)
+        pairs = outside_scope(settle, _pairs_of_small_buckets(entries, edits), "line-pairs")
         notable = (
-            distinct.drop("line")
-            .join(_shared_buckets(distinct, edits, min_chars), "hash", "left")
+            distinct.select("hash", "check", "first", "copies")
+            .join(_compared_lines(entries, pairs).hint("shuffle_hash"), "hash", "left")
             .where((F.col("copies") > 1) | F.col("buckets").isNotNull())
         )
-        return outside_scope(settle, notable, "notable-lines")
+        return outside_scope(settle, notable, "notable-lines"), pairs
 
 
 def _removals(lines: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
     """Per document that loses lines, their numbers."""
-    notable = _notable_lines(lines, edits, min_chars)
-    exact = F.col("place") > F.col("first")
+    notable, pairs = _candidates(lines, edits, min_chars)
+    exact, salts = F.col("place") > F.col("first"), hot_keys(notable, "hash", "copies")
     suspects = settle(
-        salted_join(lines, notable, ["hash", "check"], hot_keys(notable, "hash", "copies"), F.col("doc_id"))
-        .where(exact | F.col("buckets").isNotNull())
+        salted_join(_hashed(lines), notable.hint("shuffle_hash"), ["hash", "check"], salts, F.col("doc_id"))
+        .withColumn("place", _place())
+        .where(F.col("buckets").isNotNull() | exact)
         .select(
             "doc_id",
             "version",
             "line_no",
-            "place",
-            "hash",
-            F.length("line").alias("length"),
             exact.alias("exact"),
-            *(F.when(~exact, F.col(name)).alias(name) for name in ("line", "buckets")),
-        ),
+            *(F.when(~exact, F.col(name)).alias(name) for name in ("place", "hash", "line", "buckets")),
+        )
+        .withColumn("length", F.length("line")),
         "suspect-lines",
     )
     columns = ["doc_id", "version", "line_no", "exact"]
     firsts = suspects.where(~F.col("exact"))
-    near = firsts.join(_near_repeats(firsts, edits), "hash", "left_semi")
+    near = firsts.join(_near_repeats(firsts, pairs, edits), "hash", "left_semi")
     removed = suspects.where("exact").select(columns).union(near.select(columns))
     return settle(
         removed.repartition("doc_id")
@@ -195,6 +212,10 @@ def _entries(lines: DataFrame, edits: _Edits, min_chars: int, parts: range, inde
     the nearer end of the line thus leaves only a few shifts to try. The key of a wide segment starts at its first
     space, so that neighbouring shifts mostly give the same key. Equal segments always do. A `line` has one byte
     per character.
+
+    Only one line of a pair needs to find the other. Across classes, that is the longer. Within a class, cut their
+    alignment wherever the line that is ahead reaches a segment's border: an intact piece is then a segment of that
+    line, and lies closer to the nearer end in the other. So shifts away from that end are never tried.
     """
     length, allowed, part, last = map(F.col, "length allowed part last".split())
     shortest, longest, width, slack, reach, at = map(F.col, "shortest longest width slack reach at".split())
@@ -207,12 +228,12 @@ def _entries(lines: DataFrame, edits: _Edits, min_chars: int, parts: range, inde
     def key_start(segment_start: Column) -> Column:
         return F.when(slack > 0, F.least(next_space(segment_start), segment_start + slack)).otherwise(segment_start)
 
-    reached = [length] if indexed else [F.greatest(length - allowed, F.lit(min_chars)), length + allowed]
+    reached = [length] if indexed else [F.greatest(length - allowed, F.lit(min_chars)), length]
     from_left = 2 * part <= last
     start = F.when(from_left, part * width).otherwise(length - (last + 1 - part) * width)
     # The nearer side must make up for as much of the difference in length as the other side's edits can't.
     least_gap = F.greatest(-reach, length - longest - (allowed - reach))
-    greatest_gap = F.least(reach, length - shortest + (allowed - reach))
+    greatest_gap = F.when(length > longest, F.least(reach, length - shortest + (allowed - reach))).otherwise(0)
     regions = (
         lines.select("hash", "line", F.length("line").alias("length"))
         .where(length >= min_chars)
@@ -242,37 +263,39 @@ def _entries(lines: DataFrame, edits: _Edits, min_chars: int, parts: range, inde
     return placed.select(
         "hash",
         F.xxhash64(shortest, part, F.substring("region", at, width - slack)).alias("key"),
-        _spot(F.col("skipped") + at - 1, part, indexed).alias("spot"),
+        _spot(F.col("skipped") + at - 1, length, part, indexed).alias("spot"),
     )
 
 
-def _spot(cut: Column, part: Column, indexed: bool) -> Column:
-    return 2 * (F.shiftleft(cut.cast("long"), _PART_BITS) + part) + int(indexed)
+def _spot(cut: Column, length: Column, part: Column, indexed: bool) -> Column:
+    sides = F.shiftleft(cut.cast("long"), _REST_BITS) + F.least(length - cut, F.lit(2**_REST_BITS - 1))
+    return 2 * (F.shiftleft(sides, _PART_BITS) + part) + int(indexed)
 
 
 def _spot_fields() -> dict[str, Column]:
-    """The `cut` characters before an entry's key, its segment's number, and whether it is that segment of its line."""
+    """The `cut` characters before an entry's key, its segment's number, and whether it is that segment of its line.
+
+    The `length` of a line falls short if its rest doesn't fit the spot. That only lets more pairs be compared.
+    """
+    cut = F.shiftright("spot", _REST_BITS + _PART_BITS + 1).cast("int")
     return {
-        "cut": F.shiftright("spot", _PART_BITS + 1).cast("int"),
+        "cut": cut,
+        "length": cut + F.shiftright("spot", _PART_BITS + 1).bitwiseAND(2**_REST_BITS - 1).cast("int"),
         "part": F.shiftright("spot", 1).bitwiseAND(2**_PART_BITS - 1).cast("int"),
         "indexed": F.col("spot").bitwiseAND(1) == 1,
     }
 
 
 def _shared_buckets(distinct: DataFrame, edits: _Edits, min_chars: int) -> DataFrame:
-    """Per line, the `buckets` in which it meets another line. Most lines have none and are never compared."""
+    """The entries of the buckets in which lines meet. Most lines have none and are never compared."""
 
     def entries(lines: DataFrame, turn: int = 0, turns: int = 1) -> list[DataFrame]:
         return [_entries(lines, edits, min_chars, range(turn, MAX_LIMIT + 1, turns), own) for own in (True, False)]
 
-    probes = union_all(entries(distinct.where(F.pmod("hash", _LINES_PER_PROBE) == 0)))
+    probes = union_all(entries(distinct.select("hash", F.col("sampled_line").alias("line"))))
     hot = hot_sizes(probes.groupBy("key").agg((F.count("*") * _LINES_PER_PROBE).alias("size")), "key", "size")
     n_tasks = max(_shuffle_partitions(distinct), distinct.count() // _INDEX_TASK_LINES)
-    met = union_all([_shared_entries(*entries(distinct, turn, TURNS), hot, n_tasks) for turn in range(TURNS)])
-    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
-    fields = _spot_fields() | {"crowded": F.col("size") > CROWDED_LINES, "tiles": tiles}
-    bucket = F.struct(*(column.alias(name) for name, column in fields.items()), "key")
-    return met.groupBy("hash").agg(F.collect_list(bucket).alias("buckets"))
+    return union_all([_shared_entries(*entries(distinct, turn, TURNS), hot, n_tasks) for turn in range(TURNS)])
 
 
 def _shared_entries(indexed: DataFrame, probes: DataFrame, hot: dict[int, int], n_tasks: int) -> DataFrame:
@@ -315,25 +338,43 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _near_repeats(lines: DataFrame, edits: _Edits) -> DataFrame:
+def _pairs_of_small_buckets(entries: DataFrame, edits: _Edits) -> DataFrame:
+    """The lines `one` and `other` that share a small bucket and have fitting lengths, each pair once."""
+    small = entries.where(F.col("size") <= CROWDED_LINES).drop("size").repartition(_shuffle_partitions(entries), "key")
+    small = small.withColumns(_spot_fields()).withColumn("allowed", edits.at(F.col("length")))
+    # The test of the sides is symmetric, so it doesn't matter yet which line comes first in the corpus.
+    once = F.expr("IF(later.indexed, later.hash > earlier.hash, later.hash != earlier.hash)")
+    meet = F.expr("later.key = earlier.key") & once & _sides_may_match(tallied=False)
+    return (
+        small.alias("later")
+        .join(small.where("indexed").alias("earlier"), meet)
+        .selectExpr("least(later.hash, earlier.hash) AS one", "greatest(later.hash, earlier.hash) AS other")
+        .distinct()
+    )
+
+
+def _compared_lines(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per line that is in one of the `pairs` or in a crowded bucket, its crowded `buckets`."""
+    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(MAX_TILES)).cast("int")
+    bucket = F.struct("cut", "part", "indexed", tiles.alias("tiles"), "key").alias("bucket")
+    crowded = entries.where(F.col("size") > CROWDED_LINES).withColumns(_spot_fields()).select("hash", bucket)
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("hash"), F.lit(None))
+    return crowded.union(paired).groupBy("hash").agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _near_repeats(lines: DataFrame, pairs: DataFrame, edits: _Edits) -> DataFrame:
     """The `hash` of each line that has an earlier one within the allowed edits in one of its buckets, at least once."""
     lines = lines.select("hash", "place", "line", "length", edits.at(F.col("length")).alias("allowed"), "buckets")
-    return _with_near_in_crowded_buckets(_near_in_small_buckets(lines, edits), lines, edits)
+    return _with_near_in_crowded_buckets(_near_in_pairs(pairs, lines, edits), lines, edits)
 
 
-def _near_in_small_buckets(lines: DataFrame, edits: _Edits) -> DataFrame:
-    entries = lines.select("hash", "place", "length", "allowed", F.inline("buckets")).where(~F.col("crowded"))
-    meet = F.expr("later.key = earlier.key AND earlier.place < later.place") & _sides_may_match(tallied=False)
-    pairs = (
-        entries.alias("later")
-        .join(entries.where("indexed").alias("earlier"), meet)
-        .selectExpr("later.hash AS later_hash", "earlier.hash AS earlier_hash")
-        .distinct()
-    )
-    for side in ("earlier", "later"):
-        pairs = pairs.join(lines.hint("merge").alias(side), F.expr(f"{side}_hash = {side}.hash"))
+def _near_in_pairs(pairs: DataFrame, lines: DataFrame, edits: _Edits) -> DataFrame:
+    """The `hash` of the later line of each near pair. The distance is symmetric, so either may be on either side."""
+    for side, name in (("earlier", "one"), ("later", "other")):
+        pairs = pairs.join(lines.hint("merge").alias(side), F.expr(f"{name} = {side}.hash"))
     are_near = _distance(F.col("earlier.line"), F.col("later.line"), F.expr(_ALLOWED), edits) >= 0
-    return settle(pairs.where(are_near).select("later.hash"), "near-lines")
+    repeat = F.expr("IF(earlier.place < later.place, later.hash, earlier.hash)").alias("hash")
+    return settle(pairs.where(are_near & F.expr("earlier.place != later.place")).select(repeat), "near-lines")
 
 
 def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Edits) -> DataFrame:
@@ -342,8 +383,8 @@ def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Ed
     meets_short = edits.at(length - edits.fewest) == edits.fewest
     pieces = {"left": F.slice("counts", 1, number + 1), "right": F.slice("counts", number + 2, F.size("counts"))}
     entries = settle(
-        lines.where(F.array_contains("buckets.crowded", True))
-        .withColumn("buckets", F.sort_array(F.filter("buckets", lambda bucket: bucket.crowded)))
+        lines.where(F.size("buckets") > 0)
+        .withColumn("buckets", F.sort_array("buckets"))
         .withColumn("views", F.when(meets_short, _views(line, edits.fewest)).otherwise(F.array()))
         .withColumn("head", F.xxhash64(F.left(line, edits.segment_width(length))))
         .withColumn("counts", _counts_between(line, F.col("buckets.cut")))
@@ -351,30 +392,41 @@ def _with_near_in_crowded_buckets(found: DataFrame, lines: DataFrame, edits: _Ed
         .select("*", "bucket.*")
         .withColumns({side: _tallies(counts) for side, counts in pieces.items()})
         .withColumns({"left_text": F.left(line, cut), "right_text": F.substr(line, cut + 1)})
-        .drop("line", "buckets", "counts", "number", "bucket", "crowded"),
+        .drop("line", "buckets", "counts", "number", "bucket"),
         "crowded-entries",
     )
 
-    def dealt(tiles: Column) -> DataFrame:
-        """Views split a bucket's short lines. More edits would need alphabets too small to tell lines apart."""
+    def dealt(in_index: Column, in_all_tiles: Column) -> DataFrame:
+        """Views split a bucket's short lines. More edits would need alphabets too small to tell lines apart.
+
+        Long lines meet in tiles instead. `in_index` says whether the earlier line of the meeting is an indexed one.
+        """
+        own_tile, all_tiles = F.pmod(F.hash("place"), F.col("tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
+        tiles = F.when(in_all_tiles, all_tiles).otherwise(F.array(own_tile))
         cells = F.concat("views", F.when(F.col("allowed") > edits.fewest, tiles).otherwise(F.array()))
         words = {f"{side}{word}": F.col(side)[word] for side in ("left", "right") for word in range(_TALLY_WORDS)}
-        return entries.withColumns(words).withColumn("cell", F.explode(cells))
+        return entries.withColumns(words).withColumn("in_index", in_index).withColumn("cell", F.explode(cells))
 
-    later = dealt(F.array(F.pmod(F.hash("place"), F.col("tiles"))))
-    earlier = dealt(F.sequence(F.lit(0), F.col("tiles") - 1)).where("indexed").hint("merge")
+    # Every entry looks for an earlier line in the index, and an indexed one also among the probes.
+    indexed = F.col("indexed")
+    later = dealt(F.explode(F.array_distinct(F.array(F.lit(True), ~indexed))), in_all_tiles=~F.col("in_index"))
+    earlier = dealt(indexed, in_all_tiles=indexed).hint("merge")
     # Lines with the same first segment are compared in its bucket, and need not be again in any other.
     is_due_here = F.expr("later.part = 0 OR later.head != earlier.head")
-    may_be_near = is_due_here & _sides_may_match(tallied=True) & F.expr("earlier.place < later.place")
-    meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell")
+    # Others that agree from a key to their end share their last segment too, and are left to its bucket.
+    is_due_last = F.expr(f"later.part BETWEEN 1 AND {_ALLOWED} - 1 AND later.right_text = earlier.right_text")
+    may_be_near = is_due_here & _sides_may_match(tallied=True) & ~is_due_last & F.expr("earlier.place < later.place")
+    meet = F.expr("later.key = earlier.key AND later.cell = earlier.cell AND later.in_index = earlier.in_index")
     near = meet & F.when(may_be_near, _sides_match(edits)).otherwise(False)
     # Comparing costs far more per byte than Spark assumes when it merges small partitions, so their number is fixed.
     n_tasks = _shuffle_partitions(lines)
 
-    for turn in range(0 if entries.isEmpty() else TURNS):
-        due = F.pmod("key", TURNS) == turn
+    # First segments find most repeats, so they have a turn before all others.
+    is_first = F.col("part") == 0
+    turns = [is_first, *(~is_first & (F.pmod("key", TURNS) == turn) for turn in range(TURNS))]
+    for due in [] if entries.isEmpty() else turns:
         sides = later.where(due).join(found, "hash", "left_anti"), earlier.where(due)
-        one, other = (side.repartition(n_tasks, "key", "cell") for side in sides)
+        one, other = (side.repartition(n_tasks, "key", "cell", "in_index") for side in sides)
         repeats = one.alias("later").join(other.alias("earlier"), near, "left_semi")
         found = found.union(settle(repeats.select("hash").distinct(), "near-lines"))
     return found
@@ -400,9 +452,11 @@ def _sides_match(edits: _Edits) -> Column:
     """The exact form of `_sides_may_match`. The side with fewer edits to spend fails sooner, so it goes first.
 
     Lines with fewer than `part` edits before their key match in the bucket of an earlier segment, and are left to it.
+    The last segment's bucket takes them all the same, since lines with equal ends are compared only there.
     """
+    needed = f"IF(later.part = {_ALLOWED}, 0, later.part)"
     fields = "struct(earlier.{0}_text AS one, later.{0}_text AS other, {1} AS needed, {2} AS allowed)".format
-    left, right = fields("left", "later.part", _SIDE_EDITS["left"]), fields("right", 0, _SIDE_EDITS["right"])
+    left, right = fields("left", needed, _SIDE_EDITS["left"]), fields("right", 0, _SIDE_EDITS["right"])
     sides = F.expr(f"IF(2 * later.part <= {_ALLOWED}, array({left}, {right}), array({right}, {left}))")
     return F.forall(sides, lambda side: _distance(side.one, side.other, side.allowed, edits) >= side.needed)
 
@@ -414,8 +468,15 @@ def _distance(one: Column, other: Column, allowed: Column, edits: _Edits) -> Col
         return let(banded_distance(one, other, limit), lambda found: F.when(found <= allowed, found).otherwise(-1))
 
     def in_wide_band(cores: Column) -> Column:
-        compiled = F.call_function("levenshtein", cores[0], cores[1], allowed)
-        return F.when(F.length(cores[0]) <= _COMPILED_CHARS, compiled).otherwise(banded(cores[0], cores[1], edits.most))
+        one, other = cores[0], cores[1]
+        # Taking equally many characters off the end of both texts never adds an edit.
+        openings = F.left(one, F.length(one) - F.length(other) + _OPENING_CHARS), F.left(other, F.lit(_OPENING_CHARS))
+        return (
+            F.when(F.length(one) <= _COMPILED_CHARS, F.call_function("levenshtein", one, other, allowed))
+            .when(F.call_function("levenshtein", *openings, allowed) < 0, -1)
+            .when(F.length(one) <= _DIAGONAL_CHARS, diagonal_distance(one, other, allowed))
+            .otherwise(banded(one, other, edits.most))
+        )
 
     narrow, wide = banded(one, other, edits.fewest), of_cores(one, other, in_wide_band)
     return F.when(F.expr(_ALLOWED) == edits.fewest, narrow).otherwise(wide)

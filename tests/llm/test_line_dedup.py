@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm import line_dedup, queries
+from hazecast.llm import edit_distance, line_dedup, queries
 from hazecast.llm.edit_distance import banded_distance, of_cores
 from hazecast.llm.line_dedup import dedupe_lines, drop_repeated_lines
 from hazecast.storage import Folder
@@ -200,3 +200,56 @@ def test_shifted_segments_are_looked_up_in_the_index_without_being_grouped(spark
         join = join.child()
     assert "explode(sequence(" in join.left().toString()
     assert "explode(sequence(" not in join.right().toString()
+
+
+def test_a_line_probes_only_shorter_classes_and_towards_its_nearer_end(spark):
+    line = "".join(random.Random(0).choices("abcdefgh", k=220))
+    lines = frame(spark, "hash long, line binary", [(1, line.encode())])
+    probes = line_dedup._entries(lines, line_dedup._Edits(2, 14), 20, range(15), indexed=False)
+    assert probes.count() == sum(min(part, 11 - part) for part in range(12))
+
+
+def test_lines_that_share_a_segment_but_differ_in_length_are_not_read_again(spark, monkeypatch):
+    tables, settle = {}, line_dedup.settle
+
+    def watching(rows, purpose):
+        tables[purpose] = settle(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(line_dedup, "settle", watching)
+    lines = [prose(1)[:260], prose(1)[:310]]
+    assert tuples(drop_repeated_lines(documents(spark, lines))) == list(enumerate(lines))
+    assert tables["suspect-lines"].isEmpty()
+
+
+@pytest.mark.parametrize("crowded_lines", [1, 32])
+def test_near_lines_are_found_in_either_order_wherever_their_edits_lie(spark, monkeypatch, crowded_lines):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", crowded_lines)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 1)
+    dice, pairs = random.Random(crowded_lines), []
+    for length in [*range(24, 420)] * 5:
+        edited = line = "".join(dice.choices("abcdefghijklmnopé梦   ", k=length))
+        count = min(max(length // 20, 2), 14) + (dice.random() < 0.1)
+        gap = dice.choice([1, dice.randint(1, length // count), *[length // (count + 1)] * 4])
+        kinds = dice.sample([("x", 0), ("", 1), ("x", 1)], dice.randint(1, 2))
+        start = dice.randrange(length - gap * (count - 1))
+        for number in reversed(range(count)):
+            at, (new, cut) = start + number * gap, kinds[number * len(kinds) // count]
+            edited = edited[:at] + new + edited[at + cut :]
+        pairs.append(tuple(dice.sample([line, edited], 2)))
+    near = F.expr("int(levenshtein(a, b) BETWEEN 1 AND least(greatest(least(len(a), len(b)) DIV 20, 2), 14))")
+    numbered = frame(spark, "id long, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
+    expected = tuples(numbered.select("id", near))
+    assert 1_400 < sum(row[1] for row in expected) < 1_900
+    result = dedupe_lines(documents(spark, ["\n".join(pair) for pair in pairs]))
+    assert tuples(result.select("doc_id", "n_near")) == expected
+
+
+def test_diagonal_distance_equals_levenshtein_up_to_its_limit(spark):
+    dice = random.Random(3)
+    lines = ["".join(dice.choices(LETTERS[: dice.randint(1, 7)], k=dice.randrange(most))) for most in [9, 600] * 2000]
+    rows = [(line, with_typos(dice, line, dice.randrange(20)), dice.randrange(15)) for line in lines]
+    pairs = frame(spark, "a string, b string, most int", [*rows, (None, "", 2), ("", "", 0), ("\ufeffa", "a", 1)])
+    expected = F.when(F.levenshtein("a", "b") <= pairs.most, F.levenshtein("a", "b")).otherwise(-1)
+    found = edit_distance.diagonal_distance(pairs.a, pairs.b, pairs.most)
+    assert pairs.where(~found.eqNullSafe(expected)).collect() == []
